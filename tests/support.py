@@ -2,13 +2,16 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from wardflow.sources.inputs import INPUT_SCHEMAS
@@ -104,3 +107,20 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     described = connection.sql(f"DESCRIBE {sql}").fetchall()
     assert frame.dtypes == [(name, DUCKDB_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert_same_rows(frame.collect(), connection.sql(sql).fetchall())
+
+
+@contextmanager
+def stop_at(owner, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or `after`, the given call of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, stopping)
+        yield

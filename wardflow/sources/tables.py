@@ -96,11 +96,12 @@ class Table:
         newest = upserts.withColumn("_upsert", age).where("_upsert = 1").drop("_upsert")
         return newest.unionByName(rows.join(upserts, version.key, "left_anti"))
 
-    def create(self, schema: str) -> "Table":
-        """Declare an empty table from a DDL string."""
+    def create(self, schema: StructType | str) -> "Table":
+        """Declare an empty table."""
         if self.exists():
             raise FileExistsError(f"there is already a table at {self.folder.path}")
-        return self._commit(_Version(StructType.fromDDL(schema).jsonValue()))
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return self._commit(_Version(declared.jsonValue()))
 
     def drop(self, if_exists: bool = False) -> None:
         """Make the table unknown to readers."""

@@ -27,30 +27,37 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Sink:
-    """A table, and how a batch is written to it along with the notes that record the batch."""
+    """A table, the rows that a batch makes for it, and how they are written along with the note of that batch."""
 
     table: Table
-    write: Callable[[DataFrame, Notes], object]
+    rows: Step
+    write: Callable[[DataFrame, Notes], Table]
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.write(self.rows(batch), {"batch": batch_id})
+
+    def has_applied(self, batch_id: int) -> bool:
+        return self.table.notes.get("batch", -1) >= batch_id
 
 
 def append_to(table: Table, select: Step = lambda batch: batch) -> Sink:
     """Append the rows that `select` makes of each batch."""
-    return Sink(table, lambda batch, notes: table.append(select(batch), notes))
+    return Sink(table, select, table.append)
 
 
 def upsert_into(table: Table, key: Names) -> Sink:
     """Insert or replace the rows of each batch by key."""
-    return Sink(table, lambda batch, notes: table.upsert(batch, key, notes))
+    return Sink(table, lambda batch: batch, lambda rows, notes: table.upsert(rows, key, notes))
 
 
 def fold_into(table: Table, summarise: Step, combine: Step) -> Sink:
     """Keep a small summary: `combine` reduces the stored rows and those that `summarise` makes of each batch."""
 
-    def write(batch: DataFrame, notes: Notes) -> None:
+    def folded(batch: DataFrame) -> DataFrame:
         rows = summarise(batch)
-        table.replace(combine(rows.unionByName(table.read().select(rows.columns)) if table.exists() else rows), notes)
+        return combine(rows.unionByName(table.read().select(rows.columns)) if table.exists() else rows)
 
-    return Sink(table, write)
+    return Sink(table, folded, table.replace)
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -78,17 +85,23 @@ def start(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = prepare(batch)
-        behind = [sink for sink in sinks if sink.table.notes.get("batch", -1) < batch_id]
+        behind = [sink for sink in sinks if not sink.has_applied(batch_id)]
         if not behind:
             # Spark saves the state of a batch only as its rows are computed.
             batch.write.format("noop").mode("overwrite").save()
         if len(behind) > 1:
             batch.persist()
         try:
-            run_together(batch.sparkSession, [partial(sink.write, batch, {"batch": batch_id}) for sink in behind])
+            run_together(batch.sparkSession, [partial(sink.apply, batch, batch_id) for sink in behind])
         finally:
             batch.unpersist()
 
+    # Readers find the tables, empty, even before any row has arrived.
+    no_rows = prepare(stream.sparkSession.createDataFrame([], stream.schema).limit(0))
+    for sink in sinks:
+        if not sink.table.exists():
+            sink.table.create(sink.rows(no_rows).schema)
+
     progress = sinks[0].table.folder / "_progress"
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.path).foreachBatch(write_batch)
     with _defaults(stream.sparkSession, STATE_SETTINGS):
