@@ -14,7 +14,7 @@ from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import lookup, nearest_event
 from wardflow.operators.matching import pick_partner, sample_partners
 from wardflow.operators.numbering import sequence_rows, shuffle_ids
-from wardflow.operators.skew import slice_hot_groups
+from wardflow.operators.skew import Slicer
 from wardflow.sources.schema import PRESCRIPTIONS, ROOMS
 from wardflow.sources.scratch import Staging
 
@@ -51,8 +51,8 @@ def test_nearest_event(spark):
 
 
 def test_hot_groups_are_cut_into_small_slices(skewed):
-    _, slice_of = slice_hot_groups(skewed, ["key"], ["id"])
-    assert skewed.groupBy("key", slice_of).count().agg(F.max("count")).first()[0] < 30_000 / 8
+    sliced = Slicer(skewed, ["key"], ["id"]).with_slices(skewed)
+    assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 30_000 / 8
 
 
 def test_sequence_rows_carries_numbers_and_null_values_across_slices(skewed):

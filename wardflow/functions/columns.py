@@ -1,6 +1,8 @@
-"""Helpers for arguments that name columns."""
+"""Small helpers for column arguments and expressions."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,17 @@ def as_column(column: ColumnOrName) -> Column:
 def as_names(names: Names) -> list[str]:
     """Return one name or several as a list."""
     return [names] if isinstance(names, str) else list(names)
+
+
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter is pushed down to Parquet."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
+def computed_once(expression: Column) -> Column:
+    """The same value, for a `withColumn` whose expression is costly and whose result is filtered or joined on.
+
+    Spark pushes each filter through a projection by copying the expression into it. It does not do so through a
+    generator, and this one yields exactly one row. Filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(expression))

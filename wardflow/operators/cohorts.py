@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardflow.functions.columns import present
 from wardflow.functions.distributions import f_upper_tail, normal_two_sided, reportable, t_two_sided
 from wardflow.functions.draws import DEFAULT_SEED, draw
-from wardflow.operators.skew import slice_hot_groups
+from wardflow.operators.skew import Slicer
 
 
 def group_moments(rows: DataFrame, group: Sequence[str], value: str, frequency: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def group_moments(rows: DataFrame, group: Sequence[str], value: str, frequency:
 
 def trend(rows: DataFrame, cohort: str, period: str, value: str, frequency: str | None = None) -> DataFrame:
     """For each cohort and period: `n`, the `mean`, and its `change` from the cohort's nearest earlier period."""
-    means = group_moments(rows.dropna(subset=[cohort, period]), [cohort, period], value, frequency)
+    means = group_moments(rows.where(present(cohort, period)), [cohort, period], value, frequency)
     change = F.col("mean") - F.lag("mean").over(Window.partitionBy(cohort).orderBy(period))
     return means.select(cohort, period, "n", "mean", change.alias("change"))
 
@@ -68,8 +69,8 @@ def mann_whitney(
     if few_values:
         totals = combine(parts, by, value)
     else:
-        _, slice_of = slice_hot_groups(rows, by, [value])
-        totals = combine(combine(parts.withColumn("_slice", slice_of), [*by, "_slice"], value), by, "_slice")
+        sliced = Slicer(rows, by, [value]).with_slices(parts)
+        totals = combine(combine(sliced, [*by, "_slice"], value), by, "_slice")
 
     u = F.when(n1 * n2 > 0, F.col("u"))
     variance = n1 * n2 / 12 * (n + 1 - F.try_divide("tie_term", n * (n - 1)))
@@ -85,7 +86,7 @@ def one_way_anova(
 
     Gives `n`, both degrees of freedom and sums of squares, `f` and `p_value`. The last two are null if undefined.
     """
-    moments = group_moments(rows.dropna(subset=group), [*by, group], value, frequency)
+    moments = group_moments(rows.where(present(group)), [*by, group], value, frequency)
     n, mean, all_groups = F.col("n"), F.col("mean"), Window.partitionBy(*by)
     centred = moments.withColumn("_offset", mean - F.sum(n * mean).over(all_groups) / F.sum(n).over(all_groups))
     table = centred.groupBy(*by).agg(
@@ -105,7 +106,7 @@ def pairwise_differences(rows: DataFrame, group: str, value: str) -> DataFrame:
 
     Gives `mean_diff` (b less a), `t`, and the Bonferroni-adjusted `p_adjusted`.
     """
-    moments = group_moments(rows.dropna(subset=group), [group], value)
+    moments = group_moments(rows.where(present(group)), [group], value)
     pooled = moments.agg(
         F.sort_array(F.collect_list(F.struct(F.col(group).alias("name"), "n", "mean"))).alias("groups"),
         (F.sum("n") - F.count("*")).alias("df"),

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import Names, as_names
+from wardflow.functions.columns import Names, as_names, present
 from wardflow.functions.parsing import try_parse
 from wardflow.functions.rules import first_match
 from wardflow.operators.joins import lookup
@@ -35,7 +35,7 @@ def check_primary_key(rows: DataFrame, key: Names) -> DataFrame:
 def check_foreign_key(rows: DataFrame, parent: DataFrame, on: Names) -> DataFrame:
     """The rows whose key has no parent. A null key is no violation."""
     keys = as_names(on)
-    return lookup(rows.dropna(subset=keys), parent.select(keys), keys, "left_anti")
+    return lookup(rows.where(present(*keys)), parent.select(keys), keys, "left_anti")
 
 
 def with_parent_fault(
@@ -91,4 +91,4 @@ def check_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     ]
     typed_findings = F.array(*findings).cast("array<struct<column_name: string, problem: string, n_chars: int>>")
     faulty = rows.where(F.coalesce(*problems.values(), F.lit(None)).isNotNull())
-    return faulty.select(F.col(spec.key).alias("row_id"), F.inline(typed_findings)).dropna(subset="problem")
+    return faulty.select(F.col(spec.key).alias("row_id"), F.inline(typed_findings)).where(present("problem"))

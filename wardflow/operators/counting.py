@@ -6,14 +6,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import Names, as_names
+from wardflow.functions.columns import Names, as_names, present
 from wardflow.functions.text import ALL
 from wardflow.operators.joins import lookup, measured, union_all
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """The number of rows, `n`, for each non-null value."""
-    return rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("n"))
+    return rows.where(present(column)).groupBy(column).agg(F.count("*").alias("n"))
 
 
 def crosstab(rows: DataFrame, group: Names, column: str, values: Mapping[str, Any]) -> DataFrame:
@@ -35,7 +35,7 @@ def count_having(rows: DataFrame, group: Names, at_least: int, name: str = "n")
 def align_counts(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
     """One row per non-null key found in any frame, with each frame's count under its name, 0 where it has none."""
     stacked = union_all(frame.select(key, F.lit(at).alias("_frame")) for at, frame in enumerate(frames.values()))
-    return crosstab(stacked.dropna(subset=key), key, "_frame", {name: at for at, name in enumerate(frames)})
+    return crosstab(stacked.where(present(key)), key, "_frame", {name: at for at, name in enumerate(frames)})
 
 
 def share_within_group(count: str, group: Names) -> Column:

@@ -8,6 +8,7 @@ if one room holds most of the stays.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.operators.counting import count_having
 from wardflow.operators.joins import lookup, measured
 from wardflow.operators.skew import task_count
@@ -67,7 +68,7 @@ def overlap_links(stays: DataFrame, key: str, member: str) -> DataFrame:
 
     These links connect the same members as all overlapping pairs would, with one row per stay.
     """
-    stays = covering(stays, key).dropna(subset=member)
+    stays = covering(stays, key).where(present(member))
     arrivals = stays.groupBy(key, START).agg(F.max(END).alias(END), F.min(member).alias(member))
     in_time = Window.partitionBy(key).orderBy(START)
     emptied = F.max(END).over(in_time.rowsBetween(Window.unboundedPreceding, -1)) <= F.col(START)
@@ -103,7 +104,7 @@ def _starts_within(later: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
         return F.floor(F.unix_date(day) / 7)
 
     cell, n_tasks = [key, "_week"], task_count(later.sparkSession)
-    starts = later.dropna(subset=key).select(key, week(F.col(START)).alias("_week"), F.struct("*").alias("later"))
+    starts = later.where(present(key)).select(key, week(F.col(START)).alias("_week"), F.struct("*").alias("later"))
     weeks = F.explode(F.sequence(week(F.col(START)), week(F.date_sub(END, 1))))
     spans = covering(earlier, key).select(key, weeks.alias("_week"), F.struct("*").alias("earlier"))
 

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import Names, as_names
+from wardflow.functions.columns import Names, as_names, present
 from wardflow.operators.skew import hot_keys, key_hash, task_count
 from wardflow.sources.scratch import materialize
 
@@ -73,6 +73,6 @@ def nearest_event(
         nearest = F.array_min(F.filter("_events", lambda event: event["event_day"] > F.col(day)))
     else:
         raise ValueError(f"direction must be 'on_or_before' or 'after', not {direction!r}")
-    daily = events.dropna(subset=[key, "event_day"]).groupBy(key, "event_day").agg(F.min("event_id").alias("event_id"))
+    daily = events.where(present(key, "event_day")).groupBy(key, "event_day").agg(F.min("event_id").alias("event_id"))
     calendars = daily.groupBy(key).agg(F.collect_list(F.struct("event_day", "event_id")).alias("_events"))
     return lookup(rows, calendars, key).withColumn("_nearest", nearest).select(*rows.columns, "_nearest.*")

@@ -8,7 +8,7 @@ linear, and a large group is spread over all tasks. `key` identifies a row and `
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import Names, as_names
+from wardflow.functions.columns import Names, as_names, computed_once
 from wardflow.functions.draws import DEFAULT_SEED, draw
 from wardflow.operators.joins import JoinType, lookup, measured
 from wardflow.operators.numbering import shuffle_ids
@@ -32,17 +32,19 @@ def sample_partners(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    size = F.col("_size")
 
-    def draw_another(taken: Column, slot: Column) -> Column:
-        among_the_rest = draw(f"partners.{candidate_key}", [key, slot], seed) % (size - slot + 1) + 1
-        number = F.aggregate(F.sort_array(taken), among_the_rest, lambda n, used: n + (n >= used).cast("int"))
-        return F.array_append(taken, number)
-
-    slots = F.sequence(F.lit(1), F.least(size, F.lit(k)))
-    numbers = F.aggregate(slots, F.array().cast("array<bigint>"), draw_another)
-    drawn = _with_group_size(rows, candidates, group, "inner").select("*", F.posexplode(numbers).alias("slot", "_number"))
-    return _fetch(drawn.withColumn("slot", F.col("slot") + 1), candidates, group, candidate_key, seed, "inner")
+    def among_the_rest(slot: Column) -> Column:
+        return draw(f"partners.{candidate_key}", [key, slot], seed) % (F.col("_size") - slot + 1) + 1
+
+    slot, number = F.col("slot"), F.col("_number")
+    slots = F.explode(F.sequence(F.lit(1), F.least("_size", F.lit(k)).cast("int")))
+    drawn = _with_group_size(rows, candidates, group, "inner").withColumn("slot", slots)
+    drawn = drawn.withColumn("_number", among_the_rest(slot))
+    # Each slot drew among the candidates that the earlier slots left. Putting those back, last first, gives its number.
+    for earlier in range(k - 1, 0, -1):
+        passed = (number >= among_the_rest(F.lit(earlier))).cast("int")
+        drawn = drawn.withColumn("_number", computed_once(number + F.when(slot > earlier, passed).otherwise(0)))
+    return _fetch(drawn, candidates, group, candidate_key, seed, "inner")
 
 
 def _with_group_size(rows: DataFrame, candidates: DataFrame, group: Names, how: JoinType) -> DataFrame:

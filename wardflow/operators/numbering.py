@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import ColumnOrName, Names, as_names
 from wardflow.functions.draws import DEFAULT_SEED, DRAW_BITS, draw
-from wardflow.operators.skew import slice_hot_groups, task_count
+from wardflow.operators.skew import Slicer, task_count
 
 SLICES_PER_TASK = 8
 
@@ -57,12 +57,12 @@ def sequence_rows(
     sampled from `sample_from`, if given: a frame with the same keys that is cheaper to read than `rows`.
     """
     group, previous = as_names(group), previous or {}
-    is_hot, slice_of = slice_hot_groups(rows if sample_from is None else sample_from, group, order)
-    sliced = rows.withColumn("_slice", slice_of)
+    slicer = Slicer(rows if sample_from is None else sample_from, group, order)
+    sliced = slicer.with_slices(rows)
     cell = F.struct(*group, "_slice")
 
     last_values = [F.max_by(source, F.struct(*order)).alias(f"_last_{target}") for target, source in previous.items()]
-    totals = sliced.where(is_hot).groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), *last_values)
+    totals = sliced.where(slicer.is_hot).groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), *last_values)
     across = Window.partitionBy(*group).orderBy("_slice")
     carried = totals.select(
         cell.alias("_cell"),

@@ -10,17 +10,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.draws import DEFAULT_SEED, draw
+from wardflow.functions.draws import DEFAULT_SEED
+from wardflow.operators.blocks import BLOCK, RoomBlocks
 from wardflow.operators.intervals import END, START, covering, occupancy_periods
-from wardflow.operators.joins import lookup, measured, union_all
+from wardflow.operators.joins import union_all
 from wardflow.operators.selection import top_k_per_key
 from wardflow.operators.vacancy import pick_free_room
 from wardflow.sources.scratch import Staging, materialize
 
 ROOMS_PER_BLOCK = 256
 
-_BLOCK = ["department", "_block"]
-
 
 def place_stays(
     requests: DataFrame,
@@ -33,39 +32,33 @@ def place_stays(
 ) -> DataFrame:
     """Add a `room_id` to each request, so that on its days the room holds at most `cap` stays, old and new together.
 
-    Each request must cover a day, and `key` is its bigint id. `room_id` is null only if, after all placements, no room
+    Each request must cover a day, and `key` identifies it. `room_id` is null only if, after all placements, no room
     of the department could take the request.
     """
-    rooms = rooms.select("room_id", "department")
-    blocks = measured(rooms.groupBy("department").agg(F.ceil(F.count("*") / rooms_per_block).alias("_blocks")))
-
-    def in_block(rows: DataFrame, by: str) -> DataFrame:
-        block = draw("block", [by], seed) % F.col("_blocks")
-        return lookup(rows, blocks, "department", "inner").select(*rows.columns, block.alias("_block"))
-
+    blocks = RoomBlocks(rooms, rooms_per_block)
     with Staging(requests.sparkSession) as stage:
         booked = covering(stays, "room_id").select("room_id", START, END)
-        offers = stage(in_block(requests.select(key, "department", START, END), key))
+        offers = stage(blocks.deal(requests.select(key, "department", START, END), key))
         placements = []
         while True:
             # No block can take more requests with the same first day than it has beds. The others wait one pass.
-            shortlist = top_k_per_key(offers, [*_BLOCK, START], [END, key], cap * rooms_per_block)
-            placed = stage(_fill_blocks(shortlist, in_block(rooms, "room_id"), booked, key, cap))
+            shortlist = top_k_per_key(offers, [*BLOCK, START], [END, key], cap * rooms_per_block)
+            placed = stage(_fill(blocks, shortlist, booked, key, cap))
             placements.append(placed.select(key, "room_id"))
-            booked = booked.unionByName(placed.drop(key))
+            booked = booked.unionByName(placed.select(booked.columns))
 
-            waiting = stage(offers.join(placed, key, "left_anti").drop("_block"))
+            waiting = stage(offers.join(placed, key, "left_anti").drop("block"))
             if waiting.isEmpty():
                 break
             full = occupancy_periods(booked, "room_id").where(F.col("occupants") >= cap)
-            fitting = pick_free_room(waiting, rooms, full, key, cap=1, seed=seed + len(placements))
-            offers = stage(in_block(fitting, "room_id").drop("room_id"))
+            fitting = pick_free_room(waiting, rooms, stage(full), key, 1, seed + len(placements), stage)
+            offers = stage(blocks.deal(fitting, "room_id").drop("room_id"))
             if offers.isEmpty():
                 break
         return materialize(requests.join(union_all(placements), key, "left"))
 
 
-def _fill_blocks(offers: DataFrame, rooms: DataFrame, booked: DataFrame, key: str, cap: int) -> DataFrame:
+def _fill(blocks: RoomBlocks, offers: DataFrame, booked: DataFrame, key: str, cap: int) -> DataFrame:
     """Put each block's offers, earliest discharge first, in the first of its rooms that can take them."""
 
     def fill(wanted: pd.DataFrame, bookings: pd.DataFrame) -> pd.DataFrame:
@@ -76,7 +69,7 @@ def _fill_blocks(offers: DataFrame, rooms: DataFrame, booked: DataFrame, key: st
         np.subtract.at(changes, (days.searchsorted(bookings[END]), room_at), bookings["count"].to_numpy())
         occupants = changes.cumsum(axis=0)
 
-        wanted = wanted.sort_values([END, START, key])[[key, START, END]]
+        wanted = wanted.sort_values([END, START, key])
         chosen = np.full(len(wanted), -1)
         for at, (first, last) in enumerate(zip(days.searchsorted(wanted[START]), days.searchsorted(wanted[END]))):
             fits = occupants[first:last].max(axis=0) < cap
@@ -85,10 +78,4 @@ def _fill_blocks(offers: DataFrame, rooms: DataFrame, booked: DataFrame, key: st
                 occupants[first:last, chosen[at]] += 1
         return wanted[chosen >= 0].assign(room_id=room_ids[chosen[chosen >= 0]])
 
-    as_numbers = {day: F.unix_date(day) for day in (START, END)}
-    bookings = booked.withColumns(as_numbers).groupBy("room_id", START, END).count()
-    # An empty room gets one booking of no stays, so that it appears in its block.
-    booked_rooms = rooms.join(bookings, "room_id", "left").fillna(0, [START, END, "count"])
-    blocks = offers.withColumns(as_numbers).groupBy(_BLOCK).cogroup(booked_rooms.groupBy(_BLOCK))
-    placed = blocks.applyInPandas(fill, f"{key} bigint, {START} int, {END} int, room_id bigint")
-    return placed.withColumns({day: F.date_from_unix_date(day) for day in (START, END)})
+    return blocks.apply(offers, booked, fill, "room_id bigint")

@@ -20,11 +20,10 @@ def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str = "
 def latest_distinct(rows: DataFrame, day: str, key: str, k: int, place: str = "place") -> DataFrame:
     """The `k` different rows with the latest `day`, nulls last and ties to the lower `key`, from rows that may repeat.
 
-    The latest `k` days hold at least `k` different rows, so only their rows are shuffled to remove the repeats.
+    The latest `k` days hold at least `k` different rows, so earlier days are neither read in full nor shuffled.
     """
-    last_days = rows.select(day).dropna().distinct().orderBy(F.desc(day)).limit(k)
-    cutoff = last_days.agg(F.when(F.count("*") == k, F.min(day))).scalar()
-    candidates = rows.where((F.col(day) >= cutoff) | cutoff.isNull()).distinct()
+    cutoff = rows.select(day).distinct().orderBy(F.desc_nulls_last(day)).limit(k).agg(F.min(day)).scalar()
+    candidates = rows.where((F.col(day) >= cutoff) | F.isnull(day)).distinct()
     return top_k(candidates, [F.desc_nulls_last(day), key], k, place)
 
 

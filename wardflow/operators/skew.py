@@ -1,7 +1,7 @@
 """Finding the keys that are too frequent for one task.
 
-Both functions look at a small sample, so they run Spark jobs when called. What they find decides only how rows are
-spread over tasks, never a result.
+Keys are counted in a small sample, so Spark jobs run while the plan is built. What they find decides only how rows
+are spread over tasks, never a result.
 """
 
 from collections import Counter
@@ -33,40 +33,40 @@ def key_hash(keys: Sequence[ColumnOrName]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The `key_hash` of each hot key, null included. There are at most about two for each task."""
-    return _frequent(_sample(rows, key_hash(keys).alias("key")))
+    return _frequent(_sample(rows).select(key_hash(keys).alias("key")).collect())
 
 
-def slice_hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> tuple[Column, Column]:
-    """Cut each hot group into slices of similar size along an ascending `order`, nulls first.
+class Slicer:
+    """Cuts each hot group into slices of similar size along an ascending `order`, nulls first.
 
-    Returns two expressions: whether a row's group is hot, and the row's slice. Slices rise with the order, rows that
-    tie share one, and a group that is not hot is a single slice. Both depend on the row alone, so they hold for any
-    frame with these columns and give the same answer when a task is retried.
+    Slices rise with the order, rows that tie share one, and a group that is not hot is a single slice. A row's slice
+    depends on the row alone, so it holds for any frame with these columns and is the same when a task is retried.
     """
-    position = F.struct(*[as_column(column).alias(f"c{at}") for at, column in enumerate([*group, *order])])
-    positions = rows.select(key_hash(group).alias("key"), position.alias("position"))
-    sample = _sample(positions, "key", F.to_json("position").alias("position"))
-    hot = set(_frequent(sample))
-    cuts = [row.position for row in sample if row.key in hot][::SAMPLE_ROWS_PER_SLICE]
-    if not cuts:
-        return F.lit(False), F.lit(0)
-
-    cut_type = ArrayType(positions.schema["position"].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: passed + F.when(F.get(sorted_cuts, passed + stride - 1) <= position, stride).otherwise(0),
-    )
-    is_hot = key_hash(group).isin(sorted(hot))
-    return is_hot, F.when(is_hot, cuts_passed).otherwise(0)
-
-
-def _sample(rows: DataFrame, *columns: ColumnOrName) -> list[Row]:
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]):
+        self._position = F.struct(*[as_column(column).alias(f"c{at}") for at, column in enumerate([*group, *order])])
+        positions = _sample(rows).select(key_hash(group).alias("key"), self._position.alias("position"))
+        sample = positions.repartition(1).sortWithinPartitions("position").select("key", F.to_json("position")).collect()
+        hot = set(_frequent(sample))
+        self._cuts = [position for key, position in sample if key in hot][::SAMPLE_ROWS_PER_SLICE]
+        self._cuts_type = ArrayType(positions.schema["position"].dataType)
+        self.is_hot = key_hash(group).isin(sorted(hot))
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_slice`, by a binary search of the cuts that finds one bit of it in each step."""
+        found = F.col("_slice")
+        rows = rows.withColumns({"_slice": F.lit(0), "_position": F.when(self.is_hot, self._position)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middles = self._cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), self._cuts_type), found)
+            rows = rows.withColumn("_slice", found * 2 + F.when(middle <= F.col("_position"), 1).otherwise(0))
+        return rows.drop("_position")
+
+
+def _sample(rows: DataFrame) -> DataFrame:
     """About `SAMPLE_ROWS_PER_TASK` rows for each task, whatever the size of the input."""
     wanted = SAMPLE_ROWS_PER_TASK * task_count(rows.sparkSession)
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0).select(*columns).collect()
+    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
 
 
 def _frequent(sample: list[Row]) -> list[int]:

@@ -3,89 +3,100 @@
 A room is taken if `cap` or more of its stays begin before the request ends and end after the request begins, whether
 or not those stays coincide. Requests do not block each other.
 
-Requests and rooms both grow with the hospital, so they are never paired. For a given day of admission, a room is free
-for every request that ends by some day, its `free_until`. That is one row per room and day of admission, and these
-reduce to a short list for each department and day, in which a request looks itself up.
+Requests and rooms both grow with the hospital, so they are never paired. The answer depends only on a request's
+department and dates, and the calendar bounds how many such periods there are. Each block of rooms is asked about each
+period once, and requests look the answers up.
 """
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.functions.draws import DEFAULT_SEED, draw
+from wardflow.operators.blocks import RoomBlocks
 from wardflow.operators.intervals import END, START
 from wardflow.operators.joins import lookup, measured
 from wardflow.operators.matching import pick_partner
-from wardflow.operators.numbering import shuffle_ids
-from wardflow.operators.selection import top_k_per_key
+from wardflow.sources.scratch import Stage, materialize
+
+ROOMS_PER_BLOCK = 1024
 
-_DAY = ["department", START]
+_PERIOD = ["department", START, END]
 
 
-def count_free_rooms(requests: DataFrame, rooms: DataFrame, stays: DataFrame, cap: int) -> DataFrame:
+def count_free_rooms(
+    requests: DataFrame, rooms: DataFrame, stays: DataFrame, cap: int, rooms_per_block: int = ROOMS_PER_BLOCK
+) -> DataFrame:
     """Add to each request its department's `n_rooms`, the `n_free` among them and the lowest, `first_free_room`."""
-    listed = lookup(requests, _tiers(_vacancies(requests, rooms, stays, cap)), _DAY)
-    return listed.select(
-        *requests.columns,
-        _count_rooms(F.col("_tiers")).alias("n_rooms"),
-        _count_rooms(_free_tiers()).alias("n_free"),
-        F.array_min(_free_tiers()["first_room"]).alias("first_free_room"),
+    per_block = _ask_all(RoomBlocks(rooms, rooms_per_block), requests, stays, cap)
+    per_period = per_block.groupBy(_PERIOD).agg(
+        F.sum("n_rooms").alias("n_rooms"), F.sum("n_free").alias("n_free"), F.min("room_id").alias("first_free_room")
     )
+    counted = lookup(requests, measured(per_period), _PERIOD).fillna(0, ["n_rooms", "n_free"])
+    return counted.select(*requests.columns, "n_rooms", "n_free", "first_free_room")
 
 
 def pick_free_room(
-    requests: DataFrame, rooms: DataFrame, stays: DataFrame | None, key: str, cap: int, seed: int = DEFAULT_SEED
+    requests: DataFrame,
+    rooms: DataFrame,
+    stays: DataFrame | None,
+    key: str,
+    cap: int,
+    seed: int = DEFAULT_SEED,
+    stage: Stage = materialize,
+    rooms_per_block: int = ROOMS_PER_BLOCK,
 ) -> DataFrame:
-    """Add to each request the `room_id` of a uniformly drawn free room. A request without one is left out."""
+    """Add to each request the `room_id` of a uniformly drawn free room. A request without one is left out.
+
+    A request draws a position among its free rooms. The blocks' counts tell which of them holds that position, and that
+    block names the room.
+    """
     if stays is None:
         candidates = rooms.select("department", "room_id")
-        return pick_partner(requests, candidates, "department", key, "room_id", seed).dropna(subset="room_id")
-
-    def descend(at: Column, tier: Column) -> Column:
-        """Count `_number` off tier by tier, and stop in the tier that holds it."""
-        in_tier = at["_number"] <= tier["n"]
-        return (
-            F.when(at["free_until"].isNotNull(), at)
-            .when(in_tier, at.withField("free_until", tier["free_until"]))
-            .otherwise(at.withField("_number", at["_number"] - tier["n"]))
-        )
-
-    vacancies = _vacancies(requests, rooms, stays, cap)
-    listed = lookup(requests, _tiers(vacancies), _DAY, "inner").withColumn("_tiers", _free_tiers())
-    number = draw("room", [key], seed) % _count_rooms(F.col("_tiers")) + 1
-    start = F.struct(F.lit(None).cast("date").alias("free_until"), number.alias("_number"))
-    drawn = listed.where(F.size("_tiers") > 0).select(
-        *requests.columns, F.inline(F.array(F.aggregate("_tiers", start, descend)))
+        return pick_partner(requests, candidates, "department", key, "room_id", seed).where(present("room_id"))
+
+    blocks = RoomBlocks(rooms, rooms_per_block)
+    per_block = stage(_ask_all(blocks, requests, stays, cap).where("n_free > 0").select(*_PERIOD, "block", "n_free"))
+    totals = measured(per_block.groupBy(_PERIOD).agg(F.sum("n_free").alias("_total")))
+    drawn = lookup(requests, totals, _PERIOD, "inner").withColumn("_at", draw("room", [key], seed) % F.col("_total"))
+
+    # Matching on the page that a position falls in turns the search for its block into an equi-join.
+    at, first, free = F.col("_at"), F.col("_first"), F.col("n_free")
+    ranges = per_block.withColumn("_first", F.sum(free).over(Window.partitionBy(_PERIOD).orderBy("block")) - free)
+    pages = F.sequence(F.floor(first / rooms_per_block), F.floor((first + free - 1) / rooms_per_block))
+    located = (
+        drawn.withColumn("_page", F.floor(at / rooms_per_block))
+        .join(ranges.withColumn("_page", F.explode(pages)), [*_PERIOD, "_page"])
+        .where(at.between(first, first + free - 1))
+        .select(*requests.columns, "block", (at - first).alias("nth"))
     )
-    tier = [*_DAY, "free_until"]
-    numbered = shuffle_ids(vacancies, "room_id", "_number", seed, group=tier)
-    return drawn.join(numbered, [*tier, "_number"]).select(*requests.columns, "room_id")
-
 
-def _vacancies(requests: DataFrame, rooms: DataFrame, stays: DataFrame, cap: int) -> DataFrame:
-    """`free_until` for each room and each day on which some request begins."""
-    # Of a room's stays that end on the same day only the `cap` earliest can matter, so the calendar bounds its list.
-    relevant = top_k_per_key(stays.select("room_id", START, END).dropna(), ["room_id", END], [START], cap)
-    bookings = relevant.groupBy("room_id").agg(F.sort_array(F.collect_list(F.struct(START, END))).alias("_booked"))
-    request_days = requests.agg(F.sort_array(F.collect_set(START))).scalar()
-    booked_rooms = rooms.select("room_id", "department").dropna().join(bookings, "room_id", "left")
-    not_yet_over = F.filter("_booked", lambda stay: stay[END] > F.col(START))
-    free_until = F.coalesce(F.get(not_yet_over, cap - 1)[START], F.lit(date.max))
-    return booked_rooms.withColumn(START, F.explode(request_days)).select(*_DAY, "room_id", free_until.alias("free_until"))
+    located = stage(located)
+    question = [*_PERIOD, "block", "nth"]
+    answers = _ask(blocks, located.select(question).distinct(), stays, cap)
+    return located.join(answers, question).select(*requests.columns, "room_id")
 
 
-def _tiers(vacancies: DataFrame) -> DataFrame:
-    """For each department and day, the list of its tiers: the rooms that have the same `free_until`."""
-    tiers = vacancies.groupBy(*_DAY, "free_until").agg(F.count("*").alias("n"), F.min("room_id").alias("first_room"))
-    listed = F.sort_array(F.collect_list(F.struct("free_until", "n", "first_room")))
-    return measured(tiers.groupBy(_DAY).agg(listed.alias("_tiers")))
+def _ask_all(blocks: RoomBlocks, requests: DataFrame, stays: DataFrame, cap: int) -> DataFrame:
+    return _ask(blocks, blocks.copy_to_all(requests.select(_PERIOD).distinct()).withColumn("nth", F.lit(0)), stays, cap)
 
 
-def _free_tiers() -> Column:
-    return F.filter("_tiers", lambda tier: tier["free_until"] >= F.col(END))
+def _ask(blocks: RoomBlocks, questions: DataFrame, stays: DataFrame, cap: int) -> DataFrame:
+    """For each block and period: its `n_rooms`, `n_free`, and the `room_id` of the `nth` free room, counted from 0."""
 
+    def answer(asked: pd.DataFrame, bookings: pd.DataFrame) -> pd.DataFrame:
+        room_ids, room_at = np.unique(bookings["room_id"], return_inverse=True)
+        starts, ends, counts = (bookings[column].to_numpy() for column in (START, END, "count"))
+        nth = asked["nth"].to_numpy()
+        n_free, chosen = np.zeros((2, len(asked)), dtype=np.int64)
+        for (start, end), rows in asked.groupby([START, END]).indices.items():
+            overlapping = np.flatnonzero((starts < int(end)) & (ends > int(start)))
+            free = room_ids[np.bincount(room_at[overlapping], counts[overlapping], len(room_ids)) < cap]
+            if len(free):
+                n_free[rows], chosen[rows] = len(free), free[nth[rows]]
+        return asked.assign(n_rooms=len(room_ids), n_free=n_free, room_id=chosen)
 
-def _count_rooms(tiers: Column) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(tiers["n"], zero, lambda total, n: total + n), zero)
+    answers = blocks.apply(questions, stays, answer, "n_rooms bigint, n_free bigint, room_id bigint")
+    return answers.withColumn("room_id", F.when(F.col("n_free") > 0, F.col("room_id")))

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.functions.dates import clamp_stay
 from wardflow.functions.draws import DEFAULT_SEED, seeded_choice, seeded_date, seeded_int
 from wardflow.operators.constraints import require_keys, with_parent_fault
@@ -87,7 +88,7 @@ def request_admissions(
     Nurses draw among the patients whose doctor is in their department. Each pair gets its own dates, and the patient
     keeps the pair with the earliest admission.
     """
-    results = positives(lab_tests).select("t_id", "p_id", "d_id", "test_date").dropna()
+    results = positives(lab_tests).select("t_id", "p_id", "d_id", "test_date").where(present("p_id", "d_id", "test_date"))
     by_known_doctor = lookup(results, departments(dimensions["doctors"]), "d_id", "inner")
     chosen = one_per_key(by_known_doctor, "p_id", "t_id", "admission.test", seed)
     cases = stage(chosen.join(dimensions["patients"], "p_id", "left_semi"))
@@ -116,7 +117,7 @@ def build_admissions(
 ) -> DataFrame:
     """An admission for each of `request_admissions` that has a nurse and a room that the existing `stays` leave free."""
     rooms = departments(dimensions["rooms"])
-    roomed = pick_free_room(requests.dropna(subset="n_id"), rooms, stays, "p_id", policy.stays_per_room, seed)
+    roomed = pick_free_room(requests.where(present("n_id")), rooms, stays, "p_id", policy.stays_per_room, seed, stage)
     return shuffle_ids(stage(roomed), "p_id", "a_id", seed).select(ADMISSIONS.columns)
 
 
@@ -129,7 +130,7 @@ def build_visits(
     one_per_patient: bool = False,
 ) -> DataFrame:
     """Visit history: each doctor keeps a few tests, and each nurse draws a few of those kept in their department."""
-    tests = lab_tests.select("t_id", "p_id", "d_id").dropna()
+    tests = lab_tests.select("t_id", "p_id", "d_id").where(present("p_id", "d_id"))
     known = lookup(tests.distinct(), dimensions["patients"].select("p_id"), "p_id", "left_semi", sample_from=tests)
     kept = cap_per_key(known, "d_id", "t_id", policy.patients_per_doctor, "visit.cap", seed).drop("slot")
     pool = stage(kept.join(departments(dimensions["doctors"]), "d_id"))
@@ -178,7 +179,7 @@ def derive_prescriptions(
     treatable = find_treatable(feed, dimensions).select("t_id", "p_id", "d_id", "price")
     with Staging(spark) as stage:
         checked = stage(with_parent_fault(treatable, PRESCRIPTIONS, dimensions, sample_from=feed))
-        refused = checked.withColumnRenamed("parent_fault", "reason").dropna(subset="reason")
+        refused = checked.withColumnRenamed("parent_fault", "reason").where(present("reason"))
         quarantine_table(output, PRESCRIPTIONS.name).replace(refused)
         prescriptions = build_prescriptions(checked.where("parent_fault IS NULL"), seed=seed)
         return Table(output / PRESCRIPTIONS.name).replace(prescriptions).read()

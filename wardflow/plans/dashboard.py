@@ -12,7 +12,7 @@ from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import sum_by, value_counts, with_percent_of_total, with_subtotals
 from wardflow.operators.joins import union_all
 from wardflow.operators.selection import latest_distinct
-from wardflow.plans.views import decided, departments, result_counts, visit_tags
+from wardflow.plans.views import decided, result_counts, visit_tags, with_department
 from wardflow.sources.editions import publish_tables, read_published
 from wardflow.sources.inputs import read_checked, read_dimension, read_input
 from wardflow.sources.schema import HISTORY
@@ -27,7 +27,7 @@ _RESULTS = ["positive", "negative"]
 
 def results_panel(lab_tests: DataFrame, patients: DataFrame) -> DataFrame:
     """Positive and negative results per patient department, with their percentages to one decimal."""
-    located = _results_per_patient(lab_tests).join(departments(patients).dropna(), "p_id")
+    located = _results_per_patient(lab_tests).join(with_department(patients), "p_id")
     total = F.col("positive") + F.col("negative")
     percentages = {f"{result}_pct": F.bround(F.col(result) * 100 / total, 1) for result in _RESULTS}
     return sum_by(located, "department", _RESULTS).withColumns(percentages)

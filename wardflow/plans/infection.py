@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.operators.graph import connected_components
 from wardflow.operators.intervals import END, START, covering, overlap_links
 from wardflow.operators.joins import lookup
@@ -21,7 +22,8 @@ def room_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_influenza_exposure(spark: SparkSession, data_dir: str, disease: str = "Influenza") -> DataFrame:
     """Trace who may have been exposed through shared rooms, forward in time from the positive tests for a disease."""
     catalog = read_input(spark, data_dir, "test_catalog").where(F.col("test_name").contains(disease))
-    results = positives(read_input(spark, data_dir, "lab_tests")).select("t_id", "p_id", "l_id", "test_date").dropna()
+    feed = positives(read_input(spark, data_dir, "lab_tests")).where(present("p_id", "test_date"))
+    results = feed.select("t_id", "p_id", "l_id", "test_date")
     cases = lookup(results, catalog.select("l_id"), "l_id", "left_semi")
     return trace_exposure(cases.selectExpr("p_id", "test_date AS exposure_date"), read_stays(spark, data_dir))
 
@@ -33,7 +35,7 @@ def trace_exposure(cases: DataFrame, stays: DataFrame) -> DataFrame:
     patients whose date the pass before brought forward, and the trace ends when there are none.
     """
     with Staging(cases.sparkSession) as stage:
-        stays = stage(covering(stays, "room_id").select("p_id", "room_id", START, END).dropna().distinct())
+        stays = stage(covering(stays.where(present("p_id")), "room_id").select("p_id", "room_id", START, END).distinct())
         frontier = stage(cases.groupBy("p_id").agg(F.min("exposure_date").alias("exposure_date")))
         known = frontier.withColumn("tested_positive", F.lit(True))
         while not frontier.isEmpty():
@@ -55,4 +57,4 @@ def _pass_on(exposed: DataFrame, stays: DataFrame) -> DataFrame:
     rooms = spans.groupBy("room_id").agg(F.collect_list(F.struct(START, END)).alias("spans"))
     shared = F.filter("spans", lambda span: (span[START] < F.col(END)) & (span[END] > F.col(START)))
     contacts = lookup(stays, rooms, "room_id", "inner").withColumn("from", F.array_min(shared[START]))
-    return contacts.dropna(subset="from").select("p_id", F.greatest("from", START).alias("contact"))
+    return contacts.where(present("from")).select("p_id", F.greatest("from", START).alias("contact"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.concurrency import run_together
+from wardflow.functions.columns import present
 from wardflow.functions.parsing import DECIMAL, try_parse_integer
 from wardflow.functions.rules import first_match
 from wardflow.functions.text import clean_text
@@ -81,13 +82,13 @@ def merge_dimension(lines: DataFrame, spec: TableSpec, output: Folder) -> DataFr
     """
     table = Table(output / spec.name)
     parsed = _parse(lines, spec)
-    invalid = parsed.dropna(subset="reason").select(*LINE_COLUMNS, "reason")
+    invalid = parsed.where(present("reason")).select(*LINE_COLUMNS, "reason")
     quarantine_table(output, spec.name).upsert(invalid, ["file_id", "line_no"])
 
     latest = first_per_key(parsed.where("reason IS NULL"), spec.key, [F.desc("file_id"), F.desc("line_no")])
     compared = latest.join(table.read().select(spec.key, _values(spec).alias("_stored")), spec.key, "left")
     outcome = first_match([(F.isnull("_stored"), "inserted"), (F.col("_stored") != _values(spec), "updated")])
-    changes = compared.select(*spec.columns, outcome.alias("outcome")).dropna(subset="outcome")
+    changes = compared.select(*spec.columns, outcome.alias("outcome")).where(present("outcome"))
     changes = _store_receipt(changes, spec, output)
     merged = table.upsert(changes, spec.key).read()
     return merged.join(changes.select(spec.key, "outcome"), spec.key, "left").fillna("unchanged", "outcome")
@@ -222,5 +223,6 @@ def _with_status(records: DataFrame, spec: TableSpec, accepted: str) -> DataFram
 
 def _refused_lines(parsed: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
     """The invalid lines, and the valid lines of each record that has a fault."""
-    judged = lookup(parsed.select(*LINE_COLUMNS, spec.key, "reason"), records.select(spec.key, "fault").dropna(), spec.key)
-    return judged.select(*LINE_COLUMNS, F.coalesce("reason", "fault").alias("reason")).dropna(subset="reason")
+    faults = records.where(present("fault")).select(spec.key, "fault")
+    judged = lookup(parsed.select(*LINE_COLUMNS, spec.key, "reason"), faults, spec.key)
+    return judged.select(*LINE_COLUMNS, F.coalesce("reason", "fault").alias("reason")).where(present("reason"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.functions.dates import month_label, week_start
 from wardflow.functions.draws import DEFAULT_SEED
 from wardflow.functions.text import UNKNOWN
@@ -43,7 +44,7 @@ def sample_positive_tests(spark: SparkSession, data_dir: str, n: int = 500, seed
 
 def sample_tests_per_doctor(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a few random lab tests of each doctor, however uneven their workloads."""
-    tests = read_input(spark, data_dir, "lab_tests").select("d_id", "t_id", "p_id").dropna(subset="d_id").distinct()
+    tests = read_input(spark, data_dir, "lab_tests").select("d_id", "t_id", "p_id").where(present("d_id")).distinct()
     workloads = tests.groupBy("d_id").agg(F.count("*").alias("n_tests"))
     drawn = cap_per_key(tests, "d_id", "t_id", k, "doctor.sample", seed)
     return drawn.join(workloads, "d_id").select("d_id", "slot", "n_tests", "t_id", "p_id")
@@ -52,12 +53,12 @@ def sample_tests_per_doctor(spark: SparkSession, data_dir: str, k: int = 5, seed
 def sample_positive_per_patient(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw one positive test of each patient, for analyses in which frequent patients must not count more."""
     tests = positives(read_input(spark, data_dir, "lab_tests")).select("p_id", "t_id", "d_id", "l_id", "test_date")
-    return one_per_key(tests.dropna(subset="p_id"), "p_id", "t_id", "patient.sample", seed)
+    return one_per_key(tests.where(present("p_id")), "p_id", "t_id", "patient.sample", seed)
 
 
 def treatment_cost_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the prescription prices that positive tests call for, per ordering department and month, and to date."""
-    feed = positives(read_input(spark, data_dir, "lab_tests")).dropna(subset="test_date")
+    feed = positives(read_input(spark, data_dir, "lab_tests")).where(present("test_date"))
     results = feed.select("t_id", "d_id", "l_id", F.trunc("test_date", "month").alias("month"))
     prices = treatable_tests(read_input(spark, data_dir, "test_catalog")).select("l_id", "price")
     priced = lookup(results, prices, "l_id", "inner").distinct()
@@ -72,10 +73,10 @@ def treatment_cost_by_department(spark: SparkSession, data_dir: str) -> DataFram
 
 def rolling_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each test code's daily and seven-day positive rate, to spot waves of disease."""
-    feed = decided(read_input(spark, data_dir, "lab_tests")).dropna(subset="test_date")
+    feed = decided(read_input(spark, data_dir, "lab_tests")).where(present("test_date"))
     tests = feed.select("t_id", "l_id", "test_date", "is_positive").distinct()
     per_entry = tests.groupBy("l_id", "test_date").agg(F.count("*").alias("n"), F.count_if("is_positive").alias("positive"))
-    codes = read_input(spark, data_dir, "test_catalog").select("l_id", "loinc").dropna()
+    codes = read_input(spark, data_dir, "test_catalog").select("l_id", "loinc").where(present("loinc"))
     days = sum_by(per_entry.join(codes, "l_id"), ["loinc", "test_date"], ["n", "positive"])
     last_week = Window.partitionBy("loinc").orderBy(F.unix_date("test_date")).rangeBetween(-6, 0)
     weekly = days.withColumns({f"{name}_7d": F.sum(name).over(last_week) for name in ("n", "positive")})
@@ -88,7 +89,7 @@ def approx_patients_tested(spark: SparkSession, data_dir: str, output_dir: str |
     Distinct counts do not add up, but HyperLogLog sketches merge. One is stored per department and week, in the table
     `patient_sketches`, and every total comes from those without another look at the tests.
     """
-    feed = read_input(spark, data_dir, "lab_tests").dropna(subset=["p_id", "test_date"])
+    feed = read_input(spark, data_dir, "lab_tests").where(present("p_id", "test_date"))
     tests = feed.select("t_id", "p_id", "d_id", week_start("test_date").alias("week_start"))
     located = lookup(tests, read_departments(spark, data_dir, "doctors"), "d_id").fillna(UNKNOWN, "department")
     dimensions = ["department", "week_start"]
@@ -100,7 +101,7 @@ def approx_patients_tested(spark: SparkSession, data_dir: str, output_dir: str |
 
 def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the hours from the start of a test's day until its result is entered, per catalog test."""
-    feed = read_input(spark, data_dir, "lab_tests").dropna(subset=["l_id", "test_date"])
+    feed = read_input(spark, data_dir, "lab_tests").where(present("l_id", "test_date"))
     tests = feed.selectExpr("t_id", "l_id", "recorded_at - CAST(test_date AS timestamp_ntz) AS delay").distinct()
     delays = F.percentile_approx("delay", [pct / 100 for pct in DELAY_PERCENTILES], DELAY_ACCURACY)
     summary = tests.groupBy("l_id").agg(F.count("*").alias("n"), delays.alias("delay"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.concurrency import run_together
+from wardflow.functions.columns import present
 from wardflow.functions.dates import month_label
 from wardflow.functions.text import clean_text
 from wardflow.operators.joins import lookup, union_all
@@ -116,7 +117,7 @@ def _start_of_next_month(month: str) -> Column:
 def _count_increments(feed: DataFrame) -> DataFrame:
     """The counts of all pending months, in one pass. Copies share their time of entry, so they share a month."""
     entered = F.trunc(F.col("recorded_at").cast("date"), "month").alias("entered")
-    tests = feed.dropna(subset=["test_date", "l_id"]).select("t_id", "test_date", "l_id", "test_result", entered)
+    tests = feed.where(present("test_date", "l_id")).select("t_id", "test_date", "l_id", "test_result", entered)
     counts = tests.distinct().groupBy("test_date", "l_id", "entered").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("test_result") == POSITIVE).alias("positive"),

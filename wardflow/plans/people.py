@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.functions.draws import DEFAULT_SEED
 from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import align_counts, crosstab, rank_by_count
@@ -11,7 +12,7 @@ from wardflow.operators.joins import lookup, union_all
 from wardflow.operators.numbering import sequence_rows, shuffle_ids
 from wardflow.operators.selection import top_k_per_key
 from wardflow.plans.policy import DEFAULT_POLICY, POSITIVE
-from wardflow.plans.views import read_departments, with_stay_dates
+from wardflow.plans.views import read_departments, with_department, with_stay_dates
 from wardflow.sources.inputs import read_input
 from wardflow.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def events(rows: DataFrame, kind: str, source_id: str, day: str) -> DataFrame:
         columns = f"{EVENT_KINDS.index(kind)} AS kind", f"{source_id} AS source_id", "p_id", f"{day} AS event_date"
-        return rows.selectExpr(*columns).dropna()
+        return rows.selectExpr(*columns).where(present("p_id", "event_date"))
 
     admissions = with_stay_dates(read_input(spark, data_dir, "admissions"))
     stays = events(admissions, "admission", "a_id", START).union(events(admissions, "discharge", "a_id", END))
@@ -83,8 +84,8 @@ def shuffle_patient_ids(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 def top_drugs_per_department(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """List the drugs handed out most to the patients of each department."""
-    drugs = read_input(spark, data_dir, "drugs").select("c_id", "p_id", "drug_name").dropna()
-    located = lookup(drugs, read_departments(spark, data_dir, "patients").dropna(), "p_id", "inner")
+    drugs = read_input(spark, data_dir, "drugs").select("c_id", "p_id", "drug_name").where(present("drug_name"))
+    located = lookup(drugs, with_department(read_input(spark, data_dir, "patients")), "p_id", "inner")
     counts = located.groupBy("department", "drug_name").agg(
         F.count("*").alias("n"), F.count_distinct("p_id").alias("n_patients")
     )

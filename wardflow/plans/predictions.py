@@ -12,6 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import computed_once, present
 from wardflow.functions.dates import REPORTING_QUARTER, Period
 from wardflow.functions.rules import map_values
 from wardflow.functions.text import UNKNOWN
@@ -20,7 +21,7 @@ from wardflow.operators.intervals import START, stay_length
 from wardflow.operators.joins import lookup, measured
 from wardflow.operators.regression import fit_logistic
 from wardflow.plans.policy import NEGATIVE, POSITIVE, VISIT_TYPES
-from wardflow.plans.views import read_admissions, read_departments, visit_tags
+from wardflow.plans.views import read_admissions, visit_tags, with_department, with_stay_dates
 from wardflow.sources.inputs import read_dimension, read_input
 from wardflow.sources.scratch import materialize
 
@@ -57,7 +58,7 @@ def predict_positive_results(spark: SparkSession, data_dir: str, cutoff: date =
         tests = rows.select("t_id", "p_id", "l_id", actual)
         return lookup(tests.distinct(), patients, "p_id", sample_from=tests).fillna(0, features)
 
-    training = described(feed.where(F.col("test_date") < cutoff)).dropna(subset="actual")
+    training = described(feed.where(F.col("test_date") < cutoff)).where(present("actual"))
     cells = materialize(training.groupBy("l_id", *features).agg(F.sum("actual").alias("hits"), F.count("*").alias("n")))
     hits, n = cells.agg(F.sum("hits"), F.sum("n")).fillna(0).first()
     overall = (hits + 1) / (n + 2)
@@ -81,10 +82,10 @@ def predict_stay_length(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
         "p_id", "department", F.floor(_plausible_age() / 10).alias("decade")
     )
     actual = F.when(stay_length() >= 0, stay_length()).alias("actual_days")
-    admissions = read_admissions(spark, data_dir).select("a_id", "p_id", START, actual)
+    admissions = with_stay_dates(read_input(spark, data_dir, "admissions")).select("a_id", "p_id", START, actual)
     described = lookup(admissions, patients, "p_id").fillna({"department": UNKNOWN, "decade": -1})
 
-    training = described.where(F.col(START) < cutoff).dropna(subset="actual_days")
+    training = described.where(F.col(START) < cutoff).where(present("actual_days"))
     totals = F.sum("actual_days").alias("days"), F.count("*").alias("n")
     cells = materialize(training.groupBy("department", "decade").agg(*totals))
     overall = cells.agg(F.sum("days") / F.sum("n")).fillna(0).first()[0]
@@ -107,16 +108,18 @@ def classify_untagged_notes(spark: SparkSession, data_dir: str, cutoff: date = T
     The model is naive Bayes over hashed words, and never sees the tag phrases themselves. Later notes that have exactly
     one tag are typed too, so that its accuracy can be read off.
     """
-    phrases = "|".join(re.escape(phrase.lower()) for phrase in VISIT_TYPES)
-    history = read_input(spark, data_dir, "patient_history").select(
-        "ph_id", "note_date", visit_tags().alias("tags"), F.regexp_replace("note", f"(?iu){phrases}", " ").alias("body")
-    )
-    notes = history.where("size(tags) <= 1 AND body RLIKE '[A-Za-z]'").withColumn("actual_type", F.get("tags", 0))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+    # Most notes are nothing but a tag phrase. They have no other words, and are dropped before any text is searched.
+    history = read_input(spark, data_dir, "patient_history").where(~F.col("note").isin(*VISIT_TYPES))
+    tagged = history.withColumn("tags", computed_once(visit_tags())).where(F.size("tags") <= 1)
+    phrases = "|".join(re.escape(phrase) for phrase in VISIT_TYPES)
+    bodies = tagged.withColumn("body", computed_once(F.regexp_replace("note", f"(?iu){phrases}", " ")))
+    worded = bodies.where("body RLIKE '[A-Za-z]'").selectExpr("ph_id", "note_date", "get(tags, 0) AS actual_type", "body")
+    notes = materialize(worded.distinct())
 
     def with_features(rows: DataFrame) -> DataFrame:
         words = F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), 0)
-        return hashing.transform(rows.select("ph_id", "actual_type", "body").distinct().withColumn("words", words))
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+        return hashing.transform(rows.withColumn("words", words))
 
     training = notes.where(F.isnotnull("actual_type") & (F.col("note_date") < cutoff))
     # One empty note of each type smooths the prior, and keeps a type that no training note has in the model.
@@ -126,7 +129,8 @@ def classify_untagged_notes(spark: SparkSession, data_dir: str, cutoff: date = T
     model = NaiveBayes(smoothing=0.1).fit(examples)
 
     typed = model.transform(with_features(notes.where(F.isnull("actual_type") | (F.col("note_date") >= cutoff))))
-    return typed.select("ph_id", "actual_type", map_values("prediction", dict(enumerate(VISIT_TYPES))).alias("predicted_type"))
+    predicted = map_values("prediction", dict(enumerate(VISIT_TYPES)))
+    return typed.select("ph_id", "actual_type", predicted.alias("predicted_type"))
 
 
 def forecast_daily_admissions(spark: SparkSession, data_dir: str, period: Period = FORECAST_PERIOD) -> DataFrame:
@@ -136,7 +140,7 @@ def forecast_daily_admissions(spark: SparkSession, data_dir: str, period: Period
     by the share of their weekday in all earlier weeks.
     """
     admissions = read_admissions(spark, data_dir).select("a_id", "p_id", START)
-    located = lookup(admissions, read_departments(spark, data_dir, "patients").dropna(), "p_id", "inner")
+    located = lookup(admissions, with_department(read_input(spark, data_dir, "patients")), "p_id", "inner")
     days = materialize(located.groupBy("department", F.col(START).alias("forecast_date")).agg(F.count("*").alias("actual")))
 
     days_ago, weekday = F.datediff(F.lit(period.first), "forecast_date"), F.weekday("forecast_date").alias("weekday")
@@ -165,7 +169,7 @@ def _shrunk(total: Column, weight: Column, prior: Column, prior_weight: float) -
 
 def _base_rates(cells: DataFrame, catalog: DataFrame, overall: float) -> DataFrame:
     """Each catalog entry's positive `rate`, shrunk towards that of its test code, and that towards the overall one."""
-    entries = sum_by(cells.dropna(subset="l_id"), "l_id", ["hits", "n"]).join(catalog, "l_id", "full").fillna(0)
+    entries = sum_by(cells.where(present("l_id")), "l_id", ["hits", "n"]).join(catalog, "l_id", "full").fillna(0)
     coded = entries.withColumn("code", F.coalesce("loinc", "test_name", F.col("l_id").cast("string")))
     codes = coded.groupBy("code").agg(_shrunk(F.sum("hits"), F.sum("n"), F.lit(overall), CODE_PRIOR_ROWS).alias("rate"))
     rate = _shrunk(F.col("hits"), F.col("n"), F.col("rate"), ENTRY_PRIOR_ROWS)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import ColumnOrName, as_column
+from wardflow.functions.columns import ColumnOrName, as_column, present
 from wardflow.functions.rules import first_match, range_label
 from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import share_within_group
@@ -80,8 +80,8 @@ def score_forms(forms: DataFrame, scorecard: Scorecard = SCORECARD) -> DataFrame
         for rule in (HEIGHT, WEIGHT)
     )
     accepted = F.isnull("refusal")
-    measured = forms.withColumn("refusal", refusal).withColumn("bmi", F.when(accepted, bmi("height_cm", "weight_kg")))
-    return measured.withColumn("raw_score", F.when(accepted, scorecard.raw_score()))
+    with_bmi = forms.withColumn("refusal", refusal).withColumn("bmi", F.when(accepted, bmi("height_cm", "weight_kg")))
+    return with_bmi.withColumn("raw_score", F.when(accepted, scorecard.raw_score()))
 
 
 def describe_scores(scores: DataFrame, scorecard: Scorecard = SCORECARD) -> DataFrame:
@@ -141,11 +141,11 @@ def risk_factor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how people move between risk bands from one screening to the next."""
-    forms = _read_scored(spark, data_dir).dropna(subset="p_id").select("q_id", "p_id", "submitted_at", "raw_score")
+    forms = _read_scored(spark, data_dir).where(present("p_id")).select("q_id", "p_id", "submitted_at", "raw_score")
     screenings = sequence_rows(
         forms.distinct(), ["submitted_at", "q_id"], "screening_no", "p_id", {"before": "raw_score"}, sample_from=forms
     )
-    moves = screenings.dropna(subset="before")
+    moves = screenings.where(present("before"))
     by_bands = moves.groupBy(_label("before").alias("from_label"), _label("raw_score").alias("to_label"))
     return by_bands.agg(F.count("*").alias("n"), F.count_distinct("p_id").alias("n_patients"))
 

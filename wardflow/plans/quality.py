@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.functions.dates import REPORTING_QUARTER
 from wardflow.functions.rules import first_match
 from wardflow.functions.text import comparable_name
@@ -97,7 +98,8 @@ def staff_over_cap(spark: SparkSession, data_dir: str, cap: int = DEFAULT_POLICY
         read_input(spark, data_dir, table).selectExpr(f"'{duty}' AS duty", f"{staff} AS staff_id", "p_id")
         for duty, (table, staff) in duties.items()
     )
-    return count_having(contacts.dropna().distinct(), ["duty", "staff_id"], cap + 1, "n_patients")
+    caseloads = contacts.where(present("staff_id", "p_id")).distinct()
+    return count_having(caseloads, ["duty", "staff_id"], cap + 1, "n_patients")
 
 
 def patient_age_conflicts(spark: SparkSession, data_dir: str, year: int = REPORTING_QUARTER.first.year) -> DataFrame:
@@ -111,7 +113,7 @@ def patient_age_conflicts(spark: SparkSession, data_dir: str, year: int = REPORT
         ]
     )
     patients = read_input(spark, data_dir, "patients").withColumn("implied_age", year - F.year("birthdate"))
-    return patients.select("p_id", "age", "implied_age", problem.alias("problem")).dropna(subset="problem")
+    return patients.select("p_id", "age", "implied_age", problem.alias("problem")).where(present("problem"))
 
 
 def duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +135,7 @@ def reconcile_positives_with_drugs(spark: SparkSession, data_dir: str) -> DataFr
 
     records = union_all([results.withColumn("is_drug", F.lit(False)), drugs.withColumn("is_drug", F.lit(True))])
     key = ["p_id", "loinc"]
-    counts = crosstab(records.dropna(subset=key), key, "is_drug", {"n_positive": False, "n_drugs": True})
+    counts = crosstab(records.where(present(*key)), key, "is_drug", {"n_positive": False, "n_drugs": True})
     missing = [(F.col("n_drugs") == 0, "no_drug"), (F.col("n_positive") == 0, "no_positive")]
     return counts.where("n_positive != n_drugs").withColumn("finding", first_match(missing, "count_differs"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.functions.dates import REPORTING_QUARTER, Period
 from wardflow.functions.draws import DEFAULT_SEED
 from wardflow.operators.counting import sum_by, value_counts
@@ -11,7 +12,8 @@ from wardflow.operators.joins import lookup, union_all
 from wardflow.operators.placement import place_stays
 from wardflow.operators.vacancy import count_free_rooms, pick_free_room
 from wardflow.plans.policy import DEFAULT_POLICY
-from wardflow.plans.views import read_departments, read_stays
+from wardflow.plans.views import read_departments, read_stays, with_department
+from wardflow.sources.inputs import read_input
 
 BEDS_PER_ROOM = DEFAULT_POLICY.stays_per_room
 
@@ -62,7 +64,7 @@ def daily_census(
     spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROOM, period: Period = REPORTING_QUARTER
 ) -> DataFrame:
     """Report arrivals, departures, occupied beds and bed use for each department and day of the period."""
-    rooms = read_departments(spark, data_dir, "rooms").dropna()
+    rooms = with_department(read_input(spark, data_dir, "rooms"))
     stays = read_stays(spark, data_dir).where(stay_length() >= 0).select("room_id", START, END)
     moves = lookup(stays, rooms, "room_id", "inner").selectExpr(
         "department", f"stack(2, {START}, 1, 0, {END}, 0, 1) AS (census_date, admitted, discharged)"
@@ -74,7 +76,7 @@ def daily_census(
     days = sum_by(union_all([moves, reported_days]), ["department", "census_date"], [*counts, "beds"]).fillna(0, counts)
     so_far = Window.partitionBy("department").orderBy("census_date")
     census = days.withColumn("occupied", F.sum(F.col("admitted") - F.col("discharged")).over(so_far))
-    return census.dropna(subset="beds").selectExpr(
+    return census.where(present("beds")).selectExpr(
         "department", "census_date", *counts, "occupied", "beds", "occupied / beds AS utilization"
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.functions.dates import clamp_stay, month_label
 from wardflow.functions.text import UNKNOWN
 from wardflow.operators.intervals import END, START, stay_length
@@ -59,7 +60,7 @@ def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_admission_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each patient's earliest admission, with the number of all their admissions."""
-    admissions = read_admissions(spark, data_dir).dropna(subset="p_id")
+    admissions = read_admissions(spark, data_dir).where(present("p_id"))
     first = F.min_by(F.struct("a_id", START, "d_id", "n_id", "room_id"), F.struct(START, "a_id"))
     patients = admissions.groupBy("p_id").agg(first.alias("first"), F.count("*").alias("n_admissions"))
     return patients.select("p_id", "first.*", "n_admissions")
@@ -70,7 +71,7 @@ def readmissions_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Overlapping stays and transfers on the day of discharge are not readmissions.
     """
-    stays = read_stays(spark, data_dir).where(stay_length() >= 0).dropna(subset="p_id")
+    stays = read_stays(spark, data_dir).where(stay_length() >= 0).where(present("p_id"))
     admissions = stays.selectExpr("p_id", f"{START} AS event_day", "a_id AS event_id")
     followed = nearest_event(stays.select("a_id", "p_id", END), admissions, "p_id", END, "after")
     gap = F.datediff("event_day", END)
@@ -85,7 +86,7 @@ def readmissions_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_for_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each admission to the patient's last positive test on or before it, and measure the wait."""
-    admissions = read_admissions(spark, data_dir).select("a_id", "p_id", START).dropna(subset="p_id")
+    admissions = read_admissions(spark, data_dir).select("a_id", "p_id", START).where(present("p_id"))
     tests = positives(read_input(spark, data_dir, "lab_tests"))
     results = tests.selectExpr("p_id", "test_date AS event_day", "t_id AS event_id")
     wait = F.datediff(START, "event_day")
@@ -102,7 +103,7 @@ def continuity_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each admitting doctor, count the admissions of patients whom that same doctor had tested by then."""
     pair = ["p_id", "d_id"]
     first_tests = read_input(spark, data_dir, "lab_tests").groupBy(pair).agg(F.min("test_date").alias("first_test"))
-    admissions = read_admissions(spark, data_dir).select("a_id", *pair, START).dropna(subset=pair)
+    admissions = read_admissions(spark, data_dir).select("a_id", *pair, START).where(present(*pair))
     counts = (
         lookup(admissions, first_tests, pair)
         .groupBy("d_id")

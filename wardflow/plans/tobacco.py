@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import present
 from wardflow.functions.draws import DEFAULT_SEED
 from wardflow.functions.rules import first_match
 from wardflow.functions.text import UNKNOWN
@@ -64,7 +65,7 @@ def tobacco_study(spark: SparkSession, data_dir: str, output_dir: str | None = N
         publish_tables(
             output,
             {
-                "exclusions": sum_by(frequencies.dropna(subset="reason"), "reason", ["n_rows"]),
+                "exclusions": sum_by(frequencies.where(present("reason")), "reason", ["n_rows"]),
                 "trend": _days_trend(counted, frequency="n_rows"),
                 "tests": results.withColumn("significant", F.col("p_value") < SIGNIFICANCE_LEVEL),
             },
@@ -92,7 +93,7 @@ def mann_whitney_nicotine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anova_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test in each cohort whether mean tobacco use differs between the years."""
-    answers = _read_answers(spark, data_dir).dropna(subset="cohort")
+    answers = _read_answers(spark, data_dir).where(present("cohort"))
     return one_way_anova(answers, "survey_year", "days_used", by=["cohort"])
 
 
@@ -124,10 +125,10 @@ def student_use_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of a student's answers in one year, the last stands.
     """
-    answers = _read_answers(spark, data_dir).dropna(subset="student_id")
+    answers = _read_answers(spark, data_dir).where(present("student_id"))
     yearly = answers.groupBy("student_id", "survey_year").agg((F.max_by("days_used", "response_id") > 0).alias("uses"))
     year_before = Window.partitionBy("student_id").orderBy("survey_year").rangeBetween(-1, -1)
-    followed = yearly.withColumn("used", F.max("uses").over(year_before)).dropna(subset="used")
+    followed = yearly.withColumn("used", F.max("uses").over(year_before)).where(present("used"))
     used, uses = F.col("used"), F.col("uses")
     counts = followed.groupBy("survey_year").agg(
         F.count_if(~used & uses).alias("started"),

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import computed_once, present
 from wardflow.functions.parsing import try_parse_date
 from wardflow.functions.rules import map_values
 from wardflow.functions.text import clean_text, tag_keywords
@@ -23,6 +24,11 @@ def departments(dimension: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return dimension.select(dimension.columns[0], clean_text("department").alias("department"), *kept)
 
 
+def with_department(dimension: DataFrame) -> DataFrame:
+    """`departments` of only those who have one."""
+    return departments(dimension.where(present("department")))
+
+
 def read_departments(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`departments` of an input table."""
     return departments(read_input(spark, data_dir, name))
@@ -30,17 +36,17 @@ def read_departments(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def with_stay_dates(admissions: DataFrame) -> DataFrame:
     """Turn the two text dates of admissions into dates, null unless real and written exactly yyyy-MM-dd."""
-    return admissions.withColumns({day: try_parse_date(day) for day in (START, END)})
+    return _with_date(_with_date(admissions, START), END)
 
 
 def read_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The admissions that have a readable admission date. Their discharge date may be null."""
-    return with_stay_dates(read_input(spark, data_dir, "admissions")).dropna(subset=START)
+    """The admissions that have a readable admission date, without their discharge date."""
+    return _with_date(read_input(spark, data_dir, "admissions").drop(END), START).where(present(START))
 
 
 def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The admissions whose two dates are both readable."""
-    return with_stay_dates(read_input(spark, data_dir, "admissions")).dropna(subset=[START, END])
+    return with_stay_dates(read_input(spark, data_dir, "admissions")).where(present(START, END))
 
 
 def positives(lab_tests: DataFrame) -> DataFrame:
@@ -72,3 +78,7 @@ def treatable_tests(catalog: DataFrame, treatments: Sequence[Treatment] = TREATM
 def visit_tags() -> Column:
     """The array of visit types that a `note` mentions."""
     return tag_keywords("note", VISIT_TYPES)
+
+
+def _with_date(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, computed_once(try_parse_date(column)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from wardflow.functions.columns import computed_once
 from wardflow.functions.parsing import try_parse
 from wardflow.functions.rules import first_match
 from wardflow.operators.constraints import type_problem
@@ -59,7 +60,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     Adds the typed columns, with null for an empty field, and `reason`: null for a valid line, else its first fault.
     """
     fields = F.col("_fields")
-    split = lines.where("line_no != 1").withColumn("_fields", line_fields())
+    split = lines.where("line_no != 1").withColumn("_fields", computed_once(line_fields()))
     texts = split.withColumns({name: F.nullif(F.get(fields, at), F.lit("")) for at, name in enumerate(spec.columns)})
     line_fault = first_match(
         [
@@ -72,5 +73,5 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return texts.select(
         *LINE_COLUMNS,
         *[try_parse(field.name, field.data_type).alias(field.name) for field in spec.fields],
-        F.coalesce(line_fault, *field_faults).alias("reason"),
+        computed_once(F.coalesce(line_fault, *field_faults)).alias("reason"),
     )

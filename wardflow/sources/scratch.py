@@ -5,6 +5,7 @@ planner their true size.
 """
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from wardflow.sources.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# `materialize`, or a `Staging` if the result is to be released again.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under `spark.checkpoint.dir`. Only a local session may leave that setting unset."""

@@ -87,11 +87,7 @@ class Table:
         rows = self._scan(version.schema, version.folders)
         if not version.upserts:
             return rows
-        numbered = [
-            self._scan(version.schema, [name]).withColumn("_upsert", F.lit(number))
-            for number, name in enumerate(version.upserts)
-        ]
-        upserts = reduce(DataFrame.unionByName, numbered)
+        upserts = self._scan(StructType([*rows.schema]).add("_upsert", "integer").jsonValue(), version.upserts)
         age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_upsert")))
         newest = upserts.withColumn("_upsert", age).where("_upsert = 1").drop("_upsert")
         return newest.unionByName(rows.join(upserts, version.key, "left_anti"))
@@ -128,7 +124,7 @@ class Table:
         if self._current().upserts:
             self.compact()
         old = self._current()
-        name = self._write(rows.to(StructType.fromJson(old.schema).toNullable()))
+        name = self._write(self._conform(rows))
         return self._commit(_Version(old.schema, [*old.folders, name], notes=dict(notes or {})))
 
     def upsert(self, rows: DataFrame, key: Names, notes: Notes | None = None) -> "Table":
@@ -141,7 +137,7 @@ class Table:
         key, old = as_names(key), self._current()
         if len(old.upserts) >= MAX_PENDING_UPSERTS or (old.upserts and old.key != key):
             old = self.compact()._current()
-        name = self._write(rows.to(StructType.fromJson(old.schema).toNullable()))
+        name = self._write(self._conform(rows).withColumn("_upsert", F.lit(len(old.upserts))))
         return self._commit(_Version(old.schema, old.folders, [*old.upserts, name], key, dict(notes or {})))
 
     def update_column(self, name: str, value: Column) -> "Table":
@@ -167,6 +163,11 @@ class Table:
         record = self._journal.latest()
         return {*record["folders"], *record["upserts"]} if record else set()
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, in its order and types. A missing column is an error."""
+        schema = StructType.fromJson(self._current().schema).toNullable()
+        return rows.select(schema.names).to(schema)
+
     def _scan(self, schema: dict, names: list[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(schema))
         return reader.parquet(*[(self.folder / name).path for name in names])

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardflow.functions.columns import present
 from wardflow.operators.joins import union_all
 from wardflow.plans.ingest import quarantine_table
-from wardflow.plans.views import decided, departments, positives, result_counts, treatable_tests
+from wardflow.plans.views import decided, positives, result_counts, treatable_tests, with_department
 from wardflow.sources.deliveries import LINE_COLUMNS, number_lines, parse_lines
 from wardflow.sources.files import Folder
 from wardflow.sources.schema import LAB_TESTS
@@ -20,7 +21,7 @@ def count_results(lab_tests: DataFrame, patients: DataFrame, output: Folder, eve
 
     def per_patient(batch: DataFrame) -> DataFrame:
         counts = batch.groupBy("p_id").agg(*result_counts(), F.max("recorded_at").alias("last_recorded_at"))
-        return counts.join(departments(patients).dropna(), "p_id").drop("p_id")
+        return counts.join(with_department(patients), "p_id").drop("p_id")
 
     def per_department(counts: DataFrame) -> DataFrame:
         sums = [F.sum(result).alias(result) for result in ("positive", "negative")]
@@ -43,7 +44,7 @@ def track_latest_results(lab_tests: DataFrame, output: Folder, every: str | None
     A maximum changes with neither repeats nor order of arrival, so no ids need to be remembered.
     """
     key = ["p_id", "l_id"]
-    results = decided(lab_tests).dropna(subset=[*key, "test_date"])
+    results = decided(lab_tests).where(present(*key, "test_date"))
     newest = F.max(F.struct("test_date", "recorded_at", "t_id", "test_result")).alias("newest")
     latest = results.groupBy(key).agg(newest, F.bool_or("is_positive").alias("ever_positive"))
     rows = latest.select(*key, "newest.t_id", "newest.test_date", "newest.test_result", "ever_positive")
@@ -60,7 +61,7 @@ def ingest_result_files(files: DataFrame, output: Folder, every: str | None = No
         return lines.where("reason IS NULL").select("file_id", "line_no", *LAB_TESTS.columns)
 
     def invalid(lines: DataFrame) -> DataFrame:
-        return lines.dropna(subset="reason").select(*LINE_COLUMNS, "reason")
+        return lines.where(present("reason")).select(*LINE_COLUMNS, "reason")
 
     sinks = [append_to(Table(output / "lab_landing"), valid), append_to(quarantine_table(output, "lab_landing"), invalid)]
     return start(files, sinks, every, prepare=lambda batch: parse_lines(number_lines(batch), LAB_TESTS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardflow.functions.columns import present
 from wardflow.plans.prenatal import describe_scores, score_forms
 from wardflow.sources.files import Folder
 from wardflow.sources.tables import Table
@@ -16,7 +17,7 @@ def score_questionnaires(forms: DataFrame, output: Folder, every: str | None = N
         return describe_scores(batch.where("refusal IS NULL")).select("q_id", "p_id", "raw_score", "label")
 
     def refused(batch: DataFrame) -> DataFrame:
-        return batch.dropna(subset="refusal").selectExpr("q_id", "p_id", "refusal AS reason")
+        return batch.where(present("refusal")).selectExpr("q_id", "p_id", "refusal AS reason")
 
     scores = score_forms(forms).select("q_id", "p_id", "raw_score", "refusal").dropDuplicates(["q_id"])
     sinks = [append_to(Table(output / "risk_scores"), scored), append_to(Table(output / "refused_forms"), refused)]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardflow.functions.columns import present
 from wardflow.functions.dates import week_start
 from wardflow.functions.text import contains_phrase
 from wardflow.operators.counting import sum_by
@@ -12,7 +13,7 @@ from wardflow.operators.joins import lookup
 from wardflow.operators.selection import top_k_per_key
 from wardflow.plans.dashboard import RECENT_NOTES
 from wardflow.plans.policy import DEFAULT_POLICY, VISIT_TYPES
-from wardflow.plans.views import departments, visit_tags, with_stay_dates
+from wardflow.plans.views import visit_tags, with_department, with_stay_dates
 from wardflow.sources.files import Folder
 from wardflow.sources.tables import Table
 from wardflow.streaming.runner import append_to, fold_into, start, upsert_into
@@ -30,7 +31,7 @@ def track_recent_notes(
 
     def tagged(batch: DataFrame) -> DataFrame:
         notes = batch.select("ph_id", "p_id", "note_date", F.array_join(visit_tags(), " ").alias("tags"))
-        return lookup(notes, departments(patients).dropna(), "p_id", "inner")
+        return lookup(notes, with_department(patients), "p_id", "inner")
 
     def most_recent(notes: DataFrame) -> DataFrame:
         top = top_k_per_key(notes.distinct(), "department", [F.desc_nulls_last("note_date"), "ph_id"], k)
@@ -53,7 +54,7 @@ def count_weekly_visits(history: DataFrame, output: Folder, every: str | None =
         fold_into(Table(output / "weekly_visits"), per_week, lambda weeks: sum_by(weeks, "week_start", list(counted))),
         append_to(Table(output / "late_notes"), lambda batch: batch.where(is_late)),
     ]
-    return start(history.dropna(subset="note_date").dropDuplicates(["ph_id"]), sinks, every)
+    return start(history.where(present("note_date")).dropDuplicates(["ph_id"]), sinks, every)
 
 
 def alert_on_full_rooms(
