@@ -1,7 +1,7 @@
 """Small input tables that are as awkward as the schemas allow. Everything in them is made up for the tests.
 
-One value of each reference holds over a third of the rows, one row of each feed is repeated very often, ids span the
-whole range of a bigint, and every column that may be null sometimes is.
+One value of each foreign key holds over a third of the rows, one row of each feed is repeated very often, ids span
+the whole range of a bigint, and every column that may be null sometimes is.
 """
 
 import random
@@ -15,7 +15,10 @@ EXTREME_IDS = [-(2**63), -1, 0, 2**53 + 1, 2**53 + 2, 2**63 - 1]
 DEPARTMENTS = ["Renal", " Re\tnal\r", "Heart", "Heart\n", "HEART", "Heart\u00a0", "Lung", "", " ", "(unknown)", "(all)"]
 RESULTS = ["Positive", "Negative", "Negative", "positive", "Positive ", "Pending", "", "x" * 101]
 NAMES = ["Ada  Byrne", " ada byrne ", "ADA BYRNE", "Ada\tByrne", "Émile Roux", "ÉMILE ROUX", "山田", "", " ", "😀" * 100]
-BAD_DATES = ["", "soon", "2025-02-30", "2025-1-5", "05/01/2025", " 2025-01-05", "2025-01-05\n", "2025-01-05T", "0000-01-01"]
+BAD_DATES = [
+    *["", "soon", "2025-02-30", "0000-01-01"],
+    *["2025-1-5", "05/01/2025", " 2025-01-05", "2025-01-05\n", "2025-01-05T"],
+]
 NOTES = [
     "Routine Checkup",
     "General Consultation",
@@ -95,14 +98,16 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         )
 
     def csv_line(kind: str) -> str:
-        fields = [CSV_FIELDS[part][0] if rng.random() < 0.75 else rng.choice(CSV_FIELDS[part]) for part in CSV_LAYOUTS[kind]]
+        choices = [CSV_FIELDS[part] for part in CSV_LAYOUTS[kind]]
+        fields = [texts[0] if rng.random() < 0.75 else rng.choice(texts) for texts in choices]
         if rng.random() < 0.5:
             fields[0] = str(rng.randrange(400, 1000))
         line = rng.choices([",".join(fields), ",".join(fields[:-1]), ",".join([*fields, ""]), ""], [85, 5, 5, 5])[0]
         return line + rng.choice(["", "\r"])
 
     p_ids, d_ids, n_ids, l_ids, room_ids = (ids(n) + [777, 778] for n in (150, 25, 25, 16, 20))
-    test_names = [TREATMENTS[2].test_name, *[rule.test_name for rule in TREATMENTS], "influenza", "Influenza B", "t" * 301]
+    treatable = [rule.test_name for rule in TREATMENTS]
+    test_names = [treatable[2], *treatable, "influenza", "Influenza B", "t" * 301]
     codes = ["001-1", "01-1", "002-2", "", "9" * 51]
     birthdates = [date(1990, 5, 5), date(1900, 1, 1), date(2030, 1, 1), date(1991, 12, 31)]
     files = [kind for kind in CSV_LAYOUTS for _ in range(3)]

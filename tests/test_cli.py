@@ -25,6 +25,7 @@ def test_a_jobs_parameters_are_its_options(spark, output):
 
 
 def test_a_stream_runs_until_it_has_caught_up(tmp_path, output):
-    write_rows(tmp_path / "in" / "a.parquet", "admissions", [(n, n, 1, 1, 7, "2025-01-01", "2025-01-02") for n in range(4)])
+    stays = [(n, n, 1, 1, 7, "2025-01-01", "2025-01-02") for n in range(4)]
+    write_rows(tmp_path / "in" / "a.parquet", "admissions", stays)
     cli.main(["alert_on_full_rooms", "--feed-dir", str(tmp_path / "in"), "--output-dir", output.path])
     assert rows_of(Table(output / "room_alerts").read().drop("stay_date")) == [(7, 4)]

@@ -37,3 +37,23 @@ def test_a_refresh_replaces_all_five_tables(spark, empty_dir, output):
     assert [table.isEmpty() for table in read_published(output).values()] == [False] * 5
     dashboard.publish_dashboard(spark, empty_dir, output.path)
     assert [table.isEmpty() for table in read_published(output).values()] == [True] * 5
+
+
+def test_the_dashboard_also_reads_plain_csv_files(spark, tmp_path):
+    # The patient is made up for the test.
+    files = {
+        "patients": "1,Ada,32,Female,1993-06-18,Renal",
+        "lab_tests": "1,1,5,286,2025-02-06,Negative",
+        "drugs": "1,1,001-1,Tamiflu,00004-0800-07,Positive",
+        "admissions": "1,1,5,7,75,2025-03-27,2025-03-31\r\n2,1,5,7,75,unknown,",
+        "patient_history": "9,1,5,7,Routine Checkup,2025-01-23",
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(f"any header\r\n{lines}\r\n".encode())
+    assert rows_of(dashboard.publish_dashboard(spark, str(tmp_path))) == [
+        ("admissions", "2025-3", 1),
+        ("drugs", "Tamiflu", 1),
+        ("negative", "Renal", 1),
+        ("recent", "9", 1),
+        ("visits", "Routine Checkup", 1),
+    ]

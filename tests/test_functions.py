@@ -117,7 +117,8 @@ def test_draws_have_the_stated_odds_and_are_independent(spark):
 
 def test_tail_probabilities(check):
     x, approx = F.col("x"), pytest.approx
-    normal = {0.0: 1.0, -1.959964: approx(0.05, rel=1e-6), 30.0: approx(math.erfc(30 / 2**0.5), rel=1e-12, abs=0), None: None}
+    far_tail = approx(math.erfc(30 / math.sqrt(2)), rel=1e-12, abs=0)
+    normal = {0.0: 1.0, -1.959964: approx(0.05, rel=1e-6), 30.0: far_tail, None: None}
     check(distributions.normal_two_sided(x), normal, "double")
     check(distributions.f_upper_tail(x, F.lit(2), F.lit(6)), {27.0: approx(0.001), 0.0: 1.0, None: None}, "double")
     check(distributions.t_two_sided(x, F.lit(10)), {-2.228139: approx(0.05, rel=1e-5)}, "double")

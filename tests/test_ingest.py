@@ -3,14 +3,12 @@
 from datetime import date
 from pathlib import Path
 
-import pytest
-
 from tests.support import assert_matches_sql, day, noon, rows_of, stop_at, write_inputs
 from wardflow.plans import ingest
 from wardflow.plans.ingest_sql import PATIENT_LINES, agreeing
 from wardflow.sources.deliveries import archived_lines, delivered_lines
 from wardflow.sources.schema import PATIENTS
-from wardflow.sources.tables import Table
+from wardflow.sources.tables import Table, quarantine_table
 
 PEOPLE = {
     "patients": [(1, "Ada", 30, "Female", None, " Renal\r"), (2, "Ben", 40, "Male", None, "Heart")],
@@ -35,14 +33,17 @@ def archive(kind: str, *files: list[str]) -> list[tuple]:
 
 
 def reasons(output, name: str) -> list[tuple]:
-    return [(Path(str(file)).stem, no, why) for file, no, _, why in rows_of(ingest.quarantine_table(output, name).read())]
+    return [(Path(str(file)).stem, no, why) for file, no, _, why in rows_of(quarantine_table(output, name).read())]
 
 
 def test_every_patient_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path, output):
     folder = landing(
         tmp_path / "in",
         a='\ufeffAny,Header\r\n1,"Ada",30,Female,1995-01-02, Re\tnal \r\n\r\n2,Ben,x,,,\r\n3,Cy,,,,\r\n,Di,,,,\r\n',
-        b='9,Looks,1,like,,data\n01,"Ada",30,Female,1995-01-02,Renal\n3,Cy,5,,,\n4,Ed\n5,,,,2025-02-30,\n6,,,undisclosed,,',
+        b=(
+            '9,Looks,1,like,,data\n01,"Ada",30,Female,1995-01-02,Renal\n'
+            "3,Cy,5,,,\n4,Ed\n5,,,,2025-02-30,\n6,,,undisclosed,,"
+        ),
     )
     loaded = ingest.load_patient_files(spark, folder, output.path)
     assert rows_of(loaded) == [(1, '"Ada"', 30, "Female", date(1995, 1, 2), "Renal")]
@@ -98,8 +99,10 @@ def test_prescriptions_of_unknown_people_are_quarantined(spark, tmp_path, output
 
 
 def test_appending_after_a_stop_and_again_adds_no_row_twice(spark, tmp_path, output):
-    lines = archive("labtest", ["1,1,1,1,,", "2,1,1,1,2025-01-03,Negative", "3,1,1,9,,"], ["2,1,1,1,2025-01-03,Negative"])
-    folder = write_inputs(tmp_path, **PEOPLE, lab_tests=[(1, 1, 1, 1, day(1), "Positive", noon(1))] * 2, csv_lines=lines)
+    new_result = "2,1,1,1,2025-01-03,Negative"
+    lines = archive("labtest", ["1,1,1,1,,", new_result, "3,1,1,9,,"], [new_result])
+    stored = (1, 1, 1, 1, day(1), "Positive")
+    folder = write_inputs(tmp_path, **PEOPLE, lab_tests=[(*stored, noon(1))] * 2, csv_lines=lines)
     with stop_at(Table, "append"):
         ingest.append_lab_test_files(spark, folder, output.path)
     receipt = ingest.append_lab_test_files(spark, folder, output.path)
@@ -107,11 +110,12 @@ def test_appending_after_a_stop_and_again_adds_no_row_twice(spark, tmp_path, out
     assert reasons(output, "lab_tests") == [("0", 2, "existing_key"), ("0", 4, "unknown_test")]
 
     ingest.append_lab_test_files(spark, folder, output.path)
-    assert rows_of(Table(output / "lab_tests").read()) == [(1, 1, 1, 1, day(1), "Positive"), (2, 1, 1, 1, day(3), "Negative")]
+    assert rows_of(Table(output / "lab_tests").read()) == [stored, (2, 1, 1, 1, day(3), "Negative")]
 
 
 def test_the_last_valid_line_wins_and_merging_again_changes_nothing(spark, tmp_path, output):
-    lines = archive("patient", ["2,Benno,41,Male,,Heart", "1,Ada,30,Female,,Renal\t"], ["2,Ben,,,,", "2,Ben,x,,,", "3,,,,,"])
+    files = ["2,Benno,41,Male,,Heart", "1,Ada,30,Female,,Renal\t"], ["2,Ben,,,,", "2,Ben,x,,,", "3,,,,,"]
+    lines = archive("patient", *files)
     folder = write_inputs(tmp_path, **PEOPLE, csv_lines=lines)
     with stop_at(Table, "upsert", call=2):
         ingest.upsert_patient_files(spark, folder, output.path)
@@ -123,5 +127,6 @@ def test_the_last_valid_line_wins_and_merging_again_changes_nothing(spark, tmp_p
         (2, "Ben", None, None, None, None, "updated"),
         (3, None, None, None, None, None, "inserted"),
     ]
-    assert rows_of(ingest.upsert_patient_files(spark, folder, output.path)) == [(*row[:-1], "unchanged") for row in merged]
+    again = ingest.upsert_patient_files(spark, folder, output.path)
+    assert rows_of(again) == [(*row[:-1], "unchanged") for row in merged]
     assert reasons(output, "patients") == [("1", 3, "not_an_integer:age")]

@@ -41,7 +41,8 @@ def test_a_lookup_spreads_hot_keys_over_the_tasks(spark, skewed, without_broadca
 def test_nearest_event(spark):
     events = [(1, day(5), 12), (1, day(5), 11), (1, day(9), 13), (1, None, 14), (None, day(1), 15)]
     events = spark.createDataFrame(events, "p_id bigint, event_day date, event_id bigint")
-    rows = spark.createDataFrame([(1, day(4)), (1, day(5)), (1, day(9)), (2, day(9)), (None, day(9))], "p_id bigint, d date")
+    rows = [(1, day(4)), (1, day(5)), (1, day(9)), (2, day(9)), (None, day(9))]
+    rows = spark.createDataFrame(rows, "p_id bigint, d date")
 
     def found(direction: str) -> list:
         return [row[-1] for row in rows_of(nearest_event(rows, events, "p_id", "d", direction))]
@@ -77,7 +78,8 @@ def test_shuffled_ids_are_dense_and_depend_only_on_the_seed(skewed, configure):
 
 def test_pages_follow_each_other_and_run_out(spark):
     rows = spark.range(7).repartition(3)
-    assert rows_of(selection.pages(rows, ["id"], 3, first_page=2, n_pages=5)) == [(2, 1, 3), (2, 2, 4), (2, 3, 5), (3, 1, 6)]
+    from_the_second = selection.pages(rows, ["id"], 3, first_page=2, n_pages=5)
+    assert rows_of(from_the_second) == [(2, 1, 3), (2, 2, 4), (2, 3, 5), (3, 1, 6)]
     assert rows_of(selection.pages(rows, ["id"], 3, first_page=4)) == []
 
 
@@ -112,7 +114,8 @@ def test_pick_partner_is_uniform_within_the_group(spark):
 
 
 def test_sample_partners_draws_every_ordered_choice_equally_often(spark):
-    nurses = spark.range(12_002).selectExpr("id AS n_id", "CASE id WHEN 0 THEN 'few' WHEN 1 THEN 'none' ELSE 'a' END AS w")
+    ward = "CASE id WHEN 0 THEN 'few' WHEN 1 THEN 'none' ELSE 'a' END AS w"
+    nurses = spark.range(12_002).selectExpr("id AS n_id", ward)
     patients = spark.createDataFrame([(n, "a") for n in range(5)] + [(8, "few"), (9, "few")], "p_id bigint, w string")
     drawn = defaultdict(tuple)
     for row in sample_partners(nurses, patients, "w", "n_id", "p_id", k=3).orderBy("slot").collect():
@@ -124,12 +127,14 @@ def test_sample_partners_draws_every_ordered_choice_equally_often(spark):
 
 
 def test_key_checks_find_planted_faults(spark):
-    rows = [(1, 1, 1, 1, 70), (2, None, 1, 1, 70), (2, None, 1, 1, 70), (3, 9, 9, 1, 70), (3, 1, 9, 2, 70), (None, 1, 1, 1, 70)]
+    keys = [(1, 1, 1), (2, None, 1), (2, None, 1), (3, 9, 9), (3, 1, 9), (None, 1, 1)]
+    rows = [(*key, 1, 70) for key in keys]
     rows = spark.createDataFrame(rows, PRESCRIPTIONS.ddl)
     parents = {"patients": spark.range(2).toDF("p_id"), "doctors": spark.range(2).toDF("d_id")}
     assert rows_of(constraints.check_primary_key(rows, "r_id")) == [(None, 1, 1), (2, 2, 1), (3, 2, 2)]
     assert [row.r_id for row in constraints.check_foreign_key(rows, parents["patients"], "p_id").collect()] == [3]
-    assert constraints.count_key_faults(rows, PRESCRIPTIONS, parents) == {"n_rows": 6, "key_faults": 5, "orphan_rows": 2}
+    counts = constraints.count_key_faults(rows, PRESCRIPTIONS, parents)
+    assert counts == {"n_rows": 6, "key_faults": 5, "orphan_rows": 2}
     with pytest.raises(constraints.ConstraintViolation, match="prescriptions: 5 rows"):
         constraints.require_keys(rows, PRESCRIPTIONS, parents)
 

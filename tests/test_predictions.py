@@ -30,7 +30,8 @@ def test_every_later_test_gets_a_probability(spark, data_dir):
 
 def test_every_later_admission_gets_a_length(spark, data_dir):
     rows = predictions.predict_stay_length(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in rows], query(data_dir, f"SELECT a_id, y FROM {LENGTHS} WHERE a >= '2025-03-01'"))
+    expected = query(data_dir, f"SELECT a_id, y FROM {LENGTHS} WHERE a >= '2025-03-01'")
+    assert_same_rows([row[:2] for row in rows], expected)
     assert all(0 <= row.predicted_days < 100 for row in rows)
 
 
@@ -65,7 +66,8 @@ class TestHeldOutAccuracy:
         sql = f"""SELECT avg(-ln(if(actual = 1, p_positive, 1 - p_positive))),
             avg(-ln(coalesce(if(actual = 1, rate, 1 - rate), 0.5)))
         FROM predicted JOIN {TESTS} test USING (t_id) LEFT JOIN (
-            SELECT l_id, (count_if(y = 1) + 1) / (count(y) + 2) AS rate FROM {OUTCOMES} WHERE test_date < '2025-03-01' GROUP BY 1
+            SELECT l_id, (count_if(y = 1) + 1) / (count(y) + 2) AS rate
+            FROM {OUTCOMES} WHERE test_date < '2025-03-01' GROUP BY l_id
         ) seen ON seen.l_id IS NOT DISTINCT FROM test.l_id WHERE actual IS NOT NULL"""
         log_loss, baseline = score(spark, predictions.predict_positive_results, scale, sql)
         assert log_loss < 0.99 * baseline
@@ -104,7 +106,9 @@ def test_later_outcomes_do_not_change_predictions(spark, tmp_path, messy_dir, jo
     if job is predictions.forecast_daily_admissions:
         tables["admissions"] = [stay for stay in tables["admissions"] if (stay[5] or "") < "2025-03-18"]
     else:
-        tables["admissions"] = [(*s[:6], "2026-06-01") if (s[5] or "") >= "2025-03" else s for s in tables["admissions"]]
+        tables["admissions"] = [
+            (*stay[:6], "2026-06-01") if (stay[5] or "") >= "2025-03" else stay for stay in tables["admissions"]
+        ]
     changed = job(spark, write_inputs(tmp_path, **tables)).drop(outcome)
     assert_same_rows(changed.collect(), job(spark, messy_dir).drop(outcome).collect())
 

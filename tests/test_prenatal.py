@@ -39,7 +39,8 @@ def forms(*answers: dict) -> list[tuple]:
 
 
 def assess(spark, *answers: dict) -> list:
-    return sorted(prenatal.assess_risk(spark.createDataFrame(forms(*answers), INPUT_SCHEMAS["questionnaires"])).collect())
+    submitted = spark.createDataFrame(forms(*answers), INPUT_SCHEMAS["questionnaires"])
+    return sorted(prenatal.assess_risk(submitted).collect())
 
 
 def test_every_combination_of_points(spark):

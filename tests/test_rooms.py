@@ -49,7 +49,8 @@ def test_overlap_join_equals_comparing_every_two_stays(spark):
     rng = random.Random(1)
 
     def some_stays():
-        return [(rng.choice([1, 2, None]), start := rng.randrange(30), start + rng.randrange(-3, 16)) for _ in range(70)]
+        starts = rng.choices(range(30), k=70)
+        return [(rng.choice([1, 2, None]), start, start + rng.randrange(-3, 16)) for start in starts]
 
     left, right = some_stays(), some_stays()
     expected = [
@@ -73,6 +74,17 @@ def test_three_stays_block_a_room_even_if_they_never_coincide(spark):
     assert [row[-3:] for row in rows_of(counted)] == [(2, 1, 1), (2, 2, 0), (2, 2, 0)]
 
 
+def test_free_rooms_are_counted_across_blocks(spark):
+    rng = random.Random(3)
+    spans = [(start, start + rng.randrange(-2, 12)) for start in rng.choices(range(30), k=200)]
+    stays = [(rng.randrange(25), *span) for span in spans]
+    counted = count_free_rooms(requests_of(spark, spans), ward_of(spark, 25), stays_of(spark, stays), 3, 4)
+    for (start, end), row in zip(spans, rows_of(counted), strict=True):
+        overlapping = Counter(room for room, a, d in stays if a < end and d > start)
+        free = [room for room in range(25) if overlapping[room] < 3]
+        assert row[-3:] == (25, len(free), min(free, default=None))
+
+
 def test_open_ended_stays_are_not_expanded_day_by_day(spark):
     forever = date.max.toordinal() - day(0).toordinal()
     requests, stays = requests_of(spark, [(5, forever)]), stays_of(spark, [(0, 1, forever)] * 3)
@@ -80,9 +92,11 @@ def test_open_ended_stays_are_not_expanded_day_by_day(spark):
     assert place_stays(requests, ward_of(spark, 2), stays, "a_id", cap=3).first().room_id == 1
 
 
-def test_every_free_room_is_equally_likely(spark):
+@pytest.mark.parametrize("rooms_per_block", [2, 1024])
+def test_every_free_room_is_equally_likely(spark, rooms_per_block):
     stays = stays_of(spark, [(0, 1, 9)] * 3 + [(1, 5, 9)] * 3 + [(2, 7, 9)] * 3 + [(3, 7, 9)] * 3)
-    picked = pick_free_room(requests_of(spark, [(2, 5)] * 6000), ward_of(spark, 7), stays, "a_id", cap=3)
+    requests = requests_of(spark, [(2, 5)] * 6000)
+    picked = pick_free_room(requests, ward_of(spark, 7), stays, "a_id", cap=3, rooms_per_block=rooms_per_block)
     assert Counter(row.room_id for row in picked.collect()) == dict.fromkeys(range(1, 7), pytest.approx(1000, abs=120))
 
 

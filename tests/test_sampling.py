@@ -53,7 +53,7 @@ def test_patient_estimates_are_close_at_every_level(spark, data_dir):
     exact = query(
         data_dir,
         f"""SELECT grouping(d, w), coalesce(d, '(all)'), coalesce(w, '(all)'), count(DISTINCT p_id) FROM (
-            SELECT p_id, coalesce(department, '(unknown)') AS d, strftime(date_trunc('week', test_date), '%Y-%m-%d') AS w
+            SELECT p_id, coalesce(department, '(unknown)') AS d, date_trunc('week', test_date)::DATE::VARCHAR AS w
             FROM lab_tests LEFT JOIN {DOCTORS} USING (d_id) WHERE p_id IS NOT NULL AND test_date IS NOT NULL
         ) GROUP BY CUBE (d, w) ORDER BY ALL""",
     )
@@ -63,9 +63,10 @@ def test_patient_estimates_are_close_at_every_level(spark, data_dir):
 
 def test_delay_percentiles_are_real_delays_of_about_the_right_rank(spark, data_dir):
     hours = "(epoch_us(recorded_at) - epoch_us(test_date::TIMESTAMP)) / 3600000000"
-    delays = dict(query(data_dir, f"SELECT l_id, list({hours}) FROM {TESTS} WHERE l_id + {hours} IS NOT NULL GROUP BY 1"))
+    dated = f"{TESTS} WHERE l_id IS NOT NULL AND test_date IS NOT NULL"
+    delays = dict(query(data_dir, f"SELECT l_id, list({hours}) FROM {dated} GROUP BY l_id ORDER BY l_id"))
     estimates = rows_of(laboratory.approx_reporting_delay(spark, data_dir))
-    assert [row[:3] for row in estimates] == [(l_id, p, len(delays[l_id])) for l_id in sorted(delays) for p in (50, 90, 99)]
+    assert [row[:3] for row in estimates] == [(l_id, pct, len(delays[l_id])) for l_id in delays for pct in (50, 90, 99)]
     for l_id, pct, n, estimate in estimates:
         places = [place for place, delay in enumerate(sorted(delays[l_id]), start=1) if math.isclose(delay, estimate)]
         assert any(abs(place - n * pct / 100) <= 0.005 * n + 1 for place in places)

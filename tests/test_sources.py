@@ -82,13 +82,14 @@ def test_a_stopped_edition_leaves_the_last_complete_one(output, rows):
     publish_tables(output, {"a": rows((1, "old")), "b": rows((2, "old"))})
     with pytest.raises(SparkRuntimeException):
         publish_tables(output, {"a": rows((1, "new")), "b": failing(rows((2, "new")))})
-    assert {name: rows_of(table) for name, table in read_published(output).items()} == {"a": [(1, "old")], "b": [(2, "old")]}
+    assert [rows_of(table) for table in read_published(output).values()] == [[(1, "old")], [(2, "old")]]
 
 
 def test_staged_rows_lie_in_the_checkpoint_folder_until_the_job_ends(spark, rows):
     with pytest.raises(KeyError), Staging(spark) as stage:
         files = [Path(name.removeprefix("file://")) for name in stage(rows((1, "a"))).inputFiles()]
-        assert files and all(file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
+        assert files and all(file.exists() for file in files)
+        assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
         raise KeyError
     assert not any(file.exists() for file in files)
 
@@ -109,7 +110,8 @@ def test_csv_is_loaded_by_position_or_by_header(spark, tmp_path):
     file = tmp_path / "rooms.csv"
     file.write_bytes(b"Id,Flor,Numbr,Dept\r\n1,2,3,Renal\r\n")
     assert rows_of(csv_files.load_csv(spark, str(file), ROOMS.ddl)) == [(1, 2, 3, "Renal")]
-    assert csv_files.infer_csv(spark, str(file)).dtypes == [("Id", "int"), ("Flor", "int"), ("Numbr", "int"), ("Dept", "string")]
+    inferred = csv_files.infer_csv(spark, str(file))
+    assert inferred.dtypes == [("Id", "int"), ("Flor", "int"), ("Numbr", "int"), ("Dept", "string")]
 
 
 def test_a_typed_load_fails_on_a_bad_line(spark, tmp_path):

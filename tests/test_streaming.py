@@ -111,7 +111,7 @@ def test_each_file_is_loaded_once_though_the_job_stops_between_its_two_tables(sp
     # The broken lines are made up for the test.
     landing = tmp_path / "landing"
     landing.mkdir()
-    (landing / "a.csv").write_bytes(b"h\r\n1,,,,2025-01-05,Positive\r\n1,,,,2025-01-05,Positive\r\n\r\n2,,,,2025-01-09,\r\n")
+    (landing / "a.csv").write_bytes(b"h\r\n" + b"1,,,,2025-01-05,Positive\r\n" * 2 + b"\r\n2,,,,2025-01-09,\r\n")
     with stop_at(Sink, "apply", call=2):
         catch_up()
     (landing / "b.csv").write_bytes(b"1,1,1,1,2025-01-01,header\nx,,,,,\n\n")

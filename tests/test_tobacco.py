@@ -143,7 +143,12 @@ def test_bootstrap_intervals_are_near_the_normal_ones_and_repeat(spark, data_dir
 def test_the_odds_ratios_maximise_the_likelihood(spark, data_dir):
     rows = answered(data_dir).query("cohort in @SCHOOLS and sex in ['Female', 'Male']")
     design = pd.DataFrame(
-        {"intercept": 1, "year": rows.survey_year - 2010, "high_school": rows.cohort == SCHOOLS[1], "male": rows.sex == "Male"}
+        {
+            "intercept": 1,
+            "year": rows.survey_year - 2010,
+            "high_school": rows.cohort == "High School",
+            "male": rows.sex == "Male",
+        }
     ).astype(float)
     fitted = tobacco.tobacco_use_odds(spark, data_dir).collect()
     log_odds = design @ pd.Series({row.term: math.log(row.odds_ratio) for row in fitted})
@@ -155,7 +160,7 @@ def test_the_odds_ratios_maximise_the_likelihood(spark, data_dir):
     ("years", "outcomes", "has_fit"),
     [
         pytest.param([2010, 2011, 2017], lambda year, sex: [0, 1], True, id="mixed everywhere"),
-        pytest.param([2010, 2011, 2017], lambda year, sex: [0] * 500 + [year == 2011], True, id="rare but not separable"),
+        pytest.param([2010, 2011, 2017], lambda year, sex: [0] * 500 + [year == 2011], True, id="users in one year"),
         pytest.param([], lambda year, sex: [0, 1], False, id="no rows"),
         pytest.param([2012], lambda year, sex: [0, 1], False, id="one year"),
         pytest.param([2010, 2011], lambda year, sex: [0], False, id="no users"),
@@ -166,5 +171,6 @@ def test_the_odds_ratios_maximise_the_likelihood(spark, data_dir):
 def test_odds_ratios_are_null_exactly_without_a_unique_finite_fit(spark, tmp_path, years, outcomes, has_fit):
     students = [(year, school, sex) for year in years for school in SCHOOLS for sex in ("Female", "Male")]
     answers = [(*student, int(uses)) for student in students for uses in outcomes(student[0], student[2])]
-    folder = write_inputs(tmp_path, tobacco_survey=[(at, at, 1, *answer, 0.0, 1.0) for at, answer in enumerate(answers)])
+    rows = [(at, at, 1, *answer, 0.0, 1.0) for at, answer in enumerate(answers)]
+    folder = write_inputs(tmp_path, tobacco_survey=rows)
     assert [row.odds_ratio is not None for row in tobacco.tobacco_use_odds(spark, folder).collect()] == [has_fit] * 4

@@ -110,7 +110,7 @@ def _add_stream_options(command: argparse.ArgumentParser, job: Callable) -> None
     if lookups:
         command.add_argument("--data-dir", required=True, help=f"the input folder with {' and '.join(lookups)}")
     command.add_argument("--output-dir", required=True, help="where the tables and the saved progress are kept")
-    command.add_argument("--every", help='an interval such as "1 minute"; without one the job ends once it has caught up')
+    command.add_argument("--every", help='an interval such as "1 minute"; without one the job ends when caught up')
     command.add_argument("--files-per-batch", type=int)
     command.set_defaults(run=partial(_run_stream, job))
 

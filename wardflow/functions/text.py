@@ -21,11 +21,6 @@ def comparable_name(name: ColumnOrName) -> Column:
     return F.lower(F.regexp_replace(F.trim(name), " {2,}", " "))
 
 
-def or_unknown(text: ColumnOrName) -> Column:
-    """The text, or the label that reports use for a missing value."""
-    return F.coalesce(text, F.lit(UNKNOWN))
-
-
 def contains_phrase(text: ColumnOrName, phrase: str) -> Column:
     """Whether `phrase` occurs anywhere in the text, ignoring case. Null text contains nothing."""
     return F.coalesce(F.lower(text).contains(phrase.lower()), F.lit(False))

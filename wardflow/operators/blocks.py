@@ -11,6 +11,7 @@ from wardflow.functions.columns import present
 from wardflow.functions.draws import draw
 from wardflow.operators.intervals import END, START
 from wardflow.operators.joins import lookup, measured, union_all
+from wardflow.operators.skew import task_count
 
 BLOCK = ["department", "block"]
 
@@ -33,7 +34,9 @@ class RoomBlocks:
     def copy_to_all(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `block` of its department."""
         blocks = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-        return lookup(rows, self._counts, "department", "inner").select(*rows.columns, blocks.alias("block"))
+        counted = lookup(rows, self._counts, "department", "inner")
+        # The rows are few until they are repeated, so adaptive execution would leave all the work to one task.
+        return counted.repartition(task_count(rows.sparkSession)).select(*rows.columns, blocks.alias("block"))
 
     def apply(
         self, rows: DataFrame, stays: DataFrame, work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], adds: str

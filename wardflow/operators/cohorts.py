@@ -148,6 +148,7 @@ def bootstrap_means(
         low, high = np.quantile(means, [(1 - level) / 2, (1 + level) / 2])
         return counts[group].head(1).assign(n=n, mean=times @ values / n, ci_low=low, ci_high=high)
 
-    counts = rows.dropna(subset=value).groupBy(*group, value).count().withColumn("_seed", draw("bootstrap", group, seed))
+    counts = rows.dropna(subset=value).groupBy(*group, value).count()
+    seeded = counts.withColumn("_seed", draw("bootstrap", group, seed))
     results = StructType.fromDDL("n bigint, mean double, ci_low double, ci_high double")
-    return counts.groupBy(group).applyInPandas(resample, StructType([*counts.select(group).schema, *results]))
+    return seeded.groupBy(group).applyInPandas(resample, StructType([*counts.select(group).schema, *results]))

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.draws import draw
 from wardflow.operators.joins import lookup
-from wardflow.sources.scratch import Staging
+from wardflow.sources.scratch import Stage
 
 LINKS_IN_MEMORY = 1_000_000
 
 
-def connected_components(edges: DataFrame, stage: Staging, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame, stage: Stage, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """Label each `node` of an undirected graph with its `component`, the lowest node in it, and that one's `size`.
 
     `edges` has two non-null bigint columns. A node without neighbours is given as an edge to itself.

@@ -90,7 +90,7 @@ def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def overlapping_pairs(stays: DataFrame, key: str, stay_id: str) -> DataFrame:
     """`overlap_join` of stays with each other: each pair once, as structs `later` and `earlier`."""
     return _starts_within(stays, stays, key).where(
-        (F.col(f"earlier.{START}") < F.col(f"later.{START}")) | (F.col(f"earlier.{stay_id}") < F.col(f"later.{stay_id}"))
+        f"earlier.{START} < later.{START} OR earlier.{stay_id} < later.{stay_id}"
     )
 
 

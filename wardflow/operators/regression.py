@@ -20,7 +20,7 @@ SINGULAR = 1e11
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """A fit to `n` trials. `coefficients` has `intercept` and each feature, or is None if no unique finite fit exists."""
+    """A fit to `n` trials. `coefficients` has `intercept` and each feature, or is None without a unique finite fit."""
 
     n: int
     coefficients: dict[str, float] | None

@@ -33,7 +33,7 @@ def key_hash(keys: Sequence[ColumnOrName]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The `key_hash` of each hot key, null included. There are at most about two for each task."""
-    return _frequent(_sample(rows).select(key_hash(keys).alias("key")).collect())
+    return _frequent(_sample(rows.select(key_hash(keys).alias("key")), "key").collect())
 
 
 class Slicer:
@@ -45,8 +45,8 @@ class Slicer:
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]):
         self._position = F.struct(*[as_column(column).alias(f"c{at}") for at, column in enumerate([*group, *order])])
-        positions = _sample(rows).select(key_hash(group).alias("key"), self._position.alias("position"))
-        sample = positions.repartition(1).sortWithinPartitions("position").select("key", F.to_json("position")).collect()
+        positions = rows.select(key_hash(group).alias("key"), self._position.alias("position"))
+        sample = _sample(positions, "position").select("key", F.to_json("position")).collect()
         hot = set(_frequent(sample))
         self._cuts = [position for key, position in sample if key in hot][::SAMPLE_ROWS_PER_SLICE]
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
@@ -63,10 +63,10 @@ class Slicer:
         return rows.drop("_position")
 
 
-def _sample(rows: DataFrame) -> DataFrame:
-    """About `SAMPLE_ROWS_PER_TASK` rows for each task, whatever the size of the input."""
+def _sample(rows: DataFrame, order: str) -> DataFrame:
+    """About `SAMPLE_ROWS_PER_TASK` rows for each task, sorted. Whatever the input, there are at most twice as many."""
     wanted = SAMPLE_ROWS_PER_TASK * task_count(rows.sparkSession)
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0).orderBy(order).limit(2 * wanted)
 
 
 def _frequent(sample: list[Row]) -> list[int]:

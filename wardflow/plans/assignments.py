@@ -19,14 +19,13 @@ from wardflow.operators.matching import pick_partner, sample_partners
 from wardflow.operators.numbering import shuffle_ids
 from wardflow.operators.selection import cap_per_key, first_per_key, one_per_key, sample_n
 from wardflow.operators.vacancy import pick_free_room
-from wardflow.plans.ingest import quarantine_table
 from wardflow.plans.policy import DEFAULT_POLICY, CarePolicy
 from wardflow.plans.views import departments, positives, read_stays, treatable_tests
 from wardflow.sources.files import Folder
 from wardflow.sources.inputs import read_input, read_parents
 from wardflow.sources.schema import ADMISSIONS, DRUGS, HISTORY, LAB_TESTS, PRESCRIPTIONS, TableSpec
-from wardflow.sources.scratch import Staging
-from wardflow.sources.tables import Notes, Table, output_folder
+from wardflow.sources.scratch import Stage, Staging
+from wardflow.sources.tables import Notes, Table, output_folder, quarantine_table
 
 Dimensions = Mapping[str, DataFrame]
 
@@ -79,7 +78,7 @@ def build_drugs(treatable: DataFrame, seed: int = DEFAULT_SEED, limit: int | Non
 def request_admissions(
     lab_tests: DataFrame,
     dimensions: Dimensions,
-    stage: Staging,
+    stage: Stage,
     policy: CarePolicy = DEFAULT_POLICY,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -88,7 +87,7 @@ def request_admissions(
     Nurses draw among the patients whose doctor is in their department. Each pair gets its own dates, and the patient
     keeps the pair with the earliest admission.
     """
-    results = positives(lab_tests).select("t_id", "p_id", "d_id", "test_date").where(present("p_id", "d_id", "test_date"))
+    results = positives(lab_tests).where(present("p_id", "test_date")).select("t_id", "p_id", "d_id", "test_date")
     by_known_doctor = lookup(results, departments(dimensions["doctors"]), "d_id", "inner")
     chosen = one_per_key(by_known_doctor, "p_id", "t_id", "admission.test", seed)
     cases = stage(chosen.join(dimensions["patients"], "p_id", "left_semi"))
@@ -111,11 +110,11 @@ def build_admissions(
     requests: DataFrame,
     dimensions: Dimensions,
     stays: DataFrame | None,
-    stage: Staging,
+    stage: Stage,
     policy: CarePolicy = DEFAULT_POLICY,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """An admission for each of `request_admissions` that has a nurse and a room that the existing `stays` leave free."""
+    """An admission for each of `request_admissions` that has a nurse, and a room that the `stays` leave free."""
     rooms = departments(dimensions["rooms"])
     roomed = pick_free_room(requests.where(present("n_id")), rooms, stays, "p_id", policy.stays_per_room, seed, stage)
     return shuffle_ids(stage(roomed), "p_id", "a_id", seed).select(ADMISSIONS.columns)
@@ -124,7 +123,7 @@ def build_admissions(
 def build_visits(
     lab_tests: DataFrame,
     dimensions: Dimensions,
-    stage: Staging,
+    stage: Stage,
     policy: CarePolicy = DEFAULT_POLICY,
     seed: int = DEFAULT_SEED,
     one_per_patient: bool = False,

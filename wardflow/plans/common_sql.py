@@ -1,4 +1,4 @@
-"""Fragments that the DuckDB statements of the reports share. They spell the rules out independently of the Spark code."""
+"""Fragments that the DuckDB statements share. They spell the rules out independently of the Spark code."""
 
 
 def clean(column: str) -> str:
@@ -38,6 +38,7 @@ TAGS = """concat_ws(' ',
     CASE WHEN note ILIKE '%emergency visit%' THEN 'Emergency Visit' END
 )"""
 
+# The positive results of the five treatable tests, each with its drug, NDC package code and price.
 TREATED_TESTS = f"""(
     SELECT t.*, loinc, drug_name, ndc_code, price
     FROM {TESTS} t JOIN test_catalog USING (l_id) JOIN (VALUES

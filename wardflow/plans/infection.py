@@ -1,16 +1,21 @@
 """Infection control: who is linked to whom through shared rooms. No job here pairs the patients of a room."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import present
+from wardflow.functions.columns import computed_once, present
 from wardflow.operators.graph import connected_components
 from wardflow.operators.intervals import END, START, covering, overlap_links
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import lookup, union_all
 from wardflow.plans.views import positives, read_stays
 from wardflow.sources.inputs import read_input
 from wardflow.sources.scratch import Staging, materialize
 
+# Each pass of a trace stores only its changes. Merging them now and then keeps the plan of a long trace small.
+PASSES_BETWEEN_MERGES = 6
+
 
 def room_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the patients who are linked by chains of shared rooms, under the lowest patient id of each group."""
@@ -35,17 +40,30 @@ def trace_exposure(cases: DataFrame, stays: DataFrame) -> DataFrame:
     patients whose date the pass before brought forward, and the trace ends when there are none.
     """
     with Staging(cases.sparkSession) as stage:
-        stays = stage(covering(stays.where(present("p_id")), "room_id").select("p_id", "room_id", START, END).distinct())
-        frontier = stage(cases.groupBy("p_id").agg(F.min("exposure_date").alias("exposure_date")))
-        known = frontier.withColumn("tested_positive", F.lit(True))
-        while not frontier.isEmpty():
-            dates = known.unionByName(_pass_on(frontier, stays), allowMissingColumns=True)
-            earliest = dates.groupBy("p_id").agg(F.min("exposure_date").alias("known"), F.min("contact").alias("contact"))
-            sooner = earliest.where("known IS NULL OR contact < known")
-            frontier = stage(sooner.selectExpr("p_id", "contact AS exposure_date"))
-            known = known.union(frontier.withColumn("tested_positive", F.lit(False)))
-        outcome = F.min("exposure_date").alias("exposure_date"), F.bool_or("tested_positive").alias("tested_positive")
-        return materialize(known.groupBy("p_id").agg(*outcome))
+        roomed = covering(stays.where(present("p_id")), "room_id")
+        stays = stage(roomed.select("p_id", "room_id", START, END).distinct())
+        known = frontier = stage(_earliest(cases.withColumn("tested_positive", F.lit(True))))
+        for pass_no in count(1):
+            if frontier.isEmpty():
+                return materialize(_earliest(known))
+            frontier = stage(_sooner(_pass_on(frontier, stays), known))
+            known = known.unionByName(frontier)
+            if pass_no % PASSES_BETWEEN_MERGES == 0:
+                known = stage(_earliest(known))
+
+
+def _earliest(exposures: DataFrame) -> DataFrame:
+    return exposures.groupBy("p_id").agg(
+        F.min("exposure_date").alias("exposure_date"), F.bool_or("tested_positive").alias("tested_positive")
+    )
+
+
+def _sooner(contacts: DataFrame, known: DataFrame) -> DataFrame:
+    """The exposures of the patients whose first contact comes before any that is known."""
+    patients = union_all([contacts, known]).groupBy("p_id")
+    first = patients.agg(F.min("exposure_date").alias("known"), F.min("contact").alias("contact"))
+    news = first.where("known IS NULL OR contact < known")
+    return news.selectExpr("p_id", "contact AS exposure_date", "false AS tested_positive")
 
 
 def _pass_on(exposed: DataFrame, stays: DataFrame) -> DataFrame:
@@ -56,5 +74,5 @@ def _pass_on(exposed: DataFrame, stays: DataFrame) -> DataFrame:
     spans = contagious.groupBy("room_id", START).agg(F.max(END).alias(END))
     rooms = spans.groupBy("room_id").agg(F.collect_list(F.struct(START, END)).alias("spans"))
     shared = F.filter("spans", lambda span: (span[START] < F.col(END)) & (span[END] > F.col(START)))
-    contacts = lookup(stays, rooms, "room_id", "inner").withColumn("from", F.array_min(shared[START]))
-    return contacts.where(present("from")).select("p_id", F.greatest("from", START).alias("contact"))
+    contacts = lookup(stays, rooms, "room_id", "inner").withColumn("since", computed_once(F.array_min(shared[START])))
+    return contacts.where(present("since")).select("p_id", F.greatest("since", START).alias("contact"))

@@ -23,12 +23,7 @@ from wardflow.sources.files import Folder
 from wardflow.sources.inputs import read_dimension, read_input, read_parents
 from wardflow.sources.schema import CATALOG, DOCTORS, LAB_TESTS, NURSES, PATIENTS, PRESCRIPTIONS, ROOMS, TableSpec
 from wardflow.sources.scratch import Staging
-from wardflow.sources.tables import Table, output_folder
-
-
-def quarantine_table(output: Folder, name: str) -> Table:
-    """Where the rows that were refused for the table `name` are kept."""
-    return Table(output / f"{name}_quarantine")
+from wardflow.sources.tables import Table, output_folder, quarantine_table
 
 
 def load_dimension(lines: DataFrame, spec: TableSpec, output: Folder) -> DataFrame:

@@ -75,7 +75,8 @@ def rolling_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each test code's daily and seven-day positive rate, to spot waves of disease."""
     feed = decided(read_input(spark, data_dir, "lab_tests")).where(present("test_date"))
     tests = feed.select("t_id", "l_id", "test_date", "is_positive").distinct()
-    per_entry = tests.groupBy("l_id", "test_date").agg(F.count("*").alias("n"), F.count_if("is_positive").alias("positive"))
+    counts = F.count("*").alias("n"), F.count_if("is_positive").alias("positive")
+    per_entry = tests.groupBy("l_id", "test_date").agg(*counts)
     codes = read_input(spark, data_dir, "test_catalog").select("l_id", "loinc").where(present("loinc"))
     days = sum_by(per_entry.join(codes, "l_id"), ["loinc", "test_date"], ["n", "positive"])
     last_week = Window.partitionBy("loinc").orderBy(F.unix_date("test_date")).rangeBetween(-6, 0)
@@ -100,7 +101,7 @@ def approx_patients_tested(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the hours from the start of a test's day until its result is entered, per catalog test."""
+    """Estimate, per catalog test, percentiles of the hours from the start of the test's day to its entry."""
     feed = read_input(spark, data_dir, "lab_tests").where(present("l_id", "test_date"))
     tests = feed.selectExpr("t_id", "l_id", "recorded_at - CAST(test_date AS timestamp_ntz) AS delay").distinct()
     delays = F.percentile_approx("delay", [pct / 100 for pct in DELAY_PERCENTILES], DELAY_ACCURACY)

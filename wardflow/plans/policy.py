@@ -7,6 +7,7 @@ from wardflow.functions.dates import REPORTING_QUARTER, Period
 
 POSITIVE = "Positive"
 NEGATIVE = "Negative"
+MAX_AGE = 100
 
 # The phrases that tag a visit note, in the order in which tags are listed.
 VISIT_TYPES = ("General Consultation", "Routine Checkup", "Emergency Visit")

@@ -18,9 +18,9 @@ from wardflow.functions.rules import map_values
 from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import sum_by
 from wardflow.operators.intervals import START, stay_length
-from wardflow.operators.joins import lookup, measured
+from wardflow.operators.joins import lookup
 from wardflow.operators.regression import fit_logistic
-from wardflow.plans.policy import NEGATIVE, POSITIVE, VISIT_TYPES
+from wardflow.plans.policy import MAX_AGE, NEGATIVE, POSITIVE, VISIT_TYPES
 from wardflow.plans.views import read_admissions, visit_tags, with_department, with_stay_dates
 from wardflow.sources.inputs import read_dimension, read_input
 from wardflow.sources.scratch import materialize
@@ -28,16 +28,20 @@ from wardflow.sources.scratch import materialize
 TRAINING_CUTOFF = date(2025, 3, 1)
 FORECAST_PERIOD = Period(REPORTING_QUARTER.last - timedelta(days=13), REPORTING_QUARTER.last)
 
-TYPICAL_AGE = 45
-# How many rows of its own a group needs before they count as much as the estimate for its larger group.
+# How much data of its own a group needs before that counts as much as the estimate for its larger group.
 CODE_PRIOR_ROWS = 10
-ENTRY_PRIOR_ROWS = 300
+ENTRY_PRIOR_CHOICES = (2, 8, 32, 128, 512, 2048)
 DEPARTMENT_PRIOR_ROWS = 3
 AGE_PRIOR_DAYS = 200
 WEEKDAY_PRIOR_ROWS = 20
+DAILY_PRIOR_ADMISSIONS = 400
 
+TYPICAL_AGE = 45
+PATIENT_EFFECT_PENALTY = 25.0
 WORD_FEATURES = 2**15
+WORD_SMOOTHING = 0.1
 SHARE_HALF_LIFE_DAYS = 7
+WEEKDAY_PROFILE_WEEKS = 8
 
 
 def predict_positive_results(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -45,24 +49,22 @@ def predict_positive_results(spark: SparkSession, data_dir: str, cutoff: date =
 
     Each catalog entry has a base rate, which a logistic regression adjusts for the patient's age and gender.
     """
-    actual = map_values("test_result", {POSITIVE: 1, NEGATIVE: 0}).alias("actual")
-    feed = read_input(spark, data_dir, "lab_tests")
-    patients = read_input(spark, data_dir, "patients").select(
-        "p_id",
-        ((_plausible_age() - TYPICAL_AGE) / 10).alias("decades"),
-        map_values("gender", {"Female": -1, "Male": 1}).alias("sex"),
-    )
-    features = ["decades", "sex"]
-
-    def described(rows: DataFrame) -> DataFrame:
-        tests = rows.select("t_id", "p_id", "l_id", actual)
-        return lookup(tests.distinct(), patients, "p_id", sample_from=tests).fillna(0, features)
-
-    training = described(feed.where(F.col("test_date") < cutoff)).where(present("actual"))
+    features = {
+        "decades": (_plausible_age() - TYPICAL_AGE) / 10,
+        "sex": map_values("gender", {"Female": -1, "Male": 1}),
+    }
+    patients = read_input(spark, data_dir, "patients").withColumns(features).select("p_id", *features)
+
+    def tests_where(dated: Column) -> DataFrame:
+        actual = map_values("test_result", {POSITIVE: 1, NEGATIVE: 0}).alias("actual")
+        feed = read_input(spark, data_dir, "lab_tests").where(dated).select("t_id", "p_id", "l_id", actual)
+        return lookup(feed.distinct(), patients, "p_id", sample_from=feed).fillna(0, list(features))
+
+    training = tests_where(F.col("test_date") < cutoff).where(present("actual"))
     cells = materialize(training.groupBy("l_id", *features).agg(F.sum("actual").alias("hits"), F.count("*").alias("n")))
     hits, n = cells.agg(F.sum("hits"), F.sum("n")).fillna(0).first()
     overall = (hits + 1) / (n + 2)
-    base_rates = measured(_base_rates(cells, read_input(spark, data_dir, "test_catalog"), overall))
+    base_rates = _base_rates(cells, read_input(spark, data_dir, "test_catalog"), overall)
 
     def with_base(rows: DataFrame) -> DataFrame:
         rate = F.coalesce("rate", F.lit(overall))
@@ -70,35 +72,32 @@ def predict_positive_results(spark: SparkSession, data_dir: str, cutoff: date =
 
     # The base is rounded for the fit, which bounds its combinations of features however large the catalog is.
     binned = with_base(cells).withColumn("base", F.round("base", 1))
-    fit = fit_logistic(binned, features, F.col("hits"), F.col("n"), offset="base", ridge=25.0)
+    fit = fit_logistic(binned, list(features), F.col("hits"), F.col("n"), offset="base", ridge=PATIENT_EFFECT_PENALTY)
     probability = 1 / (1 + F.exp(-F.col("base") - fit.log_odds()))
-    later = with_base(described(feed.where(F.col("test_date") >= cutoff)))
+    later = with_base(tests_where(F.col("test_date") >= cutoff))
     return later.select("t_id", "actual", probability.alias("p_positive"))
 
 
 def predict_stay_length(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn from earlier stays how long each later one will last: the department's mean times a factor for age."""
-    patients = read_dimension(spark, data_dir, "patients").select(
-        "p_id", "department", F.floor(_plausible_age() / 10).alias("decade")
-    )
+    decade = F.floor(_plausible_age() / 10).alias("decade")
+    patients = read_dimension(spark, data_dir, "patients").select("p_id", "department", decade)
     actual = F.when(stay_length() >= 0, stay_length()).alias("actual_days")
     admissions = with_stay_dates(read_input(spark, data_dir, "admissions")).select("a_id", "p_id", START, actual)
     described = lookup(admissions, patients, "p_id").fillna({"department": UNKNOWN, "decade": -1})
 
-    training = described.where(F.col(START) < cutoff).where(present("actual_days"))
+    training = described.where((F.col(START) < cutoff) & present("actual_days"))
     totals = F.sum("actual_days").alias("days"), F.count("*").alias("n")
     cells = materialize(training.groupBy("department", "decade").agg(*totals))
-    overall = cells.agg(F.sum("days") / F.sum("n")).fillna(0).first()[0]
-    means = cells.groupBy("department").agg(
-        _shrunk(F.sum("days"), F.sum("n"), F.lit(overall), DEPARTMENT_PRIOR_ROWS).alias("mean")
-    )
-    expected_days = F.sum(F.col("n") * F.col("mean"))
-    factor = _shrunk(F.sum("days"), expected_days, F.lit(1.0), AGE_PRIOR_DAYS).alias("factor")
-    factors = cells.join(means, "department").groupBy("decade").agg(factor)
-
+    overall = F.lit(cells.agg(F.sum("days") / F.sum("n")).fillna(0).first()[0])
+    mean = _shrunk(F.sum("days"), F.sum("n"), overall, DEPARTMENT_PRIOR_ROWS)
+    means = cells.groupBy("department").agg(mean.alias("mean"))
+    factor = _shrunk(F.sum("days"), F.sum(F.col("n") * F.col("mean")), F.lit(1.0), AGE_PRIOR_DAYS)
     # There are at most twelve decades.
-    later = lookup(described.where(F.col(START) >= cutoff), means, "department").join(F.broadcast(factors), "decade", "left")
-    predicted = F.coalesce("mean", F.lit(overall)) * F.coalesce("factor", F.lit(1.0))
+    factors = F.broadcast(cells.join(means, "department").groupBy("decade").agg(factor.alias("factor")))
+
+    later = lookup(described.where(F.col(START) >= cutoff), means, "department").join(factors, "decade", "left")
+    predicted = F.coalesce("mean", overall) * F.coalesce("factor", F.lit(1.0))
     return later.select("a_id", "actual_days", predicted.alias("predicted_days"))
 
 
@@ -108,25 +107,19 @@ def classify_untagged_notes(spark: SparkSession, data_dir: str, cutoff: date = T
     The model is naive Bayes over hashed words, and never sees the tag phrases themselves. Later notes that have exactly
     one tag are typed too, so that its accuracy can be read off.
     """
-    # Most notes are nothing but a tag phrase. They have no other words, and are dropped before any text is searched.
-    history = read_input(spark, data_dir, "patient_history").where(~F.col("note").isin(*VISIT_TYPES))
-    tagged = history.withColumn("tags", computed_once(visit_tags())).where(F.size("tags") <= 1)
-    phrases = "|".join(re.escape(phrase) for phrase in VISIT_TYPES)
-    bodies = tagged.withColumn("body", computed_once(F.regexp_replace("note", f"(?iu){phrases}", " ")))
-    worded = bodies.where("body RLIKE '[A-Za-z]'").selectExpr("ph_id", "note_date", "get(tags, 0) AS actual_type", "body")
-    notes = materialize(worded.distinct())
 
     def with_features(rows: DataFrame) -> DataFrame:
         words = F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), 0)
         hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
         return hashing.transform(rows.withColumn("words", words))
 
-    training = notes.where(F.isnotnull("actual_type") & (F.col("note_date") < cutoff))
+    notes = materialize(_free_text_notes(read_input(spark, data_dir, "patient_history")))
+    training = notes.where(present("actual_type") & (F.col("note_date") < cutoff))
     # One empty note of each type smooths the prior, and keeps a type that no training note has in the model.
     prior = spark.range(1).select(F.explode(F.lit(list(VISIT_TYPES))).alias("actual_type"), F.lit("").alias("body"))
     label = map_values("actual_type", {name: at for at, name in enumerate(VISIT_TYPES)})
     examples = with_features(training.unionByName(prior, allowMissingColumns=True)).withColumn("label", label)
-    model = NaiveBayes(smoothing=0.1).fit(examples)
+    model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(examples)
 
     typed = model.transform(with_features(notes.where(F.isnull("actual_type") | (F.col("note_date") >= cutoff))))
     predicted = map_values("prediction", dict(enumerate(VISIT_TYPES)))
@@ -136,30 +129,35 @@ def classify_untagged_notes(spark: SparkSession, data_dir: str, cutoff: date = T
 def forecast_daily_admissions(spark: SparkSession, data_dir: str, period: Period = FORECAST_PERIOD) -> DataFrame:
     """Forecast each department's daily admissions for a period from the admissions before it.
 
-    The hospital's total of the last week is shared out over the departments by their recent shares, and over the days
-    by the share of their weekday in all earlier weeks.
+    The hospital's total of the last week is shared out by the departments' recent shares and by a weekday profile. The
+    busier a department, the less its own counts are noise, and the more its forecast follows its own last week instead.
     """
-    admissions = read_admissions(spark, data_dir).select("a_id", "p_id", START)
+    admissions = read_admissions(spark, data_dir).selectExpr("a_id", "p_id", f"{START} AS forecast_date")
     located = lookup(admissions, with_department(read_input(spark, data_dir, "patients")), "p_id", "inner")
-    days = materialize(located.groupBy("department", F.col(START).alias("forecast_date")).agg(F.count("*").alias("actual")))
+    days = materialize(located.groupBy("department", "forecast_date").agg(F.count("*").alias("actual")))
+    days_ago, weekday = F.datediff(F.lit(period.first), "forecast_date"), F.weekday("forecast_date")
 
-    days_ago, weekday = F.datediff(F.lit(period.first), "forecast_date"), F.weekday("forecast_date").alias("weekday")
-    history = days.where(days_ago > 0).withColumn("recent", F.col("actual") * F.pow(0.5, days_ago / SHARE_HALF_LIFE_DAYS))
-    last_week = F.sum(F.when(days_ago <= 7, F.col("actual")))
-    total, total_recent, total_last_week = history.agg(F.sum("actual"), F.sum("recent"), last_week).fillna(0).first()
+    def per_weekday(weeks: int) -> Column:
+        counted = F.when(days_ago <= 7 * weeks, F.col("actual")).otherwise(0)
+        return F.array(*[F.sum(F.when(weekday == number, counted).otherwise(0)) for number in range(7)])
 
-    weekly = total_last_week * F.try_divide(F.sum("recent"), F.lit(total_recent))
-    levels = history.groupBy("department").agg(weekly.alias("weekly"))
-    weekdays = history.groupBy(weekday).agg(F.sum("actual").alias("on_weekday"))
-    grid = levels.withColumn("forecast_date", F.explode(period.days())).select("*", weekday)
-    # There are at most seven weekdays.
-    filled = grid.join(F.broadcast(weekdays), "weekday", "left").join(days, ["department", "forecast_date"], "left")
-    forecast = F.col("weekly") * _shrunk(F.col("on_weekday"), F.lit(total), F.lit(1 / 7), WEEKDAY_PRIOR_ROWS)
-    return filled.fillna(0).select("department", "forecast_date", "actual", forecast.alias("forecast"))
+    history = days.where(days_ago > 0)
+    recent = F.sum(F.col("actual") * F.pow(0.5, days_ago / SHARE_HALF_LIFE_DAYS))
+    all_recent, last_week, profile = history.agg(recent, per_weekday(1), per_weekday(WEEKDAY_PROFILE_WEEKS)).first()
+    if not all_recent:
+        all_recent, last_week, profile = 1.0, [0] * 7, [0] * 7
+
+    weekday_share = _shrunk(F.get(F.lit(profile), weekday), F.lit(sum(profile)), F.lit(1 / 7), WEEKDAY_PRIOR_ROWS)
+    shared_out = sum(last_week) * F.col("share") * weekday_share
+    forecast = _shrunk(F.get("last_week", weekday) * shared_out, shared_out, shared_out, DAILY_PRIOR_ADMISSIONS)
+    trained = history.groupBy("department").agg((recent / all_recent).alias("share"), per_weekday(1).alias("last_week"))
+    grid = trained.withColumn("forecast_date", F.explode(period.days()))
+    compared = grid.join(days, ["department", "forecast_date"], "left").fillna(0, "actual")
+    return compared.select("department", "forecast_date", "actual", forecast.alias("forecast"))
 
 
 def _plausible_age() -> Column:
-    return F.when(F.col("age").between(0, 100), F.col("age"))
+    return F.when(F.col("age").between(0, MAX_AGE), F.col("age"))
 
 
 def _shrunk(total: Column, weight: Column, prior: Column, prior_weight: float) -> Column:
@@ -168,9 +166,33 @@ def _shrunk(total: Column, weight: Column, prior: Column, prior_weight: float) -
 
 
 def _base_rates(cells: DataFrame, catalog: DataFrame, overall: float) -> DataFrame:
-    """Each catalog entry's positive `rate`, shrunk towards that of its test code, and that towards the overall one."""
+    """Each catalog entry's positive `rate`, shrunk towards that of its test code, and that towards the overall one.
+
+    How far entries are shrunk is chosen by leave-one-out likelihood, which follows from the counts alone.
+    """
+    hits, n, code_rate = F.col("hits"), F.col("n"), F.col("code_rate")
     entries = sum_by(cells.where(present("l_id")), "l_id", ["hits", "n"]).join(catalog, "l_id", "full").fillna(0)
-    coded = entries.withColumn("code", F.coalesce("loinc", "test_name", F.col("l_id").cast("string")))
-    codes = coded.groupBy("code").agg(_shrunk(F.sum("hits"), F.sum("n"), F.lit(overall), CODE_PRIOR_ROWS).alias("rate"))
-    rate = _shrunk(F.col("hits"), F.col("n"), F.col("rate"), ENTRY_PRIOR_ROWS)
-    return coded.join(codes, "code").select("l_id", rate.alias("rate"))
+    coded = entries.selectExpr("l_id", "hits", "n", "coalesce(loinc, test_name, string(l_id)) AS code")
+    pooled = _shrunk(F.sum(hits), F.sum(n), F.lit(overall), CODE_PRIOR_ROWS)
+    rated = materialize(coded.join(coded.groupBy("code").agg(pooled.alias("code_rate")), "code"))
+
+    def others(count: Column) -> Column:
+        return F.greatest(count - 1, F.lit(0))
+
+    def likelihood(prior_rows: int) -> Column:
+        outcomes = (hits, code_rate), (n - hits, 1 - code_rate)
+        return F.sum(sum(k * F.log(_shrunk(others(k), n - 1, rate, prior_rows)) for k, rate in outcomes))
+
+    likelihoods = rated.agg(*[likelihood(prior_rows).alias(str(prior_rows)) for prior_rows in ENTRY_PRIOR_CHOICES])
+    _, best = max(zip(likelihoods.fillna(0).first(), ENTRY_PRIOR_CHOICES))
+    return rated.select("l_id", _shrunk(hits, n, code_rate, best).alias("rate"))
+
+
+def _free_text_notes(history: DataFrame) -> DataFrame:
+    """The distinct notes with at most one tag, their `actual_type`, whose `body` without the tag phrases has words."""
+    # Most notes are nothing but a tag phrase, and are dropped before any text is searched.
+    tagged = history.where(~F.col("note").isin(*VISIT_TYPES)).withColumn("tags", computed_once(visit_tags()))
+    phrases = "|".join(re.escape(phrase) for phrase in VISIT_TYPES)
+    bodies = tagged.withColumn("body", computed_once(F.regexp_replace("note", f"(?iu){phrases}", " ")))
+    worded = bodies.where("size(tags) <= 1 AND body RLIKE '[A-Za-z]'")
+    return worded.selectExpr("ph_id", "note_date", "get(tags, 0) AS actual_type", "body").distinct()

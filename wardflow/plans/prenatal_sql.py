@@ -6,6 +6,7 @@ def risk_label(total: str) -> str:
     return f"(CASE WHEN {total} <= 33 THEN 'Low Risk' WHEN {total} <= 64 THEN 'Moderate Risk' ELSE 'High Risk' END)"
 
 
+# The forms that can be scored, with the scorecard's points for each factor.
 SCORED_FORMS = f"""(
     SELECT q_id, p_id, submitted_at, age,
         printf('%.2f', weight_kg / pow(height_cm / 100, 2))::DOUBLE AS bmi,

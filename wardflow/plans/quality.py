@@ -11,14 +11,12 @@ from wardflow.operators.constraints import check_foreign_key, check_primary_key,
 from wardflow.operators.counting import count_having, crosstab
 from wardflow.operators.intervals import runs_above
 from wardflow.operators.joins import lookup, measured, union_all
-from wardflow.plans.policy import DEFAULT_POLICY
+from wardflow.plans.policy import DEFAULT_POLICY, MAX_AGE
 from wardflow.plans.views import positives, read_departments, read_stays
 from wardflow.sources.deliveries import line_content
 from wardflow.sources.inputs import read_input
 from wardflow.sources.schema import ADMISSIONS, DIMENSIONS, DRUGS, HISTORY, LAB_TESTS
 
-MAX_AGE = 100
-
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated, conflicting and missing primary keys in the feeds and the archived files.

@@ -84,4 +84,5 @@ def daily_census(
 def _waiting(spark: SparkSession, data_dir: str, stays: DataFrame) -> DataFrame:
     """The stays without a room, with their doctor's department."""
     waiting = stays.where("room_id IS NULL").select("a_id", "d_id", START, END)
-    return lookup(waiting, read_departments(spark, data_dir, "doctors"), "d_id").select("a_id", "department", START, END)
+    located = lookup(waiting, read_departments(spark, data_dir, "doctors"), "d_id")
+    return located.select("a_id", "department", START, END)

@@ -36,7 +36,8 @@ def monthly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("department", "month")
         .agg(F.sum("count").alias("n"), F.count("p_id").alias("n_patients"))
     )
-    month_before = Window.partitionBy("department").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-1, -1)
+    month_number = F.year("month") * 12 + F.month("month")
+    month_before = Window.partitionBy("department").orderBy(month_number).rangeBetween(-1, -1)
     change = F.col("n") - F.coalesce(F.sum("n").over(month_before), F.lit(0))
     return months.select(
         "department", month_label("month").alias("admission_month"), "n", "n_patients", change.alias("n_change")

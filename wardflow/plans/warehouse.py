@@ -1,6 +1,6 @@
 """Building all ten hospital tables from the five raw dimensions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 from uuid import uuid4
 
@@ -11,6 +11,7 @@ from wardflow.concurrency import run_together
 from wardflow.functions.draws import DEFAULT_SEED
 from wardflow.functions.text import clean_text
 from wardflow.plans import assignments
+from wardflow.plans.assignments import Dimensions, store_checked
 from wardflow.plans.policy import DEFAULT_POLICY, CarePolicy
 from wardflow.sources.files import Folder
 from wardflow.sources.inputs import read_checked
@@ -21,41 +22,6 @@ from wardflow.sources.tables import Journal, Table, output_folder
 _COUNTS = ("n_rows", "source_rows", "key_faults", "orphan_rows")
 
 
-class _Build:
-    """One build of the warehouse. Each table notes the build that wrote it, which is how a resumed build knows it."""
-
-    def __init__(self, output: Folder, settings: dict):
-        self._output = output
-        self._journal = Journal(output / "_builds")
-        last = self._journal.latest()
-        if last and not last["finished"] and last["settings"] == settings:
-            self._record = last
-        else:
-            for spec in (*FACTS, *DIMENSIONS):
-                Table(output / spec.name).drop(if_exists=True)
-            self._record = {"id": uuid4().hex, "settings": settings, "finished": False}
-            self._journal.add(self._record)
-
-    def copy_dimension(self, spec: TableSpec, source: DataFrame) -> DataFrame:
-        if not self._has(spec):
-            notes = {"build": self._record["id"], "source_rows": source.count()}
-            cleaned = source.withColumn("department", clean_text("department"))
-            assignments.store_checked(cleaned, spec, {}, self._output, notes)
-        return Table(self._output / spec.name).read()
-
-    def build_fact(self, spec: TableSpec, rows: Callable[[], DataFrame], dimensions: Mapping[str, DataFrame]) -> DataFrame:
-        if not self._has(spec):
-            notes = {"build": self._record["id"]}
-            assignments.store_checked(rows().select(spec.columns), spec, dimensions, self._output, notes)
-        return Table(self._output / spec.name).read()
-
-    def finish(self) -> None:
-        self._journal.add({**self._record, "finished": True})
-
-    def _has(self, spec: TableSpec) -> bool:
-        return Table(self._output / spec.name).notes.get("build") == self._record["id"]
-
-
 def build_hospital_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -70,18 +36,18 @@ def build_hospital_warehouse(
     Returns each table's row counts and the findings of its key checks.
     """
     sources = read_checked(spark, data_dir, [spec.name for spec in DIMENSIONS])
-    output = output_folder(spark, output_dir)
-    build = _Build(output, {"data_dir": str(data_dir), "seed": seed, "policy": repr(policy)})
+    build = _Build(output_folder(spark, output_dir), {"data_dir": str(data_dir), "seed": seed, "policy": repr(policy)})
 
-    copies = run_together(spark, [partial(build.copy_dimension, spec, sources[spec.name]) for spec in DIMENSIONS])
+    copies = run_together(spark, [partial(build.dimension, spec, sources[spec.name]) for spec in DIMENSIONS])
     dimensions = dict(zip(sources, copies))
 
     with Staging(spark) as stage:
 
         def new_lab_tests() -> DataFrame:
-            return assignments.build_lab_tests(stage(assignments.draw_doctors_and_tests(dimensions, seed)), policy, seed)
+            draws = stage(assignments.draw_doctors_and_tests(dimensions, seed))
+            return assignments.build_lab_tests(draws, policy, seed)
 
-        lab_tests = build.build_fact(LAB_TESTS, new_lab_tests, dimensions)
+        lab_tests = build.fact(LAB_TESTS, new_lab_tests, dimensions)
         treatable = assignments.find_treatable(lab_tests, dimensions, policy)
 
         def new_admissions() -> DataFrame:
@@ -94,12 +60,45 @@ def build_hospital_warehouse(
             ADMISSIONS: new_admissions,
             HISTORY: partial(assignments.build_visits, lab_tests, dimensions, stage, policy, seed),
         }
-        run_together(spark, [partial(build.build_fact, spec, rows, dimensions) for spec, rows in later_facts.items()])
-    build.finish()
-    return _summary(output)
+        run_together(spark, [partial(build.fact, spec, rows, dimensions) for spec, rows in later_facts.items()])
+    return build.finish()
 
 
-def _summary(output: Folder) -> DataFrame:
-    rows = [{"table_name": spec.name, **Table(output / spec.name).notes} for spec in (*DIMENSIONS, *FACTS)]
-    schema = pa.schema([("table_name", pa.string()), *[(name, pa.int64()) for name in _COUNTS]])
-    return output.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+class _Build:
+    """One build of the warehouse. Each table notes the build that wrote it, which is how a resumed build knows it."""
+
+    def __init__(self, output: Folder, settings: dict):
+        self._output = output
+        self._journal = Journal(output / "_builds")
+        self._record = self._journal.latest()
+        if not self._record or self._record["finished"] or self._record["settings"] != settings:
+            for spec in (*FACTS, *DIMENSIONS):
+                self._table(spec).drop(if_exists=True)
+            self._record = {"id": uuid4().hex, "settings": settings, "finished": False}
+            self._journal.add(self._record)
+
+    def dimension(self, spec: TableSpec, source: DataFrame) -> DataFrame:
+        """The stored dimension, which is copied from `source` with its department cleaned if that is still to do."""
+        if not self._has(spec):
+            cleaned = source.withColumn("department", clean_text("department"))
+            store_checked(cleaned, spec, {}, self._output, {"build": self._record["id"], "source_rows": source.count()})
+        return self._table(spec).read()
+
+    def fact(self, spec: TableSpec, rows: Callable[[], DataFrame], dimensions: Dimensions) -> DataFrame:
+        """The stored fact table, which is built from `rows` if that is still to do."""
+        if not self._has(spec):
+            store_checked(rows().select(spec.columns), spec, dimensions, self._output, {"build": self._record["id"]})
+        return self._table(spec).read()
+
+    def finish(self) -> DataFrame:
+        """Mark the build as complete, and return what the key checks noted about each table."""
+        self._journal.add({**self._record, "finished": True})
+        rows = [{"table_name": spec.name, **self._table(spec).notes} for spec in (*DIMENSIONS, *FACTS)]
+        schema = pa.schema([("table_name", pa.string()), *[(name, pa.int64()) for name in _COUNTS]])
+        return self._output.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+    def _table(self, spec: TableSpec) -> Table:
+        return Table(self._output / spec.name)
+
+    def _has(self, spec: TableSpec) -> bool:
+        return self._table(spec).notes.get("build") == self._record["id"]

@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One more shuffle is cheaper than one task that holds a hot key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hospital rows are narrow and compress well, so even a small partition holds enough work to be worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Sketches per test or per department and week have a few hundred groups; above this many, Spark sorts all rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Iterative and streaming jobs run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuo
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files by column position, whatever their headers say. A line that does not fit fails the job."""
-    return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST")
+    return spark.read.csv(path, schema=schema, header=True, escape='"', mode="FAILFAST")
 
 
 def infer_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -34,7 +34,8 @@ def delivered_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 def scan_files(reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
     """The text of each line under a folder, with its file and the start of the split that it was read from."""
     text = reader.text(landing_dir, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS file_id", "_metadata.file_block_start AS split", "value AS line_text")
+    located = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return located.toDF("file_id", "split", "line_text")
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.concurrency import run_together
 from wardflow.functions.text import clean_text
+from wardflow.sources.csv_files import load_csv
 from wardflow.sources.files import Folder
 from wardflow.sources.schema import DIMENSIONS, DRUGS, HISTORY, LAB_TESTS, TableSpec
 from wardflow.sources.tables import Table
@@ -39,21 +39,24 @@ class SchemaMismatch(ValueError):
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `data_dir/name.parquet` with its declared schema.
+    """Read an input with its declared schema, from the first of these that `data_dir` holds.
 
-    `data_dir` may also be a built warehouse. Its table is then given the input's columns and types, so that every
-    report runs on either.
+    - `name.parquet`, a file or folder.
+    - `name.csv`, a well-formed file or folder with a header and the columns of the warehouse table, in order.
+    - `name`, a stored table, so that every report also runs on a built warehouse.
+
+    The last two have no time of entry, which reads as null.
     """
     folder = Folder(spark, data_dir)
-    if not folder.has(name):
+    if folder.has(f"{name}.parquet"):
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder.path}/{name}.parquet")
-    stored = Table(folder / name).read()
-    return stored.select(
-        [
-            (F.col(field.name) if field.name in stored.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(INPUT_SCHEMAS[name])
-        ]
-    )
+    schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+    if folder.has(f"{name}.csv"):
+        in_file = StructType([field for field in schema if field.name != "recorded_at"])
+        return load_csv(spark, f"{folder.path}/{name}.csv", in_file).to(schema)
+    if folder.has(name):
+        return Table(folder / name).read().to(schema)
+    raise FileNotFoundError(f"{folder.path} has no {name}.parquet, {name}.csv or stored table {name}")
 
 
 def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,7 +70,7 @@ def read_parents(spark: SparkSession, data_dir: str, spec: TableSpec) -> dict[st
 
 
 def read_checked(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Read inputs by name, and fail unless their files hold all declared columns with their types.
+    """Read inputs by name, and fail unless their Parquet files hold all declared columns with their types.
 
     `read_input` alone saves that look at the files, but would turn a missing column into nulls.
     """
@@ -76,7 +79,7 @@ def read_checked(spark: SparkSession, data_dir: str, names: Sequence[str]) -> di
 
 def _read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder, rows = Folder(spark, data_dir), read_input(spark, data_dir, name)
-    if folder.has(name):
+    if not folder.has(f"{name}.parquet"):
         return rows
     found = dict(spark.read.parquet(f"{folder.path}/{name}.parquet").dtypes)
     problems = [

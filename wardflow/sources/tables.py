@@ -10,7 +10,6 @@ A table has one writer at a time. Folders of earlier runs are never removed; `un
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -151,7 +150,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The paths of data folders that the current version does not need, for a retention policy to clear."""
         used = self._used_folders()
-        return [(self.folder / name).path for name in self.folder.names() if name.startswith("rows-") and name not in used]
+        stored = [name for name in self.folder.names() if name.startswith("rows-")]
+        return [(self.folder / name).path for name in stored if name not in used]
 
     def _current(self) -> _Version:
         record = self._journal.latest()
@@ -186,3 +186,8 @@ class Table:
             folder.remove()
             self._written.remove(folder)
         return self
+
+
+def quarantine_table(output: Folder, name: str) -> Table:
+    """Where the rows that were refused for the table `name` are kept."""
+    return Table(output / f"{name}_quarantine")

@@ -6,16 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.columns import present
 from wardflow.operators.joins import union_all
-from wardflow.plans.ingest import quarantine_table
 from wardflow.plans.views import decided, positives, result_counts, treatable_tests, with_department
 from wardflow.sources.deliveries import LINE_COLUMNS, number_lines, parse_lines
 from wardflow.sources.files import Folder
 from wardflow.sources.schema import LAB_TESTS
-from wardflow.sources.tables import Table
+from wardflow.sources.tables import Table, quarantine_table
 from wardflow.streaming.runner import append_to, fold_into, start, upsert_into
 
 
-def count_results(lab_tests: DataFrame, patients: DataFrame, output: Folder, every: str | None = None) -> StreamingQuery:
+def count_results(
+    lab_tests: DataFrame, patients: DataFrame, output: Folder, every: str | None = None
+) -> StreamingQuery:
     """Keep the table `live_results` up to date: the positive and negative results of each patient department."""
     last_recorded = F.max("last_recorded_at").alias("last_recorded_at")
 
@@ -63,7 +64,10 @@ def ingest_result_files(files: DataFrame, output: Folder, every: str | None = No
     def invalid(lines: DataFrame) -> DataFrame:
         return lines.where(present("reason")).select(*LINE_COLUMNS, "reason")
 
-    sinks = [append_to(Table(output / "lab_landing"), valid), append_to(quarantine_table(output, "lab_landing"), invalid)]
+    sinks = [
+        append_to(Table(output / "lab_landing"), valid),
+        append_to(quarantine_table(output, "lab_landing"), invalid),
+    ]
     return start(files, sinks, every, prepare=lambda batch: parse_lines(number_lines(batch), LAB_TESTS))
 
 

@@ -1,7 +1,7 @@
 """Starting streaming jobs that apply each batch to their stored tables exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +26,10 @@ STATE_SETTINGS = {
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _as_is(batch: DataFrame) -> DataFrame:
+    return batch
+
+
 @dataclass(frozen=True)
 class Sink:
     """A table, the rows that a batch makes for it, and how they are written along with the note of that batch."""
@@ -41,14 +45,14 @@ class Sink:
         return self.table.notes.get("batch", -1) >= batch_id
 
 
-def append_to(table: Table, select: Step = lambda batch: batch) -> Sink:
+def append_to(table: Table, select: Step = _as_is) -> Sink:
     """Append the rows that `select` makes of each batch."""
     return Sink(table, select, table.append)
 
 
 def upsert_into(table: Table, key: Names) -> Sink:
     """Insert or replace the rows of each batch by key."""
-    return Sink(table, lambda batch: batch, lambda rows, notes: table.upsert(rows, key, notes))
+    return Sink(table, _as_is, lambda rows, notes: table.upsert(rows, key, notes))
 
 
 def fold_into(table: Table, summarise: Step, combine: Step) -> Sink:
@@ -76,12 +80,12 @@ def start(
     sinks: Sequence[Sink],
     every: str | None = None,
     mode: str = "append",
-    prepare: Step = lambda batch: batch,
+    prepare: Step = _as_is,
 ) -> StreamingQuery:
     """Run a stream into its sinks, at an interval such as "1 minute" or, without one, until it has caught up.
 
-    `prepare` is applied to each batch once, for all sinks. Progress is saved inside the first sink's table folder. After
-    a stop Spark repeats the last batch, and a table that has already noted that batch is left alone.
+    `prepare` is applied to each batch once, for all sinks. Progress is saved inside the first sink's table folder.
+    After a stop Spark repeats the last batch, and a table that has already noted that batch is left alone.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -89,13 +93,10 @@ def start(
         behind = [sink for sink in sinks if not sink.has_applied(batch_id)]
         if not behind:
             # Spark saves the state of a batch only as its rows are computed.
-            batch.write.format("noop").mode("overwrite").save()
-        if len(behind) > 1:
-            batch.persist()
-        try:
+            batch.count()
+        is_queried = any(sink.rows is not _as_is for sink in behind)
+        with _cached(batch) if is_queried else nullcontext():
             run_together(batch.sparkSession, [partial(sink.apply, batch, batch_id) for sink in behind])
-        finally:
-            batch.unpersist()
 
     # Readers find the tables, empty, even before any row has arrived.
     no_rows = prepare(stream.sparkSession.createDataFrame([], stream.schema).limit(0))
@@ -105,16 +106,12 @@ def start(
 
     progress = sinks[0].table.folder / "_progress"
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.path).foreachBatch(write_batch)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-
-
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set those settings that the session leaves unset, for as long as it takes a starting query to copy them."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
@@ -124,3 +121,17 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+@contextmanager
+def _cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once for all sinks. The planner then knows its size, and can broadcast a small one in a join."""
+    try:
+        batch.persist().count()
+        yield
+    finally:
+        batch.unpersist()
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream

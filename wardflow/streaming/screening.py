@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.columns import present
-from wardflow.plans.prenatal import describe_scores, score_forms
+from wardflow.plans.prenatal import assess_risk
 from wardflow.sources.files import Folder
 from wardflow.sources.tables import Table
 from wardflow.streaming.runner import append_to, start
@@ -14,11 +14,11 @@ def score_questionnaires(forms: DataFrame, output: Folder, every: str | None = N
     """Append each form once: with its score to the table `risk_scores`, or with a reason to `refused_forms`."""
 
     def scored(batch: DataFrame) -> DataFrame:
-        return describe_scores(batch.where("refusal IS NULL")).select("q_id", "p_id", "raw_score", "label")
+        return batch.where("refusal IS NULL").drop("refusal")
 
     def refused(batch: DataFrame) -> DataFrame:
         return batch.where(present("refusal")).selectExpr("q_id", "p_id", "refusal AS reason")
 
-    scores = score_forms(forms).select("q_id", "p_id", "raw_score", "refusal").dropDuplicates(["q_id"])
+    scores = assess_risk(forms).select("q_id", "p_id", "raw_score", "label", "refusal").dropDuplicates(["q_id"])
     sinks = [append_to(Table(output / "risk_scores"), scored), append_to(Table(output / "refused_forms"), refused)]
     return start(scores, sinks, every)
