@@ -4,6 +4,7 @@ import pytest
 
 from tests.messy import messy_tables
 from tests.support import sample_dir, write_inputs
+from wardflow.operators import skew
 from wardflow.session import get_session
 from wardflow.sources.files import Folder
 
@@ -38,9 +39,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def without_broadcast(configure):
-    """Make every table count as large, so that joins take the path that they take at scale."""
+def without_broadcast(configure, monkeypatch):
+    """Make every table count as large, so that joins and windows take the path that they take at scale."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "MAX_SAMPLE_FRACTION", 1.0)
 
 
 @pytest.fixture

@@ -16,14 +16,14 @@ def test_percentages_round_halves_to_even_and_ignore_other_results(spark, tmp_pa
     assert rows_of(dashboard.results_by_department(spark, folder)) == expected
 
 
-def test_drug_shares_are_truncated(spark):
+def test_drug_shares_are_truncated_and_largest_first(spark):
     counts = {"Tenofovir": 94, "Lorazepam": 52, "Naltrexone": 50, "Tamiflu": 50}
     drugs = spark.createDataFrame([(name,) for name, n in counts.items() for _ in range(n)], "drug_name string")
-    assert [row[2:] for row in rows_of(dashboard.drugs_panel(drugs))] == [
+    assert [row[2:] for row in dashboard.drugs_panel(drugs).collect()] == [
+        (38, "Tenofovir (94)"),
         (21, "Lorazepam (52)"),
         (20, "Naltrexone (50)"),
         (20, "Tamiflu (50)"),
-        (38, "Tenofovir (94)"),
     ]
 
 

@@ -66,6 +66,13 @@ def test_sequence_rows_carries_numbers_and_null_values_across_slices(skewed):
     assert rows_of(sequence_rows(rows, [F.col("id") % 7, "id"], "n", "key", {"before": "value"})) == in_order(expected)
 
 
+@pytest.mark.parametrize("copies", [1, 20_000])
+def test_sequence_rows_counts_copies_once(spark, copies):
+    rows = spark.range(-copies, 30_000).selectExpr("greatest(id, 0) * 1000003 AS id")
+    numbered = sequence_rows(rows, ["id"], "n", distinct=True)
+    assert rows_of(numbered) == [(n * 1000003, n + 1) for n in range(30_000)]
+
+
 def test_shuffled_ids_are_dense_and_depend_only_on_the_seed(skewed, configure):
     rows = skewed.dropna()
     numbered = rows_of(shuffle_ids(rows, "id", "n", group="key"))

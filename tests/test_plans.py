@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import sample_dir
 from wardflow.cli import batch_jobs
-from wardflow.plans import dashboard, laboratory, prenatal, quality, stays
+from wardflow.plans import dashboard, laboratory, people, prenatal, quality, stays
 
 # The other jobs return what they have stored or staged, so their last plan says little.
 LAZY_MODULES = (dashboard, laboratory, prenatal, quality, stays)
@@ -55,6 +55,7 @@ def test_filters_and_columns_reach_the_scan(plan_of):
         (quality.declared_type_violations, 1),
         (stays.first_admission_per_patient, 1),
         (laboratory.sample_positive_tests, 1),
+        (people.patient_timeline, 1),
     ],
 )
 def test_simple_reports_shuffle_no_more_than_they_must(plan_of, job, shuffles):

@@ -49,35 +49,47 @@ def sequence_rows(
     name: str,
     group: Names = (),
     previous: Mapping[str, str] | None = None,
-    sample_from: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the rows of each group from 1 in an ascending `order`, nulls first, that leaves no ties.
 
-    `previous` maps the names of new columns to the columns whose value they take from the row before. Slices are
-    sampled from `sample_from`, if given: a frame with the same keys that is cheaper to read than `rows`.
+    `previous` maps the names of new columns to the columns whose value they take from the row before. With
+    `distinct`, copies of a row count once.
     """
     group, previous = as_names(group), previous or {}
-    slicer = Slicer(rows if sample_from is None else sample_from, group, order)
+    slicer = Slicer(rows, group, order)
+    cell = [*group, "_slice"] if slicer.has_hot_groups else group
     sliced = slicer.with_slices(rows)
-    cell = F.struct(*group, "_slice")
+    if distinct:
+        # Copies meet in the window's own shuffle. Only a row with very many needs its copies removed before that.
+        sliced = (sliced.repartition(*cell) if cell and not slicer.has_hot_ties else sliced).distinct()
 
-    last_values = [F.max_by(source, F.struct(*order)).alias(f"_last_{target}") for target, source in previous.items()]
-    totals = sliced.where(slicer.is_hot).groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), *last_values)
-    across = Window.partitionBy(*group).orderBy("_slice")
-    carried = totals.select(
-        cell.alias("_cell"),
-        (F.sum("_rows").over(across) - F.col("_rows")).alias("_before"),
-        *[F.lag(f"_last_{target}").over(across).alias(f"_last_{target}") for target in previous],
-    )
-
-    within = Window.partitionBy(*group, "_slice").orderBy(*order)
+    within = Window.partitionBy(*cell).orderBy(*order)
     lagged = {target: F.lag(source).over(within) for target, source in previous.items()}
-    local = sliced.withColumns({name: F.row_number().over(within), **lagged})
+    local = sliced.withColumns({name: F.row_number().over(within).cast("bigint"), **lagged})
+    if not slicer.has_hot_groups:
+        return local.drop("_slice")
+
     # There is one carried row per slice of a hot group, and the sample that the slices come from is bounded.
-    joined = local.join(F.broadcast(carried), cell == F.col("_cell"), "left")
+    carried = F.broadcast(_carried_over(sliced.where(slicer.is_hot), group, order, list(previous.values())))
     opens_slice = F.col(name) == 1
-    return joined.select(
+    return local.join(carried, F.struct(*cell) == F.col("_cell"), "left").select(
         *rows.columns,
         (F.col(name) + F.coalesce("_before", F.lit(0))).alias(name),
-        *[F.when(opens_slice, F.col(f"_last_{target}")).otherwise(F.col(target)).alias(target) for target in previous],
+        *[
+            F.when(opens_slice, F.col("_last")[source]).otherwise(F.col(target)).alias(target)
+            for target, source in previous.items()
+        ],
+    )
+
+
+def _carried_over(sliced: DataFrame, group: list[str], order: Sequence[ColumnOrName], values: list[str]) -> DataFrame:
+    """For each `_cell` of a group and slice: the number of rows `_before` it, and the `values` of the `_last` one."""
+    last = F.max_by(F.struct(*dict.fromkeys(values)), F.struct(*order))
+    totals = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), last.alias("_last"))
+    across = Window.partitionBy(*group).orderBy("_slice")
+    return totals.select(
+        F.struct(*group, "_slice").alias("_cell"),
+        (F.sum("_rows").over(across) - F.col("_rows")).alias("_before"),
+        F.lag("_last").over(across).alias("_last"),
     )

@@ -5,9 +5,9 @@ are spread over tasks, never a result.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Hashable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,6 +18,8 @@ SAMPLE_ROWS_PER_TASK = 32
 # A key is hot once it would fill half a task on its own.
 HOT_SAMPLE_ROWS = SAMPLE_ROWS_PER_TASK // 2
 SAMPLE_ROWS_PER_SLICE = 4
+# In a small table this leaves only keys with well over a thousand rows to be found; fewer are not worth spreading.
+MAX_SAMPLE_FRACTION = 0.01
 
 
 def task_count(spark: SparkSession) -> int:
@@ -33,7 +35,7 @@ def key_hash(keys: Sequence[ColumnOrName]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The `key_hash` of each hot key, null included. There are at most about two for each task."""
-    return _frequent(_sample(rows.select(key_hash(keys).alias("key")), "key").collect())
+    return _frequent(row.key for row in _sample(rows.select(key_hash(keys).alias("key")), "key").collect())
 
 
 class Slicer:
@@ -47,10 +49,12 @@ class Slicer:
         self._position = F.struct(*[as_column(column).alias(f"c{at}") for at, column in enumerate([*group, *order])])
         positions = rows.select(key_hash(group).alias("key"), self._position.alias("position"))
         sample = _sample(positions, "position").select("key", F.to_json("position")).collect()
-        hot = set(_frequent(sample))
+        hot = set(_frequent(key for key, _ in sample))
         self._cuts = [position for key, position in sample if key in hot][::SAMPLE_ROWS_PER_SLICE]
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
         self.is_hot = key_hash(group).isin(sorted(hot))
+        self.has_hot_groups = bool(hot)
+        self.has_hot_ties = bool(_frequent(position for _, position in sample))
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add each row's `_slice`, by a binary search of the cuts that finds one bit of it in each step."""
@@ -66,8 +70,9 @@ class Slicer:
 def _sample(rows: DataFrame, order: str) -> DataFrame:
     """About `SAMPLE_ROWS_PER_TASK` rows for each task, sorted. Whatever the input, there are at most twice as many."""
     wanted = SAMPLE_ROWS_PER_TASK * task_count(rows.sparkSession)
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0).orderBy(order).limit(2 * wanted)
+    fraction = min(wanted / max(rows.count(), 1), MAX_SAMPLE_FRACTION)
+    return rows.sample(fraction=fraction, seed=0).orderBy(order).limit(2 * wanted)
 
 
-def _frequent(sample: list[Row]) -> list[int]:
-    return [key for key, hits in Counter(row.key for row in sample).items() if hits >= HOT_SAMPLE_ROWS]
+def _frequent(sampled: Iterable[Hashable]) -> list:
+    return [value for value, hits in Counter(sampled).items() if hits >= HOT_SAMPLE_ROWS]

@@ -34,9 +34,9 @@ def results_panel(lab_tests: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def drugs_panel(drugs: DataFrame) -> DataFrame:
-    """Each drug's count, its truncated percentage of all, and the chart label `name (count)`."""
+    """Each drug's count, its truncated percentage of all, and the chart label `name (count)`; largest first."""
     shares = with_percent_of_total(value_counts(drugs, "drug_name"), "n", "pct")
-    return shares.withColumn("label", F.format_string("%s (%d)", "drug_name", "n"))
+    return shares.withColumn("label", F.format_string("%s (%d)", "drug_name", "n")).orderBy(F.desc("n"), "drug_name")
 
 
 def recent_notes_panel(history: DataFrame, k: int = RECENT_NOTES) -> DataFrame:

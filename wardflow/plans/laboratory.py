@@ -25,7 +25,7 @@ DELAY_ACCURACY = 2000
 def number_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all lab tests dense keys in the order of their date, undated ones last, and then of their id."""
     feed = read_input(spark, data_dir, "lab_tests").select("t_id", "test_date")
-    return sequence_rows(feed.distinct(), [F.isnull("test_date"), "test_date", "t_id"], "row_no", sample_from=feed)
+    return sequence_rows(feed, [F.isnull("test_date"), "test_date", "t_id"], "row_no", distinct=True)
 
 
 def page_positive_tests(

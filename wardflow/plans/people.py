@@ -51,21 +51,24 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each patient's tests, admissions, visits and discharges in one dated sequence, with the days between them."""
 
-    def events(rows: DataFrame, kind: str, source_id: str, day: str) -> DataFrame:
-        columns = f"{EVENT_KINDS.index(kind)} AS kind", f"{source_id} AS source_id", "p_id", f"{day} AS event_date"
-        return rows.selectExpr(*columns).where(present("p_id", "event_date"))
+    def events(rows: DataFrame, source_id: str, **days: str) -> DataFrame:
+        kinds = ", ".join(f"{EVENT_KINDS.index(kind)}, {day}" for kind, day in days.items())
+        stacked = f"stack({len(days)}, {kinds}) AS (kind, event_date)"
+        return rows.selectExpr("p_id", f"{source_id} AS source_id", stacked)
 
     admissions = with_stay_dates(read_input(spark, data_dir, "admissions"))
-    stays = events(admissions, "admission", "a_id", START).union(events(admissions, "discharge", "a_id", END))
-    tests = events(read_input(spark, data_dir, "lab_tests"), "test", "t_id", "test_date")
-    feeds = tests.union(events(read_input(spark, data_dir, "patient_history"), "visit", "ph_id", "note_date"))
+    sources = [
+        events(read_input(spark, data_dir, "lab_tests"), "t_id", test="test_date"),
+        events(admissions, "a_id", admission=START, discharge=END),
+        events(read_input(spark, data_dir, "patient_history"), "ph_id", visit="note_date"),
+    ]
     timeline = sequence_rows(
-        feeds.distinct().union(stays),
+        union_all(sources).where(present("p_id", "event_date")),
         order=["event_date", "kind", "source_id"],
         name="event_no",
         group="p_id",
         previous={"previous_date": "event_date"},
-        sample_from=feeds.union(stays),
+        distinct=True,
     )
     return timeline.select(
         F.get(F.lit(list(EVENT_KINDS)), "kind").alias("event_kind"),

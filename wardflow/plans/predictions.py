@@ -50,7 +50,7 @@ def predict_positive_results(spark: SparkSession, data_dir: str, cutoff: date =
     Each catalog entry has a base rate, which a logistic regression adjusts for the patient's age and gender.
     """
     features = {
-        "decades": (_plausible_age() - TYPICAL_AGE) / 10,
+        "decades": F.round((_plausible_age() - TYPICAL_AGE) / 10),
         "sex": map_values("gender", {"Female": -1, "Male": 1}),
     }
     patients = read_input(spark, data_dir, "patients").withColumns(features).select("p_id", *features)

@@ -143,7 +143,7 @@ def risk_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how people move between risk bands from one screening to the next."""
     forms = _read_scored(spark, data_dir).where(present("p_id")).select("q_id", "p_id", "submitted_at", "raw_score")
     screenings = sequence_rows(
-        forms.distinct(), ["submitted_at", "q_id"], "screening_no", "p_id", {"before": "raw_score"}, sample_from=forms
+        forms, ["submitted_at", "q_id"], "form_no", group="p_id", previous={"before": "raw_score"}, distinct=True
     )
     moves = screenings.where(present("before"))
     by_bands = moves.groupBy(_label("before").alias("from_label"), _label("raw_score").alias("to_label"))
