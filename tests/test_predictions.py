@@ -82,7 +82,7 @@ class TestHeldOutAccuracy:
 
     def test_note_types(self, spark, scale):
         sql = "SELECT avg((actual_type = predicted_type)::INT) FROM predicted"
-        assert score(spark, predictions.classify_untagged_notes, scale, sql)[0] > 0.8
+        assert score(spark, predictions.classify_untagged_notes, scale, sql)[0] > 0.85
 
     def test_daily_admissions(self, spark, scale):
         sql = f"""SELECT avg(abs(forecast - actual)), avg(abs(coalesce(n, 0) - actual))
@@ -124,3 +124,14 @@ def test_models_still_predict_without_any_training_rows(spark, tmp_path):
     assert rows_of(predictions.predict_stay_length(spark, folder)) == [(1, 2, 0.0)]
     assert rows_of(predictions.classify_untagged_notes(spark, folder)) == [(1, None, "General Consultation")]
     assert rows_of(predictions.forecast_daily_admissions(spark, folder)) == []
+
+
+def test_one_freak_day_does_not_move_the_forecast(spark, tmp_path):
+    days = [*range(1, 77)] * 3 + [62] * 500
+    folder = write_inputs(
+        tmp_path,
+        patients=[(1, None, None, None, None, "Renal")],
+        admissions=[(at, 1, None, None, None, str(day(number)), None) for at, number in enumerate(days)],
+    )
+    forecasts = [row.forecast for row in predictions.forecast_daily_admissions(spark, folder).collect()]
+    assert forecasts == pytest.approx([3] * 14)

@@ -7,8 +7,7 @@ Estimates for small groups are shrunk towards those of the larger group that the
 import re
 from datetime import date, timedelta
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import sum_by
 from wardflow.operators.intervals import START, stay_length
 from wardflow.operators.joins import lookup
+from wardflow.operators.naive_bayes import classify_text
 from wardflow.operators.regression import fit_logistic
 from wardflow.plans.policy import MAX_AGE, NEGATIVE, POSITIVE, VISIT_TYPES
 from wardflow.plans.views import read_admissions, visit_tags, with_department, with_stay_dates
@@ -33,14 +33,10 @@ CODE_PRIOR_ROWS = 10
 ENTRY_PRIOR_CHOICES = (2, 8, 32, 128, 512, 2048)
 DEPARTMENT_PRIOR_ROWS = 3
 AGE_PRIOR_DAYS = 200
-WEEKDAY_PRIOR_ROWS = 20
 DAILY_PRIOR_ADMISSIONS = 400
 
 TYPICAL_AGE = 45
 PATIENT_EFFECT_PENALTY = 25.0
-WORD_FEATURES = 2**15
-WORD_SMOOTHING = 0.1
-SHARE_HALF_LIFE_DAYS = 7
 WEEKDAY_PROFILE_WEEKS = 8
 
 
@@ -104,53 +100,47 @@ def predict_stay_length(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
 def classify_untagged_notes(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn visit types from the free text of tagged notes, to type the notes that the keyword tags miss.
 
-    The model is naive Bayes over hashed words, and never sees the tag phrases themselves. Later notes that have exactly
-    one tag are typed too, so that its accuracy can be read off.
+    The model is naive Bayes, and never sees the tag phrases themselves. Later notes that have exactly one tag are typed
+    too, so that its accuracy can be read off.
     """
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        words = F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), 0)
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
-        return hashing.transform(rows.withColumn("words", words))
-
     notes = materialize(_free_text_notes(read_input(spark, data_dir, "patient_history")))
     training = notes.where(present("actual_type") & (F.col("note_date") < cutoff))
-    # One empty note of each type smooths the prior, and keeps a type that no training note has in the model.
-    prior = spark.range(1).select(F.explode(F.lit(list(VISIT_TYPES))).alias("actual_type"), F.lit("").alias("body"))
-    label = map_values("actual_type", {name: at for at, name in enumerate(VISIT_TYPES)})
-    examples = with_features(training.unionByName(prior, allowMissingColumns=True)).withColumn("label", label)
-    model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(examples)
-
-    typed = model.transform(with_features(notes.where(F.isnull("actual_type") | (F.col("note_date") >= cutoff))))
-    predicted = map_values("prediction", dict(enumerate(VISIT_TYPES)))
-    return typed.select("ph_id", "actual_type", predicted.alias("predicted_type"))
+    to_type = notes.where(F.isnull("actual_type") | (F.col("note_date") >= cutoff)).drop("note_date")
+    return classify_text(to_type, training, "body", "actual_type", VISIT_TYPES, "predicted_type")
 
 
 def forecast_daily_admissions(spark: SparkSession, data_dir: str, period: Period = FORECAST_PERIOD) -> DataFrame:
     """Forecast each department's daily admissions for a period from the admissions before it.
 
-    The hospital's total of the last week is shared out by the departments' recent shares and by a weekday profile. The
-    busier a department, the less its own counts are noise, and the more its forecast follows its own last week instead.
+    The hospital's total of the last week is shared out over departments and weekdays by their medians of recent weeks,
+    which one freak day does not move. The busier a department, the less its own counts are noise, and the more its
+    forecast follows its own last week instead.
     """
     admissions = read_admissions(spark, data_dir).selectExpr("a_id", "p_id", f"{START} AS forecast_date")
     located = lookup(admissions, with_department(read_input(spark, data_dir, "patients")), "p_id", "inner")
     days = materialize(located.groupBy("department", "forecast_date").agg(F.count("*").alias("actual")))
-    days_ago, weekday = F.datediff(F.lit(period.first), "forecast_date"), F.weekday("forecast_date")
 
-    def per_weekday(weeks: int) -> Column:
-        counted = F.when(days_ago <= 7 * weeks, F.col("actual")).otherwise(0)
-        return F.array(*[F.sum(F.when(weekday == number, counted).otherwise(0)) for number in range(7)])
-
-    history = days.where(days_ago > 0)
-    recent = F.sum(F.col("actual") * F.pow(0.5, days_ago / SHARE_HALF_LIFE_DAYS))
-    all_recent, last_week, profile = history.agg(recent, per_weekday(1), per_weekday(WEEKDAY_PROFILE_WEEKS)).first()
-    if not all_recent:
-        all_recent, last_week, profile = 1.0, [0] * 7, [0] * 7
-
-    weekday_share = _shrunk(F.get(F.lit(profile), weekday), F.lit(sum(profile)), F.lit(1 / 7), WEEKDAY_PRIOR_ROWS)
-    shared_out = sum(last_week) * F.col("share") * weekday_share
+    weeks_ago = F.floor((F.datediff(F.lit(period.first), "forecast_date") - 1) / 7).alias("weeks_ago")
+    weekday = F.weekday("forecast_date")
+    history = days.select("department", "actual", weeks_ago, weekday.alias("weekday")).where("weeks_ago >= 0")
+    hospital = np.zeros((WEEKDAY_PROFILE_WEEKS, 7))
+    recent = history.where(F.col("weeks_ago") < WEEKDAY_PROFILE_WEEKS)
+    for week, day, n in sum_by(recent, ["weeks_ago", "weekday"], ["actual"]).collect():
+        hospital[week, day] = n
+    profile = np.median(hospital, axis=0) + 1
+
+    def admitted(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("actual")).otherwise(0))
+
+    four_weeks = F.sort_array(F.array(*[admitted(f"weeks_ago = {week}") for week in range(4)]))
+    trained = history.groupBy("department").agg(
+        ((four_weeks[1] + four_weeks[2]) / 2).alias("median_week"),
+        F.array(*[admitted(f"weeks_ago = 0 AND weekday = {day}") for day in range(7)]).alias("last_week"),
+    )
+    share = F.coalesce(F.try_divide("median_week", trained.agg(F.sum("median_week")).scalar()), F.lit(0.0))
+    shared_out = share * F.get(F.lit((hospital[0].sum() * profile / profile.sum()).tolist()), weekday)
     forecast = _shrunk(F.get("last_week", weekday) * shared_out, shared_out, shared_out, DAILY_PRIOR_ADMISSIONS)
-    trained = history.groupBy("department").agg((recent / all_recent).alias("share"), per_weekday(1).alias("last_week"))
+
     grid = trained.withColumn("forecast_date", F.explode(period.days()))
     compared = grid.join(days, ["department", "forecast_date"], "left").fillna(0, "actual")
     return compared.select("department", "forecast_date", "actual", forecast.alias("forecast"))
