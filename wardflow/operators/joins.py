@@ -40,9 +40,8 @@ def lookup(
     """Join each row to its row in a dimension of any size. Null keys match nothing.
 
     A small dimension is broadcast. Otherwise both sides are shuffled, and the rows of hot keys are salted over all
-    tasks, each of which gets a copy of their dimension row. The salt is a hash of the whole row, so keep the row's id
-    in it; rows that are exact copies are left to adaptive execution to split. Hot keys are sampled from `sample_from`,
-    if given: a frame with the same keys that is cheaper to read than `rows`.
+    tasks, each of which gets a copy of their dimension row. Hot keys are sampled from `sample_from`, if given: a frame
+    with the same keys that is cheaper to read than `rows`.
     """
     keys = as_names(on)
     hot = [] if fits_broadcast(dimension) else hot_keys(rows if sample_from is None else sample_from, keys)
@@ -51,7 +50,8 @@ def lookup(
 
     is_hot = key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys]).isin(hot)
     n_salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    # The partition also parts exact copies of a row. Unlike a random number, it is the same when a task is retried.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

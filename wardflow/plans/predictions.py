@@ -80,9 +80,11 @@ def predict_stay_length(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
     patients = read_dimension(spark, data_dir, "patients").select("p_id", "department", decade)
     actual = F.when(stay_length() >= 0, stay_length()).alias("actual_days")
     admissions = with_stay_dates(read_input(spark, data_dir, "admissions")).select("a_id", "p_id", START, actual)
-    described = lookup(admissions, patients, "p_id").fillna({"department": UNKNOWN, "decade": -1})
 
-    training = described.where((F.col(START) < cutoff) & present("actual_days"))
+    def stays_where(condition: Column) -> DataFrame:
+        return lookup(admissions.where(condition), patients, "p_id").fillna({"department": UNKNOWN, "decade": -1})
+
+    training = stays_where((F.col(START) < cutoff) & present("actual_days"))
     totals = F.sum("actual_days").alias("days"), F.count("*").alias("n")
     cells = materialize(training.groupBy("department", "decade").agg(*totals))
     overall = F.lit(cells.agg(F.sum("days") / F.sum("n")).fillna(0).first()[0])
@@ -92,7 +94,7 @@ def predict_stay_length(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
     # There are at most twelve decades.
     factors = F.broadcast(cells.join(means, "department").groupBy("decade").agg(factor.alias("factor")))
 
-    later = lookup(described.where(F.col(START) >= cutoff), means, "department").join(factors, "decade", "left")
+    later = lookup(stays_where(F.col(START) >= cutoff), means, "department").join(factors, "decade", "left")
     predicted = F.coalesce("mean", overall) * F.coalesce("factor", F.lit(1.0))
     return later.select("a_id", "actual_days", predicted.alias("predicted_days"))
 

@@ -11,7 +11,7 @@ from wardflow.sources.deliveries import LINE_COLUMNS, number_lines, parse_lines
 from wardflow.sources.files import Folder
 from wardflow.sources.schema import LAB_TESTS
 from wardflow.sources.tables import Table, quarantine_table
-from wardflow.streaming.runner import append_to, fold_into, start, upsert_into
+from wardflow.streaming.runner import append_to, first_arrivals, fold_into, start, upsert_into
 
 
 def count_results(
@@ -28,14 +28,14 @@ def count_results(
         sums = [F.sum(result).alias(result) for result in ("positive", "negative")]
         return counts.groupBy("department").agg(*sums, last_recorded)
 
-    results = decided(lab_tests).select("t_id", "p_id", "is_positive", "recorded_at").dropDuplicates(["t_id"])
+    results = first_arrivals(decided(lab_tests).select("t_id", "p_id", "is_positive", "recorded_at"))
     return start(results, [fold_into(Table(output / "live_results"), per_patient, per_department)], every)
 
 
 def order_drugs(lab_tests: DataFrame, catalog: DataFrame, output: Folder, every: str | None = None) -> StreamingQuery:
     """Append one order to the table `drug_orders` for each positive result of a treatable test."""
     orders = positives(lab_tests).join(treatable_tests(catalog), "l_id")
-    once = orders.select("t_id", "p_id", "drug_name", "ndc_code", "recorded_at").dropDuplicates(["t_id"])
+    once = first_arrivals(orders.select("t_id", "p_id", "drug_name", "ndc_code", "recorded_at"))
     return start(once, [append_to(Table(output / "drug_orders"))], every)
 
 
@@ -49,7 +49,7 @@ def track_latest_results(lab_tests: DataFrame, output: Folder, every: str | None
     newest = F.max(F.struct("test_date", "recorded_at", "t_id", "test_result")).alias("newest")
     latest = results.groupBy(key).agg(newest, F.bool_or("is_positive").alias("ever_positive"))
     rows = latest.select(*key, "newest.t_id", "newest.test_date", "newest.test_result", "ever_positive")
-    return start(rows, [upsert_into(Table(output / "latest_results"), key)], every, mode="update")
+    return start(rows, [upsert_into(Table(output / "latest_results"), key)], every)
 
 
 def ingest_result_files(files: DataFrame, output: Folder, every: str | None = None) -> StreamingQuery:

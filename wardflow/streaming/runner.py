@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wardflow.concurrency import run_together
@@ -75,17 +76,22 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
     return scan_files(_reader(spark, files_per_batch).schema("value string"), landing_dir)
 
 
-def start(
-    stream: DataFrame,
-    sinks: Sequence[Sink],
-    every: str | None = None,
-    mode: str = "append",
-    prepare: Step = _as_is,
-) -> StreamingQuery:
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each different row once, in the batch in which it first arrives.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate combines them before the shuffle, and a
+    row is new if it has been seen at one batch time only. Spark keeps that time when it repeats a batch.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)
+    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
+
+
+def start(stream: DataFrame, sinks: Sequence[Sink], every: str | None = None, prepare: Step = _as_is) -> StreamingQuery:
     """Run a stream into its sinks, at an interval such as "1 minute" or, without one, until it has caught up.
 
-    `prepare` is applied to each batch once, for all sinks. Progress is saved inside the first sink's table folder.
-    After a stop Spark repeats the last batch, and a table that has already noted that batch is left alone.
+    A batch holds the rows that are new or changed, and `prepare` is applied to it once for all sinks. Progress is saved
+    inside the first sink's table folder. After a stop Spark repeats the last batch, and a table that has already noted
+    that batch is left alone.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -105,9 +111,10 @@ def start(
             sink.table.create(sink.rows(no_rows).schema)
 
     progress = sinks[0].table.folder / "_progress"
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.path).foreachBatch(write_batch)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.path)
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(stream.sparkSession, STATE_SETTINGS):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        return timed.foreachBatch(write_batch).start()
 
 
 @contextmanager

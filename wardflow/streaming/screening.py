@@ -7,7 +7,7 @@ from wardflow.functions.columns import present
 from wardflow.plans.prenatal import assess_risk
 from wardflow.sources.files import Folder
 from wardflow.sources.tables import Table
-from wardflow.streaming.runner import append_to, start
+from wardflow.streaming.runner import append_to, first_arrivals, start
 
 
 def score_questionnaires(forms: DataFrame, output: Folder, every: str | None = None) -> StreamingQuery:
@@ -19,6 +19,6 @@ def score_questionnaires(forms: DataFrame, output: Folder, every: str | None = N
     def refused(batch: DataFrame) -> DataFrame:
         return batch.where(present("refusal")).selectExpr("q_id", "p_id", "refusal AS reason")
 
-    scores = assess_risk(forms).select("q_id", "p_id", "raw_score", "label", "refusal").dropDuplicates(["q_id"])
+    scores = first_arrivals(assess_risk(forms).select("q_id", "p_id", "raw_score", "label", "refusal"))
     sinks = [append_to(Table(output / "risk_scores"), scored), append_to(Table(output / "refused_forms"), refused)]
     return start(scores, sinks, every)

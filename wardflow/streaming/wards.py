@@ -16,9 +16,10 @@ from wardflow.plans.policy import DEFAULT_POLICY, VISIT_TYPES
 from wardflow.plans.views import visit_tags, with_department, with_stay_dates
 from wardflow.sources.files import Folder
 from wardflow.sources.tables import Table
-from wardflow.streaming.runner import append_to, fold_into, start, upsert_into
+from wardflow.streaming.runner import append_to, first_arrivals, fold_into, start, upsert_into
 
 LATE_AFTER_DAYS = 7
+VISIT_COUNTS = ("n_general", "n_routine", "n_emergency")
 
 
 def track_recent_notes(
@@ -43,8 +44,8 @@ def track_recent_notes(
 def count_weekly_visits(history: DataFrame, output: Folder, every: str | None = None) -> StreamingQuery:
     """Keep the table `weekly_visits` up to date, and append the notes that were written up late to `late_notes`."""
     is_late = F.datediff(F.col("recorded_at").cast("date"), "note_date") > LATE_AFTER_DAYS
-    mentions = [contains_phrase("note", phrase) for phrase in VISIT_TYPES]
-    counted = {"n": F.lit(True), **dict(zip(("n_general", "n_routine", "n_emergency"), mentions)), "n_late": is_late}
+    mentions = {name: contains_phrase("note", phrase) for name, phrase in zip(VISIT_COUNTS, VISIT_TYPES)}
+    counted = {"n": F.lit(True), **{name: F.col(name) for name in mentions}, "n_late": is_late}
 
     def per_week(batch: DataFrame) -> DataFrame:
         weeks = batch.groupBy(week_start("note_date").alias("week_start"))
@@ -52,9 +53,11 @@ def count_weekly_visits(history: DataFrame, output: Folder, every: str | None =
 
     sinks = [
         fold_into(Table(output / "weekly_visits"), per_week, lambda weeks: sum_by(weeks, "week_start", list(counted))),
-        append_to(Table(output / "late_notes"), lambda batch: batch.where(is_late)),
+        append_to(Table(output / "late_notes"), lambda batch: batch.where(is_late).drop(*mentions)),
     ]
-    return start(history.where(present("note_date")).dropDuplicates(["ph_id"]), sinks, every)
+    # Only late notes carry their text into the shuffle and the state.
+    notes = history.where(present("note_date")).withColumns({**mentions, "note": F.when(is_late, F.col("note"))})
+    return start(first_arrivals(notes), sinks, every)
 
 
 def alert_on_full_rooms(
@@ -62,4 +65,4 @@ def alert_on_full_rooms(
 ) -> StreamingQuery:
     """Keep the table `room_alerts` up to date: one row for each room and day with more stays than the limit."""
     alerts = daily_occupancy(with_stay_dates(admissions), "room_id").where(F.col("occupants") > cap)
-    return start(alerts, [upsert_into(Table(output / "room_alerts"), ["room_id", "stay_date"])], every, mode="update")
+    return start(alerts, [upsert_into(Table(output / "room_alerts"), ["room_id", "stay_date"])], every)
