@@ -126,7 +126,7 @@ def test_visits_keep_to_both_caps(spark, data_dir):
 
 def test_limits_keep_ids_dense_and_given_columns_are_not_drawn(spark, dimensions):
     lab_tests = read_input(spark, sample_dir("sf0.001"), "lab_tests").withColumn("quantity", F.lit(9))
-    treatable = assignments.find_treatable(lab_tests, dimensions)
+    treatable = assignments.find_treatable(lab_tests, dimensions["test_catalog"])
     prescriptions = assignments.build_prescriptions(treatable, limit=4)
     assert rows_of(prescriptions.select("r_id", "quantity")) == [(1, 9), (2, 9), (3, 9), (4, 9)]
     assert rows_of(assignments.build_drugs(treatable, limit=3).select("c_id")) == [(1,), (2,), (3,)]

@@ -99,8 +99,9 @@ def test_weekly_visits_and_late_notes(run, check):
     )
 
 
-def test_room_alerts(run, check):
+def test_room_alerts(run, check, output):
     run(wards.alert_on_full_rooms, "admissions")
+    assert any(Path(output.path).rglob("*.changelog")), "the state is not in RocksDB"
     check("room_alerts", f"SELECT room_id, stay_date, occupants FROM ({ROOM_OCCUPANCY}) WHERE over_limit")
 
 

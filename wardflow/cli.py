@@ -61,7 +61,7 @@ STREAMS = {
     score_questionnaires: ("questionnaires", []),
 }
 
-OPTION_TYPES = {str: str, str | None: str, int: int, date: date.fromisoformat}
+OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, date: date.fromisoformat}
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:

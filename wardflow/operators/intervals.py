@@ -63,18 +63,21 @@ def runs_above(stays: DataFrame, key: str, limit: int) -> DataFrame:
     )
 
 
-def overlap_links(stays: DataFrame, key: str, member: str) -> DataFrame:
-    """Link each stay's `member` to the `anchor`, the lowest member of its chain of overlapping stays in that key.
+def with_spells(stays: DataFrame, key: str, member: str) -> DataFrame:
+    """Place each stay that covers a day in its spell: the longest chain of overlapping stays with its key.
 
-    These links connect the same members as all overlapping pairs would, with one row per stay.
+    Adds the spell's first day, `spell`, and its `lowest` and `highest` non-null `member`. Spells say who is linked
+    with whom in one row per stay, where the overlapping pairs would be quadratic.
     """
-    stays = covering(stays, key).where(present(member))
-    arrivals = stays.groupBy(key, START).agg(F.max(END).alias(END), F.min(member).alias(member))
-    in_time = Window.partitionBy(key).orderBy(START)
-    emptied = F.max(END).over(in_time.rowsBetween(Window.unboundedPreceding, -1)) <= F.col(START)
-    chains = arrivals.withColumn("_chain", F.count_if(emptied).over(in_time))
-    anchors = chains.select(key, START, F.min(member).over(Window.partitionBy(key, "_chain")).alias("anchor"))
-    return lookup(stays, anchors, [key, START], "inner").select(member, "anchor")
+    stays = covering(stays, key).where(present(member)).select(member, key, START, END)
+    arrivals = stays.groupBy(key, START).agg(
+        F.max(END).alias(END), F.min(member).alias("lowest"), F.max(member).alias("highest")
+    )
+    in_time, whole_spell = Window.partitionBy(key).orderBy(START), Window.partitionBy(key, "spell")
+    still_occupied = F.max(END).over(in_time.rowsBetween(Window.unboundedPreceding, -1)) > F.col(START)
+    spells = arrivals.withColumn("spell", F.max(F.when(still_occupied, None).otherwise(F.col(START))).over(in_time))
+    members = {"lowest": F.min("lowest").over(whole_spell), "highest": F.max("highest").over(whole_spell)}
+    return lookup(stays, spells.withColumns(members).drop(END), [key, START], "inner")
 
 
 def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

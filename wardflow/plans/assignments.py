@@ -50,9 +50,9 @@ def build_lab_tests(draws: DataFrame, policy: CarePolicy = DEFAULT_POLICY, seed:
     return _fill_in(shuffle_ids(kept, "p_id", "t_id", seed), drawn).select(LAB_TESTS.columns)
 
 
-def find_treatable(lab_tests: DataFrame, dimensions: Dimensions, policy: CarePolicy = DEFAULT_POLICY) -> DataFrame:
+def find_treatable(lab_tests: DataFrame, catalog: DataFrame, policy: CarePolicy = DEFAULT_POLICY) -> DataFrame:
     """The distinct positive results of treatable tests, each with its treatment."""
-    treatments = treatable_tests(dimensions["test_catalog"], policy.treatments)
+    treatments = treatable_tests(catalog, policy.treatments)
     results = positives(lab_tests).drop("test_date", "recorded_at")
     # Treatments are attached after the repeats are removed, so that their texts are not shuffled.
     treatable = lookup(results, treatments.select("l_id"), "l_id", "left_semi").distinct()
@@ -154,20 +154,29 @@ def store_checked(
 
 
 def assign_lab_tests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    policy: CarePolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Give each patient one doctor and one test from their department, with at most five patients per doctor.
+    """Give each patient one doctor and one test from their department, with a cap on the patients per doctor.
 
     Stores the new lab tests. Returns every patient; those who were left out have no `t_id`.
     """
     dimensions, output = read_parents(spark, data_dir, LAB_TESTS), output_folder(spark, output_dir)
     draws = Table(output / "lab_test_draws").replace(draw_doctors_and_tests(dimensions, seed)).read()
-    lab_tests = store_checked(build_lab_tests(draws, seed=seed), LAB_TESTS, dimensions, output).read()
+    lab_tests = store_checked(build_lab_tests(draws, policy, seed), LAB_TESTS, dimensions, output).read()
     return draws.join(lab_tests.drop("d_id", "l_id"), "p_id", "left")
 
 
 def derive_prescriptions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    policy: CarePolicy = DEFAULT_POLICY,
+    limit: int | None = None,
 ) -> DataFrame:
     """Store a priced prescription for every positive result of a treatable test.
 
@@ -175,26 +184,35 @@ def derive_prescriptions(
     """
     dimensions, output = read_parents(spark, data_dir, LAB_TESTS), output_folder(spark, output_dir)
     feed = read_input(spark, data_dir, "lab_tests")
-    treatable = find_treatable(feed, dimensions).select("t_id", "p_id", "d_id", "price")
+    treatable = find_treatable(feed, dimensions["test_catalog"], policy).select("t_id", "p_id", "d_id", "price")
     with Staging(spark) as stage:
         checked = stage(with_parent_fault(treatable, PRESCRIPTIONS, dimensions, sample_from=feed))
         refused = checked.withColumnRenamed("parent_fault", "reason").where(present("reason"))
         quarantine_table(output, PRESCRIPTIONS.name).replace(refused)
-        prescriptions = build_prescriptions(checked.where("parent_fault IS NULL"), seed=seed)
+        prescriptions = build_prescriptions(checked.where("parent_fault IS NULL"), policy, seed, limit)
         return Table(output / PRESCRIPTIONS.name).replace(prescriptions).read()
 
 
 def derive_drugs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    policy: CarePolicy = DEFAULT_POLICY,
+    limit: int | None = None,
 ) -> DataFrame:
     """Store the drug and its package code for every positive result of a treatable test."""
-    catalog = {"test_catalog": read_input(spark, data_dir, "test_catalog")}
-    drugs = build_drugs(find_treatable(read_input(spark, data_dir, "lab_tests"), catalog), seed)
+    feed, catalog = read_input(spark, data_dir, "lab_tests"), read_input(spark, data_dir, "test_catalog")
+    drugs = build_drugs(find_treatable(feed, catalog, policy), seed, limit)
     return Table(output_folder(spark, output_dir) / DRUGS.name).replace(drugs).read()
 
 
 def assign_admissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    policy: CarePolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Admit patients who tested positive: give each at most one stay, with a nurse, dates and a free room.
 
@@ -202,20 +220,24 @@ def assign_admissions(
     """
     dimensions, output = read_parents(spark, data_dir, ADMISSIONS), output_folder(spark, output_dir)
     with Staging(spark) as stage:
-        requests = request_admissions(read_input(spark, data_dir, "lab_tests"), dimensions, stage, seed=seed)
+        requests = request_admissions(read_input(spark, data_dir, "lab_tests"), dimensions, stage, policy, seed)
         requests = Table(output / "admission_requests").replace(requests).read()
-        admissions = build_admissions(requests, dimensions, read_stays(spark, data_dir), stage, seed=seed)
+        admissions = build_admissions(requests, dimensions, read_stays(spark, data_dir), stage, policy, seed)
         admissions = store_checked(admissions, ADMISSIONS, dimensions, output).read()
     return requests.drop("department").join(admissions.select("p_id", "room_id", "a_id"), "p_id", "left")
 
 
 def assign_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    policy: CarePolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Store a visit history built from the lab tests, with at most five tests per doctor and five visits per nurse."""
+    """Store a visit history built from the lab tests, with caps on the tests per doctor and the visits per nurse."""
     dimensions = read_parents(spark, data_dir, HISTORY)
     with Staging(spark) as stage:
-        visits = build_visits(read_input(spark, data_dir, "lab_tests"), dimensions, stage, seed=seed)
+        visits = build_visits(read_input(spark, data_dir, "lab_tests"), dimensions, stage, policy, seed)
         return store_checked(visits, HISTORY, dimensions, output_folder(spark, output_dir)).read()
 
 

@@ -5,13 +5,13 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import computed_once, present
+from wardflow.functions.columns import present
 from wardflow.operators.graph import connected_components
-from wardflow.operators.intervals import END, START, covering, overlap_links
+from wardflow.operators.intervals import END, START, with_spells
 from wardflow.operators.joins import lookup, union_all
 from wardflow.plans.views import positives, read_stays
 from wardflow.sources.inputs import read_input
-from wardflow.sources.scratch import Staging, materialize
+from wardflow.sources.scratch import Stage, Staging, materialize
 
 # Each pass of a trace stores only its changes. Merging them now and then keeps the plan of a long trace small.
 PASSES_BETWEEN_MERGES = 6
@@ -19,8 +19,9 @@ PASSES_BETWEEN_MERGES = 6
 
 def room_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the patients who are linked by chains of shared rooms, under the lowest patient id of each group."""
+    links = with_spells(read_stays(spark, data_dir), "room_id", "p_id").select("p_id", "lowest")
     with Staging(spark) as stage:
-        clusters = connected_components(overlap_links(read_stays(spark, data_dir), "room_id", "p_id"), stage)
+        clusters = connected_components(links, stage)
         return materialize(clusters.selectExpr("node AS p_id", "component AS cluster_id", "size AS cluster_size"))
 
 
@@ -36,17 +37,16 @@ def trace_influenza_exposure(spark: SparkSession, data_dir: str, disease: str =
 def trace_exposure(cases: DataFrame, stays: DataFrame) -> DataFrame:
     """Each exposed patient's earliest `exposure_date`, and whether they are among the `cases` who `tested_positive`.
 
-    From the day after their own exposure, patients expose everyone who shares their room. Each pass follows only the
-    patients whose date the pass before brought forward, and the trace ends when there are none.
+    From the day after their own exposure, patients expose everyone who shares their room. Each pass takes the
+    patients whose date the pass before brought forward into their other rooms, and the trace ends when there are none.
     """
     with Staging(cases.sparkSession) as stage:
-        roomed = covering(stays.where(present("p_id")), "room_id")
-        stays = stage(roomed.select("p_id", "room_id", START, END).distinct())
+        stays = stage(with_spells(stays, "room_id", "p_id").where("lowest != highest").drop("lowest", "highest"))
         known = frontier = stage(_earliest(cases.withColumn("tested_positive", F.lit(True))))
         for pass_no in count(1):
             if frontier.isEmpty():
                 return materialize(_earliest(known))
-            frontier = stage(_sooner(_pass_on(frontier, stays), known))
+            frontier = stage(_sooner(_pass_on(frontier, stays, stage), known))
             known = known.unionByName(frontier)
             if pass_no % PASSES_BETWEEN_MERGES == 0:
                 known = stage(_earliest(known))
@@ -66,13 +66,14 @@ def _sooner(contacts: DataFrame, known: DataFrame) -> DataFrame:
     return news.selectExpr("p_id", "contact AS exposure_date", "false AS tested_positive")
 
 
-def _pass_on(exposed: DataFrame, stays: DataFrame) -> DataFrame:
-    """For each stay, the first day of `contact` with one of the `exposed` patients while that one is contagious."""
-    theirs = lookup(stays, exposed, "p_id", "inner")
-    contagious = covering(theirs.withColumn(START, F.greatest(START, F.date_add("exposure_date", 1))), "room_id")
-    # One span per room and first day, so the calendar bounds a room's list.
-    spans = contagious.groupBy("room_id", START).agg(F.max(END).alias(END))
-    rooms = spans.groupBy("room_id").agg(F.collect_list(F.struct(START, END)).alias("spans"))
-    shared = F.filter("spans", lambda span: (span[START] < F.col(END)) & (span[END] > F.col(START)))
-    contacts = lookup(stays, rooms, "room_id", "inner").withColumn("since", computed_once(F.array_min(shared[START])))
-    return contacts.where(present("since")).select("p_id", F.greatest("since", START).alias("contact"))
+def _pass_on(exposed: DataFrame, stays: DataFrame, stage: Stage) -> DataFrame:
+    """For each stay, the first day of `contact` that the `exposed` patients lead to within its spell.
+
+    Whoever stays overnight is contagious the next day, so a spell that turns contagious stays so until it ends.
+    """
+    spell = ["room_id", "spell"]
+    since = F.greatest(START, F.date_add("exposure_date", 1))
+    theirs = lookup(stays, exposed, "p_id", "inner").withColumn("since", since)
+    contagious = theirs.where(F.col("since") < F.col(END)).groupBy(spell).agg(F.min("since").alias("since"))
+    contacts = lookup(stays, stage(contagious), spell, "inner").where(F.col("since") < F.col(END))
+    return contacts.select("p_id", F.greatest("since", START).alias("contact"))

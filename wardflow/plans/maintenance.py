@@ -127,8 +127,7 @@ def _count_increments(feed: DataFrame) -> DataFrame:
 
 
 def _merge_increment(table: Table, increment: DataFrame, applied: list[str]) -> None:
-    key = ["test_date", "l_id"]
-    touched = table.read().join(increment, key, "left_semi")
-    totals = [F.sum(name).alias(name) for name in ("n", "positive", "negative")]
-    merged = touched.unionByName(increment).groupBy(key).agg(*totals, F.max("last_increment").alias("last_increment"))
+    key, counts = ["test_date", "l_id"], ["n", "positive", "negative"]
+    compared = increment.join(table.read().select(*key, F.struct(counts).alias("stored")), key, "left")
+    merged = compared.withColumns({name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in counts})
     table.upsert(merged, key, notes={"increments": applied})

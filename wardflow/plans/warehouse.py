@@ -48,7 +48,7 @@ def build_hospital_warehouse(
             return assignments.build_lab_tests(draws, policy, seed)
 
         lab_tests = build.fact(LAB_TESTS, new_lab_tests, dimensions)
-        treatable = assignments.find_treatable(lab_tests, dimensions, policy)
+        treatable = assignments.find_treatable(lab_tests, dimensions["test_catalog"], policy)
 
         def new_admissions() -> DataFrame:
             requests = assignments.request_admissions(lab_tests, dimensions, stage, policy, seed)
