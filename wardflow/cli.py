@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -65,7 +66,7 @@ OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, date: date
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take a session first, by name."""
+    """The public functions of the job modules that take a session, by name."""
     return {
         name: job
         for module in JOB_MODULES
@@ -88,6 +89,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for job in STREAMS:
         _add_stream_options(command_for(job), job)
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("wardflow").setLevel(logging.INFO)
     options.pop("run")(get_session(), **options)
 
 

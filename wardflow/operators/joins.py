@@ -1,5 +1,6 @@
 """Joins of many rows to one, safe against hot keys, and the stacking of frames."""
 
+import logging
 from collections.abc import Iterable
 from functools import reduce
 from typing import Literal
@@ -11,6 +12,8 @@ from wardflow.functions.columns import Names, as_names, present
 from wardflow.operators.skew import hot_keys, key_hash, task_count
 from wardflow.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
@@ -48,6 +51,7 @@ def lookup(
     if not hot:
         return rows.join(dimension, keys, how)
 
+    logger.info("Salting %d hot values of %s", len(hot), keys)
     is_hot = key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys]).isin(hot)
     n_salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
     # The partition also parts exact copies of a row. Unlike a random number, it is the same when a task is retried.

@@ -16,7 +16,7 @@ from wardflow.functions.parsing import DECIMAL, try_parse_integer
 from wardflow.functions.rules import first_match
 from wardflow.functions.text import clean_text
 from wardflow.operators.constraints import with_parent_fault
-from wardflow.operators.joins import lookup, union_all
+from wardflow.operators.joins import lookup, measured, union_all
 from wardflow.operators.selection import first_per_key
 from wardflow.sources.deliveries import LINE_COLUMNS, archived_lines, delivered_lines, line_fields, parse_lines
 from wardflow.sources.files import Folder
@@ -58,9 +58,9 @@ def append_facts(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFr
     the receipt, in which the accepted rows have the `status` `appended`.
     """
     table = Table(output / spec.name)
-    stored = table.read().select(spec.key, F.lit("existing_key").alias("_stored"))
     with Staging(output.spark) as stage:
         parsed = stage(_parse(lines, spec))
+        stored = _stored_rows(table, parsed, spec).select(spec.key, F.lit("existing_key").alias("_stored"))
         compared = _one_per_key(parsed, spec).join(stored, spec.key, "left")
         compared = compared.withColumn("fault", F.coalesce("fault", "_stored")).drop("_stored")
         records = _store_receipt(_check_parents(compared, spec, parents, parsed), spec, output)
@@ -76,15 +76,16 @@ def merge_dimension(lines: DataFrame, spec: TableSpec, output: Folder) -> DataFr
     or `unchanged`.
     """
     table = Table(output / spec.name)
-    parsed = _parse(lines, spec)
-    invalid = parsed.where(present("reason")).select(*LINE_COLUMNS, "reason")
-    quarantine_table(output, spec.name).upsert(invalid, ["file_id", "line_no"])
-
-    latest = first_per_key(parsed.where("reason IS NULL"), spec.key, [F.desc("file_id"), F.desc("line_no")])
-    compared = latest.join(table.read().select(spec.key, _values(spec).alias("_stored")), spec.key, "left")
     outcome = first_match([(F.isnull("_stored"), "inserted"), (F.col("_stored") != _values(spec), "updated")])
-    changes = compared.select(*spec.columns, outcome.alias("outcome")).where(present("outcome"))
-    changes = _store_receipt(changes, spec, output)
+    with Staging(output.spark) as stage:
+        parsed = stage(_parse(lines, spec))
+        invalid = parsed.where(present("reason")).select(*LINE_COLUMNS, "reason")
+        quarantine_table(output, spec.name).upsert(invalid, ["file_id", "line_no"])
+
+        latest = first_per_key(parsed.where("reason IS NULL"), spec.key, [F.desc("file_id"), F.desc("line_no")])
+        stored = _stored_rows(table, parsed, spec).select(spec.key, _values(spec).alias("_stored"))
+        compared = latest.join(stored, spec.key, "left").select(*spec.columns, outcome.alias("outcome"))
+        changes = _store_receipt(compared.where(present("outcome")), spec, output)
     merged = table.upsert(changes, spec.key).read()
     return merged.join(changes.select(spec.key, "outcome"), spec.key, "left").fillna("unchanged", "outcome")
 
@@ -188,6 +189,11 @@ def _values(spec: TableSpec) -> Column:
     return F.struct(spec.columns[1:])
 
 
+def _stored_rows(table: Table, parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows with a delivered id. The ids of a small delivery are broadcast, so the table is only scanned."""
+    return table.read().join(parsed.select(spec.key).distinct(), spec.key, "left_semi")
+
+
 def _one_per_key(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """One record per id that has a valid line. Its `fault` says if those lines differ."""
     valid = parsed.where("reason IS NULL")
@@ -218,6 +224,6 @@ def _with_status(records: DataFrame, spec: TableSpec, accepted: str) -> DataFram
 
 def _refused_lines(parsed: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
     """The invalid lines, and the valid lines of each record that has a fault."""
-    faults = records.where(present("fault")).select(spec.key, "fault")
+    faults = measured(records.where(present("fault")).select(spec.key, "fault"))
     judged = lookup(parsed.select(*LINE_COLUMNS, spec.key, "reason"), faults, spec.key)
     return judged.select(*LINE_COLUMNS, F.coalesce("reason", "fault").alias("reason")).where(present("reason"))

@@ -1,5 +1,6 @@
 """Building all ten hospital tables from the five raw dimensions."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from uuid import uuid4
@@ -19,6 +20,8 @@ from wardflow.sources.schema import ADMISSIONS, DIMENSIONS, DRUGS, FACTS, HISTOR
 from wardflow.sources.scratch import Staging
 from wardflow.sources.tables import Journal, Table, output_folder
 
+logger = logging.getLogger(__name__)
+
 _COUNTS = ("n_rows", "source_rows", "key_faults", "orphan_rows")
 
 
@@ -71,7 +74,9 @@ class _Build:
         self._output = output
         self._journal = Journal(output / "_builds")
         self._record = self._journal.latest()
-        if not self._record or self._record["finished"] or self._record["settings"] != settings:
+        if self._record and not self._record["finished"] and self._record["settings"] == settings:
+            logger.info("Resuming build %s", self._record["id"])
+        else:
             for spec in (*FACTS, *DIMENSIONS):
                 self._table(spec).drop(if_exists=True)
             self._record = {"id": uuid4().hex, "settings": settings, "finished": False}

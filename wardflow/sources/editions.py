@@ -1,6 +1,7 @@
 """Sets of outputs that are published together, so that readers get all of one edition and never a mix of two."""
 
 import json
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -12,6 +13,8 @@ from wardflow.concurrency import run_together
 from wardflow.sources.files import Folder
 from wardflow.sources.tables import Journal
 
+logger = logging.getLogger(__name__)
+
 _JOURNAL = "_editions"
 _SCHEMAS = "_schemas.json"
 
@@ -22,6 +25,7 @@ def new_edition(folder: Folder) -> Iterator[Folder]:
     edition = folder.new_child("edition")
     yield edition
     Journal(folder / _JOURNAL).add({"folder": edition.name})
+    logger.info("Published %s", edition.path)
 
 
 def current_edition(folder: Folder) -> Folder:

@@ -8,6 +8,7 @@ A table has one writer at a time. Folders of earlier runs are never removed; `un
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -20,6 +21,8 @@ from wardflow.functions.columns import Names, as_names
 from wardflow.sources.files import Folder, OwnFolder
 from wardflow.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any]
 
 MAX_PENDING_UPSERTS = 32
@@ -86,7 +89,8 @@ class Table:
         rows = self._scan(version.schema, version.folders)
         if not version.upserts:
             return rows
-        upserts = self._scan(StructType([*rows.schema]).add("_upsert", "integer").jsonValue(), version.upserts)
+        numbered = StructType.fromJson(version.schema).add("_upsert", "integer")
+        upserts = self._scan(numbered.jsonValue(), version.upserts)
         age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_upsert")))
         newest = upserts.withColumn("_upsert", age).where("_upsert = 1").drop("_upsert")
         return newest.unionByName(rows.join(upserts, version.key, "left_anti"))
@@ -182,6 +186,7 @@ class Table:
         """Switch to `version`, and clear what this writer stored that neither it nor the version before needs."""
         needed = self._used_folders() | {*version.folders, *version.upserts}
         self._journal.add(asdict(version))
+        logger.info("Updated %s %s", self.folder.path, version.notes)
         for folder in [folder for folder in self._written if folder.name not in needed]:
             folder.remove()
             self._written.remove(folder)
