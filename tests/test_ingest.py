@@ -33,7 +33,7 @@ def archive(kind: str, *files: list[str]) -> list[tuple]:
 
 
 def reasons(output, name: str) -> list[tuple]:
-    return [(Path(str(file)).stem, no, why) for file, no, _, why in rows_of(quarantine_table(output, name).read())]
+    return [(Path(file).stem, no, why) for file, no, _, why in rows_of(quarantine_table(output, name).read())]
 
 
 def test_every_patient_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path, output):
@@ -130,3 +130,12 @@ def test_the_last_valid_line_wins_and_merging_again_changes_nothing(spark, tmp_p
     again = ingest.upsert_patient_files(spark, folder, output.path)
     assert rows_of(again) == [(*row[:-1], "unchanged") for row in merged]
     assert reasons(output, "patients") == [("1", 3, "not_an_integer:age")]
+
+
+def test_a_landing_folder_is_merged_on_top_of_the_archive(spark, tmp_path, output):
+    folder = write_inputs(tmp_path, **PEOPLE, csv_lines=archive("patient", ["3,Cy,,,,", "broken"]))
+    ingest.upsert_patient_files(spark, folder, output.path)
+    files = landing(tmp_path / "in", day1="h\n3,Cyd,,,,\n\n", day2="h\n3,Cyril,,,,\n")
+    merged = ingest.upsert_patient_files(spark, folder, output.path, landing_dir=files)
+    assert rows_of(merged.where("outcome != 'unchanged'").select("patient_name", "outcome")) == [("Cyril", "updated")]
+    assert reasons(output, "patients") == [("0", 3, "wrong_field_count"), ("day1", 3, "blank_line")]

@@ -27,7 +27,7 @@ class RoomBlocks:
         self._counts = measured(rooms.groupBy("department").agg(F.ceil(F.count("*") / size).alias("_blocks")))
 
     def deal(self, rows: DataFrame, by: str) -> DataFrame:
-        """Give each row one `block` of its department, by the hash of a column. By `room_id` it is that room's."""
+        """Give each row one `block` of its department, by the hash of an id. By `room_id` it is that room's."""
         block = draw("block", [F.col(by).cast("bigint")]) % F.col("_blocks")
         return lookup(rows, self._counts, "department", "inner").select(*rows.columns, block.alias("block"))
 

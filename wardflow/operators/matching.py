@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import Names, as_names, computed_once
 from wardflow.functions.draws import DEFAULT_SEED, draw
-from wardflow.operators.joins import JoinType, lookup, measured
+from wardflow.operators.joins import JoinType, fits_broadcast, lookup, measured
 from wardflow.operators.numbering import shuffle_ids
 
 
@@ -55,6 +55,8 @@ def _with_group_size(rows: DataFrame, candidates: DataFrame, group: Names, how:
 def _fetch(
     drawn: DataFrame, candidates: DataFrame, group: Names, candidate_key: str, seed: int, how: JoinType
 ) -> DataFrame:
-    # Both sides are shuffled right below this join, so adaptive execution splits a candidate that most rows drew.
-    numbered = shuffle_ids(candidates, candidate_key, "_number", seed, group)
-    return drawn.drop("_size").join(numbered, [*as_names(group), "_number"], how).drop("_number")
+    numbered, on = shuffle_ids(candidates, candidate_key, "_number", seed, group), [*as_names(group), "_number"]
+    # Numbering adds no rows, but Spark would estimate its result as a product, so the size is checked before it.
+    if fits_broadcast(candidates):
+        return drawn.join(F.broadcast(numbered), on, how).drop("_size", "_number")
+    return lookup(drawn.drop("_size"), numbered, on, how).drop("_number")

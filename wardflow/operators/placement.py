@@ -32,8 +32,8 @@ def place_stays(
 ) -> DataFrame:
     """Add a `room_id` to each request, so that on its days the room holds at most `cap` stays, old and new together.
 
-    Each request must cover a day, and `key` identifies it. `room_id` is null only if, after all placements, no room
-    of the department could take the request.
+    Each request must cover a day, and `key` is its integer id. `room_id` is null only if, after all placements, no
+    room of the department could take the request.
     """
     blocks = RoomBlocks(rooms, rooms_per_block)
     with Staging(requests.sparkSession) as stage:
@@ -51,7 +51,8 @@ def place_stays(
             if waiting.isEmpty():
                 break
             full = occupancy_periods(booked, "room_id").where(F.col("occupants") >= cap)
-            fitting = pick_free_room(waiting, rooms, stage(full), key, 1, seed + len(placements), stage)
+            # A room fits a request unless one of its full periods overlaps it.
+            fitting = pick_free_room(waiting, rooms, stage(full), key, cap=1, seed=seed + len(placements), stage=stage)
             offers = stage(blocks.deal(fitting, "room_id").drop("room_id"))
             if offers.isEmpty():
                 break

@@ -66,17 +66,14 @@ def pick_free_room(
     at, first, free = F.col("_at"), F.col("_first"), F.col("n_free")
     ranges = per_block.withColumn("_first", F.sum(free).over(Window.partitionBy(_PERIOD).orderBy("block")) - free)
     pages = F.sequence(F.floor(first / rooms_per_block), F.floor((first + free - 1) / rooms_per_block))
-    located = (
-        drawn.withColumn("_page", F.floor(at / rooms_per_block))
-        .join(ranges.withColumn("_page", F.explode(pages)), [*_PERIOD, "_page"])
-        .where(at.between(first, first + free - 1))
-        .select(*requests.columns, "block", (at - first).alias("nth"))
-    )
+    paged = drawn.withColumn("_page", F.floor(at / rooms_per_block))
+    nearby = lookup(paged, ranges.withColumn("_page", F.explode(pages)), [*_PERIOD, "_page"], "inner")
+    holding = nearby.where(at.between(first, first + free - 1))
+    located = stage(holding.select(*requests.columns, "block", (at - first).alias("nth")))
 
-    located = stage(located)
     question = [*_PERIOD, "block", "nth"]
     answers = _ask(blocks, located.select(question).distinct(), stays, cap)
-    return located.join(answers, question).select(*requests.columns, "room_id")
+    return lookup(located, answers, question, "inner").select(*requests.columns, "room_id")
 
 
 def _ask_all(blocks: RoomBlocks, requests: DataFrame, stays: DataFrame, cap: int) -> DataFrame:

@@ -18,7 +18,14 @@ from wardflow.functions.text import clean_text
 from wardflow.operators.constraints import with_parent_fault
 from wardflow.operators.joins import lookup, measured, union_all
 from wardflow.operators.selection import first_per_key
-from wardflow.sources.deliveries import LINE_COLUMNS, archived_lines, delivered_lines, line_fields, parse_lines
+from wardflow.sources.deliveries import (
+    LINE_COLUMNS,
+    archived_lines,
+    delivered_lines,
+    line_fields,
+    parse_lines,
+    refused_lines,
+)
 from wardflow.sources.files import Folder
 from wardflow.sources.inputs import read_dimension, read_input, read_parents
 from wardflow.sources.schema import CATALOG, DOCTORS, LAB_TESTS, NURSES, PATIENTS, PRESCRIPTIONS, ROOMS, TableSpec
@@ -34,7 +41,7 @@ def load_dimension(lines: DataFrame, spec: TableSpec, output: Folder) -> DataFra
     with Staging(output.spark) as stage:
         parsed = stage(_parse(lines, spec))
         records = stage(_one_per_key(parsed, spec))
-        quarantine_table(output, spec.name).replace(_refused_lines(parsed, records, spec))
+        quarantine_table(output, spec.name).replace(_quarantined(parsed, records, spec))
         return Table(output / spec.name).replace(_accepted(records, spec)).read()
 
 
@@ -46,7 +53,7 @@ def load_facts(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFram
     with Staging(output.spark) as stage:
         parsed = stage(_parse(lines, spec))
         records = _store_receipt(_check_parents(_one_per_key(parsed, spec), spec, parents, parsed), spec, output)
-        quarantine_table(output, spec.name).replace(_refused_lines(parsed, records, spec))
+        quarantine_table(output, spec.name).replace(_quarantined(parsed, records, spec))
     Table(output / spec.name).replace(_accepted(records, spec))
     return _with_status(records, spec, "loaded")
 
@@ -64,7 +71,7 @@ def append_facts(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFr
         compared = _one_per_key(parsed, spec).join(stored, spec.key, "left")
         compared = compared.withColumn("fault", F.coalesce("fault", "_stored")).drop("_stored")
         records = _store_receipt(_check_parents(compared, spec, parents, parsed), spec, output)
-        quarantine_table(output, spec.name).upsert(_refused_lines(parsed, records, spec), ["file_id", "line_no"])
+        quarantine_table(output, spec.name).upsert(_quarantined(parsed, records, spec), ["file_id", "line_no"])
     table.append(_accepted(records, spec))
     return _with_status(records, spec, "appended")
 
@@ -72,15 +79,14 @@ def append_facts(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFr
 def merge_dimension(lines: DataFrame, spec: TableSpec, output: Folder) -> DataFrame:
     """Merge delivered lines into a stored table: each id's last valid line replaces its whole row, or is added.
 
-    Only the rows that change are written. Returns the merged table, with each row's `outcome`: `inserted`, `updated`
-    or `unchanged`.
+    Files count in the order of their ids or paths, and only the rows that change are written. Returns the merged table,
+    with each row's `outcome`: `inserted`, `updated` or `unchanged`.
     """
     table = Table(output / spec.name)
     outcome = first_match([(F.isnull("_stored"), "inserted"), (F.col("_stored") != _values(spec), "updated")])
     with Staging(output.spark) as stage:
         parsed = stage(_parse(lines, spec))
-        invalid = parsed.where(present("reason")).select(*LINE_COLUMNS, "reason")
-        quarantine_table(output, spec.name).upsert(invalid, ["file_id", "line_no"])
+        quarantine_table(output, spec.name).upsert(refused_lines(parsed), ["file_id", "line_no"])
 
         latest = first_per_key(parsed.where("reason IS NULL"), spec.key, [F.desc("file_id"), F.desc("line_no")])
         stored = _stored_rows(table, parsed, spec).select(spec.key, _values(spec).alias("_stored"))
@@ -125,23 +131,34 @@ def load_prescription_files(
     return load_facts(delivered_lines(spark, landing_dir), PRESCRIPTIONS, parents, output_folder(spark, output_dir))
 
 
-def append_lab_test_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the archived lab result files to the stored lab tests, which start as the distinct rows of the feed."""
+def append_lab_test_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Append the lab result files of a landing folder, or else of the archive, to the stored lab tests.
+
+    The stored table starts as the distinct rows of the feed.
+    """
     output = output_folder(spark, output_dir)
     table = Table(output / LAB_TESTS.name)
     if not table.exists():
         table.replace(read_input(spark, data_dir, LAB_TESTS.name).select(LAB_TESTS.columns).distinct())
-    lines = archived_lines(spark, data_dir, "labtest")
+    lines = delivered_lines(spark, landing_dir) if landing_dir else archived_lines(spark, data_dir, "labtest")
     return append_facts(lines, LAB_TESTS, read_parents(spark, data_dir, LAB_TESTS), output)
 
 
-def upsert_patient_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the new and corrected patients of the archived files into the stored patients, which start as the input."""
+def upsert_patient_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Merge the new and corrected patients of a landing folder, or else of the archive, into the stored patients.
+
+    The stored table starts as the input's patients.
+    """
     output = output_folder(spark, output_dir)
     table = Table(output / PATIENTS.name)
     if not table.exists():
         table.replace(read_dimension(spark, data_dir, PATIENTS.name))
-    return merge_dimension(archived_lines(spark, data_dir, "patient"), PATIENTS, output)
+    lines = delivered_lines(spark, landing_dir) if landing_dir else archived_lines(spark, data_dir, "patient")
+    return merge_dimension(lines, PATIENTS, output)
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +239,8 @@ def _with_status(records: DataFrame, spec: TableSpec, accepted: str) -> DataFram
     return with_status.where("status != 'conflicting_key'")
 
 
-def _refused_lines(parsed: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
+def _quarantined(parsed: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
     """The invalid lines, and the valid lines of each record that has a fault."""
     faults = measured(records.where(present("fault")).select(spec.key, "fault"))
     judged = lookup(parsed.select(*LINE_COLUMNS, spec.key, "reason"), faults, spec.key)
-    return judged.select(*LINE_COLUMNS, F.coalesce("reason", "fault").alias("reason")).where(present("reason"))
+    return refused_lines(judged.withColumn("reason", F.coalesce("reason", "fault")))

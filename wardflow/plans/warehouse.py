@@ -54,7 +54,7 @@ def build_hospital_warehouse(
         treatable = assignments.find_treatable(lab_tests, dimensions["test_catalog"], policy)
 
         def new_admissions() -> DataFrame:
-            requests = assignments.request_admissions(lab_tests, dimensions, stage, policy, seed)
+            requests = stage(assignments.request_admissions(lab_tests, dimensions, stage, policy, seed))
             return assignments.build_admissions(requests, dimensions, None, stage, policy, seed)
 
         later_facts = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from wardflow.functions.columns import computed_once
+from wardflow.functions.columns import computed_once, present
 from wardflow.functions.parsing import try_parse
 from wardflow.functions.rules import first_match
 from wardflow.operators.constraints import type_problem
@@ -76,3 +76,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
         *[try_parse(field.name, field.data_type).alias(field.name) for field in spec.fields],
         computed_once(F.coalesce(line_fault, *field_faults)).alias("reason"),
     )
+
+
+def refused_lines(judged: DataFrame) -> DataFrame:
+    """The lines that have a `reason`, as a quarantine keeps them. `file_id` is text, be it a path or a number."""
+    return judged.where(present("reason")).selectExpr("string(file_id) AS file_id", "line_no", "line_text", "reason")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.functions.columns import present
 from wardflow.operators.joins import union_all
 from wardflow.plans.views import decided, positives, result_counts, treatable_tests, with_department
-from wardflow.sources.deliveries import LINE_COLUMNS, number_lines, parse_lines
+from wardflow.sources.deliveries import number_lines, parse_lines, refused_lines
 from wardflow.sources.files import Folder
 from wardflow.sources.schema import LAB_TESTS
 from wardflow.sources.tables import Table, quarantine_table
@@ -61,12 +61,9 @@ def ingest_result_files(files: DataFrame, output: Folder, every: str | None = No
     def valid(lines: DataFrame) -> DataFrame:
         return lines.where("reason IS NULL").select("file_id", "line_no", *LAB_TESTS.columns)
 
-    def invalid(lines: DataFrame) -> DataFrame:
-        return lines.where(present("reason")).select(*LINE_COLUMNS, "reason")
-
     sinks = [
         append_to(Table(output / "lab_landing"), valid),
-        append_to(quarantine_table(output, "lab_landing"), invalid),
+        append_to(quarantine_table(output, "lab_landing"), refused_lines),
     ]
     return start(files, sinks, every, prepare=lambda batch: parse_lines(number_lines(batch), LAB_TESTS))
 
