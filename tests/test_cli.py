@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import rows_of, sample_dir, write_rows
@@ -19,6 +21,11 @@ def test_help_lists_every_job(capsys):
     assert {*cli.batch_jobs(), *[job.__name__ for job in cli.STREAMS]} <= set(listed)
 
 
+def test_every_batch_job_is_documented():
+    catalog = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in cli.batch_jobs() if f"### `{name}`" not in catalog] == []
+
+
 def test_a_jobs_parameters_are_its_options(spark, output):
     cli.main(["recent_notes", "--data-dir", sample_dir("sf0.001"), "--k", "3", "--save", output.path])
     assert rows_of(spark.read.parquet(output.path).select("place")) == [(1,), (2,), (3,)]

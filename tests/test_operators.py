@@ -90,6 +90,12 @@ def test_pages_follow_each_other_and_run_out(spark):
     assert rows_of(selection.pages(rows, ["id"], 3, first_page=4)) == []
 
 
+@pytest.mark.parametrize("copies", [2, 50])
+def test_copies_do_not_crowd_rows_off_a_page(spark, copies):
+    rows = spark.range(-copies, 20).selectExpr("greatest(id, 0) AS id")
+    assert rows_of(selection.pages(rows, ["id"], 3)) == [(1, 1, 0), (1, 2, 1), (1, 3, 2)]
+
+
 def test_latest_distinct_skips_copies_and_falls_back_on_undated_rows(spark):
     rows = spark.createDataFrame([(5, day(9))] * 4 + [(3, day(2)), (2, day(2)), (1, None), (0, None)], "id int, d date")
     assert [row.id for row in selection.latest_distinct(rows, "d", "id", 2).orderBy("place").collect()] == [5, 2]

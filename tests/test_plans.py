@@ -50,11 +50,11 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     [
         (stays.clamp_stays, 0),
         (quality.patient_age_conflicts, 0),
+        (laboratory.sample_positive_tests, 0),
         (dashboard.tag_notes, 1),
         (prenatal.validate_questionnaires, 1),
         (quality.declared_type_violations, 1),
         (stays.first_admission_per_patient, 1),
-        (laboratory.sample_positive_tests, 1),
         (people.patient_timeline, 1),
     ],
 )

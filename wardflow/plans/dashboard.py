@@ -57,7 +57,10 @@ def admissions_panel(admissions: DataFrame, period: Literal["trimester", "month"
 
 
 def results_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count positive and negative lab results per patient department."""
+    """Count positive and negative lab results per patient department.
+
+    Only results spelled exactly Positive or Negative count, and only those of known patients with a department.
+    """
     return results_panel(read_input(spark, data_dir, "lab_tests"), read_input(spark, data_dir, "patients"))
 
 
@@ -72,7 +75,10 @@ def recent_notes(spark: SparkSession, data_dir: str, k: int = RECENT_NOTES) -> D
 
 
 def visit_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the visits per note text."""
+    """Count the visits per note text.
+
+    Texts are compared exactly, so free text shows up as its own rows. `tag_notes` finds the types inside it.
+    """
     return visits_panel(read_input(spark, data_dir, "patient_history"))
 
 
@@ -94,7 +100,10 @@ def tag_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break lab results down by department, gender and age band, with every subtotal, for the dashboard's filters."""
+    """Break lab results down by department, gender and age band, with every subtotal, for the dashboard's filters.
+
+    A dimension that is summed over reads `(all)`, and `totals` adds 4, 2 and 1 for the three of them.
+    """
     dimensions = ["department", "gender", "age_band"]
     patients = read_dimension(spark, data_dir, "patients").withColumn("age_band", range_label("age", AGE_BANDS))
     described = _results_per_patient(read_input(spark, data_dir, "lab_tests")).join(patients, "p_id")

@@ -18,7 +18,10 @@ PASSES_BETWEEN_MERGES = 6
 
 
 def room_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the patients who are linked by chains of shared rooms, under the lowest patient id of each group."""
+    """Group the patients who are linked by chains of shared rooms, under the lowest patient id of each group.
+
+    Two patients are in contact if they hold beds in one room on the same day. The order in time plays no role.
+    """
     links = with_spells(read_stays(spark, data_dir), "room_id", "p_id").select("p_id", "lowest")
     with Staging(spark) as stage:
         clusters = connected_components(links, stage)

@@ -32,13 +32,13 @@ def page_positive_tests(
     spark: SparkSession, data_dir: str, first_page: int = 1, n_pages: int = 2, page_size: int = 500
 ) -> DataFrame:
     """Fetch pages of the work list of positive tests, oldest first."""
-    tests = positives(read_input(spark, data_dir, "lab_tests")).select("t_id", "p_id", "d_id", "test_date").distinct()
+    tests = positives(read_input(spark, data_dir, "lab_tests")).select("t_id", "p_id", "d_id", "test_date")
     return pages(tests, [F.asc_nulls_last("test_date"), "t_id"], page_size, first_page, n_pages)
 
 
 def sample_positive_tests(spark: SparkSession, data_dir: str, n: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a fixed number of positive tests at random, to be checked by hand."""
-    tests = positives(read_input(spark, data_dir, "lab_tests")).select("t_id", "p_id", "l_id", "test_date").distinct()
+    tests = positives(read_input(spark, data_dir, "lab_tests")).select("t_id", "p_id", "l_id", "test_date")
     return sample_n(tests, "t_id", n, seed, "pick_no").select("pick_no", *tests.columns)
 
 
@@ -72,7 +72,10 @@ def treatment_cost_by_department(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rolling_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each test code's daily and seven-day positive rate, to spot waves of disease."""
+    """Track each test code's daily and seven-day positive rate, to spot waves of disease.
+
+    Catalog entries with the same LOINC code are pooled, and only Positive and Negative results count.
+    """
     feed = decided(read_input(spark, data_dir, "lab_tests")).where(present("test_date"))
     tests = feed.select("t_id", "l_id", "test_date", "is_positive").distinct()
     counts = F.count("*").alias("n"), F.count_if("is_positive").alias("positive")
@@ -101,7 +104,10 @@ def approx_patients_tested(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per catalog test, percentiles of the hours from the start of the test's day to its entry."""
+    """Estimate, per catalog test, percentiles of the hours from the start of the test's day to its entry.
+
+    Each estimate is one of the actual delays. Results entered before their day count, with a negative delay.
+    """
     feed = read_input(spark, data_dir, "lab_tests").where(present("l_id", "test_date"))
     tests = feed.selectExpr("t_id", "l_id", "recorded_at - CAST(test_date AS timestamp_ntz) AS delay").distinct()
     delays = F.percentile_approx("delay", [pct / 100 for pct in DELAY_PERCENTILES], DELAY_ACCURACY)

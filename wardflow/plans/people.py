@@ -49,7 +49,10 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each patient's tests, admissions, visits and discharges in one dated sequence, with the days between them."""
+    """Put each patient's tests, admissions, visits and discharges in one dated sequence, with the days between them.
+
+    The events of one day are listed in that order of kinds, then by id. Events without a readable date are left out.
+    """
 
     def events(rows: DataFrame, source_id: str, **days: str) -> DataFrame:
         kinds = ", ".join(f"{EVENT_KINDS.index(kind)}, {day}" for kind, day in days.items())
@@ -86,7 +89,10 @@ def shuffle_patient_ids(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 
 def top_drugs_per_department(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """List the drugs handed out most to the patients of each department."""
+    """List the drugs handed out most to the patients of each department.
+
+    Ties go to the name that sorts first, and `share` is of all the department's named drugs.
+    """
     drugs = read_input(spark, data_dir, "drugs").select("c_id", "p_id", "drug_name").where(present("drug_name"))
     located = lookup(drugs, with_department(read_input(spark, data_dir, "patients")), "p_id", "inner")
     counts = located.groupBy("department", "drug_name").agg(
@@ -99,7 +105,10 @@ def top_drugs_per_department(spark: SparkSession, data_dir: str, k: int = 3) ->
 
 
 def doctor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the doctors of each department by the number of different patients they tested, admitted or visited."""
+    """Rank the doctors of each department by the number of different patients they tested, admitted or visited.
+
+    Idle doctors are listed too, and ties share a rank.
+    """
     duties = {
         "n_tests": read_input(spark, data_dir, "lab_tests").select("t_id", "d_id", "p_id").distinct(),
         "n_admissions": read_input(spark, data_dir, "admissions"),
@@ -115,7 +124,10 @@ def doctor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_capacity(spark: SparkSession, data_dir: str, cap: int = DEFAULT_POLICY.patients_per_doctor) -> DataFrame:
-    """Line up each department's patients, staff, tests and rooms, its possible care teams and its patients over cap."""
+    """Line up each department's patients, staff, tests and rooms, its possible care teams and its patients over cap.
+
+    `n_pairs` counts the pairs of one doctor and one nurse, and `shortfall` the patients beyond the doctors' cap.
+    """
     tables = {
         "n_patients": "patients",
         "n_doctors": "doctors",

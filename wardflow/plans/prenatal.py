@@ -108,7 +108,10 @@ def assess_prenatal_risk(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def validate_questionnaires(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every questionnaire against the form's required fields, ranges and options."""
+    """Check every questionnaire against the form's required fields, ranges and options.
+
+    `errors` names the failing fields in the order of the form.
+    """
     checked = read_input(spark, data_dir, "questionnaires").select("q_id", failed_columns(FORM_RULES).alias("failed"))
     return checked.selectExpr("q_id", "array_join(failed, ',') AS errors", "size(failed) AS n_errors").distinct()
 
@@ -140,7 +143,10 @@ def risk_factor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how people move between risk bands from one screening to the next."""
+    """Count how people move between risk bands from one screening to the next.
+
+    Anonymous and refused forms are left out.
+    """
     forms = _read_scored(spark, data_dir).where(present("p_id")).select("q_id", "p_id", "submitted_at", "raw_score")
     screenings = sequence_rows(
         forms, ["submitted_at", "q_id"], "form_no", group="p_id", previous={"before": "raw_score"}, distinct=True

@@ -66,7 +66,10 @@ def declared_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find admissions whose doctor, nurse or room is outside the patient's department."""
+    """Find admissions whose doctor, nurse or room is outside the patient's department.
+
+    An unknown id or a missing department on either side is no mismatch; `foreign_key_orphans` finds the unknown ids.
+    """
     admissions = read_input(spark, data_dir, "admissions").select(ADMISSIONS.key, *ADMISSIONS.foreign_keys)
     located = admissions
     for key, parent in ADMISSIONS.foreign_keys.items():
@@ -85,7 +88,10 @@ def department_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_over_cap(spark: SparkSession, data_dir: str, cap: int = DEFAULT_POLICY.patients_per_doctor) -> DataFrame:
-    """List the doctors and nurses who have more patients than the cap in one of their duties."""
+    """List the doctors and nurses who have more patients than the cap in one of their duties.
+
+    Different patients are counted over all dates, whether or not the ids are known.
+    """
     duties = {
         "test_doctor": ("lab_tests", "d_id"),
         "admission_nurse": ("admissions", "n_id"),
@@ -115,7 +121,10 @@ def patient_age_conflicts(spark: SparkSession, data_dir: str, year: int = REPORT
 
 
 def duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find people registered under several ids: the same birthdate, and the same name but for case and spacing."""
+    """Find people registered under several ids: the same birthdate, and the same name but for case and spacing.
+
+    Each of their registrations gets the lowest id as `master_id`. A blank name or a missing birthdate matches nobody.
+    """
     person = ["name", "birthdate"]
     patients = read_input(spark, data_dir, "patients").withColumn("name", comparable_name("patient_name"))
     identified = patients.select("p_id", *person).where("name != '' AND birthdate IS NOT NULL")
@@ -124,7 +133,10 @@ def duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_positives_with_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare positive results with the pharmacy's record, per patient and test code that the pharmacy ever names."""
+    """Compare positive results with the pharmacy's record, per patient and test code that the pharmacy ever names.
+
+    Returns the pairs whose counts differ: a missed treatment, a drug without a positive, or just another number.
+    """
     drugs = read_input(spark, data_dir, "drugs").select("p_id", "loinc")
     catalog = read_input(spark, data_dir, "test_catalog").select("l_id", "loinc")
     dispensed_for = catalog.join(measured(drugs.select("loinc").distinct()), "loinc", "left_semi")

@@ -19,7 +19,10 @@ BEDS_PER_ROOM = DEFAULT_POLICY.stays_per_room
 
 
 def room_occupancy(spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROOM) -> DataFrame:
-    """Count the stays in each room on each day, and flag the days above the limit."""
+    """Count the stays in each room on each day, and flag the days above the limit.
+
+    A stay holds its bed from the day of admission until the day before discharge.
+    """
     return daily_occupancy(read_stays(spark, data_dir), "room_id").withColumn("over_limit", F.col("occupants") > cap)
 
 
@@ -29,7 +32,10 @@ def room_breach_runs(spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROO
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of stays that overlap in the same room, with the days they share."""
+    """List the pairs of stays that overlap in the same room, with the days they share.
+
+    Stays that only touch do not overlap. A zero-day stay strictly inside another does, and shares no day with it.
+    """
     stays = read_stays(spark, data_dir).select("a_id", "room_id", START, END)
     return overlapping_pairs(stays, "room_id", "a_id").selectExpr(
         "least(earlier.a_id, later.a_id) AS a_id_1",
@@ -40,7 +46,10 @@ def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def available_rooms(spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROOM) -> DataFrame:
-    """For each stay that waits for a room, count the rooms of its doctor's department that are still free."""
+    """For each stay that waits for a room, count the rooms of its doctor's department that are still free.
+
+    A room is taken once `cap` of its stays overlap the waiting one, even if they do not coincide with each other.
+    """
     stays, rooms = read_stays(spark, data_dir), read_departments(spark, data_dir, "rooms")
     return count_free_rooms(_waiting(spark, data_dir, stays), rooms, stays, cap).drop(START, END)
 
@@ -54,7 +63,10 @@ def pick_room(spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROOM, seed
 def place_waiting_stays(
     spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROOM, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Place the waiting stays so that the room limit holds on every day, also among the newly placed."""
+    """Place the waiting stays so that the room limit holds on every day, also among the newly placed.
+
+    A stay is left without a room only if no room of its doctor's department can take it any more.
+    """
     stays, rooms = read_stays(spark, data_dir), read_departments(spark, data_dir, "rooms")
     requests = _waiting(spark, data_dir, stays.where(stay_length() > 0))
     return place_stays(requests, rooms, stays, "a_id", cap, seed).drop(START, END)
@@ -63,7 +75,10 @@ def place_waiting_stays(
 def daily_census(
     spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROOM, period: Period = REPORTING_QUARTER
 ) -> DataFrame:
-    """Report arrivals, departures, occupied beds and bed use for each department and day of the period."""
+    """Report arrivals, departures, occupied beds and bed use for each department and day of the period.
+
+    Quiet days are included, and so are stays from before the period. Bed use exceeds 1 where rooms are over the limit.
+    """
     rooms = with_department(read_input(spark, data_dir, "rooms"))
     stays = read_stays(spark, data_dir).where(stay_length() >= 0).select("room_id", START, END)
     moves = lookup(stays, rooms, "room_id", "inner").selectExpr(

@@ -27,7 +27,10 @@ def clamp_stays_strictly(spark: SparkSession, data_dir: str, policy: CarePolicy
 
 
 def monthly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count admissions and patients per department and month, with the change from the calendar month before."""
+    """Count admissions and patients per department and month, with the change from the calendar month before.
+
+    Admissions whose patient is unknown or has no department are counted under `(unknown)`.
+    """
     admissions = read_admissions(spark, data_dir)
     per_patient = admissions.groupBy("p_id", F.trunc(START, "month").alias("month")).count()
     located = per_patient.join(read_departments(spark, data_dir, "patients"), "p_id", "left")
@@ -86,7 +89,10 @@ def readmissions_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wait_for_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each admission to the patient's last positive test on or before it, and measure the wait."""
+    """Link each admission to the patient's last positive test on or before it, and measure the wait.
+
+    An admission is `prompt` if it came on the day of the test or the day after.
+    """
     admissions = read_admissions(spark, data_dir).select("a_id", "p_id", START).where(present("p_id"))
     tests = positives(read_input(spark, data_dir, "lab_tests"))
     results = tests.selectExpr("p_id", "test_date AS event_day", "t_id AS event_id")

@@ -74,7 +74,10 @@ def tobacco_study(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def cohort_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each cohort's mean days of tobacco use from year to year."""
+    """Follow each cohort's mean days of tobacco use from year to year.
+
+    As in all reports on days of use, only answers from 0 to 30 count; other numbers are refusal codes.
+    """
     return _days_trend(_read_answers(spark, data_dir))
 
 
@@ -85,7 +88,10 @@ def mann_whitney_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mann_whitney_nicotine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether nicotine intake shifted between the first and the second half of the study."""
+    """Test whether nicotine intake shifted between the first and the second half of the study.
+
+    Intake has very many distinct values. They are ranked exactly, without bins.
+    """
     answers = read_input(spark, data_dir, "tobacco_survey").where(_finite("nicotine_mg") & (F.col("nicotine_mg") >= 0))
     year, middle = F.col("survey_year"), (FIRST_YEAR + LAST_YEAR) // 2
     return mann_whitney(answers, "nicotine_mg", year.between(FIRST_YEAR, middle), year.between(middle + 1, LAST_YEAR))
@@ -98,7 +104,10 @@ def anova_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anova_year_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which pairs of years differ in mean tobacco use."""
+    """Find which pairs of years differ in mean tobacco use.
+
+    Each pair gets a t test on the variance pooled over all years, with a Bonferroni-adjusted p-value.
+    """
     pairs = pairwise_differences(_read_answers(spark, data_dir), "survey_year", "days_used")
     return pairs.withColumnsRenamed({"a": "year_a", "b": "year_b"})
 
