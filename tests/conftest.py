@@ -3,8 +3,7 @@
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import sample_dir, write_inputs
-from wardflow.operators import skew
+from tests.support import as_if_large, sample_dir, write_inputs
 from wardflow.session import get_session
 from wardflow.sources.files import Folder
 
@@ -15,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving time shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -39,10 +39,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def without_broadcast(configure, monkeypatch):
-    """Make every table count as large, so that joins and windows take the path that they take at scale."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(skew, "MAX_SAMPLE_FRACTION", 1.0)
+def without_broadcast(spark):
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture

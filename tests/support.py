@@ -12,8 +12,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators import skew
 from wardflow.sources.inputs import INPUT_SCHEMAS
 
 ARROW_TYPES = {
@@ -124,3 +125,15 @@ def stop_at(owner, name: str, call: int = 1, after: bool = False) -> Iterator[No
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(owner, name, stopping)
         yield
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make every table count as large, so that joins and windows take the path that they take at scale."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "MAX_SAMPLE_FRACTION", 1.0)
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,31 +1,38 @@
 """Every job that SQL can state returns the columns, types and rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import as_if_large, assert_matches_sql, sample_dir
+from wardflow.cli import batch_jobs
 
 MODULES = "dashboard infection ingest laboratory maintenance people prenatal quality rooms stays tobacco".split()
+JOBS = batch_jobs()
+# A job's statement has its name in capitals, and stands in the `_sql` module beside it.
+STATEMENTS = {
+    name.lower(): sql
+    for module in MODULES
+    for name, sql in vars(import_module(f"wardflow.plans.{module}_sql")).items()
+    if name.lower() in JOBS
+}
 
 
-def stated_jobs() -> list:
-    """Each job that has a statement of the same name, in capitals, in the `_sql` module beside it."""
-    cases = []
-    for module in MODULES:
-        jobs, statements = import_module(f"wardflow.plans.{module}"), import_module(f"wardflow.plans.{module}_sql")
-        for name, sql in vars(statements).items():
-            job = getattr(jobs, name.lower(), None)
-            if name.isupper() and getattr(job, "__module__", None) == jobs.__name__:
-                cases.append(pytest.param(job, sql, id=job.__name__))
-    return cases
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark):
+    """Each selected job's finished comparison on one input folder. Small jobs mostly wait, so several run at once."""
+    data_dir = sample_dir("sf0.01") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
 
+    def compare(job: str) -> None:
+        assert_matches_sql(JOBS[job](spark, data_dir), STATEMENTS[job], data_dir)
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_matches_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    with as_if_large(spark) if request.param == "messy" else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in selected}
 
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_matches_sql_without_any_rows(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_matches_sql(comparisons, job):
+    comparisons[job].result()
