@@ -1,3 +1,10 @@
 """Hospital and public-health analytics on PySpark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the library functions that they call, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,6 @@
 """Small helpers for column arguments and expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -33,3 +33,8 @@ def computed_once(expression: Column) -> Column:
     generator, and this one yields exactly one row. Filters on other columns still reach the scan.
     """
     return F.explode(F.array(expression))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once per row however often `body` uses it, also inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -6,6 +6,7 @@ chains are. Each task first follows the links that it holds to their end, which
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,27 @@ def connected_components(edges: DataFrame, stage: Stage, links_in_memory: int =
     `edges` has two non-null bigint columns. A node without neighbours is given as an edge to itself.
     """
     edges = stage(edges.toDF("a", "b").distinct())
-    links = edges.where("a != b")
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    named = nodes.join(name_components(edges, stage, links_in_memory), "node", "left")
+    named = stage(named.withColumn("name", F.coalesce("name", "node")))
+    components = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(named, components, "name").drop("name")
+
+
+def name_components(edges: DataFrame, stage: Stage, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
+    """Give each `node` that has a neighbour the `name` of its component, which is one of the component's nodes.
+
+    `edges` has two non-null bigint columns. It is read several times, so it should be staged.
+    """
+    links = edges.toDF("a", "b").where("a != b")
     renamings = []
-    while not links.isEmpty():
-        renaming = stage(_new_names(links, len(renamings), links_in_memory))
+    while n_links := links.count():
+        # The fuller a task is, the more of its links meet. A task that holds all that is left leaves no link behind.
+        n_tasks = ceil(n_links / links_in_memory)
+        renaming = stage(_new_names(links.coalesce(n_tasks), len(renamings), links_in_memory))
         renamings.append(renaming)
+        if n_tasks == 1:
+            break
         renamed = _rename(_rename(links, "a", renaming, links), "b", renaming, links)
         links = stage(renamed.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
@@ -37,10 +54,16 @@ def connected_components(edges: DataFrame, stage: Stage, links_in_memory: int =
     while len(renamings) > 1:
         last, before = renamings.pop(), renamings.pop()
         renamings.append(stage(_rename(before, "name", last, before)))
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("name", F.col("node"))
-    named = stage(_rename(nodes, "name", renamings[0], nodes) if renamings else nodes)
-    components = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(named, components, "name").drop("name")
+    return renamings[0] if renamings else links.toDF("node", "name")
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add the links from `a` to `b` to a forest in memory, where `root` holds the lowest node that each one reaches."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root[:] = root[root]
 
 
 def _rename(rows: DataFrame, column: str, renaming: DataFrame, sample_from: DataFrame) -> DataFrame:
@@ -59,12 +82,8 @@ def _new_names(links: DataFrame, pass_no: int, links_in_memory: int) -> DataFram
         nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
         by_lot = np.argsort(lots[first], kind="stable")
         nodes, lots = nodes[by_lot], lots[first][by_lot]
-        a, b = np.split(np.argsort(by_lot)[index], 2)
         root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        unite(root, *np.split(np.argsort(by_lot)[index], 2))
         return pa.record_batch({"node": nodes, "name": nodes[root], "lot": lots[root]})
 
     def merge_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

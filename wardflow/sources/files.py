@@ -27,6 +27,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def create(self) -> str:
+        """Make the folder, if it is missing, and return its full URI."""
+        file_system, path = self._locate()
+        file_system.mkdirs(path)
+        return file_system.makeQualified(path).toString()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         file_system, path = self._locate(name)

@@ -48,7 +48,11 @@ class Staging:
         self._folder = scratch_folder(spark, "staging")
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, self._folder.new_child("step"))
+        return materialize(rows, self.new_folder("step"))
+
+    def new_folder(self, label: str) -> Folder:
+        """A place for other files that are to be released with the job."""
+        return self._folder.new_child(label)
 
     def __enter__(self) -> "Staging":
         return self
