@@ -31,6 +31,8 @@ DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -44,6 +46,21 @@ def noon(number: int) -> datetime:
     return datetime(2025, 1, 1, 12) + timedelta(days=number - 1)
 
 
+def stay(a_id: int, p_id: int | None, first: int, last: int, room: int | None = 1, d_id: int = 1) -> tuple:
+    """An admission from `day(first)` to `day(last)`."""
+    return a_id, p_id, d_id, 1, room, str(day(first)), str(day(last))
+
+
+def lab_test(t_id: int, p_id: int | None, number: int, result: str, l_id: int | None = 1, d_id: int = 1) -> tuple:
+    """A lab test that was taken and entered on `day(number)`."""
+    return t_id, p_id, d_id, l_id, day(number), result, noon(number)
+
+
+def patient(p_id: int, department: str | None = None, name: str | None = None, born: date | None = None) -> tuple:
+    """A made-up patient."""
+    return p_id, name, None, None, born, department
+
+
 def write_rows(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Write rows of the input `name` as one Parquet file."""
     fields = [field.split() for field in INPUT_SCHEMAS[name].split(", ")]

@@ -124,18 +124,17 @@ def test_visits_keep_to_both_caps(spark, data_dir):
     assert_dense(row.ph_id for row in rows)
 
 
-def test_limits_keep_ids_dense_and_given_columns_are_not_drawn(spark, dimensions):
+def test_given_columns_are_not_drawn(spark, dimensions):
     lab_tests = read_input(spark, sample_dir("sf0.001"), "lab_tests").withColumn("quantity", F.lit(9))
     treatable = assignments.find_treatable(lab_tests, dimensions["test_catalog"])
-    prescriptions = assignments.build_prescriptions(treatable, limit=4)
-    assert rows_of(prescriptions.select("r_id", "quantity")) == [(1, 9), (2, 9), (3, 9), (4, 9)]
-    assert rows_of(assignments.build_drugs(treatable, limit=3).select("c_id")) == [(1,), (2,), (3,)]
+    prescriptions = rows_of(assignments.build_prescriptions(treatable).select("r_id", "quantity"))
+    assert prescriptions == [(number + 1, 9) for number in range(treatable.count())]
 
 
 def test_policy_and_options_are_followed(spark, dimensions):
     policy = replace(DEFAULT_POLICY, patients_per_doctor=1, result_odds={"Positive": 1})
     with Staging(spark) as stage:
-        lab_tests = stage(assignments.build_lab_tests(assignments.draw_doctors_and_tests(dimensions), policy))
+        lab_tests = stage(assignments.build_lab_tests(assignments.draw_doctors_and_tests(dimensions, stage), policy))
         assert set(Counter(lab_tests.select("d_id").collect()).values()) == {1}
         assert rows_of(lab_tests.select("test_result").distinct()) == [("Positive",)]
         visits = assignments.build_visits(lab_tests, dimensions, stage, one_per_patient=True)

@@ -8,12 +8,13 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, in_order, rows_of
-from wardflow.operators import constraints, counting, selection
+from tests.support import as_if_large, day, in_order, rows_of
+from wardflow.operators import constraints, counting, matching, selection
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import lookup, nearest_event
 from wardflow.operators.matching import pick_partner, sample_partners
 from wardflow.operators.numbering import sequence_rows, shuffle_ids
+from wardflow.operators.regression import fit_logistic
 from wardflow.operators.skew import Slicer
 from wardflow.sources.schema import PRESCRIPTIONS, ROOMS
 from wardflow.sources.scratch import Staging
@@ -139,6 +140,22 @@ def test_sample_partners_draws_every_ordered_choice_equally_often(spark):
     assert all(abs(count - 200) < 4 * math.sqrt(200) for count in counts.values())
 
 
+def test_hot_candidates_are_copied_without_changing_the_draws(spark, monkeypatch):
+    monkeypatch.setattr(matching, "ROWS_PER_COPY", 100)
+    patients = spark.range(3000).selectExpr("id AS p_id", "nullif(id % 4, 3) AS ward")
+    doctors = spark.range(40).selectExpr("id AS d_id", "least(id, 1) AS ward")
+    broadcast = rows_of(pick_partner(patients, doctors, "ward", "p_id", "d_id").select("p_id", "d_id"))
+    with as_if_large(spark):
+        assert rows_of(pick_partner(patients, doctors, "ward", "p_id", "d_id").select("p_id", "d_id")) == broadcast
+
+
+def test_a_logistic_fit_takes_any_number_of_different_rows(spark):
+    rows = spark.range(250_000).selectExpr("id / 125000 - 1 AS x", "sin(id) AS shift")
+    successes = F.round(10_000 / (1 + F.exp(-(0.5 - 2 * F.col("x") + F.col("shift"))))).cast("bigint")
+    fit = fit_logistic(rows, ["x"], successes, F.lit(10_000), offset="shift")
+    assert fit.coefficients == pytest.approx({"intercept": 0.5, "x": -2}, abs=1e-4)
+
+
 def test_key_checks_find_planted_faults(spark):
     keys = [(1, 1, 1), (2, None, 1), (2, None, 1), (3, 9, 9), (3, 1, 9), (None, 1, 1)]
     rows = [(*key, 1, 70) for key in keys]

@@ -50,7 +50,8 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     [
         (stays.clamp_stays, 0),
         (quality.patient_age_conflicts, 0),
-        (laboratory.sample_positive_tests, 0),
+        (laboratory.sample_positive_tests, 1),
+        (laboratory.page_positive_tests, 1),
         (dashboard.tag_notes, 1),
         (prenatal.validate_questionnaires, 1),
         (quality.declared_type_violations, 1),

@@ -1,6 +1,7 @@
 """Overlaps, free rooms and placement."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -74,17 +75,25 @@ def test_three_stays_block_a_room_even_if_they_never_coincide(spark):
     assert [row[-3:] for row in rows_of(counted)] == [(2, 1, 1), (2, 2, 0), (2, 2, 0)]
 
 
-def test_free_rooms_are_counted_across_blocks(spark):
+@pytest.mark.parametrize("cap", [1, 3, 4])
+def test_free_rooms_equal_a_look_at_every_room(spark, cap):
     rng = random.Random(3)
     spans = [(start, start + rng.randrange(-2, 12)) for start in rng.choices(range(30), k=200)]
     stays = [(rng.randrange(25), *span) for span in spans]
-    counted = count_free_rooms(requests_of(spark, spans), ward_of(spark, 25), stays_of(spark, stays), 3, 4)
+    counted = count_free_rooms(requests_of(spark, spans), ward_of(spark, 25), stays_of(spark, stays), cap)
     for (start, end), row in zip(spans, rows_of(counted), strict=True):
         overlapping = Counter(room for room, a, d in stays if a < end and d > start)
-        free = [room for room in range(25) if overlapping[room] < 3]
+        free = [room for room in range(25) if overlapping[room] < cap]
         assert row[-3:] == (25, len(free), min(free, default=None))
 
 
+def test_the_search_for_free_rooms_stays_in_the_jvm_and_pairs_nothing(spark, without_broadcast, capsys):
+    tables = requests_of(spark, [(1, 7)]), ward_of(spark, 2), stays_of(spark, [(0, 1, 2)])
+    count_free_rooms(*tables, cap=3).explain()
+    pick_free_room(*tables, "a_id", cap=3).explain()
+    assert not re.search("Pandas|Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
 def test_open_ended_stays_are_not_expanded_day_by_day(spark):
     forever = date.max.toordinal() - day(0).toordinal()
     requests, stays = requests_of(spark, [(5, forever)]), stays_of(spark, [(0, 1, forever)] * 3)
@@ -92,11 +101,11 @@ def test_open_ended_stays_are_not_expanded_day_by_day(spark):
     assert place_stays(requests, ward_of(spark, 2), stays, "a_id", cap=3).first().room_id == 1
 
 
-@pytest.mark.parametrize("rooms_per_block", [2, 1024])
-def test_every_free_room_is_equally_likely(spark, rooms_per_block):
+@pytest.mark.parametrize("rooms_per_page", [2, 1024])
+def test_every_free_room_is_equally_likely(spark, rooms_per_page):
     stays = stays_of(spark, [(0, 1, 9)] * 3 + [(1, 5, 9)] * 3 + [(2, 7, 9)] * 3 + [(3, 7, 9)] * 3)
     requests = requests_of(spark, [(2, 5)] * 6000)
-    picked = pick_free_room(requests, ward_of(spark, 7), stays, "a_id", cap=3, rooms_per_block=rooms_per_block)
+    picked = pick_free_room(requests, ward_of(spark, 7), stays, "a_id", cap=3, rooms_per_page=rooms_per_page)
     assert Counter(row.room_id for row in picked.collect()) == dict.fromkeys(range(1, 7), pytest.approx(1000, abs=120))
 
 

@@ -11,7 +11,7 @@ from wardflow.functions.columns import present
 from wardflow.functions.draws import draw
 from wardflow.operators.intervals import END, START
 from wardflow.operators.joins import lookup, measured, union_all
-from wardflow.operators.skew import task_count
+from wardflow.sources.scratch import Stage
 
 BLOCK = ["department", "block"]
 
@@ -22,22 +22,15 @@ class RoomBlocks:
     Rows of a department that has no rooms get no block and are left out.
     """
 
-    def __init__(self, rooms: DataFrame, size: int):
+    def __init__(self, rooms: DataFrame, size: int, stage: Stage):
         self._rooms = rooms.select("room_id", "department")
-        self._counts = measured(rooms.groupBy("department").agg(F.ceil(F.count("*") / size).alias("_blocks")))
+        self._counts = measured(rooms.groupBy("department").agg(F.ceil(F.count("*") / size).alias("_blocks")), stage)
 
     def deal(self, rows: DataFrame, by: str) -> DataFrame:
         """Give each row one `block` of its department, by the hash of an id. By `room_id` it is that room's."""
         block = draw("block", [F.col(by).cast("bigint")]) % F.col("_blocks")
         return lookup(rows, self._counts, "department", "inner").select(*rows.columns, block.alias("block"))
 
-    def copy_to_all(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every `block` of its department."""
-        blocks = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-        counted = lookup(rows, self._counts, "department", "inner")
-        # The rows are few until they are repeated, so adaptive execution would leave all the work to one task.
-        return counted.repartition(task_count(rows.sparkSession)).select(*rows.columns, blocks.alias("block"))
-
     def apply(
         self, rows: DataFrame, stays: DataFrame, work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], adds: str
     ) -> DataFrame:

@@ -9,6 +9,7 @@ from wardflow.functions.columns import Names, as_names, present
 from wardflow.functions.parsing import try_parse
 from wardflow.functions.rules import first_match
 from wardflow.operators.joins import lookup
+from wardflow.operators.skew import KeySample
 from wardflow.sources.schema import Field, TableSpec
 
 UNKNOWN_PARENT = {
@@ -43,9 +44,10 @@ def with_parent_fault(
 ) -> DataFrame:
     """Add `parent_fault`: null, or a name such as `unknown_patient` for the first foreign key that has no parent."""
     marked, faults = rows, []
+    sample = KeySample(rows if sample_from is None else sample_from, *spec.foreign_keys)
     for column, parent in spec.foreign_keys.items():
         known = parents[parent].select(column, F.lit(True).alias(f"_known_{column}"))
-        marked = lookup(marked, known, column, sample_from=rows if sample_from is None else sample_from)
+        marked = lookup(marked, known, column, sample_from=sample)
         faults.append((F.isnotnull(column) & F.isnull(f"_known_{column}"), UNKNOWN_PARENT[parent]))
     return marked.select(*rows.columns, first_match(faults).cast("string").alias("parent_fault"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.columns import Names, as_names, present
 from wardflow.functions.text import ALL
 from wardflow.operators.joins import lookup, measured, union_all
+from wardflow.sources.scratch import Stage, unstaged
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -32,10 +33,11 @@ def count_having(rows: DataFrame, group: Names, at_least: int, name: str = "n")
     return rows.groupBy(as_names(group)).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
 
 
-def align_counts(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
+def align_counts(frames: Mapping[str, DataFrame], key: Names) -> DataFrame:
     """One row per non-null key found in any frame, with each frame's count under its name, 0 where it has none."""
-    stacked = union_all(frame.select(key, F.lit(at).alias("_frame")) for at, frame in enumerate(frames.values()))
-    return crosstab(stacked.where(present(key)), key, "_frame", {name: at for at, name in enumerate(frames)})
+    key = as_names(key)
+    stacked = union_all(frame.select(*key, F.lit(at).alias("_frame")) for at, frame in enumerate(frames.values()))
+    return crosstab(stacked.where(present(*key)), key, "_frame", {name: at for at, name in enumerate(frames)})
 
 
 def share_within_group(count: str, group: Names) -> Column:
@@ -58,12 +60,12 @@ def with_subtotals(rows: DataFrame, dimensions: Sequence[str], *aggregates: Colu
     return cube.select("totals", *[name for name in cube.columns if name != "totals"]).fillna(ALL, list(dimensions))
 
 
-def rank_by_count(rows: DataFrame, group: str, count: str, name: str) -> DataFrame:
+def rank_by_count(rows: DataFrame, group: str, count: str, name: str, stage: Stage = unstaged) -> DataFrame:
     """Rank the rows of each non-null group by a count, largest first; ties share a rank.
 
     The window runs over a group's distinct counts, which are few however many rows it has.
     """
     ties = rows.groupBy(group, count).agg(F.count("*").alias("_tied"))
     rank = F.sum("_tied").over(Window.partitionBy(group).orderBy(F.desc(count))) - F.col("_tied") + 1
-    ranks = measured(ties.select(group, count, rank.alias(name)))
+    ranks = measured(ties.select(group, count, rank.alias(name)), stage)
     return lookup(rows, ranks, [group, count]).select(*rows.columns, name)

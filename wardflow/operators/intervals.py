@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import present
 from wardflow.operators.counting import count_having
-from wardflow.operators.joins import lookup, measured
+from wardflow.operators.joins import lookup
 from wardflow.operators.skew import task_count
 
 START = "admission_date"
@@ -18,6 +18,8 @@ END = "discharge_date"
 
 # Overlap joins match on key and week. Of the stays that start in one such cell, each task compares about this many.
 STARTS_PER_SALT = 500
+# Only the most crowded cells are salted. Any other holds too small a share of the work to hold up a stage.
+MAX_SALTED_CELLS = 100_000
 
 
 def stay_length() -> Column:
@@ -112,10 +114,11 @@ def _starts_within(later: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
     spans = covering(earlier, key).select(key, weeks.alias("_week"), F.struct("*").alias("earlier"))
 
     # The work in a cell is quadratic, so crowded cells are salted by their row count, which adaptive execution ignores.
-    crowded = measured(count_having(starts, cell, STARTS_PER_SALT + 1, "_starts"))
+    crowded = count_having(starts, cell, STARTS_PER_SALT + 1, "_starts")
+    crowded = F.broadcast(crowded.orderBy(F.desc("_starts"), *cell).limit(MAX_SALTED_CELLS))
     n_salts = F.least(F.coalesce(F.ceil(F.col("_starts") / STARTS_PER_SALT), F.lit(1)), F.lit(n_tasks))
-    starts = lookup(starts, crowded, cell).withColumn("_salt", F.pmod(F.hash("later"), n_salts))
-    spans = lookup(spans, crowded, cell).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    starts = starts.join(crowded, cell, "left").withColumn("_salt", F.pmod(F.hash("later"), n_salts))
+    spans = spans.join(crowded, cell, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
     pairs = starts.repartition(n_tasks, *cell, "_salt").join(spans, [*cell, "_salt"]).select("later", "earlier")
     return pairs.where(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import Names, as_names, present
-from wardflow.operators.skew import hot_keys, key_hash, task_count
-from wardflow.sources.scratch import materialize
+from wardflow.operators.skew import KeySample, key_hash, task_count
+from wardflow.sources.scratch import Stage, unstaged
 
 logger = logging.getLogger(__name__)
 
@@ -28,34 +28,45 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def measured(summary: DataFrame) -> DataFrame:
+def measured(summary: DataFrame, stage: Stage) -> DataFrame:
     """Prepare an aggregate that is probably tiny, such as one row per department, for a `lookup`.
 
     Spark estimates an aggregate by the size of its input, and would shuffle all rows on a handful of keys before it
-    found out better. A summary that looks large is therefore written first, so that its true size decides.
+    found out better. A summary that looks large is therefore staged first, so that its true size decides.
     """
-    return summary if fits_broadcast(summary) else materialize(summary)
+    return summary if fits_broadcast(summary) else stage(summary)
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: Names, how: JoinType = "left", sample_from: DataFrame | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Names,
+    how: JoinType = "left",
+    sample_from: DataFrame | KeySample | None = None,
+    stage: Stage = unstaged,
 ) -> DataFrame:
     """Join each row to its row in a dimension of any size. Null keys match nothing.
 
     A small dimension is broadcast. Otherwise both sides are shuffled, and the rows of hot keys are salted over all
-    tasks, each of which gets a copy of their dimension row. Hot keys are sampled from `sample_from`, if given: a frame
-    with the same keys that is cheaper to read than `rows`.
+    tasks, each of which gets a copy of their dimension row. Hot keys are found in a sample. So that costly rows are not
+    computed just for that, give a plain table with the same keys as `sample_from`, or a `stage` to store them in.
     """
     keys = as_names(on)
-    hot = [] if fits_broadcast(dimension) else hot_keys(rows if sample_from is None else sample_from, keys)
+    if fits_broadcast(dimension):
+        return rows.join(dimension, keys, how)
+    if sample_from is None:
+        rows = sample_from = stage(rows)
+    hot = (sample_from if isinstance(sample_from, KeySample) else KeySample(sample_from, keys)).hot(keys)
     if not hot:
         return rows.join(dimension, keys, how)
 
     logger.info("Salting %d hot values of %s", len(hot), keys)
     is_hot = key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys]).isin(hot)
     n_salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
-    # The partition also parts exact copies of a row. Unlike a random number, it is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+    # The first other column is the row's id, as a rule. The partition parts rows that agree in it, and unlike a random
+    # number it is the same when a task is retried.
+    row_id = rows.drop(*keys).columns[:1]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *row_id), n_salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -65,19 +76,24 @@ def nearest_event(
     events: DataFrame,
     key: str,
     day: str,
-    direction: Literal["on_or_before", "after"],
+    direction: Literal["on_or_before", "on_or_after", "after"],
+    one_row_per_key: bool = False,
 ) -> DataFrame:
     """Add the `event_id` and `event_day` of the event nearest to each row's `day`, or nulls if its key has none.
 
     `events` has the columns `key`, `event_day` and `event_id`; of one day's events the lowest id stands. They are
-    reduced to one per key and day first, so a key's list of events is bounded by the calendar.
+    reduced to one per key and day first, so a key's list of events is bounded by the calendar. With `one_row_per_key`,
+    `rows` are not searched for hot keys.
     """
     if direction == "on_or_before":
         nearest = F.array_max(F.filter("_events", lambda event: event["event_day"] <= F.col(day)))
+    elif direction == "on_or_after":
+        nearest = F.array_min(F.filter("_events", lambda event: event["event_day"] >= F.col(day)))
     elif direction == "after":
         nearest = F.array_min(F.filter("_events", lambda event: event["event_day"] > F.col(day)))
     else:
-        raise ValueError(f"direction must be 'on_or_before' or 'after', not {direction!r}")
+        raise ValueError(f"direction must be 'on_or_before', 'on_or_after' or 'after', not {direction!r}")
     daily = events.where(present(key, "event_day")).groupBy(key, "event_day").agg(F.min("event_id").alias("event_id"))
     calendars = daily.groupBy(key).agg(F.collect_list(F.struct("event_day", "event_id")).alias("_events"))
-    return lookup(rows, calendars, key).withColumn("_nearest", nearest).select(*rows.columns, "_nearest.*")
+    joined = rows.join(calendars, key, "left") if one_row_per_key else lookup(rows, calendars, key)
+    return joined.withColumn("_nearest", nearest).select(*rows.columns, "_nearest.*")

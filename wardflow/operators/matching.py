@@ -5,26 +5,62 @@ are numbered, each row draws a number, and an equi-join fetches that candidate.
 linear, and a large group is spread over all tasks. `key` identifies a row and `candidate_key` a candidate.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import Names, as_names, computed_once
 from wardflow.functions.draws import DEFAULT_SEED, draw
-from wardflow.operators.joins import JoinType, fits_broadcast, lookup, measured
+from wardflow.operators.counting import align_counts
+from wardflow.operators.joins import JoinType, fits_broadcast, lookup
 from wardflow.operators.numbering import shuffle_ids
+from wardflow.operators.skew import task_count
+from wardflow.sources.scratch import Stage, unstaged
+
+# A candidate whom more rows than this are expected to draw is copied to several tasks.
+ROWS_PER_COPY = 10_000
 
 
 def pick_partner(
-    rows: DataFrame, candidates: DataFrame, group: Names, key: str, candidate_key: str, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    candidates: DataFrame,
+    group: Names,
+    key: str,
+    candidate_key: str,
+    seed: int = DEFAULT_SEED,
+    stage: Stage = unstaged,
 ) -> DataFrame:
     """Add to each row the columns of one uniformly drawn candidate of its group, or nulls if it has none."""
-    number = draw(f"partner.{candidate_key}", [key], seed) % F.col("_size") + 1
-    drawn = _with_group_size(rows, candidates, group, "left").withColumn("_number", number)
-    return _fetch(drawn, candidates, group, candidate_key, seed, "left")
+    return pick_partners(rows, {candidate_key: candidates}, group, key, seed, stage)
+
+
+def pick_partners(
+    rows: DataFrame,
+    pools: Mapping[str, DataFrame],
+    group: Names,
+    key: str,
+    seed: int = DEFAULT_SEED,
+    stage: Stage = unstaged,
+) -> DataFrame:
+    """`pick_partner` from several pools of candidates, each under its candidate key, with independent draws."""
+    lottery = _Lottery(rows, pools, group, key, seed, stage)
+    drawn = lottery.with_sizes(rows, "left")
+    for candidate_key in pools:
+        number = F.try_mod(draw(f"partner.{candidate_key}", [key], seed), _size(candidate_key)) + 1
+        drawn = lottery.fetch(drawn.withColumn("_number", number), candidate_key, "left")
+    return drawn.drop("_sizes")
 
 
 def sample_partners(
-    rows: DataFrame, candidates: DataFrame, group: Names, key: str, candidate_key: str, k: int, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    candidates: DataFrame,
+    group: Names,
+    key: str,
+    candidate_key: str,
+    k: int,
+    seed: int = DEFAULT_SEED,
+    stage: Stage = unstaged,
 ) -> DataFrame:
     """Pair each row with `k` different candidates of its group, or all if fewer; `slot` counts them from 1.
 
@@ -32,31 +68,58 @@ def sample_partners(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    lottery, size = _Lottery(rows, {candidate_key: candidates}, group, key, seed, stage), _size(candidate_key)
 
     def among_the_rest(slot: Column) -> Column:
-        return draw(f"partners.{candidate_key}", [key, slot], seed) % (F.col("_size") - slot + 1) + 1
+        return draw(f"partners.{candidate_key}", [key, slot], seed) % (size - slot + 1) + 1
 
     slot, number = F.col("slot"), F.col("_number")
-    slots = F.explode(F.sequence(F.lit(1), F.least("_size", F.lit(k)).cast("int")))
-    drawn = _with_group_size(rows, candidates, group, "inner").withColumn("slot", slots)
+    slots = F.explode(F.sequence(F.lit(1), F.least(size, F.lit(k)).cast("int")))
+    drawn = lottery.with_sizes(rows, "inner").where(size > 0).withColumn("slot", slots)
     drawn = drawn.withColumn("_number", among_the_rest(slot))
     # Each slot drew among the candidates that the earlier slots left. Putting those back, last first, gives its number.
     for earlier in range(k - 1, 0, -1):
         passed = (number >= among_the_rest(F.lit(earlier))).cast("int")
         drawn = drawn.withColumn("_number", computed_once(number + F.when(slot > earlier, passed).otherwise(0)))
-    return _fetch(drawn, candidates, group, candidate_key, seed, "inner")
+    return lottery.fetch(drawn, candidate_key, "inner").drop("_sizes")
 
 
-def _with_group_size(rows: DataFrame, candidates: DataFrame, group: Names, how: JoinType) -> DataFrame:
-    sizes = candidates.groupBy(as_names(group)).agg(F.count("*").alias("_size"))
-    return lookup(rows, measured(sizes), group, how)
+def _size(candidate_key: str) -> Column:
+    return F.col("_sizes")[candidate_key]
 
 
-def _fetch(
-    drawn: DataFrame, candidates: DataFrame, group: Names, candidate_key: str, seed: int, how: JoinType
-) -> DataFrame:
-    numbered, on = shuffle_ids(candidates, candidate_key, "_number", seed, group), [*as_names(group), "_number"]
-    # Numbering adds no rows, but Spark would estimate its result as a product, so the size is checked before it.
-    if fits_broadcast(candidates):
-        return drawn.join(F.broadcast(numbered), on, how).drop("_size", "_number")
-    return lookup(drawn.drop("_size"), numbered, on, how).drop("_number")
+class _Lottery:
+    """The sizes of all groups, counted once, and the joins that hand them to the rows and fetch what those drew.
+
+    Small pools are broadcast. For large ones the rows of each group are counted too: draws are uniform, so the two
+    counts tell how hot a candidate is without a look at the draws.
+    """
+
+    def __init__(
+        self, rows: DataFrame, pools: Mapping[str, DataFrame], group: Names, key: str, seed: int, stage: Stage
+    ):
+        self._pools, self._group, self._key, self._seed = pools, as_names(group), key, seed
+        # Counting and numbering add no rows, but Spark would overestimate both, so sizes are checked before them.
+        self._is_small = all(map(fits_broadcast, pools.values()))
+        counted = pools if self._is_small else {**pools, "_rows": rows}
+        sizes = align_counts(counted, group).select(*self._group, F.struct(*counted).alias("_sizes"))
+        self._sizes = sizes if self._is_small else stage(sizes)
+
+    def with_sizes(self, rows: DataFrame, how: JoinType) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self._sizes), self._group, how)
+        return lookup(rows, self._sizes, self._group, how)
+
+    def fetch(self, drawn: DataFrame, candidate_key: str, how: JoinType) -> DataFrame:
+        pool, on = self._pools[candidate_key], [*self._group, "_number"]
+        if self._is_small:
+            numbered = shuffle_ids(pool, candidate_key, "_number", self._seed, self._group)
+            return drawn.join(F.broadcast(numbered), on, how).drop("_number")
+
+        demand = F.floor(_size("_rows") / F.greatest(_size(candidate_key), F.lit(1)) / ROWS_PER_COPY)
+        # Rows without a group have no sizes, and are spread over all tasks.
+        n_copies = F.least(demand + 1, F.lit(task_count(drawn.sparkSession)))
+        numbered = shuffle_ids(self.with_sizes(pool, "inner"), candidate_key, "_number", self._seed, self._group)
+        copies = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(0), n_copies - 1))).drop("_sizes")
+        spread = drawn.withColumn("_copy", F.pmod(F.hash(self._key), n_copies))
+        return spread.join(copies, [*on, "_copy"], how).drop("_number", "_copy")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.draws import DEFAULT_SEED
 from wardflow.operators.blocks import BLOCK, RoomBlocks
 from wardflow.operators.intervals import END, START, covering, occupancy_periods
-from wardflow.operators.joins import union_all
+from wardflow.operators.joins import lookup, measured, union_all
 from wardflow.operators.selection import top_k_per_key
 from wardflow.operators.vacancy import pick_free_room
 from wardflow.sources.scratch import Staging, materialize
@@ -35,8 +35,8 @@ def place_stays(
     Each request must cover a day, and `key` is its integer id. `room_id` is null only if, after all placements, no
     room of the department could take the request.
     """
-    blocks = RoomBlocks(rooms, rooms_per_block)
     with Staging(requests.sparkSession) as stage:
+        requests, blocks = stage(requests), RoomBlocks(rooms, rooms_per_block, stage)
         booked = covering(stays, "room_id").select("room_id", START, END)
         offers = stage(blocks.deal(requests.select(key, "department", START, END), key))
         placements = []
@@ -50,9 +50,13 @@ def place_stays(
             waiting = stage(offers.join(placed, key, "left_anti").drop("block"))
             if waiting.isEmpty():
                 break
+            # Only the departments that still have requests take part in later passes.
+            rooms = stage(rooms.join(measured(waiting.select("department").distinct(), stage), "department", "semi"))
+            booked = stage(lookup(booked, rooms.select("room_id"), "room_id", "left_semi"))
+            blocks = RoomBlocks(rooms, rooms_per_block, stage)
             full = occupancy_periods(booked, "room_id").where(F.col("occupants") >= cap)
             # A room fits a request unless one of its full periods overlaps it.
-            fitting = pick_free_room(waiting, rooms, stage(full), key, cap=1, seed=seed + len(placements), stage=stage)
+            fitting = pick_free_room(waiting, rooms, full, key, cap=1, seed=seed + len(placements), stage=stage)
             offers = stage(blocks.deal(fitting, "room_id").drop("room_id"))
             if offers.isEmpty():
                 break

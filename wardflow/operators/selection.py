@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import ColumnOrName, Names, as_names
 from wardflow.functions.draws import DEFAULT_SEED, draw
-from wardflow.operators.skew import task_count
-from wardflow.sources.scratch import materialize
+from wardflow.operators.numbering import sequence_rows
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str = "place") -> DataFrame:
@@ -32,22 +31,27 @@ def latest_distinct(rows: DataFrame, day: str, key: str, k: int, place: str = "p
 def pages(
     rows: DataFrame, order: Sequence[ColumnOrName], page_size: int, first_page: int = 1, n_pages: int = 1
 ) -> DataFrame:
-    """Consecutive pages of the different rows in `order`, with `page_no` and the `row_no` on the page, both from 1."""
+    """Consecutive pages of the different rows in an ascending `order`, with `page_no` and `row_no`, both from 1.
+
+    The leading pages are a top-k. For later ones all rows are numbered in slices, so no task sees the skipped rows.
+    """
     skipped, wanted = (first_page - 1) * page_size, n_pages * page_size
-    fetched = _leading_distinct(rows, order, skipped + wanted).orderBy(*order).offset(skipped).limit(wanted)
-    at = F.col("_at")
-    return fetched.withColumn("_at", F.row_number().over(Window.orderBy(*order)) - 1).select(
-        (F.floor(at / page_size) + first_page).cast("int").alias("page_no"),
-        (at % page_size + 1).alias("row_no"),
+    if skipped:
+        numbered = sequence_rows(rows, order, "_place", distinct=True)
+    else:
+        numbered = top_k(rows.distinct(), order, wanted, "_place")
+    at = F.col("_place") - 1
+    return numbered.where(at.between(skipped, skipped + wanted - 1)).select(
+        (F.floor(at / page_size) + 1).cast("int").alias("page_no"),
+        (at % page_size + 1).cast("int").alias("row_no"),
         *rows.columns,
     )
 
 
 def sample_n(rows: DataFrame, key: Names, n: int, seed: int = DEFAULT_SEED, place: str = "place") -> DataFrame:
     """Exactly `n` different random rows, or all if there are fewer. `key` identifies a row and its copies."""
-    order = ["_lot", *as_names(key)]
-    with_lots = rows.withColumn("_lot", draw("sample", as_names(key), seed))
-    return top_k(_leading_distinct(with_lots, order, n), order, n, place).drop("_lot")
+    with_lots = rows.distinct().withColumn("_lot", draw("sample", as_names(key), seed))
+    return top_k(with_lots, ["_lot", *as_names(key)], n, place).drop("_lot")
 
 
 def top_k_per_key(
@@ -74,14 +78,3 @@ def cap_per_key(
 def one_per_key(rows: DataFrame, group: Names, key: Names, tag: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """One random row of each group. Copies of a row share their draw, so they do not raise its chance."""
     return cap_per_key(rows, group, key, 1, tag, seed, "_place").drop("_place")
-
-
-def _leading_distinct(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """Different rows that include the first `k` in `order`.
-
-    The first `2 * k` rows, copies included, nearly always hold them, and take one scan to find. Only if they do not
-    are all rows shuffled to remove the copies.
-    """
-    head = materialize(rows.coalesce(task_count(rows.sparkSession)).orderBy(*order).limit(2 * k)).coalesce(1)
-    n_rows, n_different = head.agg(F.count("*"), F.count_distinct(F.struct("*"))).first()
-    return (head if n_different >= k or n_rows < 2 * k else rows).distinct()

@@ -6,12 +6,13 @@ are spread over tasks, never a result.
 
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wardflow.functions.columns import ColumnOrName, as_column
+from wardflow.functions.columns import ColumnOrName, Names, as_column, as_names
 
 MAX_TASKS = 8192
 SAMPLE_ROWS_PER_TASK = 32
@@ -33,9 +34,20 @@ def key_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `key_hash` of each hot key, null included. There are at most about two for each task."""
-    return _frequent(row.key for row in _sample(rows.select(key_hash(keys).alias("key")), "key").collect())
+class KeySample:
+    """One sample of a frame for all the keys that it will be joined on, drawn only if and when it is first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Names):
+        self._rows, self._keys = rows, [as_names(key) for key in keys]
+
+    def hot(self, key: Names) -> list[int]:
+        """The `key_hash` of each hot value of a key, null included. There are at most about two for each task."""
+        at = self._keys.index(as_names(key))
+        return _frequent(hashes[at] for (hashes,) in self._sampled)
+
+    @cached_property
+    def _sampled(self) -> list:
+        return _sample(self._rows.select(F.array(*map(key_hash, self._keys)).alias("keys")), "keys").collect()
 
 
 class Slicer:

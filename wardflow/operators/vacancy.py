@@ -3,39 +3,38 @@
 A room is taken if `cap` or more of its stays begin before the request ends and end after the request begins, whether
 or not those stays coincide. Requests do not block each other.
 
-Requests and rooms both grow with the hospital, so they are never paired. The answer depends only on a request's
-department and dates, and the calendar bounds how many such periods there are. Each block of rooms is asked about each
-period once, and requests look the answers up.
+Put the other way round: of the stays that end after a given first day, the one that begins `cap`-th sets a limit, and
+the room is free for exactly the requests from that day that end by then. The limit changes only at the room's
+discharges, so one pass over its stays yields its few *offers*: a range of first days with one limit. Rooms with the
+same offer are counted together, after which the calendar bounds every table but for the requests that look it up.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import present
 from wardflow.functions.draws import DEFAULT_SEED, draw
-from wardflow.operators.blocks import RoomBlocks
 from wardflow.operators.intervals import END, START
-from wardflow.operators.joins import lookup, measured
+from wardflow.operators.joins import fits_broadcast, lookup, union_all
 from wardflow.operators.matching import pick_partner
-from wardflow.sources.scratch import Stage, materialize
+from wardflow.operators.numbering import shuffle_ids
+from wardflow.sources.scratch import Stage, unstaged
 
-ROOMS_PER_BLOCK = 1024
+ROOMS_PER_PAGE = 32
+# A day number beyond any date.
+NEVER = 2**31 - 1
 
 _PERIOD = ["department", START, END]
+_OFFER = ["department", "from_day", "until_day", "limit"]
 
 
 def count_free_rooms(
-    requests: DataFrame, rooms: DataFrame, stays: DataFrame, cap: int, rooms_per_block: int = ROOMS_PER_BLOCK
+    requests: DataFrame, rooms: DataFrame, stays: DataFrame, cap: int, stage: Stage = unstaged
 ) -> DataFrame:
     """Add to each request its department's `n_rooms`, the `n_free` among them and the lowest, `first_free_room`."""
-    per_block = _ask_all(RoomBlocks(rooms, rooms_per_block), requests, stays, cap)
-    per_period = per_block.groupBy(_PERIOD).agg(
-        F.sum("n_rooms").alias("n_rooms"), F.sum("n_free").alias("n_free"), F.min("room_id").alias("first_free_room")
-    )
-    counted = lookup(requests, measured(per_period), _PERIOD).fillna(0, ["n_rooms", "n_free"])
-    return counted.select(*requests.columns, "n_rooms", "n_free", "first_free_room")
+    answers = ["n_rooms", "n_free", "first_free_room"]
+    periods = _line_up(requests, _offers(rooms, stays, cap)).where(present(END)).select(*_PERIOD, *answers)
+    return lookup(requests, stage(periods), _PERIOD).fillna(0, answers[:2]).select(*requests.columns, *answers)
 
 
 def pick_free_room(
@@ -45,55 +44,85 @@ def pick_free_room(
     key: str,
     cap: int,
     seed: int = DEFAULT_SEED,
-    stage: Stage = materialize,
-    rooms_per_block: int = ROOMS_PER_BLOCK,
+    stage: Stage = unstaged,
+    rooms_per_page: int = ROOMS_PER_PAGE,
 ) -> DataFrame:
     """Add to each request the `room_id` of a uniformly drawn free room. A request without one is left out.
 
-    A request draws a position among its free rooms. The blocks' counts tell which of them holds that position, and that
-    block names the room.
+    A request draws a position among its free rooms. The running counts tell which offer holds that position, and the
+    rooms with that offer are numbered.
     """
     if stays is None:
         candidates = rooms.select("department", "room_id")
-        return pick_partner(requests, candidates, "department", key, "room_id", seed).where(present("room_id"))
-
-    blocks = RoomBlocks(rooms, rooms_per_block)
-    per_block = stage(_ask_all(blocks, requests, stays, cap).where("n_free > 0").select(*_PERIOD, "block", "n_free"))
-    totals = measured(per_block.groupBy(_PERIOD).agg(F.sum("n_free").alias("_total")))
-    drawn = lookup(requests, totals, _PERIOD, "inner").withColumn("_at", draw("room", [key], seed) % F.col("_total"))
-
-    # Matching on the page that a position falls in turns the search for its block into an equi-join.
-    at, first, free = F.col("_at"), F.col("_first"), F.col("n_free")
-    ranges = per_block.withColumn("_first", F.sum(free).over(Window.partitionBy(_PERIOD).orderBy("block")) - free)
-    pages = F.sequence(F.floor(first / rooms_per_block), F.floor((first + free - 1) / rooms_per_block))
-    paged = drawn.withColumn("_page", F.floor(at / rooms_per_block))
-    nearby = lookup(paged, ranges.withColumn("_page", F.explode(pages)), [*_PERIOD, "_page"], "inner")
-    holding = nearby.where(at.between(first, first + free - 1))
-    located = stage(holding.select(*requests.columns, "block", (at - first).alias("nth")))
-
-    question = [*_PERIOD, "block", "nth"]
-    answers = _ask(blocks, located.select(question).distinct(), stays, cap)
-    return lookup(located, answers, question, "inner").select(*requests.columns, "room_id")
-
-
-def _ask_all(blocks: RoomBlocks, requests: DataFrame, stays: DataFrame, cap: int) -> DataFrame:
-    return _ask(blocks, blocks.copy_to_all(requests.select(_PERIOD).distinct()).withColumn("nth", F.lit(0)), stays, cap)
-
-
-def _ask(blocks: RoomBlocks, questions: DataFrame, stays: DataFrame, cap: int) -> DataFrame:
-    """For each block and period: its `n_rooms`, `n_free`, and the `room_id` of the `nth` free room, counted from 0."""
-
-    def answer(asked: pd.DataFrame, bookings: pd.DataFrame) -> pd.DataFrame:
-        room_ids, room_at = np.unique(bookings["room_id"], return_inverse=True)
-        starts, ends, counts = (bookings[column].to_numpy() for column in (START, END, "count"))
-        nth = asked["nth"].to_numpy()
-        n_free, chosen = np.zeros((2, len(asked)), dtype=np.int64)
-        for (start, end), rows in asked.groupby([START, END]).indices.items():
-            overlapping = np.flatnonzero((starts < int(end)) & (ends > int(start)))
-            free = room_ids[np.bincount(room_at[overlapping], counts[overlapping], len(room_ids)) < cap]
-            if len(free):
-                n_free[rows], chosen[rows] = len(free), free[nth[rows]]
-        return asked.assign(n_rooms=len(room_ids), n_free=n_free, room_id=chosen)
-
-    answers = blocks.apply(questions, stays, answer, "n_rooms bigint, n_free bigint, room_id bigint")
-    return answers.withColumn("room_id", F.when(F.col("n_free") > 0, F.col("room_id")))
+        return pick_partner(requests, candidates, "department", key, "room_id", seed, stage).where(present("room_id"))
+
+    offers = stage(_offers(rooms, stays, cap))
+    line = stage(_line_up(requests, offers).where("n_free > 0"))
+    at, through = F.col("_at"), F.col("n_free")
+    counted = lookup(requests, line.where(present(END)).select(*_PERIOD, "n_free"), _PERIOD, "inner")
+    drawn = counted.select(*requests.columns, (draw("room", [key], seed) % through).alias("_at"))
+
+    # Matching on the page that a position falls in turns the search for its offer into an equi-join.
+    before, page = through - F.col("n_offering"), ["department", START, "_page"]
+    pages = F.explode(F.sequence(F.floor(before / rooms_per_page), F.floor((through - 1) / rooms_per_page)))
+    paged = line.where(F.isnull(END)).select(*_OFFER, START, "n_offering", "n_free", pages.alias("_page"))
+    nearby = lookup(drawn.withColumn("_page", F.floor(at / rooms_per_page)), paged, page, "inner", stage=stage)
+    located = nearby.where(at.between(before, through - 1)).withColumn("_number", at - before + 1)
+
+    numbered, room = shuffle_ids(offers, "room_id", "_number", seed, _OFFER), [*_OFFER, "_number"]
+    located = located.select(*requests.columns, *room[1:])
+    if fits_broadcast(offers):
+        return located.join(F.broadcast(numbered), room).select(*requests.columns, "room_id")
+    return lookup(located, numbered, room, "inner", stage=stage).select(*requests.columns, "room_id")
+
+
+def _offers(rooms: DataFrame, stays: DataFrame, cap: int) -> DataFrame:
+    """Each room's `limit` for the requests that begin from `from_day` and before `until_day`, all as day numbers.
+
+    Equal stays count up to `cap` times, so the calendar bounds the rows of a room. Each room gets one more stay that
+    never comes, which brings its department along and covers the days after its last discharge.
+    """
+    if cap < 1:
+        raise ValueError("cap must be at least 1")
+    counted = stays.where(present("room_id", START, END)).groupBy("room_id", START, END).count()
+    repeats = F.explode(F.array_repeat(F.unix_date(START), F.least("count", F.lit(cap)).cast("int")))
+    booked = counted.select("room_id", repeats.alias("begins"), F.unix_date(END).alias("until_day"))
+    never = rooms.select("room_id", "department").withColumns({"begins": F.lit(NEVER), "until_day": F.lit(NEVER)})
+
+    # The k-th lowest value so far is the lowest of all pairings of a value with the (k - 1)-th lowest before it.
+    backwards = Window.partitionBy("room_id").orderBy(F.desc("until_day"), "begins")
+    earlier, so_far = (backwards.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    rows = union_all([booked, never]).withColumn("limit", F.col("begins"))
+    for _ in range(cap - 1):
+        rows = rows.withColumn("limit", F.greatest("begins", F.min("limit").over(earlier)))
+    offers = rows.select(
+        "room_id",
+        F.first("department").over(so_far).alias("department"),
+        F.lead("until_day", default=-NEVER).over(backwards).alias("from_day"),
+        "until_day",
+        F.min("limit").over(so_far).alias("limit"),
+    )
+    return offers.where("department IS NOT NULL AND from_day < until_day")
+
+
+def _line_up(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each department and requested first day, its offers by falling limit, with the requested periods among them.
+
+    A period has a discharge date and stands behind the offers that can serve it. An offer has `n_offering` rooms.
+    Each row has the `n_free` rooms up to it, the lowest of those as `first_free_room`, and all `n_rooms`.
+    """
+    periods = requests.select(_PERIOD).where(present(*_PERIOD)).distinct()
+    first_days = periods.groupBy("department").agg(F.collect_set(F.unix_date(START)).alias("days"))
+    alike = offers.groupBy(_OFFER).agg(F.count("*").alias("n_offering"), F.min("room_id").alias("room_id"))
+    daily = alike.join(first_days, "department").withColumn("days", F.explode("days"))
+    daily = daily.where("from_day <= days AND days < until_day").withColumn(START, F.date_from_unix_date("days"))
+
+    whole_day = Window.partitionBy("department", START)
+    in_line = whole_day.orderBy(F.desc("limit"), F.asc_nulls_last("from_day"), "until_day")
+    line = union_all([daily.drop("days"), periods.withColumn("limit", F.unix_date(END))])
+    totals = {
+        "n_free": F.sum("n_offering").over(in_line),
+        "first_free_room": F.min("room_id").over(in_line),
+        "n_rooms": F.sum("n_offering").over(in_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    return line.withColumns(totals).drop("room_id")

@@ -15,9 +15,10 @@ from wardflow.functions.draws import DEFAULT_SEED, seeded_choice, seeded_date, s
 from wardflow.operators.constraints import require_keys, with_parent_fault
 from wardflow.operators.intervals import END, START
 from wardflow.operators.joins import lookup
-from wardflow.operators.matching import pick_partner, sample_partners
+from wardflow.operators.matching import pick_partners, sample_partners
 from wardflow.operators.numbering import shuffle_ids
-from wardflow.operators.selection import cap_per_key, first_per_key, one_per_key, sample_n
+from wardflow.operators.selection import cap_per_key, first_per_key, one_per_key
+from wardflow.operators.skew import KeySample
 from wardflow.operators.vacancy import pick_free_room
 from wardflow.plans.policy import DEFAULT_POLICY, CarePolicy
 from wardflow.plans.views import departments, positives, read_stays, treatable_tests
@@ -30,11 +31,11 @@ from wardflow.sources.tables import Notes, Table, output_folder, quarantine_tabl
 Dimensions = Mapping[str, DataFrame]
 
 
-def draw_doctors_and_tests(dimensions: Dimensions, seed: int = DEFAULT_SEED) -> DataFrame:
+def draw_doctors_and_tests(dimensions: Dimensions, stage: Stage, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each patient with a random `d_id` and `l_id` of their department, if it has both and they are so `eligible`."""
     patients = departments(dimensions["patients"], keep=["test_date", "test_result"])
-    with_doctor = pick_partner(patients, departments(dimensions["doctors"]), "department", "p_id", "d_id", seed)
-    drawn = pick_partner(with_doctor, departments(dimensions["test_catalog"]), "department", "p_id", "l_id", seed)
+    pools = {"d_id": departments(dimensions["doctors"]), "l_id": departments(dimensions["test_catalog"])}
+    drawn = pick_partners(patients, pools, "department", "p_id", seed, stage)
     eligible = F.isnotnull("d_id") & F.isnotnull("l_id")
     partners = [F.when(eligible, F.col(name)).alias(name) for name in ("d_id", "l_id")]
     return drawn.select(*patients.columns, eligible.alias("eligible"), *partners)
@@ -54,25 +55,24 @@ def find_treatable(lab_tests: DataFrame, catalog: DataFrame, policy: CarePolicy
     """The distinct positive results of treatable tests, each with its treatment."""
     treatments = treatable_tests(catalog, policy.treatments)
     results = positives(lab_tests).drop("test_date", "recorded_at")
+    sample = KeySample(results, "l_id")
     # Treatments are attached after the repeats are removed, so that their texts are not shuffled.
-    treatable = lookup(results, treatments.select("l_id"), "l_id", "left_semi").distinct()
-    return lookup(treatable, treatments, "l_id", "inner", sample_from=results)
+    treatable = lookup(results, treatments.select("l_id"), "l_id", "left_semi", sample).distinct()
+    return lookup(treatable, treatments, "l_id", "inner", sample)
 
 
 def build_prescriptions(
-    treatable: DataFrame, policy: CarePolicy = DEFAULT_POLICY, seed: int = DEFAULT_SEED, limit: int | None = None
+    treatable: DataFrame, policy: CarePolicy = DEFAULT_POLICY, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A priced prescription for each result of `find_treatable`, or for the first `limit` by test id."""
-    chosen = treatable if limit is None else treatable.orderBy("t_id").limit(limit)
+    """A priced prescription for each result of `find_treatable`."""
     quantity = seeded_int("prescription.quantity", ["t_id"], 1, policy.max_quantity, seed)
-    numbered = shuffle_ids(chosen, "t_id", "r_id", seed)
+    numbered = shuffle_ids(treatable, "t_id", "r_id", seed)
     return _fill_in(numbered, {"quantity": quantity}).select("t_id", *PRESCRIPTIONS.columns)
 
 
-def build_drugs(treatable: DataFrame, seed: int = DEFAULT_SEED, limit: int | None = None) -> DataFrame:
-    """The drug and package code for each result of `find_treatable`, or for a random `limit` of them."""
-    chosen = treatable if limit is None else sample_n(treatable, "t_id", limit, seed)
-    return shuffle_ids(chosen, "t_id", "c_id", seed).select("t_id", *DRUGS.columns)
+def build_drugs(treatable: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The drug and package code for each result of `find_treatable`."""
+    return shuffle_ids(treatable, "t_id", "c_id", seed).select("t_id", *DRUGS.columns)
 
 
 def request_admissions(
@@ -100,7 +100,7 @@ def request_admissions(
     admission, discharge = clamp_stay(start, end, policy.period, policy.max_stay_days)
 
     nurses = departments(dimensions["nurses"])
-    pairs = sample_partners(nurses, cases, "department", "n_id", "p_id", policy.patients_per_nurse, seed)
+    pairs = sample_partners(nurses, cases, "department", "n_id", "p_id", policy.patients_per_nurse, seed, stage)
     dated = pairs.select("p_id", "n_id", admission.alias(START), discharge.alias(END))
     earliest = first_per_key(dated, "p_id", [START, "n_id"])
     return cases.select("p_id", "t_id", "d_id", "department").join(earliest, "p_id", "left")
@@ -135,7 +135,7 @@ def build_visits(
     pool = stage(kept.join(departments(dimensions["doctors"]), "d_id"))
 
     nurses = departments(dimensions["nurses"], keep=["note", "note_date"])
-    visits = sample_partners(nurses, pool, "department", "n_id", "t_id", policy.patients_per_nurse, seed)
+    visits = sample_partners(nurses, pool, "department", "n_id", "t_id", policy.patients_per_nurse, seed, stage)
     if one_per_patient:
         visits = one_per_key(visits, "p_id", ["n_id", "slot"], "visit.only", seed)
     drawn = {
@@ -165,7 +165,8 @@ def assign_lab_tests(
     Stores the new lab tests. Returns every patient; those who were left out have no `t_id`.
     """
     dimensions, output = read_parents(spark, data_dir, LAB_TESTS), output_folder(spark, output_dir)
-    draws = Table(output / "lab_test_draws").replace(draw_doctors_and_tests(dimensions, seed)).read()
+    with Staging(spark) as stage:
+        draws = Table(output / "lab_test_draws").replace(draw_doctors_and_tests(dimensions, stage, seed)).read()
     lab_tests = store_checked(build_lab_tests(draws, policy, seed), LAB_TESTS, dimensions, output).read()
     return draws.join(lab_tests.drop("d_id", "l_id"), "p_id", "left")
 
@@ -176,7 +177,6 @@ def derive_prescriptions(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     policy: CarePolicy = DEFAULT_POLICY,
-    limit: int | None = None,
 ) -> DataFrame:
     """Store a priced prescription for every positive result of a treatable test.
 
@@ -189,7 +189,7 @@ def derive_prescriptions(
         checked = stage(with_parent_fault(treatable, PRESCRIPTIONS, dimensions, sample_from=feed))
         refused = checked.withColumnRenamed("parent_fault", "reason").where(present("reason"))
         quarantine_table(output, PRESCRIPTIONS.name).replace(refused)
-        prescriptions = build_prescriptions(checked.where("parent_fault IS NULL"), policy, seed, limit)
+        prescriptions = build_prescriptions(checked.where("parent_fault IS NULL"), policy, seed)
         return Table(output / PRESCRIPTIONS.name).replace(prescriptions).read()
 
 
@@ -199,12 +199,12 @@ def derive_drugs(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     policy: CarePolicy = DEFAULT_POLICY,
-    limit: int | None = None,
 ) -> DataFrame:
     """Store the drug and its package code for every positive result of a treatable test."""
     feed, catalog = read_input(spark, data_dir, "lab_tests"), read_input(spark, data_dir, "test_catalog")
-    drugs = build_drugs(find_treatable(feed, catalog, policy), seed, limit)
-    return Table(output_folder(spark, output_dir) / DRUGS.name).replace(drugs).read()
+    with Staging(spark) as stage:
+        drugs = build_drugs(stage(find_treatable(feed.drop("d_id"), catalog, policy)), seed)
+        return Table(output_folder(spark, output_dir) / DRUGS.name).replace(drugs).read()
 
 
 def assign_admissions(

@@ -9,6 +9,7 @@ from wardflow.functions.columns import present
 from wardflow.operators.graph import connected_components
 from wardflow.operators.intervals import END, START, with_spells
 from wardflow.operators.joins import lookup, union_all
+from wardflow.operators.skew import KeySample
 from wardflow.plans.views import positives, read_stays
 from wardflow.sources.inputs import read_input
 from wardflow.sources.scratch import Stage, Staging, materialize
@@ -16,6 +17,8 @@ from wardflow.sources.scratch import Stage, Staging, materialize
 # Each pass of a trace stores only its changes. Merging them now and then keeps the plan of a long trace small.
 PASSES_BETWEEN_MERGES = 6
 
+_SPELL = ["room_id", "spell"]
+
 
 def room_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the patients who are linked by chains of shared rooms, under the lowest patient id of each group.
@@ -42,14 +45,19 @@ def trace_exposure(cases: DataFrame, stays: DataFrame) -> DataFrame:
 
     From the day after their own exposure, patients expose everyone who shares their room. Each pass takes the
     patients whose date the pass before brought forward into their other rooms, and the trace ends when there are none.
+    Stays that ended before the earliest of those dates are not read again.
     """
     with Staging(cases.sparkSession) as stage:
-        stays = stage(with_spells(stays, "room_id", "p_id").where("lowest != highest").drop("lowest", "highest"))
+        shared = with_spells(stays, "room_id", "p_id").where("lowest != highest").drop("lowest", "highest")
+        stays = stage(shared.sortWithinPartitions(END))
+        sample = KeySample(stays, "p_id", _SPELL)
         known = frontier = stage(_earliest(cases.withColumn("tested_positive", F.lit(True))))
         for pass_no in count(1):
-            if frontier.isEmpty():
+            earliest = frontier.agg(F.min("exposure_date")).first()[0]
+            if earliest is None:
                 return materialize(_earliest(known))
-            frontier = stage(_sooner(_pass_on(frontier, stays, stage), known))
+            contacts = stage(_pass_on(frontier, stays.where(F.col(END) > earliest), sample, stage))
+            frontier = stage(_sooner(contacts, known))
             known = known.unionByName(frontier)
             if pass_no % PASSES_BETWEEN_MERGES == 0:
                 known = stage(_earliest(known))
@@ -63,20 +71,19 @@ def _earliest(exposures: DataFrame) -> DataFrame:
 
 def _sooner(contacts: DataFrame, known: DataFrame) -> DataFrame:
     """The exposures of the patients whose first contact comes before any that is known."""
-    patients = union_all([contacts, known]).groupBy("p_id")
+    patients = union_all([contacts, known.join(contacts, "p_id", "left_semi")]).groupBy("p_id")
     first = patients.agg(F.min("exposure_date").alias("known"), F.min("contact").alias("contact"))
     news = first.where("known IS NULL OR contact < known")
     return news.selectExpr("p_id", "contact AS exposure_date", "false AS tested_positive")
 
 
-def _pass_on(exposed: DataFrame, stays: DataFrame, stage: Stage) -> DataFrame:
-    """For each stay, the first day of `contact` that the `exposed` patients lead to within its spell.
+def _pass_on(exposed: DataFrame, stays: DataFrame, sample: KeySample, stage: Stage) -> DataFrame:
+    """Each patient's first day of `contact` that the `exposed` patients lead to within a spell.
 
     Whoever stays overnight is contagious the next day, so a spell that turns contagious stays so until it ends.
     """
-    spell = ["room_id", "spell"]
     since = F.greatest(START, F.date_add("exposure_date", 1))
-    theirs = lookup(stays, exposed, "p_id", "inner").withColumn("since", since)
-    contagious = theirs.where(F.col("since") < F.col(END)).groupBy(spell).agg(F.min("since").alias("since"))
-    contacts = lookup(stays, stage(contagious), spell, "inner").where(F.col("since") < F.col(END))
-    return contacts.select("p_id", F.greatest("since", START).alias("contact"))
+    theirs = lookup(stays, exposed, "p_id", "inner", sample).withColumn("since", since)
+    contagious = theirs.where(F.col("since") < F.col(END)).groupBy(_SPELL).agg(F.min("since").alias("since"))
+    contacts = lookup(stays, stage(contagious), _SPELL, "inner", sample).where(F.col("since") < F.col(END))
+    return contacts.groupBy("p_id").agg(F.min(F.greatest("since", START)).alias("contact"))

@@ -14,7 +14,7 @@ from wardflow.operators.selection import top_k_per_key
 from wardflow.plans.policy import DEFAULT_POLICY, POSITIVE
 from wardflow.plans.views import read_departments, with_department, with_stay_dates
 from wardflow.sources.inputs import read_input
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import Staging, materialize
 
 # The order in which the events of one day are listed.
 EVENT_KINDS = ("test", "admission", "visit", "discharge")
@@ -98,10 +98,11 @@ def top_drugs_per_department(spark: SparkSession, data_dir: str, k: int = 3) ->
     counts = located.groupBy("department", "drug_name").agg(
         F.count("*").alias("n"), F.count_distinct("p_id").alias("n_patients")
     )
-    counts = materialize(counts)
-    totals = counts.groupBy("department").agg(F.sum("n").alias("total"))
-    top = top_k_per_key(counts, "department", [F.desc("n"), "drug_name"], k).join(totals, "department")
-    return top.selectExpr("department", "place", "drug_name", "n", "n_patients", "n / total AS share")
+    with Staging(spark) as stage:
+        counts = stage(counts)
+        totals = counts.groupBy("department").agg(F.sum("n").alias("total"))
+        top = top_k_per_key(counts, "department", [F.desc("n"), "drug_name"], k).join(totals, "department")
+        return materialize(top.selectExpr("department", "place", "drug_name", "n", "n_patients", "n / total AS share"))
 
 
 def doctor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +120,9 @@ def doctor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     per_patient = crosstab(contacts, ["d_id", "p_id"], "duty", codes)
     totals = [*[F.sum(name).alias(name) for name in duties], F.count("p_id").alias("n_patients")]
     doctors = read_departments(spark, data_dir, "doctors").fillna(UNKNOWN, "department")
-    workloads = materialize(doctors.join(per_patient.groupBy("d_id").agg(*totals), "d_id", "left").fillna(0))
-    return rank_by_count(workloads, "department", "n_patients", "department_rank")
+    with Staging(spark) as stage:
+        workloads = stage(doctors.join(per_patient.groupBy("d_id").agg(*totals), "d_id", "left").fillna(0))
+        return materialize(rank_by_count(workloads, "department", "n_patients", "department_rank", stage))
 
 
 def department_capacity(spark: SparkSession, data_dir: str, cap: int = DEFAULT_POLICY.patients_per_doctor) -> DataFrame:

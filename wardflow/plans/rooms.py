@@ -14,6 +14,7 @@ from wardflow.operators.vacancy import count_free_rooms, pick_free_room
 from wardflow.plans.policy import DEFAULT_POLICY
 from wardflow.plans.views import read_departments, read_stays, with_department
 from wardflow.sources.inputs import read_input
+from wardflow.sources.scratch import Staging, materialize
 
 BEDS_PER_ROOM = DEFAULT_POLICY.stays_per_room
 
@@ -51,13 +52,17 @@ def available_rooms(spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROOM
     A room is taken once `cap` of its stays overlap the waiting one, even if they do not coincide with each other.
     """
     stays, rooms = read_stays(spark, data_dir), read_departments(spark, data_dir, "rooms")
-    return count_free_rooms(_waiting(spark, data_dir, stays), rooms, stays, cap).drop(START, END)
+    with Staging(spark) as stage:
+        requests = stage(_waiting(spark, data_dir, stays))
+        return materialize(count_free_rooms(requests, rooms, stays, cap, stage).drop(START, END))
 
 
 def pick_room(spark: SparkSession, data_dir: str, cap: int = BEDS_PER_ROOM, seed: int = DEFAULT_SEED) -> DataFrame:
     """Offer each waiting stay one random free room of its department. Waiting stays do not block each other."""
     stays, rooms = read_stays(spark, data_dir), read_departments(spark, data_dir, "rooms")
-    return pick_free_room(_waiting(spark, data_dir, stays), rooms, stays, "a_id", cap, seed).drop(START, END)
+    with Staging(spark) as stage:
+        requests = stage(_waiting(spark, data_dir, stays))
+        return materialize(pick_free_room(requests, rooms, stays, "a_id", cap, seed, stage).drop(START, END))
 
 
 def place_waiting_stays(

@@ -47,11 +47,11 @@ def build_hospital_warehouse(
     with Staging(spark) as stage:
 
         def new_lab_tests() -> DataFrame:
-            draws = stage(assignments.draw_doctors_and_tests(dimensions, seed))
+            draws = stage(assignments.draw_doctors_and_tests(dimensions, stage, seed))
             return assignments.build_lab_tests(draws, policy, seed)
 
         lab_tests = build.fact(LAB_TESTS, new_lab_tests, dimensions)
-        treatable = assignments.find_treatable(lab_tests, dimensions["test_catalog"], policy)
+        treatable = stage(assignments.find_treatable(lab_tests, dimensions["test_catalog"], policy))
 
         def new_admissions() -> DataFrame:
             requests = stage(assignments.request_admissions(lab_tests, dimensions, stage, policy, seed))

@@ -4,8 +4,10 @@ They are written as Parquet: that cuts the lineage, lets later steps read only t
 planner their true size.
 """
 
-import tempfile
 from collections.abc import Callable
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ from wardflow.sources.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# `materialize`, or a `Staging` if the result is to be released again.
+# What an operator does with an intermediate result: a job's `Staging`, or `unstaged` to stay lazy.
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -24,8 +26,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardflow-"))
-        root = context.getCheckpointDir()
+        root = Path(_local_scratch().name).as_uri()
     return Folder(spark, root).new_child(f"wardflow-{label}")
 
 
@@ -36,6 +37,11 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def unstaged(rows: DataFrame) -> DataFrame:
+    """Leave `rows` as a plan, to be computed wherever they are used."""
+    return rows
+
+
 class Staging:
     """Keeps a job's intermediate results and releases them when the job ends, also when it fails.
 
@@ -59,3 +65,9 @@ class Staging:
 
     def __exit__(self, *exception) -> None:
         self._folder.remove()
+
+
+@cache
+def _local_scratch() -> TemporaryDirectory:
+    """The folder that stands in for the setting on one machine. It is removed when the process ends."""
+    return TemporaryDirectory(prefix="wardflow-", ignore_cleanup_errors=True)
