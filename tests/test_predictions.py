@@ -1,11 +1,25 @@
 """The models must cover every held-out row, beat a simple baseline on them, and never see their outcomes."""
 
 from datetime import timedelta
+from math import log
+from statistics import mean
 
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, connect, day, noon, query, rows_of, sample_dir, write_inputs
+from tests.support import (
+    assert_same_rows,
+    connect,
+    day,
+    lab_test,
+    noon,
+    patient,
+    query,
+    rows_of,
+    sample_dir,
+    stay,
+    write_inputs,
+)
 from wardflow.plans import predictions
 from wardflow.plans.common_sql import ADMISSIONS, NOTES, PATIENTS, TAGS, TESTS
 
@@ -135,3 +149,40 @@ def test_one_freak_day_does_not_move_the_forecast(spark, tmp_path):
     )
     forecasts = [row.forecast for row in predictions.forecast_daily_admissions(spark, folder).collect()]
     assert forecasts == pytest.approx([3] * 14)
+
+
+def forecasts_for(spark, folder, **days_by_ward) -> list:
+    days = [(p_id, number) for p_id, own in enumerate(days_by_ward.values()) for number in own]
+    patients = [patient(p_id, ward) for p_id, ward in enumerate(days_by_ward)]
+    admissions = [stay(at, p_id, number, number + 1) for at, (p_id, number) in enumerate(days)]
+    data_dir = write_inputs(folder, patients=patients, admissions=admissions)
+    return predictions.forecast_daily_admissions(spark, data_dir).collect()
+
+
+def test_wards_that_open_close_or_rest_at_weekends_are_forecast_by_their_own_history(spark, tmp_path):
+    workdays = [number for number in range(1, 91) if day(number).weekday() < 5]
+    wards = {"steady": [*range(1, 91)] * 30, "new": [*range(70, 91)] * 20, "closed": [*range(1, 70)] * 10}
+    rows = forecasts_for(spark, tmp_path, **wards, clinic=workdays * 6)
+    assert len(rows) == 4 * 14 and all(row.forecast == row.actual for row in rows)
+
+
+def test_the_earliest_weeks_count_too(spark, tmp_path):
+    rows = forecasts_for(spark, tmp_path, ward=[*range(1, 77)] * 3 + [*range(1, 14)])
+    assert all(3 < row.forecast < 3.2 for row in rows)
+
+
+def test_tests_without_a_catalog_entry_have_their_own_rate(spark, tmp_path):
+    def results(l_id: int | None, n: int, n_positive: int, number: int) -> list[tuple]:
+        return [(number, "Positive" if at < n_positive else "Negative", l_id) for at in range(n)]
+
+    seen = {None: (200, 180), **{l_id: (20, l_id % 5) for l_id in range(50)}}
+    earlier = [test for l_id, counts in seen.items() for test in results(l_id, *counts, 10)]
+    later = results(None, 200, 180, 70) + [test for l_id in range(50) for test in results(l_id, 20, 2, 70)]
+    tests = [lab_test(t_id, None, *test) for t_id, test in enumerate(earlier + later)]
+    rows = predictions.predict_positive_results(spark, write_inputs(tmp_path, lab_tests=tests)).collect()
+
+    def log_loss(chances: list[float]) -> float:
+        return mean(-log(chance if row.actual else 1 - chance) for row, chance in zip(rows, chances))
+
+    baseline = [(seen[tests[row.t_id][3]][1] + 1) / (seen[tests[row.t_id][3]][0] + 2) for row in rows]
+    assert log_loss([row.p_positive for row in rows]) <= log_loss(baseline)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.rules import first_match
 from wardflow.operators.counting import crosstab, sum_by
 from wardflow.operators.joins import lookup
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import Stage
 
 # Each word is taken to have been seen this many more times, spread over the classes like all words together.
 PRIOR_WORDS = 5
@@ -18,7 +18,7 @@ RESOLUTION = 1e-6
 
 
 def classify_text(
-    rows: DataFrame, training: DataFrame, text: str, label: str, classes: Sequence[str], name: str
+    rows: DataFrame, training: DataFrame, text: str, label: str, classes: Sequence[str], name: str, stage: Stage
 ) -> DataFrame:
     """Replace each row's `text` by its likeliest class, learned from the `text` and `label` of the training rows.
 
@@ -30,7 +30,7 @@ def classify_text(
         return frame.withColumn("_word", F.explode_outer(found)).drop(text)
 
     scores = {f"_class_{at}": value for at, value in enumerate(classes)}
-    counts = materialize(crosstab(words(training), "_word", label, scores))
+    counts = stage(crosstab(words(training), "_word", label, scores))
     word_shares = _shares(sum_by(counts, [], list(scores)))
     row_shares = _shares(crosstab(training, [], label, scores))
 

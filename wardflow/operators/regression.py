@@ -1,7 +1,7 @@
-"""Logistic regression on features that have few distinct values.
+"""Logistic regression by Newton's method.
 
-Spark reduces the rows to one count of successes and trials for each combination of features. Those counts determine the
-fit, so it takes a single pass over the data however many Newton steps follow.
+Rows are first reduced to one count of successes and failures per combination of features. Each step is then one Spark
+aggregate over those, which returns the loss, the gradient and the Hessian as a single row.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_COMBINATIONS = 200_000
+from wardflow.sources.scratch import Staging
+
 MAX_STEPS = 100
 TOLERANCE = 1e-9
 # With one row of each outcome per combination, a fit that exists is far better conditioned than this.
@@ -40,55 +41,68 @@ def fit_logistic(
     ridge: float = 0.0,
 ) -> LogisticFit:
     """Fit by maximum likelihood. `offset` is a column added to the log odds, and `ridge` an L2 penalty."""
-    counts = rows.groupBy(offset or F.lit(0.0), *features).agg(F.sum(successes), F.sum(trials))
-    cells = np.array(counts.take(MAX_COMBINATIONS + 1), dtype=float).reshape(-1, len(features) + 3)
-    if len(cells) > MAX_COMBINATIONS:
-        raise ValueError(f"the features have more than {MAX_COMBINATIONS} combinations; bin them more coarsely")
-    cells = cells[np.lexsort(cells.T)]
-
-    design = np.column_stack([np.ones(len(cells)), cells[:, 1:-2]])
-    offsets, hits, misses = cells[:, 0], cells[:, -2], cells[:, -1] - cells[:, -2]
-    weights = _newton(design, offsets, hits, misses, ridge) if ridge or _has_maximum(design, hits, misses) else None
-    coefficients = None if weights is None else dict(zip(["intercept", *features], weights.tolist()))
-    return LogisticFit(int(cells[:, -1].sum()), coefficients)
+    design = [F.lit(1), *map(F.col, features)]
+    combination = [term.cast("double").alias(f"x{at}") for at, term in enumerate(design)]
+    counts = rows.groupBy(*combination, (F.col(offset) if offset else F.lit(0.0)).alias("base"))
+    with Staging(rows.sparkSession) as stage:
+        cells = stage(counts.agg(F.sum(successes).alias("hits"), F.sum(trials - successes).alias("misses")))
+        n = cells.agg(F.expr("sum(hits + misses)")).first()[0] or 0
+        weights = _newton(cells, len(design), ridge) if ridge or _has_maximum(cells, len(design)) else None
+    return LogisticFit(n, None if weights is None else dict(zip(["intercept", *features], weights.tolist())))
 
 
-def _has_maximum(design: np.ndarray, hits: np.ndarray, misses: np.ndarray) -> bool:
+def _has_maximum(cells: DataFrame, width: int) -> bool:
     """Whether the features are independent and no combination of them separates the outcomes.
 
-    That depends only on which outcomes occur where (Albert and Anderson, 1984), so it is tried with counts of one.
+    That depends only on which outcomes occur where (Albert and Anderson, 1984), so it is tried with counts of one, on
+    features that were made orthonormal.
     """
-    if len(design) == 0 or np.linalg.matrix_rank(design) < design.shape[1]:
+    gram = _sums(cells, _products("1", width)).reshape(width, width)
+    norms = np.sqrt(gram.diagonal())
+    if not norms.all() or np.linalg.cond(gram / np.outer(norms, norms)) >= SINGULAR:
         return False
-    basis, _ = np.linalg.qr(design)
-    return _newton(basis, 0.0, np.sign(hits), np.sign(misses), ridge=0.0, max_condition=SINGULAR) is not None
-
-
-def _newton(
-    design: np.ndarray,
-    offsets: np.ndarray | float,
-    hits: np.ndarray,
-    misses: np.ndarray,
-    ridge: float,
-    max_condition: float = np.inf,
-) -> np.ndarray | None:
-    """Minimise the penalised negative log likelihood with damped Newton steps; None if they do not settle."""
+    basis = [f"{_combined(row)} AS x{at}" for at, row in enumerate(np.linalg.inv(np.linalg.cholesky(gram)))]
+    outcomes = cells.selectExpr(*basis, "0D AS base", "sign(hits) AS hits", "sign(misses) AS misses")
+    return _newton(outcomes, width, ridge=0.0, max_condition=SINGULAR) is not None
 
-    def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights + offsets
-        return hits @ np.logaddexp(0, -log_odds) + misses @ np.logaddexp(0, log_odds) + ridge * weights @ weights / 2
 
-    weights = np.zeros(design.shape[1])
+def _newton(cells: DataFrame, width: int, ridge: float, max_condition: float = np.inf) -> np.ndarray | None:
+    """Minimise the penalised negative log likelihood, halving any step that raises it; None if it does not settle."""
+    weights, step, lowest = np.zeros(width), np.zeros(width), np.inf
     for _ in range(MAX_STEPS):
-        log_odds = design @ weights + offsets
-        p_hit, p_miss = np.exp(-np.logaddexp(0, -log_odds)), np.exp(-np.logaddexp(0, log_odds))
-        curvature = design.T * ((hits + misses) * p_hit * p_miss) @ design + ridge * np.eye(len(weights))
+        loss, slope, curvature = _moments(cells, weights + step, ridge)
+        if loss > lowest * (1 + TOLERANCE):
+            step /= 2
+            continue
         if np.linalg.cond(curvature) >= max_condition:
             return None
-        step = np.linalg.solve(curvature, design.T @ (hits * p_miss - misses * p_hit) - ridge * weights)
+        weights, step, lowest = weights + step, -np.linalg.solve(curvature, slope), loss
         if np.abs(step).max() < TOLERANCE:
             return weights + step
-        while loss(weights + step) > loss(weights) * (1 + TOLERANCE):
-            step /= 2
-        weights = weights + step
     return None
+
+
+def _moments(cells: DataFrame, weights: np.ndarray, ridge: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss at `weights`, with its gradient and its Hessian."""
+    width = len(weights)
+    surprises = cells.selectExpr("*", f"base + {_combined(weights)} AS z").selectExpr(
+        "*", "greatest(-z, 0) + log1p(exp(-abs(z))) AS by_hit", "greatest(z, 0) + log1p(exp(-abs(z))) AS by_miss"
+    )
+    slopes = [f"(misses * exp(-by_hit) - hits * exp(-by_miss)) * x{at}" for at in range(width)]
+    curvatures = _products("(hits + misses) * exp(-by_hit - by_miss)", width)
+    sums = _sums(surprises, ["hits * by_hit + misses * by_miss", *slopes, *curvatures])
+    (loss,), slope, curvature = np.split(sums, [1, 1 + width])
+    penalty = ridge * weights
+    return loss + penalty @ weights / 2, slope + penalty, curvature.reshape(width, width) + ridge * np.eye(width)
+
+
+def _combined(weights: np.ndarray) -> str:
+    return " + ".join(f"{weight!r}D * x{at}" for at, weight in enumerate(weights.tolist()))
+
+
+def _products(factor: str, width: int) -> list[str]:
+    return [f"{factor} * x{min(i, j)} * x{max(i, j)}" for i in range(width) for j in range(width)]
+
+
+def _sums(rows: DataFrame, terms: Sequence[str]) -> np.ndarray:
+    return np.array(rows.selectExpr(*[f"coalesce(sum({term}), 0)" for term in terms]).first(), float)

@@ -7,7 +7,6 @@ Estimates for small groups are shrunk towards those of the larger group that the
 import re
 from datetime import date, timedelta
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from wardflow.functions.dates import REPORTING_QUARTER, Period
 from wardflow.functions.rules import map_values
 from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import sum_by
+from wardflow.operators.forecasting import forecast_by_weekday
 from wardflow.operators.intervals import START, stay_length
 from wardflow.operators.joins import lookup
 from wardflow.operators.naive_bayes import classify_text
@@ -23,7 +23,7 @@ from wardflow.operators.regression import fit_logistic
 from wardflow.plans.policy import MAX_AGE, NEGATIVE, POSITIVE, VISIT_TYPES
 from wardflow.plans.views import read_admissions, visit_tags, with_department, with_stay_dates
 from wardflow.sources.inputs import read_dimension, read_input
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import Stage, Staging, materialize
 
 TRAINING_CUTOFF = date(2025, 3, 1)
 FORECAST_PERIOD = Period(REPORTING_QUARTER.last - timedelta(days=13), REPORTING_QUARTER.last)
@@ -33,17 +33,16 @@ CODE_PRIOR_ROWS = 10
 ENTRY_PRIOR_CHOICES = (2, 8, 32, 128, 512, 2048)
 DEPARTMENT_PRIOR_ROWS = 3
 AGE_PRIOR_DAYS = 200
-DAILY_PRIOR_ADMISSIONS = 400
 
 TYPICAL_AGE = 45
 PATIENT_EFFECT_PENALTY = 25.0
-WEEKDAY_PROFILE_WEEKS = 8
 
 
 def predict_positive_results(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn from earlier lab tests how likely each later one is to come back positive.
 
-    Each catalog entry has a base rate, which a logistic regression adjusts for the patient's age and gender.
+    Each catalog entry has a base rate, which a logistic regression adjusts for the patient's age and gender. Tests
+    without an entry have a base rate of their own.
     """
     features = {
         "decades": F.round((_plausible_age() - TYPICAL_AGE) / 10),
@@ -54,24 +53,25 @@ def predict_positive_results(spark: SparkSession, data_dir: str, cutoff: date =
     def tests_where(dated: Column) -> DataFrame:
         actual = map_values("test_result", {POSITIVE: 1, NEGATIVE: 0}).alias("actual")
         feed = read_input(spark, data_dir, "lab_tests").where(dated).select("t_id", "p_id", "l_id", actual)
-        return lookup(feed.distinct(), patients, "p_id", sample_from=feed).fillna(0, list(features))
+        described = lookup(feed.distinct(), patients, "p_id", sample_from=feed).fillna(0, list(features))
+        return described.withColumn("entry", _catalog_entry())
 
     training = tests_where(F.col("test_date") < cutoff).where(present("actual"))
-    cells = materialize(training.groupBy("l_id", *features).agg(F.sum("actual").alias("hits"), F.count("*").alias("n")))
-    hits, n = cells.agg(F.sum("hits"), F.sum("n")).fillna(0).first()
-    overall = (hits + 1) / (n + 2)
-    base_rates = _base_rates(cells, read_input(spark, data_dir, "test_catalog"), overall)
+    counts = training.groupBy("entry", *features).agg(F.sum("actual").alias("hits"), F.count("*").alias("n"))
+    with Staging(spark) as stage:
+        cells = stage(counts)
+        hits, n = cells.agg(F.sum("hits"), F.sum("n")).fillna(0).first()
+        overall = (hits + 1) / (n + 2)
+        base_rates = _base_rates(cells, read_input(spark, data_dir, "test_catalog"), overall, stage)
 
-    def with_base(rows: DataFrame) -> DataFrame:
-        rate = F.coalesce("rate", F.lit(overall))
-        return lookup(rows, base_rates, "l_id").withColumn("base", F.log(rate / (1 - rate)))
+        def with_base(rows: DataFrame) -> DataFrame:
+            rate = F.coalesce("rate", F.lit(overall))
+            return lookup(rows, base_rates, "entry", stage=stage).withColumn("base", F.log(rate / (1 - rate)))
 
-    # The base is rounded for the fit, which bounds its combinations of features however large the catalog is.
-    binned = with_base(cells).withColumn("base", F.round("base", 1))
-    fit = fit_logistic(binned, list(features), F.col("hits"), F.col("n"), offset="base", ridge=PATIENT_EFFECT_PENALTY)
-    probability = 1 / (1 + F.exp(-F.col("base") - fit.log_odds()))
-    later = with_base(tests_where(F.col("test_date") >= cutoff))
-    return later.select("t_id", "actual", probability.alias("p_positive"))
+        fit = fit_logistic(with_base(cells), list(features), F.col("hits"), F.col("n"), "base", PATIENT_EFFECT_PENALTY)
+        probability = 1 / (1 + F.exp(-F.col("base") - fit.log_odds()))
+        later = with_base(tests_where(F.col("test_date") >= cutoff))
+        return materialize(later.select("t_id", "actual", probability.alias("p_positive")))
 
 
 def predict_stay_length(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -86,17 +86,18 @@ def predict_stay_length(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
 
     training = stays_where((F.col(START) < cutoff) & present("actual_days"))
     totals = F.sum("actual_days").alias("days"), F.count("*").alias("n")
-    cells = materialize(training.groupBy("department", "decade").agg(*totals))
-    overall = F.lit(cells.agg(F.sum("days") / F.sum("n")).fillna(0).first()[0])
-    mean = _shrunk(F.sum("days"), F.sum("n"), overall, DEPARTMENT_PRIOR_ROWS)
-    means = cells.groupBy("department").agg(mean.alias("mean"))
-    factor = _shrunk(F.sum("days"), F.sum(F.col("n") * F.col("mean")), F.lit(1.0), AGE_PRIOR_DAYS)
-    # There are at most twelve decades.
-    factors = F.broadcast(cells.join(means, "department").groupBy("decade").agg(factor.alias("factor")))
+    with Staging(spark) as stage:
+        cells = stage(training.groupBy("department", "decade").agg(*totals))
+        overall = F.lit(cells.agg(F.sum("days") / F.sum("n")).fillna(0).first()[0])
+        mean = _shrunk(F.sum("days"), F.sum("n"), overall, DEPARTMENT_PRIOR_ROWS)
+        means = cells.groupBy("department").agg(mean.alias("mean"))
+        factor = _shrunk(F.sum("days"), F.sum(F.col("n") * F.col("mean")), F.lit(1.0), AGE_PRIOR_DAYS)
+        # There are at most twelve decades.
+        factors = F.broadcast(cells.join(means, "department").groupBy("decade").agg(factor.alias("factor")))
 
-    later = lookup(stays_where(F.col(START) >= cutoff), means, "department").join(factors, "decade", "left")
-    predicted = F.coalesce("mean", overall) * F.coalesce("factor", F.lit(1.0))
-    return later.select("a_id", "actual_days", predicted.alias("predicted_days"))
+        later = lookup(stays_where(F.col(START) >= cutoff), means, "department", stage=stage)
+        predicted = (F.coalesce("mean", overall) * F.coalesce("factor", F.lit(1.0))).alias("predicted_days")
+        return materialize(later.join(factors, "decade", "left").select("a_id", "actual_days", predicted))
 
 
 def classify_untagged_notes(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -105,68 +106,53 @@ def classify_untagged_notes(spark: SparkSession, data_dir: str, cutoff: date = T
     The model is naive Bayes, and never sees the tag phrases themselves. Later notes that have exactly one tag are typed
     too, so that its accuracy can be read off.
     """
-    notes = materialize(_free_text_notes(read_input(spark, data_dir, "patient_history")))
-    training = notes.where(present("actual_type") & (F.col("note_date") < cutoff))
-    to_type = notes.where(F.isnull("actual_type") | (F.col("note_date") >= cutoff)).drop("note_date")
-    return classify_text(to_type, training, "body", "actual_type", VISIT_TYPES, "predicted_type")
+    with Staging(spark) as stage:
+        notes = stage(_free_text_notes(read_input(spark, data_dir, "patient_history")))
+        training = notes.where(present("actual_type") & (F.col("note_date") < cutoff))
+        to_type = notes.where(F.isnull("actual_type") | (F.col("note_date") >= cutoff)).drop("note_date")
+        typed = classify_text(to_type, training, "body", "actual_type", VISIT_TYPES, "predicted_type", stage)
+        return materialize(typed)
 
 
 def forecast_daily_admissions(spark: SparkSession, data_dir: str, period: Period = FORECAST_PERIOD) -> DataFrame:
-    """Forecast each department's daily admissions for a period from the admissions before it.
+    """Forecast each department's daily admissions for a period from all of its admissions before it.
 
-    The hospital's total of the last week is shared out over departments and weekdays by their medians of recent weeks,
-    which one freak day does not move. The busier a department, the less its own counts are noise, and the more its
-    forecast follows its own last week instead.
+    Recent weeks count most, and weeks unlike the last one least, so the forecast follows a ward that has just opened
+    or closed and ignores a freak day. A department whose weekdays differ only by chance takes the hospital's pattern.
     """
     admissions = read_admissions(spark, data_dir).selectExpr("a_id", "p_id", f"{START} AS forecast_date")
     located = lookup(admissions, with_department(read_input(spark, data_dir, "patients")), "p_id", "inner")
-    days = materialize(located.groupBy("department", "forecast_date").agg(F.count("*").alias("actual")))
-
-    weeks_ago = F.floor((F.datediff(F.lit(period.first), "forecast_date") - 1) / 7).alias("weeks_ago")
-    weekday = F.weekday("forecast_date")
-    history = days.select("department", "actual", weeks_ago, weekday.alias("weekday")).where("weeks_ago >= 0")
-    hospital = np.zeros((WEEKDAY_PROFILE_WEEKS, 7))
-    recent = history.where(F.col("weeks_ago") < WEEKDAY_PROFILE_WEEKS)
-    for week, day, n in sum_by(recent, ["weeks_ago", "weekday"], ["actual"]).collect():
-        hospital[week, day] = n
-    profile = np.median(hospital, axis=0) + 1
-
-    def admitted(condition: str) -> Column:
-        return F.sum(F.when(F.expr(condition), F.col("actual")).otherwise(0))
-
-    four_weeks = F.sort_array(F.array(*[admitted(f"weeks_ago = {week}") for week in range(4)]))
-    trained = history.groupBy("department").agg(
-        ((four_weeks[1] + four_weeks[2]) / 2).alias("median_week"),
-        F.array(*[admitted(f"weeks_ago = 0 AND weekday = {day}") for day in range(7)]).alias("last_week"),
-    )
-    share = F.coalesce(F.try_divide("median_week", trained.agg(F.sum("median_week")).scalar()), F.lit(0.0))
-    shared_out = share * F.get(F.lit((hospital[0].sum() * profile / profile.sum()).tolist()), weekday)
-    forecast = _shrunk(F.get("last_week", weekday) * shared_out, shared_out, shared_out, DAILY_PRIOR_ADMISSIONS)
-
-    grid = trained.withColumn("forecast_date", F.explode(period.days()))
-    compared = grid.join(days, ["department", "forecast_date"], "left").fillna(0, "actual")
-    return compared.select("department", "forecast_date", "actual", forecast.alias("forecast"))
+    cell = ["department", "forecast_date"]
+    with Staging(spark) as stage:
+        days = stage(located.groupBy(cell).agg(F.count("*").alias("actual")))
+        forecasts = forecast_by_weekday(days, *cell, "actual", period, stage)
+        return materialize(forecasts.join(days, cell, "left").fillna(0, "actual").select(*cell, "actual", "forecast"))
 
 
 def _plausible_age() -> Column:
     return F.when(F.col("age").between(0, MAX_AGE), F.col("age"))
 
 
+def _catalog_entry() -> Column:
+    """`l_id` as a key under which null is a value like any other."""
+    return F.struct("l_id")
+
+
 def _shrunk(total: Column, weight: Column, prior: Column, prior_weight: float) -> Column:
     """The mean `total / weight`, as if `prior_weight` more had been seen with the mean `prior`."""
     return (total + prior * prior_weight) / (weight + prior_weight)
 
 
-def _base_rates(cells: DataFrame, catalog: DataFrame, overall: float) -> DataFrame:
+def _base_rates(cells: DataFrame, catalog: DataFrame, overall: float, stage: Stage) -> DataFrame:
     """Each catalog entry's positive `rate`, shrunk towards that of its test code, and that towards the overall one.
 
     How far entries are shrunk is chosen by leave-one-out likelihood, which follows from the counts alone.
     """
     hits, n, code_rate = F.col("hits"), F.col("n"), F.col("code_rate")
-    entries = sum_by(cells.where(present("l_id")), "l_id", ["hits", "n"]).join(catalog, "l_id", "full").fillna(0)
-    coded = entries.selectExpr("l_id", "hits", "n", "coalesce(loinc, test_name, string(l_id)) AS code")
+    entries = sum_by(cells, "entry", ["hits", "n"]).join(catalog.withColumn("entry", _catalog_entry()), "entry", "full")
+    coded = entries.selectExpr("entry", "hits", "n", "coalesce(loinc, test_name, string(entry)) AS code").fillna(0)
     pooled = _shrunk(F.sum(hits), F.sum(n), F.lit(overall), CODE_PRIOR_ROWS)
-    rated = materialize(coded.join(coded.groupBy("code").agg(pooled.alias("code_rate")), "code"))
+    rated = stage(coded.join(coded.groupBy("code").agg(pooled.alias("code_rate")), "code"))
 
     def others(count: Column) -> Column:
         return F.greatest(count - 1, F.lit(0))
@@ -177,7 +163,7 @@ def _base_rates(cells: DataFrame, catalog: DataFrame, overall: float) -> DataFra
 
     likelihoods = rated.agg(*[likelihood(prior_rows).alias(str(prior_rows)) for prior_rows in ENTRY_PRIOR_CHOICES])
     _, best = max(zip(likelihoods.fillna(0).first(), ENTRY_PRIOR_CHOICES))
-    return rated.select("l_id", _shrunk(hits, n, code_rate, best).alias("rate"))
+    return rated.select("entry", _shrunk(hits, n, code_rate, best).alias("rate"))
 
 
 def _free_text_notes(history: DataFrame) -> DataFrame:
