@@ -109,8 +109,13 @@ def test_appending_after_a_stop_and_again_adds_no_row_twice(spark, tmp_path, out
     assert [row[-1] for row in rows_of(receipt)] == ["existing_key", "appended", "unknown_test"]
     assert reasons(output, "lab_tests") == [("0", 2, "existing_key"), ("0", 4, "unknown_test")]
 
-    ingest.append_lab_test_files(spark, folder, output.path)
+    assert rows_of(ingest.append_lab_test_files(spark, folder, output.path)) == rows_of(receipt)
     assert rows_of(Table(output / "lab_tests").read()) == [stored, (2, 1, 1, 1, day(3), "Negative")]
+    assert reasons(output, "lab_tests") == [("0", 2, "existing_key"), ("0", 4, "unknown_test")]
+
+    grown = write_inputs(tmp_path / "later", **PEOPLE, csv_lines=[*lines, (2, 2, "labtest", "4,,,,,")])
+    assert [row[0] for row in rows_of(ingest.append_lab_test_files(spark, grown, output.path))] == [4]
+    assert reasons(output, "lab_tests") == [("0", 2, "existing_key"), ("0", 4, "unknown_test")]
 
 
 def test_the_last_valid_line_wins_and_merging_again_changes_nothing(spark, tmp_path, output):
@@ -139,3 +144,21 @@ def test_a_landing_folder_is_merged_on_top_of_the_archive(spark, tmp_path, outpu
     merged = ingest.upsert_patient_files(spark, folder, output.path, landing_dir=files)
     assert rows_of(merged.where("outcome != 'unchanged'").select("patient_name", "outcome")) == [("Cyril", "updated")]
     assert reasons(output, "patients") == [("0", 3, "wrong_field_count"), ("day1", 3, "blank_line")]
+
+
+def test_types_are_inferred_from_the_lines_as_wide_as_the_header(spark, tmp_path):
+    content = "\ufeffId,Dose,Huge,Day,Void\r\n-1,2,9223372036854775808,2025-01-01,\r\nx,y\r\n,0.5,1,,\r\n"
+    found = ingest.infer_csv_schemas(spark, str(tmp_path), landing(tmp_path / "in", a=content))
+    assert [row[1:] for row in rows_of(found)] == [
+        (1, "Id", "bigint", 1, 1),
+        (2, "Dose", "double", 2, 0),
+        (3, "Huge", "double", 2, 0),
+        (4, "Day", "string", 1, 1),
+        (5, "Void", "string", 0, 2),
+    ]
+
+
+def test_a_csv_without_a_declared_table_is_stored_with_inferred_types(spark, tmp_path, output):
+    ingest.import_csv_table(spark, landing(tmp_path / "in", a='Bed,Note\r\n7,"a, b"\r\n'), "beds", output.path)
+    stored = Table(output / "beds").read()
+    assert (stored.dtypes, rows_of(stored)) == ([("Bed", "int"), ("Note", "string")], [(7, "a, b")])

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import day, noon, query, rows_of, sample_dir, stop_at, write_inputs
-from wardflow.plans import maintenance
+from tests.support import day, lab_test, noon, query, rows_of, sample_dir, stop_at, write_inputs
+from wardflow.plans import laboratory, maintenance
 from wardflow.sources.editions import current_edition
-from wardflow.sources.schema import DIMENSIONS
+from wardflow.sources.schema import DIMENSIONS, SchemaMismatch
 from wardflow.sources.tables import Table
 
 FEED = [
@@ -55,7 +55,7 @@ def test_a_stopped_refresh_neither_loses_nor_repeats_a_month(spark, tmp_path, ou
         maintenance.refresh_daily_results(spark, folder, output.path)
     for _ in range(2):
         assert rows_of(maintenance.refresh_daily_results(spark, folder, output.path)) == REFRESHED
-    assert Table(output / "daily_results").notes == {"increments": ["2025-01", "2025-02", "2025-03"]}
+    assert Table(output / "daily_results").notes == {"increments": {"2025-01": 2, "2025-02": 2, "2025-03": 1}}
 
 
 def test_an_open_month_waits_for_a_later_refresh(spark, tmp_path, output):
@@ -63,3 +63,36 @@ def test_an_open_month_waits_for_a_later_refresh(spark, tmp_path, output):
     early = maintenance.refresh_daily_results(spark, folder, output.path, through_month="2025-02")
     assert rows_of(early)[0] == (day(30), 7, 2, 1, 1, "2025-02")
     assert rows_of(maintenance.refresh_daily_results(spark, folder, output.path)) == REFRESHED
+
+
+@pytest.mark.parametrize("arrived_first", [[0], [0, 1, 2], [1, 4]])
+def test_rows_that_arrive_later_in_an_applied_month_are_counted(spark, tmp_path, output, arrived_first):
+    early = write_inputs(tmp_path / "early", lab_tests=[FEED[at] for at in arrived_first])
+    maintenance.refresh_daily_results(spark, early, output.path)
+    grown = write_inputs(tmp_path / "grown", lab_tests=[*FEED, lab_test(5, 1, 31, "Positive", l_id=7)])
+    expected = [REFRESHED[0], (day(31), 7, 2, 1, 1, "2025-01")]
+    assert rows_of(maintenance.refresh_daily_results(spark, grown, output.path)) == expected
+
+
+def test_an_increment_reads_and_writes_only_its_own_partitions(spark, tmp_path, output, monkeypatch):
+    def months(files) -> set[str]:
+        return {Path(name).parent.name[-7:] for name in files}
+
+    def note_reads(increment, stored):
+        read.extend(stored.inputFiles())
+        return changed_rows(increment, stored)
+
+    feed = [lab_test(1, 1, 5, "Positive"), lab_test(2, 1, 40, "Positive"), lab_test(3, 1, 41, "Negative")]
+    before = maintenance.refresh_daily_results(spark, write_inputs(tmp_path / "a", lab_tests=feed[:2]), output.path)
+    read, changed_rows = [], maintenance._changed_rows
+    monkeypatch.setattr(maintenance, "_changed_rows", note_reads)
+    after = maintenance.refresh_daily_results(spark, write_inputs(tmp_path / "b", lab_tests=feed), output.path)
+    written = set(after.inputFiles()) - set(before.inputFiles())
+    assert months(read) == months(written) == {"2025-02"} and spark.read.parquet(*written).count() == 1
+
+
+@pytest.mark.parametrize("job", [maintenance.refresh_daily_results, laboratory.approx_reporting_delay])
+def test_a_feed_without_times_of_entry_is_refused(spark, tmp_path, job):
+    (tmp_path / "lab_tests.csv").write_text("t_id,p_id,d_id,l_id,test_date,test_result\n1,1,1,1,2025-01-01,Positive\n")
+    with pytest.raises(SchemaMismatch, match="recorded_at"):
+        job(spark, str(tmp_path))

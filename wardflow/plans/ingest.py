@@ -18,6 +18,7 @@ from wardflow.functions.text import clean_text
 from wardflow.operators.constraints import with_parent_fault
 from wardflow.operators.joins import lookup, measured, union_all
 from wardflow.operators.selection import first_per_key
+from wardflow.sources.csv_files import infer_csv
 from wardflow.sources.deliveries import (
     LINE_COLUMNS,
     archived_lines,
@@ -29,7 +30,7 @@ from wardflow.sources.deliveries import (
 from wardflow.sources.files import Folder
 from wardflow.sources.inputs import read_dimension, read_input, read_parents
 from wardflow.sources.schema import CATALOG, DOCTORS, LAB_TESTS, NURSES, PATIENTS, PRESCRIPTIONS, ROOMS, TableSpec
-from wardflow.sources.scratch import Staging
+from wardflow.sources.scratch import Stage, Staging
 from wardflow.sources.tables import Table, output_folder, quarantine_table
 
 
@@ -41,7 +42,7 @@ def load_dimension(lines: DataFrame, spec: TableSpec, output: Folder) -> DataFra
     with Staging(output.spark) as stage:
         parsed = stage(_parse(lines, spec))
         records = stage(_one_per_key(parsed, spec))
-        quarantine_table(output, spec.name).replace(_quarantined(parsed, records, spec))
+        quarantine_table(output, spec.name).replace(_quarantined(parsed, records, spec, stage))
         return Table(output / spec.name).replace(_accepted(records, spec)).read()
 
 
@@ -52,8 +53,9 @@ def load_facts(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFram
     """
     with Staging(output.spark) as stage:
         parsed = stage(_parse(lines, spec))
-        records = _store_receipt(_check_parents(_one_per_key(parsed, spec), spec, parents, parsed), spec, output)
-        quarantine_table(output, spec.name).replace(_quarantined(parsed, records, spec))
+        checked = _check_parents(_one_per_key(parsed, spec), spec, parents, parsed)
+        records = _receipt(spec, output).replace(checked).read()
+        quarantine_table(output, spec.name).replace(_quarantined(parsed, records, spec, stage))
     Table(output / spec.name).replace(_accepted(records, spec))
     return _with_status(records, spec, "loaded")
 
@@ -61,18 +63,33 @@ def load_facts(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFram
 def append_facts(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], output: Folder) -> DataFrame:
     """Add the delivered lines with a new id and known parents to a stored fact table.
 
-    Ids that the table has are refused as `existing_key`, so sending the same files again adds no row twice. Returns
-    the receipt, in which the accepted rows have the `status` `appended`.
+    A file that was appended before, with the same content, is passed over, and in any other the ids that the table has
+    are refused as `existing_key`. Returns the receipt of the last append that had new files, in which the accepted rows
+    have the `status` `appended`.
     """
-    table = Table(output / spec.name)
+    table, log = Table(output / spec.name), Table(output / f"{spec.name}_files")
+    append_no = table.notes.get("appends", 0) + 1
     with Staging(output.spark) as stage:
         parsed = stage(_parse(lines, spec))
+        checksum = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum")
+        files = parsed.groupBy(F.col("file_id").cast("string").alias("file")).agg(checksum)
+        files = files.withColumn("append_no", F.lit(append_no))
+        if append_no > 1:
+            # The log is written before the rows, so its entries count only once the table has noted their append.
+            applied = log.read().where(F.col("append_no") < append_no)
+            new = stage(files.join(applied, ["file", "checksum"], "left_anti"))
+            if new.isEmpty():
+                return _with_status(_receipt(spec, output).read(), spec, "appended")
+            parsed = stage(parsed.join(new, F.col("file_id").cast("string") == F.col("file"), "left_semi"))
+            files = applied.unionByName(new)
+
         stored = _stored_rows(table, parsed, spec).select(spec.key, F.lit("existing_key").alias("_stored"))
         compared = _one_per_key(parsed, spec).join(stored, spec.key, "left")
         compared = compared.withColumn("fault", F.coalesce("fault", "_stored")).drop("_stored")
-        records = _store_receipt(_check_parents(compared, spec, parents, parsed), spec, output)
-        quarantine_table(output, spec.name).upsert(_quarantined(parsed, records, spec), ["file_id", "line_no"])
-    table.append(_accepted(records, spec))
+        records = _receipt(spec, output).replace(_check_parents(compared, spec, parents, parsed)).read()
+        quarantine_table(output, spec.name).upsert(_quarantined(parsed, records, spec, stage), ["file_id", "line_no"])
+        log.replace(files)
+    table.append(_accepted(records, spec), notes={"appends": append_no})
     return _with_status(records, spec, "appended")
 
 
@@ -91,7 +108,7 @@ def merge_dimension(lines: DataFrame, spec: TableSpec, output: Folder) -> DataFr
         latest = first_per_key(parsed.where("reason IS NULL"), spec.key, [F.desc("file_id"), F.desc("line_no")])
         stored = _stored_rows(table, parsed, spec).select(spec.key, _values(spec).alias("_stored"))
         compared = latest.join(stored, spec.key, "left").select(*spec.columns, outcome.alias("outcome"))
-        changes = _store_receipt(compared.where(present("outcome")), spec, output)
+        changes = _receipt(spec, output).replace(compared.where(present("outcome"))).read()
     merged = table.upsert(changes, spec.key).read()
     return merged.join(changes.select(spec.key, "outcome"), spec.key, "left").fillna("unchanged", "outcome")
 
@@ -161,13 +178,18 @@ def upsert_patient_files(
     return merge_dimension(lines, PATIENTS, output)
 
 
-def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each archived file's columns by its own header, with the narrowest type that holds their values.
+def import_csv_table(spark: SparkSession, csv_dir: str, name: str, output_dir: str | None = None) -> DataFrame:
+    """Store well-formed CSV files that have no declared table under `name`, by their header and with inferred types."""
+    return Table(output_folder(spark, output_dir) / name).replace(infer_csv(spark, csv_dir)).read()
+
+
+def infer_csv_schemas(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Report each delivered file's columns by its own header, with the narrowest type that holds their values.
 
-    Only lines with as many fields as the header count. All files are profiled in one pass: fields are counted by the
-    width of their line, and the header then picks the width that applies.
+    The files are those of a landing folder, or else of the archive. Only lines with as many fields as the header count.
+    All files are profiled in one pass: fields are counted by the width of their line, and the header picks a width.
     """
-    lines = read_input(spark, data_dir, "csv_lines")
+    lines = delivered_lines(spark, landing_dir) if landing_dir else read_input(spark, data_dir, "csv_lines")
 
     def fields(lines: DataFrame, name: str) -> DataFrame:
         split = lines.select("file_id", line_fields().alias("fields")).withColumn("width", F.size("fields"))
@@ -225,9 +247,9 @@ def _check_parents(
     return checked.withColumn("fault", F.coalesce("fault", "parent_fault")).drop("parent_fault")
 
 
-def _store_receipt(records: DataFrame, spec: TableSpec, output: Folder) -> DataFrame:
-    """Keep what the last load decided for each id, as the table `<name>_receipt`."""
-    return Table(output / f"{spec.name}_receipt").replace(records).read()
+def _receipt(spec: TableSpec, output: Folder) -> Table:
+    """What the last load decided for each id."""
+    return Table(output / f"{spec.name}_receipt")
 
 
 def _accepted(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -239,8 +261,8 @@ def _with_status(records: DataFrame, spec: TableSpec, accepted: str) -> DataFram
     return with_status.where("status != 'conflicting_key'")
 
 
-def _quarantined(parsed: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
+def _quarantined(parsed: DataFrame, records: DataFrame, spec: TableSpec, stage: Stage) -> DataFrame:
     """The invalid lines, and the valid lines of each record that has a fault."""
-    faults = measured(records.where(present("fault")).select(spec.key, "fault"))
+    faults = measured(records.where(present("fault")).select(spec.key, "fault"), stage)
     judged = lookup(parsed.select(*LINE_COLUMNS, spec.key, "reason"), faults, spec.key)
     return refused_lines(judged.withColumn("reason", F.coalesce("reason", "fault")))

@@ -1,5 +1,6 @@
 """Upkeep of stored tables: cleaning, exporting, widening and incremental refresh."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,15 +11,25 @@ from wardflow.functions.columns import present
 from wardflow.functions.dates import month_label
 from wardflow.functions.text import clean_text
 from wardflow.operators.joins import lookup, union_all
+from wardflow.operators.skew import KeySample
 from wardflow.plans.policy import NEGATIVE, POSITIVE
+from wardflow.plans.views import without_repeats
 from wardflow.sources.csv_files import read_export, write_export
 from wardflow.sources.editions import new_edition
 from wardflow.sources.files import Folder
-from wardflow.sources.inputs import read_dimension, read_input
-from wardflow.sources.schema import ADMISSIONS, DIMENSIONS, DRUGS, HISTORY, LAB_TESTS, TableSpec
+from wardflow.sources.inputs import read_checked, read_dimension, read_input, read_timed_feed
+from wardflow.sources.schema import DIMENSIONS, HISTORY, LAB_TESTS, RECORDED_FACTS, TableSpec
 from wardflow.sources.scratch import Staging
 from wardflow.sources.tables import Table, output_folder
 
+_DAILY_KEY = ["test_date", "l_id"]
+_DAILY_COUNTS = ["n", "positive", "negative"]
+_DAILY_RESULTS = (
+    "test_date date, l_id bigint, n bigint, positive bigint, negative bigint, last_increment string, "
+    "by_increment map<string, struct<n: bigint, positive: bigint, negative: bigint>>"
+)
+_TEST_MONTH = "date_format(test_date, 'yyyy-MM')"
+
 
 class IncompleteExport(RuntimeError):
     """An export does not read back with as many rows as its source has."""
@@ -45,25 +56,31 @@ def clean_departments(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_all(run_together(spark, [partial(clean, spec) for spec in DIMENSIONS]))
 
 
-def export_fact_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the fact tables as folders of CSV files with headers, without losing anything.
+def export_tables(inputs: Mapping[str, DataFrame], specs: Sequence[TableSpec], output: Folder) -> Folder:
+    """Export the distinct rows of inputs as one folder of CSV files each, and return the new edition.
 
-    The export replaces the one before only if every folder reads back whole. Returns the history as read back.
+    It replaces the one before only if every folder reads back whole. Jobs take `output` as their input folder.
     """
 
     def export(spec: TableSpec, folder: Folder) -> None:
-        source = read_input(spark, data_dir, spec.name)
-        is_feed = "recorded_at" in source.columns
-        rows = source.select(spec.columns).distinct() if is_feed else source
-        written = Observation()
+        rows, written = without_repeats(inputs[spec.name], spec.columns), Observation()
         write_export(rows.observe(written, F.count("*").alias("n")), folder.path)
-        n_read = read_export(spark, folder.path, rows.schema).count()
+        n_read = read_export(output.spark, folder.path, rows.schema).count()
         if n_read != written.get["n"]:
             raise IncompleteExport(f"{spec.name}: wrote {written.get['n']} rows, but read back {n_read}")
 
-    with new_edition(output_folder(spark, output_dir)) as edition:
-        specs = (LAB_TESTS, DRUGS, ADMISSIONS, HISTORY)
-        run_together(spark, [partial(export, spec, edition / spec.name) for spec in specs])
+    with new_edition(output) as edition:
+        run_together(output.spark, [partial(export, spec, edition / spec.name) for spec in specs])
+    return edition
+
+
+def export_fact_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the fact tables as folders of CSV files with headers, without losing anything.
+
+    The export replaces the one before only if every folder reads back whole. Returns the history as read back.
+    """
+    inputs = read_checked(spark, data_dir, [spec.name for spec in RECORDED_FACTS])
+    edition = export_tables(inputs, RECORDED_FACTS, output_folder(spark, output_dir))
     return read_export(spark, (edition / HISTORY.name).path, HISTORY.ddl)
 
 
@@ -75,9 +92,9 @@ def enrich_lab_tests(spark: SparkSession, data_dir: str, output_dir: str | None
         "doctors": ["d_id", "department AS doctor_department"],
         "test_catalog": ["l_id", "loinc", "test_name"],
     }
-    wide = feed.select(LAB_TESTS.columns).distinct()
+    wide, sample = feed.select(LAB_TESTS.columns).distinct(), KeySample(feed, *LAB_TESTS.foreign_keys)
     for name, columns in details.items():
-        wide = lookup(wide, read_dimension(spark, data_dir, name).selectExpr(columns), columns[0], sample_from=feed)
+        wide = lookup(wide, read_dimension(spark, data_dir, name).selectExpr(columns), columns[0], sample_from=sample)
     own_columns = ["t_id", "p_id", "d_id", "test_date", "test_result"]
     ordered = wide.select(*own_columns, *wide.drop(*LAB_TESTS.columns).columns)
     return Table(output_folder(spark, output_dir) / "lab_tests_wide").replace(ordered).read()
@@ -88,37 +105,43 @@ def refresh_daily_results(
 ) -> DataFrame:
     """Bring the stored table of lab results per day and test up to date, one month of entries at a time.
 
-    A month is applied once, together with the note that says so; give the last closed month (yyyy-MM) as
-    `through_month` while the feed is still growing. A late entry corrects the day on which its test was taken.
+    A month is applied together with a note of how many entries it had, and again, in place of its earlier counts, once
+    it has more. A late entry corrects the day on which its test was taken. The table is partitioned by the month of
+    that day, and only the partitions and rows that a month touches are read and written. Months after `through_month`
+    (yyyy-MM) wait for a later run.
     """
-    table = Table(output_folder(spark, output_dir) / "daily_results")
+    table = Table(output_folder(spark, output_dir) / "daily_results", partition_by=_TEST_MONTH)
     if not table.exists():
-        table.create("test_date date, l_id bigint, n bigint, positive bigint, negative bigint, last_increment string")
+        table.create(_DAILY_RESULTS)
 
-    feed = read_input(spark, data_dir, "lab_tests")
-    applied = list(table.notes.get("increments", []))
-    if applied:
-        feed = feed.where(F.col("recorded_at") >= _start_of_next_month(applied[-1]))
-    if through_month:
-        feed = feed.where(F.col("recorded_at") < _start_of_next_month(through_month))
+    feed = read_timed_feed(spark, data_dir, "lab_tests")
+    applied = dict(table.notes.get("increments", {}))
+    entries = feed.groupBy(_month_entered()).count().select(month_label("entered"), "count").collect()
+    due = {month: n for month, n in sorted(entries) if n > applied.get(month, 0) and month <= (through_month or month)}
+    if due:
+        with Staging(spark) as stage:
+            pending = stage(_count_increments(feed.where(F.col("recorded_at") >= _start_of(min(due)))))
+            touched = dict(pending.groupBy("last_increment").agg(F.collect_set(F.expr(_TEST_MONTH))).collect())
+            for month, n_entries in due.items():
+                increment = pending.where(F.col("last_increment") == month)
+                applied[month] = n_entries
+                changes = _changed_rows(increment, table.read(touched.get(month, [])))
+                table.upsert(changes, _DAILY_KEY, notes={"increments": applied})
+    return table.read().drop("by_increment")
 
-    with Staging(spark) as stage:
-        pending = stage(_count_increments(feed))
-        for month in sorted(pending.agg(F.collect_set("last_increment")).first()[0]):
-            applied.append(month)
-            _merge_increment(table, pending.where(F.col("last_increment") == month), applied)
-    return table.read()
 
+def _start_of(month: str) -> Column:
+    return F.to_date(F.lit(month), "yyyy-MM").cast("timestamp_ntz")
 
-def _start_of_next_month(month: str) -> Column:
-    return F.add_months(F.to_date(F.lit(month), "yyyy-MM"), 1).cast("timestamp_ntz")
+
+def _month_entered() -> Column:
+    return F.trunc(F.col("recorded_at").cast("date"), "month").alias("entered")
 
 
 def _count_increments(feed: DataFrame) -> DataFrame:
     """The counts of all pending months, in one pass. Copies share their time of entry, so they share a month."""
-    entered = F.trunc(F.col("recorded_at").cast("date"), "month").alias("entered")
-    tests = feed.where(present("test_date", "l_id")).select("t_id", "test_date", "l_id", "test_result", entered)
-    counts = tests.distinct().groupBy("test_date", "l_id", "entered").agg(
+    tests = feed.where(present(*_DAILY_KEY)).select("t_id", *_DAILY_KEY, "test_result", _month_entered())
+    counts = tests.distinct().groupBy(*_DAILY_KEY, "entered").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("test_result") == POSITIVE).alias("positive"),
         F.count_if(F.col("test_result") == NEGATIVE).alias("negative"),
@@ -126,8 +149,16 @@ def _count_increments(feed: DataFrame) -> DataFrame:
     return counts.withColumn("last_increment", month_label("entered")).drop("entered")
 
 
-def _merge_increment(table: Table, increment: DataFrame, applied: list[str]) -> None:
-    key, counts = ["test_date", "l_id"], ["n", "positive", "negative"]
-    compared = increment.join(table.read().select(*key, F.struct(counts).alias("stored")), key, "left")
-    merged = compared.withColumns({name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in counts})
-    table.upsert(merged, key, notes={"increments": applied})
+def _changed_rows(increment: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows for which a month's counts are news, with those in place of what the month had added before."""
+    month, counts = F.col("last_increment"), F.struct(*_DAILY_COUNTS)
+    compared = increment.join(stored.select(*_DAILY_KEY, "by_increment"), _DAILY_KEY, "left")
+    news = compared.where(~F.try_element_at("by_increment", month).eqNullSafe(counts))
+    own, others = F.create_map(month, counts), F.map_filter("by_increment", lambda other, _: other != month)
+    merged = news.withColumn("by_increment", F.coalesce(F.map_concat(others, own), own))
+
+    def total(name: str) -> Column:
+        return F.aggregate(F.map_values("by_increment")[name], F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
+
+    totals = {name: total(name) for name in _DAILY_COUNTS}
+    return merged.withColumns({**totals, "last_increment": F.array_max(F.map_keys("by_increment"))})

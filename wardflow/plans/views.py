@@ -18,6 +18,12 @@ from wardflow.plans.policy import NEGATIVE, POSITIVE, TREATMENTS, VISIT_TYPES, T
 from wardflow.sources.inputs import read_input
 
 
+def without_repeats(rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Some columns of an input, the id among them, with each row once. Only the feeds need a shuffle for that."""
+    is_feed = "recorded_at" in rows.columns or "submitted_at" in rows.columns
+    return rows.select(*columns).distinct() if is_feed else rows.select(*columns)
+
+
 def departments(dimension: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The id, which is the first column, and the cleaned department of a dimension, with those of `keep` it has."""
     kept = [name for name in keep if name in dimension.columns]

@@ -5,7 +5,7 @@ from the `csv_lines` archive. Spark's CSV reader is not used, because it drops b
 say where in a file a rejected line stood.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -14,7 +14,6 @@ from wardflow.functions.columns import computed_once, present
 from wardflow.functions.parsing import try_parse
 from wardflow.functions.rules import first_match
 from wardflow.operators.constraints import type_problem
-from wardflow.operators.numbering import number_in_slices
 from wardflow.sources.inputs import read_input
 from wardflow.sources.schema import TableSpec
 
@@ -39,9 +38,17 @@ def scan_files(reader: DataFrameReader | DataStreamReader, landing_dir: str) ->
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the lines of `scan_files` their place in the file. No task gets more than one split of a large file."""
+    """Give the lines of `scan_files` their place in the file, without moving them.
+
+    A split's lines are read in order, so their places follow from a count of the lines in the file's earlier splits.
+    Those counts are broadcast: there is one per split, and Spark's own listing of the splits is no smaller.
+    """
+    split, read = ["file_id", "split"], F.col("_read")
     in_read_order = scanned.withColumn("_read", F.monotonically_increasing_id())
-    return number_in_slices(in_read_order, F.col("split"), ["_read"], "line_no", group="file_id").select(LINE_COLUMNS)
+    counts = in_read_order.groupBy(split).agg(F.count("*").alias("n"), F.max(read).alias("last"))
+    through = F.sum("n").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = F.broadcast(counts.select(*split, (through - F.col("last")).alias("shift")))
+    return in_read_order.join(shifts, split).withColumn("line_no", read + F.col("shift")).select(LINE_COLUMNS)
 
 
 def line_content() -> Column:

@@ -27,6 +27,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> str:
         """Make the folder, if it is missing, and return its full URI."""
         file_system, path = self._locate()

@@ -9,8 +9,9 @@ A table has one writer at a time. Folders of earlier runs are never removed; `un
 
 import json
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +26,8 @@ logger = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
 
-MAX_PENDING_UPSERTS = 32
+# A partition's appended folders, or its upserts, are merged once there are this many.
+MAX_FOLDERS = 32
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
@@ -39,14 +41,14 @@ class Journal:
     def __init__(self, folder: Folder):
         self._folder = folder
         numbers = [int(name.removesuffix(".json")) for name in folder.names() if name.endswith(".json")]
-        self._next = max(numbers, default=1)
+        self.next_number = max(numbers, default=1)
         self._latest = None
 
     def latest(self) -> dict | None:
         """The latest record, including those that another process has added since the last call."""
         while self._folder.has(self._next_name()):
             self._latest = json.loads(self._folder.read_text(self._next_name()))
-            self._next += 1
+            self.next_number += 1
         return self._latest
 
     def add(self, record: dict | None) -> None:
@@ -55,7 +57,7 @@ class Journal:
         self._folder.write_text(self._next_name(), json.dumps(record))
 
     def _next_name(self) -> str:
-        return f"{self._next:010d}.json"
+        return f"{self.next_number:010d}.json"
 
 
 @dataclass(frozen=True)
@@ -65,13 +67,22 @@ class _Version:
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    partition_by: str | None = None
+
+    def only(self, keep: Callable[[str], bool]) -> "_Version":
+        return replace(self, folders=list(filter(keep, self.folders)), upserts=list(filter(keep, self.upserts)))
 
 
 class Table:
-    """A stored table. Methods that change it return it, so that `.read()` can follow."""
+    """A stored table. Methods that change it return it, so that `.read()` can follow.
 
-    def __init__(self, folder: Folder):
+    `partition_by` is an SQL expression with a short, plain value, such as a month. It counts when the table is first
+    written, and must follow from the key of any upsert.
+    """
+
+    def __init__(self, folder: Folder, partition_by: str | None = None):
         self.folder = folder
+        self._partition_by = partition_by
         self._journal = Journal(folder / "_versions")
         self._written: list[OwnFolder] = []
 
@@ -83,24 +94,15 @@ class Table:
         """What the last writer recorded along with its rows."""
         return self._current().notes if self.exists() else {}
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        version = self._current()
-        rows = self._scan(version.schema, version.folders)
-        if not version.upserts:
-            return rows
-        numbered = StructType.fromJson(version.schema).add("_upsert", "integer")
-        upserts = self._scan(numbered.jsonValue(), version.upserts)
-        age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_upsert")))
-        newest = upserts.withColumn("_upsert", age).where("_upsert = 1").drop("_upsert")
-        return newest.unionByName(rows.join(upserts, version.key, "left_anti"))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of those given."""
+        return self._rows(self._current().only(lambda name: partitions is None or _partition(name) in partitions))
 
     def create(self, schema: StructType | str) -> "Table":
         """Declare an empty table."""
         if self.exists():
             raise FileExistsError(f"there is already a table at {self.folder.path}")
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self._commit(_Version(declared.jsonValue()))
+        return self._commit(self._empty(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
 
     def drop(self, if_exists: bool = False) -> None:
         """Make the table unknown to readers."""
@@ -116,41 +118,45 @@ class Table:
 
         `audit` sees the written rows before any reader does. It raises to refuse them, or returns further notes.
         """
-        schema, name = rows.schema.jsonValue(), self._write(rows)
-        findings = audit(self._scan(schema, [name])) if audit else {}
-        return self._commit(_Version(schema, [name], notes={**(notes or {}), **findings}))
+        version = self._with_rows(self._empty(rows.schema), rows)
+        return self._commit(version, {**(notes or {}), **(audit(self._rows(version)) if audit else {})})
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
-        """Add rows, matching columns by name. A missing table is created."""
+        """Add rows, matching columns by name. A missing table is created.
+
+        In a partition with `MAX_FOLDERS` folders the smaller half is merged first, so large ones are rarely rewritten.
+        """
         if not self.exists():
             return self.replace(rows, notes)
-        if self._current().upserts:
-            self.compact()
-        old = self._current()
-        name = self._write(self._conform(rows))
-        return self._commit(_Version(old.schema, [*old.folders, name], notes=dict(notes or {})))
+        version = self._folded(self._current(), _by_partition(self._current().upserts))
+        crowded = _by_partition(version.folders, MAX_FOLDERS).values()
+        if small := [name for names in crowded for name in sorted(names, key=self._size)[: len(names) // 2 + 1]]:
+            version = self._with_rows(version.only(lambda name: name not in small), self._scan(version.schema, small))
+        return self._commit(self._with_rows(version, self._conform(rows)), notes)
 
     def upsert(self, rows: DataFrame, key: Names, notes: Notes | None = None) -> "Table":
         """Insert `rows` or replace those with the same non-null `key`. A missing table is created.
 
-        Only the given rows are written. They are folded into the table every `MAX_PENDING_UPSERTS` calls.
+        Only the given rows are written. A partition with `MAX_FOLDERS` upserts has them merged into one first, and its
+        other rows are rewritten only once the upserts have grown as large as those.
         """
         if not self.exists():
             return self.replace(rows, notes)
-        key, old = as_names(key), self._current()
-        if len(old.upserts) >= MAX_PENDING_UPSERTS or (old.upserts and old.key != key):
-            old = self.compact()._current()
-        name = self._write(self._conform(rows).withColumn("_upsert", F.lit(len(old.upserts))))
-        return self._commit(_Version(old.schema, old.folders, [*old.upserts, name], key, dict(notes or {})))
+        version = self._current()
+        if version.key != as_names(key):
+            version = replace(self._folded(version, _by_partition(version.upserts)), key=as_names(key))
+        crowded, stored = _by_partition(version.upserts, MAX_FOLDERS), _by_partition(version.folders)
+        grown = [part for part, names in crowded.items() if self._size(*names) >= self._size(*stored.get(part, []))]
+        version = self._folded(version, grown)
+        if pending := [name for name in version.upserts if _partition(name) in crowded]:
+            merged = self._newest(version.only(lambda name: name in pending))
+            version = self._with_upsert(version.only(lambda name: name not in pending), merged, number=0)
+        return self._commit(self._with_upsert(version, self._conform(rows), self._journal.next_number), notes)
 
     def update_column(self, name: str, value: Column) -> "Table":
         """Set one column of every row."""
         return self.replace(self.read().withColumn(name, value), self.notes)
 
-    def compact(self) -> "Table":
-        """Rewrite the table as one folder, with the same rows and notes."""
-        return self.replace(self.read(), self.notes)
-
     def unused_folders(self) -> list[str]:
         """The paths of data folders that the current version does not need, for a retention policy to clear."""
         used = self._used_folders()
@@ -163,9 +169,16 @@ class Table:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return _Version(**record)
 
+    def _empty(self, schema: StructType) -> _Version:
+        partition_by = self._current().partition_by if self.exists() else self._partition_by
+        return _Version(schema.jsonValue(), partition_by=partition_by)
+
     def _used_folders(self) -> set[str]:
         record = self._journal.latest()
-        return {*record["folders"], *record["upserts"]} if record else set()
+        return {name.partition("/")[0] for name in (*record["folders"], *record["upserts"])} if record else set()
+
+    def _size(self, *names: str) -> int:
+        return sum((self.folder / name).size() for name in names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in its order and types. A missing column is an error."""
@@ -176,17 +189,48 @@ class Table:
         reader = self.folder.spark.read.schema(StructType.fromJson(schema))
         return reader.parquet(*[(self.folder / name).path for name in names])
 
-    def _write(self, rows: DataFrame) -> str:
+    def _rows(self, version: _Version) -> DataFrame:
+        rows = self._scan(version.schema, version.folders)
+        if not version.upserts:
+            return rows
+        untouched = rows.join(self._scan(version.schema, version.upserts), version.key, "left_anti")
+        return self._newest(version).unionByName(untouched)
+
+    def _newest(self, version: _Version) -> DataFrame:
+        """The last upserted row of each key."""
+        numbered = StructType.fromJson(version.schema).add("_upsert", "integer").jsonValue()
+        age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_upsert")))
+        return self._scan(numbered, version.upserts).withColumn("_upsert", age).where("_upsert = 1").drop("_upsert")
+
+    def _folded(self, version: _Version, partitions: Collection[str]) -> _Version:
+        """The same rows, with these partitions rewritten so that they have no upserts."""
+        if not partitions:
+            return version
+        rows = self._rows(version.only(lambda name: _partition(name) in partitions))
+        return self._with_rows(version.only(lambda name: _partition(name) not in partitions), rows)
+
+    def _with_rows(self, version: _Version, rows: DataFrame) -> _Version:
+        return replace(version, folders=[*version.folders, *self._write(rows, version.partition_by)])
+
+    def _with_upsert(self, version: _Version, rows: DataFrame, number: int) -> _Version:
+        numbered = rows.withColumn("_upsert", F.lit(number))
+        return replace(version, upserts=[*version.upserts, *self._write(numbered, version.partition_by)])
+
+    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self.folder.new_child("rows")
         self._written.append(folder)
-        rows.write.parquet(folder.path)
-        return folder.name
+        if partition_by is None:
+            rows.write.parquet(folder.path)
+            return [folder.name]
+        rows.withColumn("_part", F.expr(partition_by)).write.partitionBy("_part").parquet(folder.path)
+        return [f"{folder.name}/{name}" for name in folder.names() if _partition(name)]
 
-    def _commit(self, version: _Version) -> "Table":
+    def _commit(self, version: _Version, notes: Notes | None = None) -> "Table":
         """Switch to `version`, and clear what this writer stored that neither it nor the version before needs."""
-        needed = self._used_folders() | {*version.folders, *version.upserts}
-        self._journal.add(asdict(version))
-        logger.info("Updated %s %s", self.folder.path, version.notes)
+        needed = self._used_folders()
+        self._journal.add(asdict(replace(version, notes=dict(notes or {}))))
+        logger.info("Updated %s %s", self.folder.path, notes or "")
+        needed |= self._used_folders()
         for folder in [folder for folder in self._written if folder.name not in needed]:
             folder.remove()
             self._written.remove(folder)
@@ -196,3 +240,15 @@ class Table:
 def quarantine_table(output: Folder, name: str) -> Table:
     """Where the rows that were refused for the table `name` are kept."""
     return Table(output / f"{name}_quarantine")
+
+
+def _partition(name: str) -> str:
+    return name.partition("_part=")[2]
+
+
+def _by_partition(names: list[str], at_least: int = 1) -> dict[str, list[str]]:
+    """The folders of each partition that has `at_least` of them."""
+    found = defaultdict(list)
+    for name in names:
+        found[_partition(name)].append(name)
+    return {partition: own for partition, own in found.items() if len(own) >= at_least}

@@ -65,4 +65,5 @@ def alert_on_full_rooms(
 ) -> StreamingQuery:
     """Keep the table `room_alerts` up to date: one row for each room and day with more stays than the limit."""
     alerts = daily_occupancy(with_stay_dates(admissions), "room_id").where(F.col("occupants") > cap)
-    return start(alerts, [upsert_into(Table(output / "room_alerts"), ["room_id", "stay_date"])], every)
+    table = Table(output / "room_alerts", partition_by="date_format(stay_date, 'yyyy-MM')")
+    return start(alerts, [upsert_into(table, ["room_id", "stay_date"])], every)
