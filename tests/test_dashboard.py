@@ -1,8 +1,12 @@
 """Worked examples of the dashboard tables, and their publication."""
 
+from pathlib import Path
+
+import pytest
+
 from tests.support import day, noon, rows_of, sample_dir, write_inputs
 from wardflow.plans import dashboard
-from wardflow.sources.editions import read_published
+from wardflow.sources.editions import current_edition, read_published
 
 
 def test_percentages_round_halves_to_even_and_ignore_other_results(spark, tmp_path):
@@ -57,3 +61,23 @@ def test_the_dashboard_also_reads_plain_csv_files(spark, tmp_path):
         ("recent", "9", 1),
         ("visits", "Routine Checkup", 1),
     ]
+
+
+def test_the_dashboard_from_an_export_keeps_awkward_notes_apart_and_stops_at_a_spoiled_file(spark, tmp_path, output):
+    notes = [None, "", " ", "two\nlines", "two\r\nlines", '"quoted", with a comma', "ü😀\\"]
+    history = [(at, 1, 1, 1, note, day(at + 1), noon(9)) for at, note in enumerate(notes)] * 2
+    folder, export, published = write_inputs(tmp_path, patient_history=history), output / "export", output / "dashboard"
+    figures = rows_of(dashboard.dashboard_from_export(spark, folder, export.path, published.path))
+    assert figures == rows_of(dashboard.publish_dashboard(spark, folder))
+    assert [row[1:] for row in figures if row[0] == "visits"] == [(note, 1) for note in sorted(notes[1:])]
+
+    # The spoiled files are made up for the test.
+    spoiled = {
+        "ph_id,p_id,d_id,n_id,note,note_date\n99,,,,,2025-02-30\n": "note_date is not a yyyy-MM-dd date: 2025-02-30",
+        "ph_id,p_id,d_id,n_id,note\n": "added.csv has no column note_date",
+    }
+    for content, message in spoiled.items():
+        Path(current_edition(export).path, "patient_history", "added.csv").write_text(content)
+        with pytest.raises(Exception, match=message):
+            dashboard.publish_dashboard(spark, export.path, published.path)
+    assert read_published(published)["visit_counts"].count() == len(notes) - 1

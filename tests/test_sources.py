@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from wardflow.sources import csv_files, tables
 from wardflow.sources.editions import publish_tables, read_published
-from wardflow.sources.inputs import SchemaMismatch, read_checked
-from wardflow.sources.schema import ROOMS
+from wardflow.sources.inputs import read_checked, read_input
+from wardflow.sources.schema import ROOMS, SchemaMismatch
 from wardflow.sources.scratch import Staging, scratch_folder
 from wardflow.sources.tables import Table
 
@@ -47,9 +47,10 @@ def test_a_table_is_created_appended_updated_and_dropped(output, rows):
             action()
 
 
-def test_upserts_replace_by_key_and_are_folded_in(output, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
-    table, expected = Table(output), {}
+@pytest.mark.parametrize("partition_by", [None, "id % 2"])
+def test_upserts_replace_by_key_and_are_folded_in(output, rows, monkeypatch, partition_by):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table, expected = Table(output, partition_by), {}
     for step in range(5):
         changes = {0: f"v{step}", step + 1: "new"}
         expected |= changes
@@ -57,6 +58,18 @@ def test_upserts_replace_by_key_and_are_folded_in(output, rows, monkeypatch):
     assert rows_of(table.append(rows((0, "again"))).read()) == sorted([(0, "again"), *expected.items()])
 
 
+@pytest.mark.parametrize("change", [Table.append, lambda table, rows: table.upsert(rows, "id")])
+def test_many_small_changes_leave_few_folders_and_a_large_one_alone(spark, output, monkeypatch, change):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table = Table(output).replace(spark.range(10, 50_000, numPartitions=1))
+    large = table.read().inputFiles()
+    for step in range(10):
+        change(table, spark.range(step, step + 1, numPartitions=1))
+    files = table.read().inputFiles()
+    assert set(large) < set(files) and len({Path(name).parent for name in files}) <= 4
+    assert rows_of(table.read()) == [(number,) for number in range(50_000)]
+
+
 def test_a_failed_write_or_audit_leaves_the_old_table(output, rows):
     def refuse(written):
         raise ValueError(written.count())
@@ -114,6 +127,18 @@ def test_csv_is_loaded_by_position_or_by_header(spark, tmp_path):
     assert inferred.dtypes == [("Id", "int"), ("Flor", "int"), ("Numbr", "int"), ("Dept", "string")]
 
 
+def test_csv_inputs_are_bound_by_each_files_own_header(spark, tmp_path):
+    folder = tmp_path / "rooms.csv"
+    folder.mkdir()
+    (folder / "a b.csv").write_bytes("\ufeffDepartment,RoomNumber,X,Floor Number,RoomID\r\nRenal,3,x,2,1\r\n".encode())
+    (folder / "c.csv").write_bytes(b'room_id,floor_number,room_number,department\n4,,6,"two\r\nlines"\n')
+    assert rows_of(read_input(spark, str(tmp_path), "rooms")) == [(1, 2, 3, "Renal"), (4, None, 6, "two\r\nlines")]
+
+    (folder / "d.csv").write_bytes(b"floor_number,room_id,numbr,department\n")
+    with pytest.raises(SchemaMismatch, match="d.csv has no column room_number"):
+        read_input(spark, str(tmp_path), "rooms")
+
+
 def test_a_typed_load_fails_on_a_bad_line(spark, tmp_path):
     (tmp_path / "rooms.csv").write_text("a,b,c,d\n1,second,3,Renal\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
@@ -127,3 +152,4 @@ def test_any_text_survives_an_export(spark, output, rows):
     source = rows(*enumerate(texts))
     csv_files.write_export(source, output.path)
     assert rows_of(csv_files.read_export(spark, output.path, source.schema)) == list(enumerate(texts))
+    assert rows_of(csv_files.load_by_header(spark, output.path, source.schema)) == list(enumerate(texts))

@@ -20,13 +20,6 @@ def try_parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """Like `try_parse_date`, but text that is not a date fails the job. Null stays null."""
-    text = as_column(text)
-    failure = F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), text))
-    return F.when(text.isNotNull(), F.coalesce(try_parse_date(text), failure))
-
-
 def try_parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """The number, if the text is ASCII digits with an optional minus that fit `data_type`, else null."""
     text = as_column(text)
@@ -42,3 +35,22 @@ def try_parse(text: ColumnOrName, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
         return try_parse_integer(text, data_type)
     raise ValueError(f"no strict parser for type {data_type!r}")
+
+
+def parse(column: str, data_type: str) -> Column:
+    """Like `try_parse`, but text that does not fit fails the job, naming its column and value. Null stays null."""
+    if data_type == "string":
+        return F.col(column)
+    failure = F.raise_error(complaint(column, data_type))
+    return F.when(F.isnotnull(column), F.coalesce(try_parse(column, data_type), failure))
+
+
+def parse_date(column: str) -> Column:
+    """The date in a text column, which must be null or a real date written exactly yyyy-MM-dd."""
+    return parse(column, "date")
+
+
+def complaint(column: str, data_type: str) -> Column:
+    """What to tell the user if the column's text is not of this type."""
+    expected = {"date": "a yyyy-MM-dd date", "int": "a 32-bit integer", "bigint": "a 64-bit integer"}[data_type]
+    return F.concat(F.lit(f"{column} is not {expected}: "), column)

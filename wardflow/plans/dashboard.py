@@ -12,10 +12,11 @@ from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import sum_by, value_counts, with_percent_of_total, with_subtotals
 from wardflow.operators.joins import union_all
 from wardflow.operators.selection import latest_distinct
+from wardflow.plans.maintenance import export_tables
 from wardflow.plans.views import decided, result_counts, visit_tags, with_department
 from wardflow.sources.editions import publish_tables, read_published
 from wardflow.sources.inputs import read_checked, read_dimension, read_input
-from wardflow.sources.schema import HISTORY
+from wardflow.sources.schema import HISTORY, PATIENTS, RECORDED_FACTS
 from wardflow.sources.tables import output_folder
 
 RECENT_NOTES = 10
@@ -145,6 +146,18 @@ def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_all(panels).where("n > 0")
 
 
+def dashboard_from_export(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Export the patients and the fact tables as CSV files, then publish the dashboard from those files alone.
+
+    The figures are those of `publish_dashboard`, which shows that whoever gets the export can rebuild the dashboard.
+    """
+    specs, export = (PATIENTS, *RECORDED_FACTS), output_folder(spark, export_dir)
+    export_tables(read_checked(spark, data_dir, [spec.name for spec in specs]), specs, export)
+    return publish_dashboard(spark, export.path, output_dir)
+
+
 def _results_per_patient(lab_tests: DataFrame) -> DataFrame:
     """Counting before the join leaves one row per patient, however many tests a placeholder patient has."""
     tests = decided(lab_tests).select("t_id", "p_id", "is_positive").distinct()

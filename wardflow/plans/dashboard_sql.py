@@ -64,3 +64,6 @@ SELECT * FROM (
     UNION ALL SELECT 'recent', ph_id::VARCHAR, place FROM ({RECENT_NOTES})
 ) WHERE n > 0
 """
+
+# The export loses nothing, so the figures are the same.
+DASHBOARD_FROM_EXPORT = PUBLISH_DASHBOARD

@@ -1,34 +1,112 @@
-"""Well-formed CSV files: typed loads, loads by header and lossless exports.
+"""Well-formed CSV files: loads by position, loads by header and lossless exports.
 
-Files from outside that may hold broken lines are the business of `wardflow.sources.deliveries`.
+Values may be quoted as in RFC 4180 and then span lines, so a file is read by one task. Null is an empty field, and the
+empty string is `""`. Files that may hold broken lines are the business of `wardflow.sources.deliveries`.
 """
 
+import csv
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. A fixed line end keeps the line breaks inside a value as they are.
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+from wardflow.functions.parsing import parse
+from wardflow.operators.joins import union_all
+from wardflow.sources.schema import SchemaMismatch
+
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Under its default null marker the reader would turn `""` into null too. No text equals this marker.
+_NO_TEXT = uuid4().hex
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The files under `path` that have the same first line. Case, spaces and underscores in a name do not count."""
+
+    path: str
+    header: str
+    files: list[str]
+
+    @property
+    def names(self) -> list[str]:
+        return [_comparable(name) for name in next(csv.reader([self.header.replace("\r", "")]))]
+
+    def missing(self, columns: Sequence[str]) -> list[str]:
+        """Those of the columns that the header does not name."""
+        return [column for column in columns if _comparable(column) not in self.names]
+
+    def keeps_order(self, columns: Sequence[str]) -> bool:
+        """Whether those of the columns that the header does name stand at their own places."""
+        names = self.names
+        return all(names.index(own) == at for at, own in enumerate(map(_comparable, columns)) if own in names)
+
+    def read(self, spark: SparkSession, columns: Sequence[str], mode: str = "FAILFAST") -> DataFrame:
+        """The text of the columns, each row's `file`, and in the mode PERMISSIVE any `broken` record's text."""
+        names = self.names
+        schema = ", ".join([*[f"field{at} string" for at in range(len(names))], "broken string"])
+        reader = _reader(spark, ends_with_lf=not self.header.endswith("\r")).option("recursiveFileLookup", True)
+        rows = reader.csv(self.path, schema, mode=mode, columnNameOfCorruptRecord="broken")
+        fields = [F.col(f"field{names.index(_comparable(column))}").alias(column) for column in columns]
+        file = F.col("_metadata.file_path")
+        return rows.where(file.isin(self.files)).select(*fields, file.alias("file"), "broken")
+
+
+def find_layouts(spark: SparkSession, path: str) -> list[Layout]:
+    """The different headers of the files at or under `path`. Only file names and headers reach the caller."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    found = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect()
+    return [Layout(path, header, files) for header, files in sorted(found)]
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files by column position, whatever their headers say. A line that does not fit fails the job."""
-    return spark.read.csv(path, schema=schema, header=True, escape='"', mode="FAILFAST")
+    return _reader(spark).csv(path, schema, mode="FAILFAST")
+
+
+def load_by_header(spark: SparkSession, path: str, schema: StructType, or_by_position: bool = False) -> DataFrame:
+    """Read the columns of `schema` from each file by its own header. A value of another type fails the job.
+
+    A header that lacks a column is an error. With `or_by_position`, files whose headers have other names for some
+    columns are read by position, as long as no name that is recognised contradicts that.
+    """
+    layouts = find_layouts(spark, path)
+    lacking = [layout for layout in layouts if layout.missing(schema.names)]
+    if not layouts or (lacking and or_by_position and all(layout.keeps_order(schema.names) for layout in layouts)):
+        return load_csv(spark, path, schema)
+    if lacking:
+        raise SchemaMismatch(f"{lacking[0].files[0]} has no column {', '.join(lacking[0].missing(schema.names))}")
+    texts = union_all(layout.read(spark, schema.names) for layout in layouts)
+    return texts.select(*[parse(field.name, field.dataType.simpleString()).alias(field.name) for field in schema])
 
 
 def infer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with the names in their header and inferred types. Inference takes one more pass."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    """Read CSV files that have the same header, with its names and inferred types. Inference takes one more pass."""
+    return spark.read.csv(path, inferSchema=True, enforceSchema=False, multiLine=True, **_DIALECT)
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers. Null is an empty field, and the empty string is `""`."""
-    rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+def write_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files with headers."""
+    writer = rows.write.partitionBy(*partition_by).options(lineSep="\n", **_DIALECT)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back exactly what `write_export` wrote."""
-    # Under its default null marker the reader would turn `""` into null too. No text equals this marker.
-    null_marker = uuid4().hex
-    return spark.read.csv(path, schema=schema, multiLine=True, nullValue=null_marker, mode="FAILFAST", **_DIALECT)
+    return _reader(spark, ends_with_lf=True).csv(path, schema, mode="FAILFAST")
+
+
+def _reader(spark: SparkSession, ends_with_lf: bool = False) -> DataFrameReader:
+    """A known line end keeps the line breaks inside a value as they are. One that is detected becomes LF there too."""
+    reader = spark.read.options(multiLine=True, nullValue=_NO_TEXT, **_DIALECT)
+    return reader.option("lineSep", "\n") if ends_with_lf else reader
+
+
+def _comparable(name: str) -> str:
+    return re.sub(r"[\s_﻿]", "", name).lower()

@@ -28,6 +28,11 @@ def new_edition(folder: Folder) -> Iterator[Folder]:
     logger.info("Published %s", edition.path)
 
 
+def has_edition(folder: Folder) -> bool:
+    """Whether anything was published at this folder."""
+    return folder.has(_JOURNAL)
+
+
 def current_edition(folder: Folder) -> Folder:
     """The folder of the last complete edition."""
     record = Journal(folder / _JOURNAL).latest()

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.concurrency import run_together
 from wardflow.functions.text import clean_text
-from wardflow.sources.csv_files import load_csv
+from wardflow.sources.csv_files import load_by_header
+from wardflow.sources.editions import current_edition, has_edition
 from wardflow.sources.files import Folder
-from wardflow.sources.schema import DIMENSIONS, DRUGS, HISTORY, LAB_TESTS, TableSpec
+from wardflow.sources.schema import DIMENSIONS, DRUGS, HISTORY, LAB_TESTS, SchemaMismatch, TableSpec
 from wardflow.sources.tables import Table
 
 # Unlike the warehouse tables, the feeds carry their time of entry and may repeat a row, and stays have text dates.
@@ -34,29 +36,36 @@ INPUT_SCHEMAS = {
 }
 
 
-class SchemaMismatch(ValueError):
-    """An input lacks a declared column or holds it with another type."""
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input with its declared schema, from the first of these that `data_dir` holds.
 
     - `name.parquet`, a file or folder.
-    - `name.csv`, a well-formed file or folder with a header and the columns of the warehouse table, in order.
+    - `name.csv`, a well-formed file or folder. Columns are bound by header, or by position if it has other names.
     - `name`, a stored table, so that every report also runs on a built warehouse.
+    - A CSV export that has the table.
 
-    The last two have no time of entry, which reads as null.
+    CSV files and the warehouse have no time of entry, which reads as null.
     """
     folder = Folder(spark, data_dir)
     if folder.has(f"{name}.parquet"):
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder.path}/{name}.parquet")
     schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+    in_files = StructType([field for field in schema if field.name != "recorded_at"])
     if folder.has(f"{name}.csv"):
-        in_file = StructType([field for field in schema if field.name != "recorded_at"])
-        return load_csv(spark, f"{folder.path}/{name}.csv", in_file).to(schema)
+        return load_by_header(spark, f"{folder.path}/{name}.csv", in_files, or_by_position=True).to(schema)
     if folder.has(name):
         return Table(folder / name).read().to(schema)
-    raise FileNotFoundError(f"{folder.path} has no {name}.parquet, {name}.csv or stored table {name}")
+    if has_edition(folder) and current_edition(folder).has(name):
+        return load_by_header(spark, (current_edition(folder) / name).path, in_files).to(schema)
+    raise FileNotFoundError(f"{folder.path} has no {name}.parquet, {name}.csv, stored table or export of {name}")
+
+
+def read_timed_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a feed for a job that needs its times of entry, and fail if it has none."""
+    feed = read_input(spark, data_dir, name)
+    if any(is_missing for (is_missing,) in feed.select(F.isnull("recorded_at")).take(1)):
+        raise SchemaMismatch(f"{name}: recorded_at is missing, but this job needs the times of entry")
+    return feed
 
 
 def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,14 +79,15 @@ def read_parents(spark: SparkSession, data_dir: str, spec: TableSpec) -> dict[st
 
 
 def read_checked(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Read inputs by name, and fail unless their Parquet files hold all declared columns with their types.
+    """`read_verified` for several inputs at once, by name."""
+    return dict(zip(names, run_together(spark, [partial(read_verified, spark, data_dir, name) for name in names])))
 
-    `read_input` alone saves that look at the files, but would turn a missing column into nulls.
-    """
-    return dict(zip(names, run_together(spark, [partial(_read_checked, spark, data_dir, name) for name in names])))
 
+def read_verified(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input, and fail unless its Parquet files hold all declared columns with their types.
 
-def _read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    `read_input` alone saves that look at the files, but would turn a missing column into nulls.
+    """
     folder, rows = Folder(spark, data_dir), read_input(spark, data_dir, name)
     if not folder.has(f"{name}.parquet"):
         return rows

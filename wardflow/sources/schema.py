@@ -3,6 +3,10 @@
 from dataclasses import dataclass
 
 
+class SchemaMismatch(ValueError):
+    """An input lacks a declared column or holds it with another type."""
+
+
 @dataclass(frozen=True)
 class Field:
     """A column. `max_length` counts code points; `parent` names the table whose key the column points to."""
@@ -92,3 +96,5 @@ HISTORY = _table("patient_history", "ph_id", _PATIENT, _DOCTOR, _NURSE, _text("n
 
 DIMENSIONS = (PATIENTS, DOCTORS, NURSES, CATALOG, ROOMS)
 FACTS = (LAB_TESTS, PRESCRIPTIONS, DRUGS, ADMISSIONS, HISTORY)
+# Prescriptions are only ever derived or delivered; the other facts are also recorded as inputs.
+RECORDED_FACTS = (LAB_TESTS, DRUGS, ADMISSIONS, HISTORY)
