@@ -9,7 +9,8 @@ import pytest
 from tests.support import as_if_large, assert_matches_sql, sample_dir
 from wardflow.cli import batch_jobs
 
-MODULES = "dashboard infection ingest laboratory maintenance people prenatal quality rooms stays tobacco".split()
+MODULES = """dashboard infection ingest integrity laboratory maintenance people prenatal quality rooms stays
+    tobacco""".split()
 JOBS = batch_jobs()
 # A job's statement has its name in capitals, and stands in the `_sql` module beside it.
 STATEMENTS = {

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.plans import (
     assignments,
     dashboard,
+    history_files,
     infection,
     ingest,
+    integrity,
     laboratory,
     maintenance,
     people,
@@ -35,6 +37,8 @@ from wardflow.streaming.wards import alert_on_full_rooms, count_weekly_visits, t
 
 JOB_MODULES = (
     ingest,
+    history_files,
+    integrity,
     maintenance,
     warehouse,
     assignments,

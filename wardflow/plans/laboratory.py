@@ -1,5 +1,8 @@
 """The laboratory's work lists, samples, costs and trends."""
 
+from itertools import accumulate
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from wardflow.operators.joins import lookup
 from wardflow.operators.numbering import sequence_rows
 from wardflow.operators.selection import cap_per_key, one_per_key, pages, sample_n
 from wardflow.plans.views import decided, positives, read_departments, treatable_tests
-from wardflow.sources.inputs import read_input
+from wardflow.sources.inputs import read_input, read_timed_feed
 from wardflow.sources.tables import Table, output_folder
 
 # 2^14 registers: sketches of at most 16 KB, with a standard error of 0.8%.
@@ -33,7 +36,7 @@ def page_positive_tests(
 ) -> DataFrame:
     """Fetch pages of the work list of positive tests, oldest first."""
     tests = positives(read_input(spark, data_dir, "lab_tests")).select("t_id", "p_id", "d_id", "test_date")
-    return pages(tests, [F.asc_nulls_last("test_date"), "t_id"], page_size, first_page, n_pages)
+    return pages(tests, [F.isnull("test_date"), "test_date", "t_id"], page_size, first_page, n_pages)
 
 
 def sample_positive_tests(spark: SparkSession, data_dir: str, n: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -87,6 +90,33 @@ def rolling_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.withColumn("rate_7d", F.col("positive_7d") / F.col("n_7d"))
 
 
+def care_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per test code where care breaks off: how many patients were tested, positive, treated, retested and cleared.
+
+    Each count is among the patients of the one before. Treated means any drug handed out for that code, retested a test
+    after the day of the first positive, and cleared that the latest test is negative. Only dated tests whose result is
+    exactly Positive or Negative count.
+    """
+    case = ["p_id", "loinc"]
+    feed = decided(read_input(spark, data_dir, "lab_tests")).where(present("p_id", "test_date"))
+    codes = read_input(spark, data_dir, "test_catalog").select("l_id", "loinc").where(present("loinc"))
+    tests = lookup(feed.select("t_id", "p_id", "l_id", "test_date", "is_positive"), codes, "l_id", "inner")
+    histories = tests.groupBy(case).agg(
+        F.min(F.when(F.col("is_positive"), F.col("test_date"))).alias("first_positive"),
+        F.max(F.struct("test_date", "t_id", "is_positive")).alias("latest"),
+    )
+    treated = read_input(spark, data_dir, "drugs").select(*case, F.lit(True).alias("has_drug")).distinct()
+    steps = {
+        "n_tested": F.lit(True),
+        "n_positive": F.isnotnull("first_positive"),
+        "n_treated": F.isnotnull("has_drug"),
+        "n_retested": F.col("latest.test_date") > F.col("first_positive"),
+        "n_cleared": ~F.col("latest.is_positive"),
+    }
+    counts = [F.count_if(reached).alias(name) for name, reached in zip(steps, accumulate(steps.values(), and_))]
+    return histories.join(treated, case, "left").groupBy("loinc").agg(*counts)
+
+
 def approx_patients_tested(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the distinct patients tested per ordering department and week, with all subtotals.
 
@@ -108,7 +138,7 @@ def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each estimate is one of the actual delays. Results entered before their day count, with a negative delay.
     """
-    feed = read_input(spark, data_dir, "lab_tests").where(present("l_id", "test_date"))
+    feed = read_timed_feed(spark, data_dir, "lab_tests").where(present("l_id", "test_date"))
     tests = feed.selectExpr("t_id", "l_id", "recorded_at - CAST(test_date AS timestamp_ntz) AS delay").distinct()
     delays = F.percentile_approx("delay", [pct / 100 for pct in DELAY_PERCENTILES], DELAY_ACCURACY)
     summary = tests.groupBy("l_id").agg(F.count("*").alias("n"), delays.alias("delay"))

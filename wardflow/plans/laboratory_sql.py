@@ -33,3 +33,19 @@ FROM (
 )
 WINDOW last_week AS (PARTITION BY loinc ORDER BY test_date RANGE INTERVAL 6 DAYS PRECEDING)
 """
+
+CARE_CASCADE = """
+WITH cases AS (
+    SELECT loinc, bool_or(test_result = 'Positive') AS positive,
+        positive AND EXISTS (FROM drugs WHERE drugs.p_id = t.p_id AND drugs.loinc = c.loinc) AS treated,
+        max(test_date) > min(test_date) FILTER (test_result = 'Positive') AS retested,
+        last(test_result ORDER BY test_date, t_id) = 'Negative' AS cleared
+    FROM lab_tests t JOIN test_catalog c USING (l_id)
+    WHERE test_result IN ('Positive', 'Negative') AND p_id IS NOT NULL AND test_date IS NOT NULL AND loinc IS NOT NULL
+    GROUP BY t.p_id, c.loinc
+)
+SELECT loinc, count(*) AS n_tested, count(*) FILTER (positive) AS n_positive, count(*) FILTER (treated) AS n_treated,
+    count(*) FILTER (treated AND retested) AS n_retested,
+    count(*) FILTER (treated AND retested AND cleared) AS n_cleared
+FROM cases GROUP BY loinc
+"""

@@ -7,6 +7,7 @@ from wardflow.functions.columns import ColumnOrName, as_column, present
 from wardflow.functions.rules import first_match, range_label
 from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import share_within_group
+from wardflow.operators.joins import nearest_event
 from wardflow.operators.numbering import sequence_rows
 from wardflow.operators.scorecard import (
     AnswerPoints,
@@ -19,6 +20,7 @@ from wardflow.operators.scorecard import (
     SomeOf,
     failed_columns,
 )
+from wardflow.operators.selection import first_per_key
 from wardflow.sources.inputs import read_input
 from wardflow.sources.tables import Table, output_folder
 
@@ -156,6 +158,22 @@ def risk_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_bands.agg(F.count("*").alias("n"), F.count_distinct("p_id").alias("n_patients"))
 
 
+def high_risk_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the people screened as high risk with their next visit, to find those who were never seen afterwards.
+
+    A person's first such form counts, and a visit on its day already follows it. Without a visit, `ph_id` and
+    `wait_days` are null. The score is educational and is not a diagnosis.
+    """
+    forms = _read_scored(spark, data_dir).where(present("p_id") & (_label("raw_score") == SCORECARD.bands[-1].label))
+    first = first_per_key(forms.select("p_id", "q_id", "submitted_at"), "p_id", ["submitted_at", "q_id"])
+    screened = first.select("p_id", "q_id", F.col("submitted_at").cast("date").alias("screened_date"))
+    history = read_input(spark, data_dir, "patient_history")
+    visits = history.selectExpr("p_id", "note_date AS event_day", "ph_id AS event_id")
+    followed = nearest_event(screened, visits, "p_id", "screened_date", "on_or_after", one_row_per_key=True)
+    wait = F.datediff("event_day", "screened_date").alias("wait_days")
+    return followed.select(*screened.columns, F.col("event_id").alias("ph_id"), wait)
+
+
 def _read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_forms(read_input(spark, data_dir, "questionnaires").where(HEIGHT.passes() & WEIGHT.passes()))
 

@@ -86,3 +86,12 @@ FROM (
     FROM {SCORED_FORMS} WHERE p_id IS NOT NULL
 ) WHERE from_label IS NOT NULL GROUP BY ALL
 """
+
+HIGH_RISK_FOLLOW_UP = f"""
+SELECT form.p_id, q_id, screened_date, ph_id, (note_date - screened_date)::INT AS wait_days
+FROM (
+    SELECT p_id, q_id, submitted_at::DATE AS screened_date FROM {SCORED_FORMS} WHERE total > 64 AND p_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY p_id ORDER BY submitted_at, q_id) = 1
+) form LEFT JOIN patient_history visit ON visit.p_id = form.p_id AND note_date >= screened_date
+QUALIFY row_number() OVER (PARTITION BY form.p_id ORDER BY note_date, ph_id) = 1
+"""

@@ -1,4 +1,7 @@
-"""Audits of the raw tables. Each returns the offending rows, so an empty result means a clean table."""
+"""Audits of the raw tables. Each returns the offending rows, so an empty result means a clean table.
+
+An input that lacks a column fails the audit, since its nulls would pass every check.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +13,12 @@ from wardflow.functions.text import comparable_name
 from wardflow.operators.constraints import check_foreign_key, check_primary_key, check_types
 from wardflow.operators.counting import count_having, crosstab
 from wardflow.operators.intervals import runs_above
-from wardflow.operators.joins import lookup, measured, union_all
+from wardflow.operators.joins import lookup, union_all
+from wardflow.operators.skew import KeySample
 from wardflow.plans.policy import DEFAULT_POLICY, MAX_AGE
-from wardflow.plans.views import positives, read_departments, read_stays
+from wardflow.plans.views import departments, positives, with_stay_dates
 from wardflow.sources.deliveries import line_content
-from wardflow.sources.inputs import read_input
+from wardflow.sources.inputs import read_verified
 from wardflow.sources.schema import ADMISSIONS, DIMENSIONS, DRUGS, HISTORY, LAB_TESTS
 
 
@@ -25,12 +29,12 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     findings = []
     for name in ("lab_tests", "patient_history", "questionnaires"):
-        feed = read_input(spark, data_dir, name)
+        feed = read_verified(spark, data_dir, name)
         key = feed.columns[0]
         repeated = check_primary_key(feed, key)
         findings.append(repeated.selectExpr(f"'{name}' AS source_name", f"string({key}) AS key_text", "*").drop(key))
 
-    lines = read_input(spark, data_dir, "csv_lines").where("line_no != 1").withColumn("record", line_content())
+    lines = read_verified(spark, data_dir, "csv_lines").where("line_no != 1").withColumn("record", line_content())
     records = lines.selectExpr(
         "concat('csv:', kind) AS source_name", "nullif(substring_index(record, ',', 1), '') AS key_text", "record"
     )
@@ -42,7 +46,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each parent is joined once, against all of its children. Repeats are removed afterwards, among the few orphans.
     """
-    facts = {spec: read_input(spark, data_dir, spec.name) for spec in (LAB_TESTS, ADMISSIONS, HISTORY)}
+    facts = {spec: read_verified(spark, data_dir, spec.name) for spec in (LAB_TESTS, ADMISSIONS, HISTORY)}
     orphans = []
     for parent in DIMENSIONS:
         pointers = union_all(
@@ -50,7 +54,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
             for spec, rows in facts.items()
             if parent.key in spec.foreign_keys
         )
-        missing = check_foreign_key(pointers, read_input(spark, data_dir, parent.name), parent.key)
+        missing = check_foreign_key(pointers, read_verified(spark, data_dir, parent.name), parent.key)
         orphans.append(missing.withColumnRenamed(parent.key, "missing_id").withColumn("column_name", F.lit(parent.key)))
     by_missing_id = union_all(orphans).groupBy("table_name", "column_name", "missing_id")
     return by_missing_id.agg(F.count_distinct("row_id").alias("n_rows"), F.min("row_id").alias("first_row_id"))
@@ -59,7 +63,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that would not fit the declared lengths and types of the warehouse."""
     findings = [
-        check_types(read_input(spark, data_dir, spec.name), spec).selectExpr(f"'{spec.name}' AS table_name", "*")
+        check_types(read_verified(spark, data_dir, spec.name), spec).selectExpr(f"'{spec.name}' AS table_name", "*")
         for spec in (*DIMENSIONS, LAB_TESTS, DRUGS, ADMISSIONS, HISTORY)
     ]
     return union_all(findings).distinct()
@@ -70,11 +74,11 @@ def department_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An unknown id or a missing department on either side is no mismatch; `foreign_key_orphans` finds the unknown ids.
     """
-    admissions = read_input(spark, data_dir, "admissions").select(ADMISSIONS.key, *ADMISSIONS.foreign_keys)
-    located = admissions
+    admissions = read_verified(spark, data_dir, "admissions").select(ADMISSIONS.key, *ADMISSIONS.foreign_keys)
+    located, sample = admissions, KeySample(admissions, *ADMISSIONS.foreign_keys)
     for key, parent in ADMISSIONS.foreign_keys.items():
-        homes = read_departments(spark, data_dir, parent).withColumnRenamed("department", f"{key}_department")
-        located = lookup(located, homes, key, sample_from=admissions)
+        homes = departments(read_verified(spark, data_dir, parent)).withColumnRenamed("department", f"{key}_department")
+        located = lookup(located, homes, key, sample_from=sample)
     parties = [
         F.struct(
             F.lit(party).alias("party"),
@@ -99,7 +103,7 @@ def staff_over_cap(spark: SparkSession, data_dir: str, cap: int = DEFAULT_POLICY
         "visit_nurse": ("patient_history", "n_id"),
     }
     contacts = union_all(
-        read_input(spark, data_dir, table).selectExpr(f"'{duty}' AS duty", f"{staff} AS staff_id", "p_id")
+        read_verified(spark, data_dir, table).selectExpr(f"'{duty}' AS duty", f"{staff} AS staff_id", "p_id")
         for duty, (table, staff) in duties.items()
     )
     caseloads = contacts.where(present("staff_id", "p_id")).distinct()
@@ -116,7 +120,7 @@ def patient_age_conflicts(spark: SparkSession, data_dir: str, year: int = REPORT
             (~age.between(implied_age - 1, implied_age + 1), "age_mismatch"),
         ]
     )
-    patients = read_input(spark, data_dir, "patients").withColumn("implied_age", year - F.year("birthdate"))
+    patients = read_verified(spark, data_dir, "patients").withColumn("implied_age", year - F.year("birthdate"))
     return patients.select("p_id", "age", "implied_age", problem.alias("problem")).where(present("problem"))
 
 
@@ -126,7 +130,7 @@ def duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     Each of their registrations gets the lowest id as `master_id`. A blank name or a missing birthdate matches nobody.
     """
     person = ["name", "birthdate"]
-    patients = read_input(spark, data_dir, "patients").withColumn("name", comparable_name("patient_name"))
+    patients = read_verified(spark, data_dir, "patients").withColumn("name", comparable_name("patient_name"))
     identified = patients.select("p_id", *person).where("name != '' AND birthdate IS NOT NULL")
     people = identified.groupBy(person).agg(F.min("p_id").alias("master_id"), F.count("*").alias("n_records"))
     return lookup(identified, people.where("n_records > 1"), person, "inner").drop(*person)
@@ -137,10 +141,10 @@ def reconcile_positives_with_drugs(spark: SparkSession, data_dir: str) -> DataFr
 
     Returns the pairs whose counts differ: a missed treatment, a drug without a positive, or just another number.
     """
-    drugs = read_input(spark, data_dir, "drugs").select("p_id", "loinc")
-    catalog = read_input(spark, data_dir, "test_catalog").select("l_id", "loinc")
-    dispensed_for = catalog.join(measured(drugs.select("loinc").distinct()), "loinc", "left_semi")
-    feed = positives(read_input(spark, data_dir, "lab_tests")).select("t_id", "p_id", "l_id")
+    drugs = read_verified(spark, data_dir, "drugs").select("p_id", "loinc")
+    catalog = read_verified(spark, data_dir, "test_catalog").select("l_id", "loinc")
+    dispensed_for = catalog.join(drugs.select("loinc").distinct(), "loinc", "left_semi")
+    feed = positives(read_verified(spark, data_dir, "lab_tests")).select("t_id", "p_id", "l_id")
     results = lookup(feed, dispensed_for, "l_id", "inner").drop("l_id").distinct()
 
     records = union_all([results.withColumn("is_drug", F.lit(False)), drugs.withColumn("is_drug", F.lit(True))])
@@ -152,4 +156,4 @@ def reconcile_positives_with_drugs(spark: SparkSession, data_dir: str) -> DataFr
 
 def double_booked_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which one patient has several stays at once, which bills and bed counts would double."""
-    return runs_above(read_stays(spark, data_dir), "p_id", limit=1)
+    return runs_above(with_stay_dates(read_verified(spark, data_dir, "admissions")), "p_id", limit=1)

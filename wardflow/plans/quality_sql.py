@@ -2,7 +2,7 @@
 
 from wardflow.plans.common_sql import CSV_LINES, DOCTORS, NURSES, PATIENTS, ROOMS, STAYS, TESTS, iso_date
 
-_KEYS = {
+KEYS = {
     "patients": "p_id",
     "doctors": "d_id",
     "nurses": "n_id",
@@ -14,12 +14,12 @@ _KEYS = {
     "patient_history": "ph_id",
     "questionnaires": "q_id",
 }
-_PARENTS = {
+PARENTS = {
     "lab_tests": ("patients", "doctors", "test_catalog"),
     "admissions": ("patients", "doctors", "nurses", "rooms"),
     "patient_history": ("patients", "doctors", "nurses"),
 }
-_LENGTHS = {
+LENGTHS = {
     "patients": {"patient_name": 100, "gender": 10, "department": 100},
     "doctors": {"doctor_name": 100, "department": 100, "contact": 50},
     "nurses": {"nurse_name": 100, "department": 100, "contact": 50},
@@ -39,8 +39,8 @@ PRIMARY_KEY_VIOLATIONS = " UNION ALL ".join(
         """,
         *[
             f"""
-            SELECT '{feed}', {_KEYS[feed]}::VARCHAR, count(*), count(DISTINCT whole_row)
-            FROM {feed} whole_row GROUP BY {_KEYS[feed]} HAVING count(*) > 1
+            SELECT '{feed}', {KEYS[feed]}::VARCHAR, count(*), count(DISTINCT whole_row)
+            FROM {feed} whole_row GROUP BY {KEYS[feed]} HAVING count(*) > 1
             """
             for feed in ("lab_tests", "patient_history", "questionnaires")
         ],
@@ -49,11 +49,11 @@ PRIMARY_KEY_VIOLATIONS = " UNION ALL ".join(
 
 FOREIGN_KEY_ORPHANS = " UNION ALL ".join(
     f"""
-    SELECT '{child}' AS table_name, '{_KEYS[parent]}' AS column_name, {_KEYS[parent]} AS missing_id,
-        count(DISTINCT {_KEYS[child]}) AS n_rows, min({_KEYS[child]}) AS first_row_id
-    FROM {child} ANTI JOIN {parent} USING ({_KEYS[parent]}) WHERE missing_id IS NOT NULL GROUP BY missing_id
+    SELECT '{child}' AS table_name, '{KEYS[parent]}' AS column_name, {KEYS[parent]} AS missing_id,
+        count(DISTINCT {KEYS[child]}) AS n_rows, min({KEYS[child]}) AS first_row_id
+    FROM {child} ANTI JOIN {parent} USING ({KEYS[parent]}) WHERE missing_id IS NOT NULL GROUP BY missing_id
     """
-    for child, parents in _PARENTS.items()
+    for child, parents in PARENTS.items()
     for parent in parents
 )
 
@@ -61,11 +61,11 @@ DECLARED_TYPE_VIOLATIONS = " UNION ".join(
     [
         *[
             f"""
-            SELECT '{table}' AS table_name, {_KEYS[table]} AS row_id, '{column}' AS column_name,
+            SELECT '{table}' AS table_name, {KEYS[table]} AS row_id, '{column}' AS column_name,
                 'too_long' AS problem, length({column})::INT AS n_chars
             FROM {table} WHERE length({column}) > {limit}
             """
-            for table, limits in _LENGTHS.items()
+            for table, limits in LENGTHS.items()
             for column, limit in limits.items()
         ],
         *[

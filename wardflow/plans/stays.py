@@ -18,11 +18,14 @@ PROMPT_ADMISSION_DAYS = 1
 
 def clamp_stays(spark: SparkSession, data_dir: str, policy: CarePolicy = DEFAULT_POLICY) -> DataFrame:
     """Fit every stay to the reporting quarter and to six days, closing out those that start in its last week."""
-    return _clamp(read_stays(spark, data_dir), policy, "close_out")
+    return _clamp(read_stays(spark, data_dir), policy, "close_out").drop("outside_period")
 
 
 def clamp_stays_strictly(spark: SparkSession, data_dir: str, policy: CarePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Fit every stay to the reporting quarter and to six days, so that none is lengthened or left reversed."""
+    """Fit every stay to the reporting quarter and to six days, so that none is lengthened or left reversed.
+
+    A stay that lies wholly `outside_period` shrinks to no days at the quarter's edge, and should not be counted there.
+    """
     return _clamp(read_stays(spark, data_dir), policy, "strict").drop("reversed")
 
 
@@ -120,11 +123,13 @@ def continuity_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clamp(stays: DataFrame, policy: CarePolicy, mode: str) -> DataFrame:
-    admission, discharge = clamp_stay(START, END, policy.period, policy.max_stay_days, mode)
+    period = policy.period
+    admission, discharge = clamp_stay(START, END, period, policy.max_stay_days, mode)
     return stays.select(
         "a_id",
         admission.alias(START),
         discharge.alias(END),
         ((admission != F.col(START)) | (discharge != F.col(END))).alias("changed"),
         (discharge < admission).alias("reversed"),
+        ((F.greatest(START, END) < period.first) | (F.least(START, END) > period.last)).alias("outside_period"),
     )

@@ -12,7 +12,8 @@ FROM (SELECT a_id, a, d FROM {STAYS})
 CLAMP_STAYS_STRICTLY = f"""
 SELECT a_id, least(greatest(a, DATE '2025-01-01'), DATE '2025-03-31') AS admission_date,
     least(greatest(d, admission_date), admission_date + 6, DATE '2025-03-31') AS discharge_date,
-    admission_date <> a OR discharge_date <> d AS changed
+    admission_date <> a OR discharge_date <> d AS changed,
+    greatest(a, d) < DATE '2025-01-01' OR least(a, d) > DATE '2025-03-31' AS outside_period
 FROM (SELECT a_id, a, d FROM {STAYS})
 """
 
