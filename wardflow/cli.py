@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,11 +70,11 @@ STREAMS = {
 OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, date: date.fromisoformat}
 
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take a session, by name."""
+def batch_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the modules that take a session, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and name[0] != "_" and "spark" in inspect.signature(job).parameters
     }
@@ -82,15 +83,25 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = argparse.ArgumentParser("wardflow", description="Hospital and public-health analytics on PySpark.")
+    run_command(parser, batch_jobs().values(), STREAMS, arguments)
+
+
+def run_command(
+    parser: argparse.ArgumentParser,
+    jobs: Iterable[Callable],
+    streams: Iterable[Callable] = (),
+    arguments: Sequence[str] | None = None,
+) -> None:
+    """Give `parser` one command per job, whose options are the job's parameters, and run the one that is named."""
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def command_for(job: Callable) -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         return commands.add_parser(job.__name__, help=text.splitlines()[0].replace("%", "%%"), description=text)
 
-    for job in batch_jobs().values():
+    for job in jobs:
         _add_batch_options(command_for(job), job)
-    for job in STREAMS:
+    for job in streams:
         _add_stream_options(command_for(job), job)
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
