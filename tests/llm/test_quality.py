@@ -43,7 +43,7 @@ def test_averaged_shards_learn_three_classes_from_the_endings_of_unseen_words(sp
 
 def test_grams_are_of_characters_and_stay_inside_words():
     n_trigrams, n_others = len(["_éa", "éa_", "_b_"]), len(["éa", "b", "éa b", "end"])
-    assert len(features("éa \n b".encode(), Settings(char_grams=(3,)))) == n_trigrams + n_others
+    assert sum(map(len, features("éa \n b".encode(), Settings(char_grams=(3,))))) == n_trigrams + n_others
 
 
 def test_odd_rows_and_labels(spark):
@@ -63,3 +63,10 @@ def test_without_examples_nothing_is_rejected(spark):
         classifier = train_classifier(known, spark.createDataFrame([], LABELS), "quality")
         assert [score for (score,) in docs.select(classifier.probability("text")).collect()] == [0.5, 0.5]
         assert classifier.keep(docs, 0.7).count() == 2
+
+
+def test_stammering_is_recognised_in_unseen_words(spark):
+    texts = [" ".join(word for word in prose(20, at).split() for _ in range(1 if at % 2 else 9)) for at in range(200)]
+    docs, labels = numbered(spark, texts), spark.createDataFrame([(at, at % 2) for at in range(40)], LABELS)
+    kept = train_classifier(docs, labels, "quality", Settings(steps=500)).keep(docs, 0.7)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 200, 2))

@@ -6,8 +6,9 @@ common start, and their parameters are averaged (Zinkevich et al., 2010). Scorin
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -25,6 +26,8 @@ logger = logging.getLogger(__name__)
 
 MULTIPLIER = np.uint32(0x9E3779B1)
 SPACE = ord(" ")
+DITTO = "\N{DITTO MARK}".encode()
+WORDS_PER_PORTION = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,11 @@ class Classifier:
         logits, bias, settings = np.ascontiguousarray((self.embeddings @ self.output).T), self.bias, self.settings
 
         def of_text(text: bytes) -> float:
-            return _softmax(logits.take(features(text, settings), axis=1).mean(axis=1, dtype=np.float64) + bias)[label]
+            sums, n_features = np.zeros(len(logits)), 0
+            for portion in features(text, settings):
+                sums += logits.take(portion, axis=1).sum(axis=1)
+                n_features += len(portion)
+            return _softmax(sums / n_features + bias)[label]
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
@@ -117,23 +124,36 @@ def train_classifier(
     return Classifier(settings, *averages, n_examples)
 
 
-def features(text: bytes, settings: Settings) -> np.ndarray:
-    """The bucket of every word, pair of words and character n-gram of a text, and one that marks its end.
+def features(text: bytes, settings: Settings) -> Iterator[np.ndarray]:
+    """The bucket of every word, pair of words and character n-gram of a text, and one that marks its end, in portions.
 
-    An n-gram lies inside one word and the spaces around it. All pairs of a word with itself share a bucket, so that
-    stammering is learned once and not word by word.
+    An n-gram lies inside one word and the spaces around it. A word that repeats the one before it reads as a ditto
+    mark, so that stammering is learned once and not word by word.
     """
-    words = text.split()
+
+    def buckets(*hashes: np.ndarray) -> np.ndarray:
+        return (np.concatenate(hashes) * MULTIPLIER) >> (32 - settings.bucket_bits)
+
+    words = [DITTO if word == before else word for before, word in pairwise([b"", *text.split()])]
     singles = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
-    hashes = [np.ones(1, np.uint32), singles, singles[1:] - singles[:-1]]
-    chars = np.frombuffer(b" ".join([b"", *words, b""]).decode().encode("utf-32-le"), "<u4")
-    grams, in_one_word = chars, np.ones(len(chars), bool)
-    for size in range(2, max(settings.char_grams, default=0) + 1):
-        grams = grams[:-1] * MULTIPLIER + chars[size - 1 :]
-        in_one_word = in_one_word[:-1] & (size == 2 or chars[size - 2 : -1] != SPACE)
-        if size in settings.char_grams:
-            hashes.append(grams[in_one_word])
-    return (np.concatenate(hashes) * MULTIPLIER) >> (32 - settings.bucket_bits)
+    yield buckets(np.ones(1, np.uint32), singles, singles[:-1] * MULTIPLIER + singles[1:])
+    for start in range(0, len(words), WORDS_PER_PORTION):
+        spaced = b" ".join([b"", *words[start : start + WORDS_PER_PORTION], b""])
+        grams = chars = np.frombuffer(spaced.decode().encode("utf-32-le"), "<u4")
+        in_one_word = np.ones(len(chars), bool)
+        for size in range(2, max(settings.char_grams, default=0) + 1):
+            grams = grams[:-1] * MULTIPLIER + chars[size - 1 :]
+            in_one_word = in_one_word[:-1] & (size == 2 or chars[size - 2 : -1] != SPACE)
+            if size in settings.char_grams:
+                yield buckets(grams[in_one_word])
+
+
+def _bag(text: bytes, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets of a text's features, and the share of each."""
+    portions = [np.unique(portion, return_counts=True) for portion in features(text, settings)]
+    found, counts = map(np.concatenate, zip(*portions))
+    buckets, places = np.unique(found, return_inverse=True)
+    return buckets, (np.bincount(places, counts) / counts.sum()).astype(np.float32)
 
 
 def _untrained(settings: Settings) -> Classifier:
@@ -157,8 +177,7 @@ def _descend(texts: Sequence[bytes], labels: Sequence[int], settings: Settings)
 
     The step on the embeddings is scaled so that it moves a long text's average as far as a short one's.
     """
-    bags = [np.unique(features(text, settings), return_counts=True) for text in texts]
-    bags = [(buckets, (counts / counts.sum()).astype(np.float32)) for buckets, counts in bags]
+    bags = [_bag(text, settings) for text in texts]
     random = np.random.default_rng(settings.seed)
     epochs = [random.permutation(len(bags)) for _ in range(ceil(settings.steps / len(bags)))]
     order = np.concatenate(epochs)
