@@ -68,12 +68,12 @@ class _BlockParser(HTMLParser):
         self._open, self._pieces, self._link_chars = Counter(), [], 0
         # The element in which the open link began. A link that is never closed ends with it.
         self._link_holder: Element | None = None
-        # The element whose content is being passed over, and how many of its kind are open inside it.
-        self._skipped_tag, self._skipped_depth = "", 0
+        # The element whose content is being passed over, if any, and what is open inside it.
+        self._skipped, self._open_in_skipped = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipped_depth:
-            self._skipped_depth += tag == self._skipped_tag
+        if self._skipped:
+            self._open_in_skipped[tag] += 1
         elif tag in BLOCKS:
             self._end_block()
             while tag in ENDED_BY.get(self._current.tag, ()):
@@ -85,13 +85,15 @@ class _BlockParser(HTMLParser):
         elif tag in VOID:
             self._pieces.append(" " if tag == "br" else "")
         elif tag in UNSEEN or (attrs and is_hidden(dict(attrs))):
-            self._skipped_tag, self._skipped_depth = tag, 1
+            self._skipped, self._open_in_skipped = tag, Counter()
         elif tag == "a":
             self._link_holder = self._current if "href" in dict(attrs) else None
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped_depth:
-            self._skipped_depth -= tag == self._skipped_tag
+        if self._skipped and self._open_in_skipped[tag]:
+            self._open_in_skipped[tag] -= 1
+        elif tag == self._skipped:
+            self._skipped = ""
         elif tag == "a":
             self._link_holder = None
         elif tag in BLOCKS:
@@ -101,7 +103,7 @@ class _BlockParser(HTMLParser):
                 self._end_element()
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped_depth:
+        if not self._skipped:
             self._pieces.append(data)
             if self._link_holder:
                 self._link_chars += len(" ".join(data.split()))
@@ -119,6 +121,7 @@ class _BlockParser(HTMLParser):
             self._pieces, self._link_chars = [], 0
 
     def _end_element(self) -> None:
+        self._skipped = ""
         if self._link_holder is self._current:
             self._link_holder = None
         self._current.end = len(self.blocks)

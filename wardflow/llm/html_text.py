@@ -4,15 +4,13 @@ The first pass judges each block alone. Running text is long and rich in stop wo
 has hardly any stop words. What is too short to tell is left open, and in the second pass takes the verdict of the
 nearest decided blocks before and after it.
 
-Markup shifts the rules where a page has any to offer. Menus, notices, comments and the like that are marked as such
-are boilerplate whatever they say, and inside a marked article only a crowd of links is.
+Markup shifts the rules where a page has any to offer (see `html_zones`). Notices and comments read like running text,
+so those that are marked as such are bad whatever they say, and inside a marked article only a crowd of links is.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import ColumnOrName
 from wardflow.llm.corpus import text_or_empty
-from wardflow.llm.html_blocks import HEADINGS, Block, Element, is_hidden, split_blocks
+from wardflow.llm.html_blocks import HEADINGS, Block, split_blocks
+from wardflow.llm.html_zones import find_candidates
 
 # The most frequent function words of English, German, French and Spanish, one language to a line or two.
 STOP_WORDS = frozenset(
@@ -31,18 +30,7 @@ STOP_WORDS = frozenset(
     au aux avec ce dans de des du elle en est et il je la le les mais ne nous par pas plus pour que qui sont sur un une
     al como con del el este las lo los más no o para pero por se su sus una y""".split()
 )
-# Elements, ARIA roles, and words in a class or id that mark boilerplate.
-BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header legal login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Beginnings of class names that describe the page, such as `has-sidebar`, and not the element.
-STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 PUNCTUATION = ".,;:!?\"'()"
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(frozen=True)
@@ -50,8 +38,8 @@ class Rules:
     """The thresholds of the first pass.
 
     A block is bad if over `max_link_density` of it is links, or in a marked article over `max_article_link_density`.
-    Otherwise one under `short_chars` is left open. A longer one is bad below `low_stop_density`, good from
-    `long_chars` and `high_stop_density`, and else likely.
+    Otherwise it takes `long_chars` to decide one: as good from `high_stop_density`, as bad below `low_stop_density`.
+    The rest are left open, and count as likely from `short_chars` and `low_stop_density`.
     """
 
     short_chars: int = 70
@@ -70,15 +58,6 @@ class _Verdict(Enum):
     BAD = auto()
 
 
-class _Zone(Enum):
-    UNMARKED = auto()
-    MAIN = auto()
-    ARTICLE = auto()
-    # The header of an article, of which only the headings belong to the text.
-    TITLE = auto()
-    BOILERPLATE = auto()
-
-
 def main_text(html: ColumnOrName, rules: Rules = Rules(), separator: str = "\n") -> Column:
     """The blocks of `main_blocks`, joined by `separator`.
 
@@ -96,8 +75,7 @@ def main_text(html: ColumnOrName, rules: Rules = Rules(), separator: str = "\n")
 def main_blocks(html: str, rules: Rules = Rules()) -> list[str]:
     """The texts of a page's good blocks in order, with references decoded and white space as single spaces."""
     blocks, elements = split_blocks(html)
-    zones = _zones(blocks, elements)
-    numbers, is_marked = _candidates(blocks, [zones[block.element] for block in blocks])
+    numbers, is_marked = find_candidates(blocks, elements)
     verdicts = {number: _judge(blocks[number], is_marked, rules) for number in numbers}
     if not is_marked:
         # Without an article to bound the text, marked boilerplate does so, and something has to be its core.
@@ -123,7 +101,9 @@ def _judge(block: Block, is_marked: bool, rules: Rules) -> _Verdict:
     stop_density = sum([word.strip(PUNCTUATION) in rules.stop_words for word in words]) / len(words)
     if stop_density >= rules.high_stop_density and length >= rules.long_chars:
         return _Verdict.GOOD
-    return _Verdict.LIKELY if is_marked or stop_density >= rules.low_stop_density else _Verdict.BAD
+    if is_marked or stop_density >= rules.low_stop_density:
+        return _Verdict.LIKELY
+    return _Verdict.BAD if length >= rules.long_chars else _Verdict.SHORT
 
 
 def _last_decided(verdicts: dict[int, _Verdict], order: Iterable[int]) -> dict[int, int | None]:
@@ -164,61 +144,3 @@ def _is_kept(
     neighbour = blocks[before if good_before else after].element
     container = neighbour.parent or neighbour
     return container.start <= number < container.end or tag == "h1"
-
-
-def _candidates(blocks: Sequence[Block], zones: Sequence[_Zone]) -> tuple[list[int], bool]:
-    """The numbers of the blocks to be judged, and whether they are a marked article with the page's title.
-
-    A mark is believed if it covers a quarter of the unlinked text outside boilerplate, since teasers are articles too.
-    """
-    zones = [
-        (_Zone.ARTICLE if block.element.tag in HEADINGS else _Zone.BOILERPLATE) if zone is _Zone.TITLE else zone
-        for block, zone in zip(blocks, zones)
-    ]
-    outside = [number for number, zone in enumerate(zones) if zone is not _Zone.BOILERPLATE]
-
-    def chars(numbers: list[int]) -> int:
-        return sum(len(blocks[number].text) - blocks[number].link_chars for number in numbers)
-
-    for marks in ((_Zone.ARTICLE,), (_Zone.ARTICLE, _Zone.MAIN)):
-        marked = [number for number in outside if zones[number] in marks]
-        has_title = any(blocks[number].element.tag == "h1" for number in marked)
-        if marked and (has_title or 4 * chars(marked) >= chars(outside)):
-            titles = [number for number in outside if number < marked[0] and blocks[number].element.tag == "h1"]
-            return marked if has_title else titles[-1:] + marked, True
-    return outside, False
-
-
-def _zones(blocks: Sequence[Block], elements: Sequence[Element]) -> dict[Element | None, _Zone]:
-    """What the markup says of each element, which is what it says of its parent unless it has a mark of its own."""
-    chars = [0, *accumulate(len(block.text) for block in blocks)]
-    titles = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
-    zones = {None: _Zone.UNMARKED}
-    for element in elements:
-        zone, tag, names = zones[element.parent], element.tag, _names(element)
-        marks = (names & BOILERPLATE_WORDS) | ({tag} & BOILERPLATE_TAGS)
-        # Sites wrap the whole page in a form, or in a box that is named after one of its parts.
-        has_title = titles[element.end] > titles[element.start]
-        is_wrapper = has_title and 2 * (chars[element.end] - chars[element.start]) > chars[-1] and "header" not in marks
-        if zone is _Zone.BOILERPLATE or (element.attributes and is_hidden(element.attributes)):
-            zone = _Zone.BOILERPLATE
-        elif marks == {"header"} and zone is not _Zone.UNMARKED:
-            zone = _Zone.TITLE if zone is not _Zone.MAIN else zone
-        elif marks and not is_wrapper and tag not in ("html", "body", "main"):
-            zone = _Zone.BOILERPLATE
-        elif tag == "article" or element.attributes.get("itemprop") == "articleBody":
-            zone = _Zone.ARTICLE
-        elif zone is _Zone.UNMARKED and "main" in (tag, element.attributes.get("role")):
-            zone = _Zone.MAIN
-        zones[element] = zone
-    return zones
-
-
-def _names(element: Element) -> set[str]:
-    """The words of an element's class, id and role. The id of a heading or section often just repeats its text."""
-    if not element.attributes:
-        return set()
-    sources = ("class", "role") if element.tag in HEADINGS else ("class", "role", "id")
-    names = " ".join(element.attributes.get(source) or "" for source in sources).split()
-    own = " ".join(name for name in names if not name.startswith(STATE_PREFIXES))
-    return {word.lower() for word in _NAME_WORD.findall(own)}
