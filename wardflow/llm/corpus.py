@@ -36,7 +36,7 @@ def row_key(rows: DataFrame, id_col: str) -> Column:
     missing or was given twice.
     """
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
-    content = F.hash(*[part for column in columns for part in (column.isNull(), column.cast("string"))])
+    content = F.xxhash64(*[part for column in columns for part in (column.isNull(), column.cast("string"))])
     return F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), content.alias("content"))
 
 

@@ -34,7 +34,7 @@ def link_embeddings(
     rows: DataFrame,
     threshold: float = 0.98,
     group_col: str | None = None,
-    cell_size: int = 1024,
+    cell_size: int = 2048,
     tile_size: int = 4096,
     max_pivots: int = 4096,
     id_col: str = "vec_id",
@@ -62,7 +62,7 @@ def link_embeddings(
         members = stage(vectors.select("id", "digest"))
         classes = vectors.where("digest IS NOT NULL").groupBy("digest", "space", "vector")
         classes = classes.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-        classes = stage(classes.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
+        classes = stage(classes.withColumn("node", F.monotonically_increasing_id()))
 
         n_pivots = min(max(classes.count() // cell_size, MIN_PIVOTS), max_pivots)
         routed = stage(_with_cells(classes, n_pivots, radius=sqrt(2 - 2 * threshold)))
