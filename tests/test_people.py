@@ -64,6 +64,15 @@ def test_positivity_rolls_over_seven_calendar_days(spark, tmp_path):
     ]
 
 
+def test_an_outbreak_raises_alerts_until_it_enters_its_own_baseline(spark, tmp_path):
+    positives = {number: 8 if number > 20 else 1 for number in range(1, 41)}
+    results = [(number, "Positive" if at < n else "Negative") for number, n in positives.items() for at in range(10)]
+    tests = [lab_test(t_id, 1, *result) for t_id, result in enumerate(results)]
+    folder = write_inputs(tmp_path, test_catalog=[(1, "01-1", None, None)], lab_tests=tests)
+    alerts = [row.test_date for row in laboratory.positivity_alerts(spark, folder).collect() if row.alert]
+    assert {day(21), day(22), day(23)} <= set(alerts) <= {day(number) for number in range(21, 33)}
+
+
 def test_screenings_over_time(spark, tmp_path):
     high, moderate = ("Yes", DRINKS, "Yes"), ("Yes", DRINKS)
     forms = [form(1, 1, 2, *moderate), form(3, 1, 5, *high), form(2, 1, 9, *high), form(4, 2, 5, *high)]

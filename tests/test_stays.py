@@ -59,3 +59,14 @@ def test_lengths_and_monthly_changes(spark, tmp_path):
     assert rows_of(stays.length_of_stay(spark, folder).drop("p90_days")) == [("Renal", 3, 4.0, 2.0, 10)]
     months = rows_of(stays.monthly_admissions(spark, folder))
     assert months == [("Renal", "2025-01", 2, 1, 2), ("Renal", "2025-03", 2, 1, 2)]
+
+
+def test_recent_discharges_are_censored_and_not_counted_as_successes(spark, tmp_path):
+    spans = [(1, 1, 10), (1, 12, 95), (2, 1, 87), (2, 93, 95), (3, 1, 10), (3, 15, 95), (4, 1, 10)]
+    folder = write_inputs(tmp_path, admissions=[stay(at, *span) for at, span in enumerate(spans)])
+    assert rows_of(stays.time_to_readmission(spark, folder).drop("department")) == [
+        (2, 4, 1, 0, 0.25),
+        (3, 3, 0, 1, 0.25),
+        (5, 2, 1, 0, 0.625),
+        (80, 1, 0, 1, 0.625),
+    ]

@@ -77,13 +77,13 @@ def nearest_event(
     key: str,
     day: str,
     direction: Literal["on_or_before", "on_or_after", "after"],
-    one_row_per_key: bool = False,
+    few_per_key: bool = False,
 ) -> DataFrame:
     """Add the `event_id` and `event_day` of the event nearest to each row's `day`, or nulls if its key has none.
 
     `events` has the columns `key`, `event_day` and `event_id`; of one day's events the lowest id stands. They are
-    reduced to one per key and day first, so a key's list of events is bounded by the calendar. With `one_row_per_key`,
-    `rows` are not searched for hot keys.
+    reduced to one per key and day first, so a key's list of events is bounded by the calendar. If that holds for `rows`
+    too, `few_per_key` saves the search for hot keys.
     """
     if direction == "on_or_before":
         nearest = F.array_max(F.filter("_events", lambda event: event["event_day"] <= F.col(day)))
@@ -95,5 +95,5 @@ def nearest_event(
         raise ValueError(f"direction must be 'on_or_before', 'on_or_after' or 'after', not {direction!r}")
     daily = events.where(present(key, "event_day")).groupBy(key, "event_day").agg(F.min("event_id").alias("event_id"))
     calendars = daily.groupBy(key).agg(F.collect_list(F.struct("event_day", "event_id")).alias("_events"))
-    joined = rows.join(calendars, key, "left") if one_row_per_key else lookup(rows, calendars, key)
+    joined = rows.join(calendars, key, "left") if few_per_key else lookup(rows, calendars, key)
     return joined.withColumn("_nearest", nearest).select(*rows.columns, "_nearest.*")

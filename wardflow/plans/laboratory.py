@@ -23,6 +23,8 @@ SKETCH_PRECISION = 14
 DELAY_PERCENTILES = (50, 90, 99)
 # A percentile's rank is off by at most one part in this many.
 DELAY_ACCURACY = 2000
+ALERT_Z = 3
+ALERT_POSITIVES = 3
 
 
 def number_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,17 +81,28 @@ def rolling_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Catalog entries with the same LOINC code are pooled, and only Positive and Negative results count.
     """
-    feed = decided(read_input(spark, data_dir, "lab_tests")).where(present("test_date"))
-    tests = feed.select("t_id", "l_id", "test_date", "is_positive").distinct()
-    counts = F.count("*").alias("n"), F.count_if("is_positive").alias("positive")
-    per_entry = tests.groupBy("l_id", "test_date").agg(*counts)
-    codes = read_input(spark, data_dir, "test_catalog").select("l_id", "loinc").where(present("loinc"))
-    days = sum_by(per_entry.join(codes, "l_id"), ["loinc", "test_date"], ["n", "positive"])
+    days = _daily_counts(spark, data_dir)
     last_week = Window.partitionBy("loinc").orderBy(F.unix_date("test_date")).rangeBetween(-6, 0)
     weekly = days.withColumns({f"{name}_7d": F.sum(name).over(last_week) for name in ("n", "positive")})
     return weekly.withColumn("rate_7d", F.col("positive_7d") / F.col("n_7d"))
 
 
+def positivity_alerts(spark: SparkSession, data_dir: str, baseline_days: int = 28, guard_days: int = 2) -> DataFrame:
+    """Flag the days on which a test code had far more positives than its recent rate explains: a possible outbreak.
+
+    The rate is that of `baseline_days` days, less the last `guard_days`, so that an outbreak's start does not hide it.
+    `z` is the excess in binomial standard errors. A day is an `alert` from three of those and three positives.
+    """
+    baseline = Window.partitionBy("loinc").orderBy(F.unix_date("test_date"))
+    baseline = baseline.rangeBetween(-baseline_days, -guard_days - 1)
+    n, positive, n_before = F.col("n"), F.col("positive"), F.sum("n").over(baseline)
+    # Half a result of each kind keeps the rate off 0 and 1, and the last factor allows for its being an estimate.
+    rate = (F.sum(positive).over(baseline) + 0.5) / (n_before + 1)
+    z = (positive - n * rate) / F.sqrt(n * rate * (1 - rate) * (1 + n / n_before))
+    scored = _daily_counts(spark, data_dir).withColumns({"expected": n * rate, "z": z})
+    return scored.withColumn("alert", ((F.col("z") >= ALERT_Z) & (positive >= ALERT_POSITIVES)).eqNullSafe(True))
+
+
 def care_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per test code where care breaks off: how many patients were tested, positive, treated, retested and cleared.
 
@@ -146,3 +159,13 @@ def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles.select("l_id", "n", F.inline(F.arrays_zip("pct", "delay"))).selectExpr(
         "l_id", "pct", "n", "double(CAST(delay AS decimal(20, 6))) / 3600 AS delay_hours"
     )
+
+
+def _daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Positive or Negative results, `n`, and the `positive` ones among them, per `loinc` and `test_date`."""
+    feed = decided(read_input(spark, data_dir, "lab_tests")).where(present("test_date"))
+    tests = feed.select("t_id", "l_id", "test_date", "is_positive").distinct()
+    counts = F.count("*").alias("n"), F.count_if("is_positive").alias("positive")
+    per_entry = tests.groupBy("l_id", "test_date").agg(*counts)
+    codes = read_input(spark, data_dir, "test_catalog").select("l_id", "loinc").where(present("loinc"))
+    return sum_by(per_entry.join(codes, "l_id"), ["loinc", "test_date"], ["n", "positive"])

@@ -49,3 +49,16 @@ SELECT loinc, count(*) AS n_tested, count(*) FILTER (positive) AS n_positive, co
     count(*) FILTER (treated AND retested AND cleared) AS n_cleared
 FROM cases GROUP BY loinc
 """
+
+POSITIVITY_ALERTS = f"""
+WITH days AS ({ROLLING_POSITIVITY}), rated AS (
+    SELECT own.loinc, own.test_date, own.n, own.positive, sum(past.n) AS n_before,
+        (sum(past.positive) + 0.5)::DOUBLE / (n_before + 1) AS rate
+    FROM days own LEFT JOIN days past ON past.loinc = own.loinc AND own.test_date - past.test_date BETWEEN 3 AND 28
+    GROUP BY 1, 2, 3, 4
+)
+SELECT loinc, test_date, n, positive, n * rate AS expected,
+    (positive - expected) / sqrt(expected * (1 - rate) * (1 + n / n_before)) AS z,
+    coalesce(z >= 3 AND positive >= 3, false) AS alert
+FROM rated
+"""

@@ -169,7 +169,7 @@ def high_risk_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = first.select("p_id", "q_id", F.col("submitted_at").cast("date").alias("screened_date"))
     history = read_input(spark, data_dir, "patient_history")
     visits = history.selectExpr("p_id", "note_date AS event_day", "ph_id AS event_id")
-    followed = nearest_event(screened, visits, "p_id", "screened_date", "on_or_after", one_row_per_key=True)
+    followed = nearest_event(screened, visits, "p_id", "screened_date", "on_or_after", few_per_key=True)
     wait = F.datediff("event_day", "screened_date").alias("wait_days")
     return followed.select(*screened.columns, F.col("event_id").alias("ph_id"), wait)
 

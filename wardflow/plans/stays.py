@@ -1,10 +1,12 @@
 """Reports on hospital stays: how many, how long, what led to them and what followed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import present
-from wardflow.functions.dates import clamp_stay, month_label
+from wardflow.functions.dates import REPORTING_QUARTER, clamp_stay, month_label
 from wardflow.functions.text import UNKNOWN
 from wardflow.operators.intervals import END, START, stay_length
 from wardflow.operators.joins import lookup, nearest_event
@@ -91,6 +93,34 @@ def readmissions_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def time_to_readmission(spark: SparkSession, data_dir: str, observed_until: date = REPORTING_QUARTER.last) -> DataFrame:
+    """Estimate per patient department the share of stays that are followed by a readmission within each number of days.
+
+    A plain rate would count recent discharges as successes. The Kaplan-Meier estimate follows each stay only up to
+    `observed_until`, where it is censored. There is one row for each day on which a readmission or censoring falls.
+    """
+    stays = read_stays(spark, data_dir).where(present("p_id") & (stay_length() >= 0) & (F.col(START) <= observed_until))
+    admissions = stays.selectExpr("p_id", f"{START} AS event_day", "a_id AS event_id")
+    discharges = stays.where(F.col(END) < observed_until).groupBy("p_id", END).count()
+    located = discharges.join(read_departments(spark, data_dir, "patients"), "p_id", "left")
+    followed = nearest_event(located.fillna(UNKNOWN, "department"), admissions, "p_id", END, "after", few_per_key=True)
+    days = F.datediff(F.coalesce("event_day", F.lit(observed_until)), END).alias("days")
+    exits = followed.groupBy("department", days).agg(
+        F.sum("count").alias("n_exits"), F.sum(F.expr("if(event_day IS NULL, 0, count)")).alias("n_readmitted")
+    )
+    by_department, readmitted = Window.partitionBy("department"), F.col("n_readmitted")
+    at_risk = exits.withColumn("n_at_risk", F.sum("n_exits").over(by_department.orderBy(F.desc("days"))))
+    still_home = F.product(1 - readmitted / F.col("n_at_risk")).over(by_department.orderBy("days"))
+    return at_risk.select(
+        "department",
+        "days",
+        "n_at_risk",
+        readmitted,
+        (F.col("n_exits") - readmitted).alias("n_censored"),
+        (1 - still_home).alias("readmitted_share"),
+    )
+
+
 def wait_for_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each admission to the patient's last positive test on or before it, and measure the wait.
 

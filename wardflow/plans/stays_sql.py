@@ -66,3 +66,20 @@ FROM (
     FROM {ADMISSIONS} stay WHERE p_id IS NOT NULL AND d_id IS NOT NULL AND a IS NOT NULL
 ) GROUP BY d_id
 """
+
+TIME_TO_READMISSION = f"""
+WITH seen AS (SELECT * FROM {STAYS} WHERE p_id IS NOT NULL AND a <= d AND a <= DATE '2025-03-31'),
+followed AS (
+    SELECT coalesce(department, '(unknown)') AS department, back, (coalesce(back, DATE '2025-03-31') - d)::INT AS days
+    FROM (
+        SELECT p_id, d, (SELECT min(a) FROM seen later WHERE later.p_id = stay.p_id AND later.a > stay.d) AS back
+        FROM seen stay WHERE d < DATE '2025-03-31'
+    ) LEFT JOIN {PATIENTS} USING (p_id)
+), exits AS (
+    SELECT department, days, (sum(count(*)) OVER (PARTITION BY department ORDER BY days DESC))::BIGINT AS n_at_risk,
+        count(back) AS n_readmitted, count(*) - count(back) AS n_censored
+    FROM followed GROUP BY department, days
+)
+SELECT *, 1 - product(1 - n_readmitted / n_at_risk) OVER (PARTITION BY department ORDER BY days) AS readmitted_share
+FROM exits
+"""
