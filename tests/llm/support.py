@@ -12,7 +12,8 @@ from tests.support import sample_dir
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = "key row id node size count copy shard first start end digest vector space score label a.b".split()
+CLASHING = """key row id node size count copy shard first start end digest vector space score label n_chars ids ranges
+    taken target origin payload held_out n_tokens _place _salt a.b""".split()
 
 
 def prose(n_words: int, seed: Hashable) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import ColumnOrName, as_column
+from wardflow.functions.columns import ColumnOrName, as_column, computed_once
 
 # A word is a run of anything but ASCII white space. `bytes.split` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,4 +42,5 @@ def row_key(rows: DataFrame, id_col: str) -> Column:
 
 def keyed_rows(rows: DataFrame, id_col: str) -> DataFrame:
     """Each row's `key` beside the whole `row` as one struct, where its columns clash with no working column."""
-    return rows.select(row_key(rows, id_col).alias("key"), F.struct("*").alias("row"))
+    # As a plain alias, a key over n columns makes the optimizer infer 2^n constraints once the row is unpacked.
+    return rows.select(computed_once(row_key(rows, id_col)).alias("key"), F.struct("*").alias("row"))
