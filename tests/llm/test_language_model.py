@@ -47,7 +47,14 @@ def test_odd_rows_are_counted_exactly_through_the_join(spark, without_broadcast)
     assert scored.columns == ["doc_id", "score", "n_tokens", "n_known", "base_score"]
     expected = unigram_results([text for _, text, _ in odd_rows()], [(r.doc_id, r.text) for r in docs.collect()])
     assert_same_rows(scored.drop("score").collect(), expected)
-    assert all(row.score == pytest.approx(row.base_score, rel=1e-6) for row in scored.collect())
+    per_token = log10(model.unigrams.total / (model.unigrams.total + 7 * 0.1))
+    assert all(row.score == pytest.approx(row.base_score + row.n_tokens * per_token) for row in scored.collect())
+
+
+def test_a_tiny_corpus_gives_no_probability_above_one(spark):
+    docs = numbered(spark, [None, "", "word"] * 3)
+    scored = train_language_model(docs, rounds=1).score(docs.where("doc_id IN (1, 2)")).collect()
+    assert sum(10**row.score for row in scored) < 1
 
 
 def test_skip_features_learn_what_lies_two_words_back(spark):
@@ -83,4 +90,4 @@ def test_an_empty_table(spark):
     model = train_language_model(documents(spark), SMALL, rounds=1)
     assert model.score(documents(spark)).collect() == []
     (row,) = model.score(numbered(spark, ["two words"])).collect()
-    assert tuple(row) == (0, 3, 0, 0, pytest.approx(0, abs=1e-5))
+    assert tuple(row) == (0, 3, 0, 0, pytest.approx(3 * log10(1 / 8)))

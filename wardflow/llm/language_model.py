@@ -2,7 +2,7 @@
 
 The prior of every word is its smoothed count in all training texts. Hashed n-gram and skip features reweigh it through
 a class-factored softmax (see `maxent`), in which rare words with the same ending share their weights. The result is a
-proper distribution over all known words and the unknown one, and an untrained model is exactly the unigram model.
+proper distribution over all known words and one unknown word per group of endings.
 
 Training deals the texts into rounds. In each, tasks compute the gradient over their share, Spark adds the gradients
 up, and the weights take one step. Every training token is used, and the table of weights has a fixed size.
@@ -59,7 +59,7 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `counts` has the `count` of every training `token`, and stays a table."""
+    """A trained model: a table of the `count` of every training `token`, their `masses` by slot, and the weights."""
 
     counts: DataFrame
     unigrams: Unigrams
@@ -104,11 +104,12 @@ class LanguageModel:
         """Replace `text` by its counts, its `lift`, its `rare` tokens, and its `base` as if those were unknown."""
         unigrams, shape, network = self.unigrams, self.shape, Network(self.shape, self.masses, self.weights)
         log_priors = np.log10((np.append(unigrams.frequent_counts, 0) + unigrams.smoothing) / unigrams.total)
+        room_for_unknowns = log(self.masses.sum() / unigrams.total)
 
         def score_slice(docs: pa.RecordBatch) -> pa.RecordBatch:
             tokens, lengths = tokenize(docs["text"])
             ranks, starts = unigrams.ranks(tokens), np.cumsum(lengths) - lengths
-            lifts = network.log_lifts(slots_of(tokens, ranks, shape), lengths)
+            lifts = network.log_lifts(slots_of(tokens, ranks, shape), lengths) - room_for_unknowns
             n_rare = np.add.reduceat(ranks < 0, starts, dtype=np.int64)
             return pa.record_batch(
                 {
@@ -143,8 +144,8 @@ def train_language_model(
     `smoothing` is added to every count. Tasks hold the counts of the `n_frequent` most frequent tokens, which changes
     no result. `stage` stores the table of all counts, which the model needs for as long as it scores.
 
-    A null text reads as empty, and a repeated row counts each time. Without any text, every token is the unknown one
-    and has probability 1. Partitioning changes the weights only by rounding.
+    A null text reads as empty, and a repeated row counts each time. Without any text, every token is unknown and all
+    are equally likely. Partitioning changes the weights only by rounding.
     """
     if smoothing <= 0 or n_frequent < shape.n_own_slots:
         raise ValueError("smoothing must be positive, and n_frequent must cover the words with slots of their own")
@@ -174,7 +175,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _slot_masses(counts: DataFrame, unigrams: Unigrams, shape: Shape) -> np.ndarray:
-    """The prior probability of each slot. Every shared slot has room for the unknown token, which may fall in any."""
+    """The smoothed counts of each slot's tokens, added up. Every shared slot has room for an unknown one."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape.n_slots)
@@ -186,7 +187,7 @@ def _slot_masses(counts: DataFrame, unigrams: Unigrams, shape: Shape) -> np.ndar
     totals = counts.mapInArrow(add_up, "slot bigint, mass double").groupBy("slot").sum("mass").toArrow()
     masses = np.where(np.arange(shape.n_slots) < shape.n_own_slots, 0, unigrams.smoothing)
     masses[totals[0].to_numpy()] += totals[1].to_numpy()
-    return masses / masses.sum()
+    return masses
 
 
 def _step(texts: DataFrame, model: LanguageModel) -> np.ndarray:
