@@ -35,7 +35,7 @@ class Settings:
     """The shape of a classifier and how it is trained.
 
     At most `max_examples` labelled documents are learned from, drawn by `seed`, each of them whole. A task takes
-    `steps` steps over about `shard_examples` of them.
+    `steps` steps over about `shard_examples` of them, or stops after `max_epochs` if it has very few.
     """
 
     n_classes: int = 2
@@ -45,6 +45,7 @@ class Settings:
     max_examples: int = 16_000
     shard_examples: int = 2_000
     steps: int = 10_000
+    max_epochs: int = 100
     learning_rate: float = 0.5
     seed: int = DEFAULT_SEED
 
@@ -179,8 +180,8 @@ def _descend(texts: Sequence[bytes], labels: Sequence[int], settings: Settings)
     """
     bags = [_bag(text, settings) for text in texts]
     random = np.random.default_rng(settings.seed)
-    epochs = [random.permutation(len(bags)) for _ in range(ceil(settings.steps / len(bags)))]
-    order = np.concatenate(epochs)
+    n_epochs = min(ceil(settings.steps / len(bags)), settings.max_epochs)
+    order = np.concatenate([random.permutation(len(bags)) for _ in range(n_epochs)])
     model = _untrained(settings)
     embeddings, output, bias = _parameters(model)
     for example, rate in zip(order, np.linspace(settings.learning_rate, 0, len(order), dtype=np.float32)):
