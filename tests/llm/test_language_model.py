@@ -42,7 +42,7 @@ def test_the_sample_has_exact_base_scores_and_the_model_beats_them(spark):
 
 def test_odd_rows_are_counted_exactly_through_the_join(spark, without_broadcast):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (50, "never seen " * 500, None)]))
-    model = train_language_model(docs.where("NOT doc_id <=> 50"), SMALL, rounds=0, n_frequent=8)
+    model = train_language_model(docs.where("NOT doc_id <=> 50"), SMALL, steps=0, n_frequent=8)
     scored = model.score(docs, keep=["doc_id", "score"])
     assert scored.columns == ["doc_id", "score", "n_tokens", "n_known", "base_score"]
     expected = unigram_results([text for _, text, _ in odd_rows()], [(r.doc_id, r.text) for r in docs.collect()])
@@ -53,7 +53,7 @@ def test_odd_rows_are_counted_exactly_through_the_join(spark, without_broadcast)
 
 def test_a_tiny_corpus_gives_no_probability_above_one(spark):
     docs = numbered(spark, [None, "", "word"] * 3)
-    scored = train_language_model(docs, rounds=1).score(docs.where("doc_id IN (1, 2)")).collect()
+    scored = train_language_model(docs, steps=1).score(docs.where("doc_id IN (1, 2)")).collect()
     assert sum(10**row.score for row in scored) < 1
 
 
@@ -66,7 +66,7 @@ def test_skip_features_learn_what_lies_two_words_back(spark):
         return " ".join(f"{pairs[pick][0]} and {pairs[pick ^ swapped][1]}" for pick in picks)
 
     training, tests = numbered(spark, [text(False) for _ in range(200)]), numbered(spark, [text(False), text(True)])
-    model = train_language_model(training, Shape(width=4, features=((1,), (2,)), table_bits=10), rounds=3)
+    model = train_language_model(training, Shape(width=4, features=((1,), (2,)), table_bits=10), steps=3)
     natural, swapped = sorted(model.score(tests).collect())
     assert natural.score > natural.base_score + 20 and natural.score > swapped.score + 10
 
@@ -87,7 +87,7 @@ def test_the_slots_add_up_to_one_and_the_tally_is_the_gradient():
 
 
 def test_an_empty_table(spark):
-    model = train_language_model(documents(spark), SMALL, rounds=1)
+    model = train_language_model(documents(spark), SMALL, steps=1)
     assert model.score(documents(spark)).collect() == []
     (row,) = model.score(numbered(spark, ["two words"])).collect()
     assert tuple(row) == (0, 3, 0, 0, pytest.approx(3 * log10(1 / 8)))

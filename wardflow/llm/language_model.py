@@ -4,7 +4,7 @@ The prior of every word is its smoothed count in all training texts. Hashed n-gr
 a class-factored softmax (see `maxent`), in which rare words with the same ending share their weights. The result is a
 proper distribution over all known words and one unknown word per group of endings.
 
-Training deals the texts into rounds. In each, tasks compute the gradient over their share, Spark adds the gradients
+Training deals the texts into a few large batches. Tasks compute the gradient over their part of one, Spark adds those
 up, and the weights take one step. Every training token is used, and the table of weights has a fixed size.
 """
 
@@ -30,7 +30,7 @@ from wardflow.sources.scratch import Stage, Staging, materialize
 SLICE_BYTES = 3 << 20
 COUNT_BYTES = 16 << 20
 GRADIENT_BLOCKS = 256
-# A weight moves by less than its due until it has been seen or expected about this often in one round.
+# A weight moves by less than its due until it has been seen or expected about this often in one batch.
 DAMPING = 4.0
 
 
@@ -133,13 +133,13 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     shape: Shape = Shape(),
-    rounds: int = 6,
+    steps: int = 6,
     smoothing: float = 0.1,
     n_frequent: int = 1 << 17,
     text_col: str = "text",
     stage: Stage = materialize,
 ) -> LanguageModel:
-    """Learn from all texts of `docs`, in `rounds` gradient steps over disjoint shares of them.
+    """Learn from all texts of `docs`, in `steps` gradient steps over disjoint shares of them.
 
     `smoothing` is added to every count. Tasks hold the counts of the `n_frequent` most frequent tokens, which changes
     no result. `stage` stores the table of all counts, which the model needs for as long as it scores.
@@ -159,10 +159,10 @@ def train_language_model(
 
     weights = np.zeros((shape.n_rows, shape.width), np.float32)
     model = LanguageModel(counts, unigrams, shape, _slot_masses(counts, unigrams, shape), weights)
-    # Each task sends a whole table, so a round gets no more tasks than its share of the texts is worth.
-    n_tasks = max(ceil(texts.rdd.getNumPartitions() / max(rounds, 1)), 1)
-    for number in range(rounds):
-        share = texts.where(draw("language_model.round", ["text"]) % rounds == number).coalesce(n_tasks)
+    # Each task sends a whole table, so a step gets no more tasks than its share of the texts is worth.
+    n_tasks = max(ceil(texts.rdd.getNumPartitions() / max(steps, 1)), 1)
+    for number in range(steps):
+        share = texts.where(draw("language_model.batch", ["text"]) % steps == number).coalesce(n_tasks)
         model = replace(model, weights=model.weights + _step(share, model))
     return model
 
