@@ -29,6 +29,10 @@ class Shape:
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     table_bits: int = 15
 
+    def __post_init__(self):
+        if self.width < 2 or self.width % 2 or not self.features:
+            raise ValueError("width must be even and positive, and there must be a feature")
+
     @property
     def n_slots(self) -> int:
         return self.width**2
@@ -88,12 +92,15 @@ class Network:
         """
         width = self._shape.width
         observed, expected = tallies = np.zeros((2, self._weights.size), np.float32)
+        # Adding two floats as one complex number halves the indexing. The views also give both sides the very same
+        # dtype object, which an unpickled array lacks and without which `add.at` is ten times slower.
+        expected_pairs, pairs = expected.view(np.complex64), np.arange(width // 2)
         for _, nodes, choices, rows in self._decisions(slots, lengths):
             odds = np.exp(self._logits(nodes, rows))
             odds /= (odds @ self._ones)[:, None]
-            for starts in rows * width:
-                np.add.at(observed, starts + choices, np.float32(1))
-                np.add.at(expected, (starts[:, None] + np.arange(width)).ravel(), odds.ravel())
+            for own in rows:
+                np.add.at(observed, own * width + choices, np.float32(1))
+                np.add.at(expected_pairs, (own[:, None] * len(pairs) + pairs).ravel(), odds.view(np.complex64).ravel())
         return tallies
 
     def _logits(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
