@@ -25,3 +25,9 @@ def test_exposure_moves_one_room_a_day_and_never_back_in_time(spark, tmp_path):
     left_in_time = (20, 3, 1, 13)
     traced = infection.trace_influenza_exposure(spark, ward(tmp_path, [*chain, left_in_time], {0: 10, 8: 25}))
     assert rows_of(traced) == [(p, day(10 + p), p in (0, 8)) for p in range(9)]
+
+
+def test_roommates_count_each_day_with_a_confirmed_case_once(spark, tmp_path):
+    stays = [(1, 1, 1, 8), (2, 1, 6, 9), (1, 1, 20, 22), (3, 1, 2, 21), (4, 1, 1, 5), (5, 1, 9, 20), (6, 2, 1, 30)]
+    found = infection.roommates_of_cases(spark, ward(tmp_path, stays, {1: 5, 2: 1}))
+    assert rows_of(found) == [(3, 3, 1, day(5), day(20), 5)]

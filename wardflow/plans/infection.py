@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import present
 from wardflow.operators.graph import connected_components
-from wardflow.operators.intervals import END, START, with_spells
+from wardflow.operators.intervals import END, START, covering, occupancy_periods, overlap_join, with_spells
 from wardflow.operators.joins import lookup, union_all
 from wardflow.operators.skew import KeySample
 from wardflow.plans.views import positives, read_stays
@@ -33,11 +33,29 @@ def room_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_influenza_exposure(spark: SparkSession, data_dir: str, disease: str = "Influenza") -> DataFrame:
     """Trace who may have been exposed through shared rooms, forward in time from the positive tests for a disease."""
-    catalog = read_input(spark, data_dir, "test_catalog").where(F.col("test_name").contains(disease))
-    feed = positives(read_input(spark, data_dir, "lab_tests")).where(present("p_id", "test_date"))
-    results = feed.select("t_id", "p_id", "l_id", "test_date")
-    cases = lookup(results, catalog.select("l_id"), "l_id", "left_semi")
-    return trace_exposure(cases.selectExpr("p_id", "test_date AS exposure_date"), read_stays(spark, data_dir))
+    return trace_exposure(_read_cases(spark, data_dir, disease), read_stays(spark, data_dir))
+
+
+def roommates_of_cases(spark: SparkSession, data_dir: str, disease: str = "Influenza") -> DataFrame:
+    """List the stays to notify: those that shared a room with a confirmed case, from the day of its positive test.
+
+    Patients who tested positive themselves are left out. Stays are matched with the periods in which their room held
+    any case, so `contact_days` counts a day once however many cases there were.
+    """
+    cases = _read_cases(spark, data_dir, disease).groupBy("p_id").agg(F.min("exposure_date").alias("confirmed"))
+    stays = covering(read_stays(spark, data_dir), "room_id").where(present("p_id"))
+    with Staging(spark) as stage:
+        stays = stage(lookup(stays.select("a_id", "p_id", "room_id", START, END), stage(cases), "p_id"))
+        contagious = stays.where(present("confirmed")).withColumn(START, F.greatest(START, "confirmed"))
+        periods = stage(occupancy_periods(contagious, "room_id"))
+        shared = overlap_join(stays.where(F.isnull("confirmed")), periods, "room_id")
+        first, end = F.greatest(f"left.{START}", f"right.{START}"), F.least(f"left.{END}", f"right.{END}")
+        contacts = shared.groupBy("left.a_id", "left.p_id", "left.room_id").agg(
+            F.min(first).alias("first_contact"),
+            F.date_sub(F.max(end), 1).alias("last_contact"),
+            F.sum(F.datediff(end, first)).alias("contact_days"),
+        )
+        return materialize(contacts)
 
 
 def trace_exposure(cases: DataFrame, stays: DataFrame) -> DataFrame:
@@ -63,6 +81,14 @@ def trace_exposure(cases: DataFrame, stays: DataFrame) -> DataFrame:
                 known = stage(_earliest(known))
 
 
+def _read_cases(spark: SparkSession, data_dir: str, disease: str) -> DataFrame:
+    """The patient and day, as `exposure_date`, of each positive test whose name mentions the disease."""
+    catalog = read_input(spark, data_dir, "test_catalog").where(F.col("test_name").contains(disease))
+    feed = positives(read_input(spark, data_dir, "lab_tests")).where(present("p_id", "test_date"))
+    cases = lookup(feed.select("t_id", "p_id", "l_id", "test_date"), catalog.select("l_id"), "l_id", "left_semi")
+    return cases.selectExpr("p_id", "test_date AS exposure_date")
+
+
 def _earliest(exposures: DataFrame) -> DataFrame:
     return exposures.groupBy("p_id").agg(
         F.min("exposure_date").alias("exposure_date"), F.bool_or("tested_positive").alias("tested_positive")

@@ -29,3 +29,13 @@ exposures(p_id, day, tested) AS (
 )
 SELECT p_id, min(day) AS exposure_date, bool_or(tested) AS tested_positive FROM exposures GROUP BY p_id
 """
+
+ROOMMATES_OF_CASES = f"""
+WITH cases AS (
+    SELECT p_id, test_date FROM lab_tests JOIN test_catalog USING (l_id)
+    WHERE test_result = 'Positive' AND contains(test_name, 'Influenza') AND test_date IS NOT NULL
+), contagious AS (SELECT room_id, stay_date FROM {ROOM_DAYS} JOIN cases USING (p_id) WHERE stay_date >= test_date)
+SELECT a_id, p_id, room_id, min(stay_date) AS first_contact, max(stay_date) AS last_contact, count(*) AS contact_days
+FROM {ROOM_DAYS} SEMI JOIN contagious USING (room_id, stay_date) ANTI JOIN cases USING (p_id)
+WHERE p_id IS NOT NULL GROUP BY ALL
+"""

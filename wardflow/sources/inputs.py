@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.concurrency import run_together
@@ -61,9 +60,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_timed_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a feed for a job that needs its times of entry, and fail if it has none."""
+    """Read a feed for a job that needs its times of entry, and fail if any row lacks one."""
     feed = read_input(spark, data_dir, name)
-    if any(is_missing for (is_missing,) in feed.select(F.isnull("recorded_at")).take(1)):
+    if not feed.select("recorded_at").where("recorded_at IS NULL").isEmpty():
         raise SchemaMismatch(f"{name}: recorded_at is missing, but this job needs the times of entry")
     return feed
 
