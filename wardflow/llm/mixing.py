@@ -36,12 +36,12 @@ BLOCK_STRIDE = 6_364_136_223_846_793_061
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: the `plan` has one row per input row, and `shards` the `shard` of every `place` in a quota."""
+    """A planned mix: the `plan` has one row per input row, and `ranges` the leaves of the splitting tree."""
 
     docs: DataFrame
     id_col: str
     plan: DataFrame
-    shards: DataFrame
+    ranges: DataFrame
     block_words: int
     seed: int
 
@@ -82,7 +82,10 @@ class Mix:
         shift = draw("mix.blocks", ["source_no"], self.seed)
         place = ((block.cast("decimal(18)") * BLOCK_STRIDE + shift) % F.col("quota")).cast("bigint")
         placed = taken.select("key", "copy", "epoch", "source_no", place.alias("place"))
-        return placed.join(self.shards, ["source_no", "place"]).drop("source_no", "place")
+        places = F.explode(F.sequence("start", F.col("start") + F.col("count") - 1)).alias("place")
+        # Spark would judge the blocks by the size of their ranges, and broadcast them.
+        blocks = self.ranges.select("source_no", places, "shard").hint("merge")
+        return placed.join(blocks, ["source_no", "place"]).drop("source_no", "place")
 
 
 def mix_sources(
@@ -123,9 +126,8 @@ def mix_sources(
 
         n_blocks = sources.agg(F.sum("quota")).first()[0] or 0
         n_shards = n_shards or max(MIN_SHARDS, ceil(n_blocks * block_words / SHARD_WORDS))
-        places = F.explode(F.sequence("start", F.col("start") + F.col("count") - 1)).alias("place")
-        shards = materialize(split_quotas(sources, n_blocks, n_shards, seed).select("source_no", places, "shard"))
-    return Mix(docs, id_col, plan, shards, block_words, seed)
+        ranges = materialize(split_quotas(sources, n_blocks, n_shards, seed))
+    return Mix(docs, id_col, plan, ranges, block_words, seed)
 
 
 def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
