@@ -12,7 +12,7 @@ from tests.llm.support import documents, numbered, odd_rows, sample_table, with_
 from tests.support import assert_same_rows, sample_dir
 from wardflow.llm.jobs import score_likelihood
 from wardflow.llm.language_model import train_language_model
-from wardflow.llm.maxent import Network, Shape
+from wardflow.llm.maxent import Network, Shape, events_of
 
 SMALL = Shape(width=4, table_bits=10)
 
@@ -77,12 +77,13 @@ def test_the_slots_add_up_to_one_and_the_tally_is_the_gradient():
     weights = generator.normal(size=(SMALL.n_rows, SMALL.width)).astype(np.float32)
     network = Network(SMALL, masses, weights)
     endings = np.array([[3, 9, last] for last in range(SMALL.n_slots)])
-    assert masses @ np.exp(network.log_lifts(endings.ravel(), np.full(SMALL.n_slots, 3))[2::3]) == pytest.approx(1)
+    last_events = events_of(endings.ravel(), np.full(SMALL.n_slots, 3), SMALL)[2::3]
+    assert masses @ np.exp(network.log_lifts(last_events)) == pytest.approx(1)
 
-    slots, lengths = generator.integers(SMALL.n_slots, size=3000), np.array([1, 999, 2000])
-    observed, expected = network.tally(slots, lengths)
+    events = events_of(generator.integers(SMALL.n_slots, size=3000), np.array([1, 999, 2000]), SMALL)
+    observed, expected = network.tally(events)
     direction = np.sign(observed - expected).reshape(weights.shape)
-    up, down = (Network(SMALL, masses, weights + step * direction).log_lifts(slots, lengths) for step in (1e-3, -1e-3))
+    up, down = (Network(SMALL, masses, weights + step * direction).log_lifts(events) for step in (1e-3, -1e-3))
     assert (up - down).sum() / 2e-3 == pytest.approx(np.abs(observed - expected).sum(), rel=1e-3)
 
 

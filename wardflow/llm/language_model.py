@@ -23,12 +23,11 @@ from wardflow.functions.columns import Names, as_names
 from wardflow.functions.draws import draw
 from wardflow.llm.batches import text_slices
 from wardflow.llm.corpus import text_or_empty
-from wardflow.llm.maxent import Network, Shape, slots_of, tokenize
+from wardflow.llm.maxent import Network, Shape, events_of, slots_of, tokenize
 from wardflow.operators.joins import lookup
 from wardflow.sources.scratch import Stage, Staging, materialize
 
-SLICE_BYTES = 3 << 20
-COUNT_BYTES = 16 << 20
+PORTION_BYTES = 16 << 20
 GRADIENT_BLOCKS = 256
 # A weight moves by less than its due until it has been seen or expected about this often in one batch.
 DAMPING = 4.0
@@ -74,7 +73,7 @@ class LanguageModel:
         the smoothed counts alone; and `score`, that under the model. These replace kept columns of the same name.
 
         A null or blank text is the end token alone. Every row gets a result, whatever it repeats or lacks. Frequent
-        tokens are looked up in the task, and only the others are joined with `counts`.
+        tokens are looked up in the task, and only the others are joined with `counts`, which takes out the hot keys.
         """
         texts = docs.select(F.struct(*as_names(keep)), text_or_empty(text_col)).toDF("row", "text")
         with Staging(docs.sparkSession) as stage:
@@ -82,7 +81,7 @@ class LanguageModel:
             # Equal texts have the same rare tokens, so their sums are multiples of what each of them is due.
             rare = scored.select("digest", F.posexplode("rare").alias("place", "token"))
             n_copies = F.count_if(F.col("place") == 0)
-            found = lookup(rare, self.counts, "token").groupBy("digest")
+            found = rare.join(self.counts, "token", "left").groupBy("digest")
             found = found.agg(
                 (F.count("count") / n_copies).cast("bigint").alias("rare_known"),
                 (F.sum(F.log10(F.col("count") / self.unigrams.smoothing + 1)) / n_copies).alias("rare_gain"),
@@ -109,7 +108,7 @@ class LanguageModel:
         def score_slice(docs: pa.RecordBatch) -> pa.RecordBatch:
             tokens, lengths = tokenize(docs["text"])
             ranks, starts = unigrams.ranks(tokens), np.cumsum(lengths) - lengths
-            lifts = network.log_lifts(slots_of(tokens, ranks, shape), lengths) - room_for_unknowns
+            lifts = network.log_lifts(events_of(slots_of(tokens, ranks, shape), lengths, shape)) - room_for_unknowns
             n_rare = np.add.reduceat(ranks < 0, starts, dtype=np.int64)
             return pa.record_batch(
                 {
@@ -124,7 +123,7 @@ class LanguageModel:
             )
 
         def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (score_slice(batch[some]) for batch in batches for some in text_slices(batch["text"], SLICE_BYTES))
+            return (score_slice(batch[some]) for batch in batches for some in text_slices(batch["text"]))
 
         added = StructType.fromDDL("n_tokens bigint, n_frequent bigint, base double, lift double, rare array<string>")
         return texts.mapInArrow(score_all, StructType([*texts.drop("text").schema, *added]))
@@ -149,7 +148,8 @@ def train_language_model(
     """
     if smoothing <= 0 or n_frequent < shape.n_own_slots:
         raise ValueError("smoothing must be positive, and n_frequent must cover the words with slots of their own")
-    texts = docs.select(text_or_empty(text_col).alias("text"))
+    text = text_or_empty(text_col).alias("text")
+    texts = docs.select(text)
     partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint")
     counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     n_tokens, n_types = counts.agg(F.sum("count"), F.count("*")).first()
@@ -162,16 +162,23 @@ def train_language_model(
     # Each task sends a whole table, so a step gets no more tasks than its share of the texts is worth.
     n_tasks = max(ceil(texts.rdd.getNumPartitions() / max(steps, 1)), 1)
     for number in range(steps):
-        share = texts.where(draw("language_model.batch", ["text"]) % steps == number).coalesce(n_tasks)
-        model = replace(model, weights=model.weights + _step(share, model))
+        share = docs.where(draw("language_model.batch", [text_col]) % steps == number).select(text)
+        model = replace(model, weights=model.weights + _step(share.coalesce(n_tasks), model))
     return model
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple[pa.Array, np.ndarray]]]:
+    """The texts in portions that are large enough to be worth aggregating, each tokenized slice by small slice."""
     for batch in batches:
-        for some in text_slices(batch["text"], COUNT_BYTES):
-            tokens, _ = tokenize(batch["text"][some])
-            yield pa.record_batch(pc.value_counts(tokens).flatten(), ["token", "count"])
+        for portion in text_slices(batch["text"], PORTION_BYTES):
+            texts = batch["text"][portion]
+            yield (tokenize(texts[some]) for some in text_slices(texts))
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parts in _tokenized(batches):
+        counted = pc.value_counts(pa.chunked_array([tokens for tokens, _ in parts]))
+        yield pa.record_batch(counted.flatten(), ["token", "count"])
 
 
 def _slot_masses(counts: DataFrame, unigrams: Unigrams, shape: Shape) -> np.ndarray:
@@ -200,13 +207,12 @@ def _step(texts: DataFrame, model: LanguageModel) -> np.ndarray:
     n_blocks = min(GRADIENT_BLOCKS, 1 << shape.table_bits)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = np.zeros((2, shape.n_rows * shape.width))
-        for batch in batches:
-            for some in text_slices(batch["text"], SLICE_BYTES):
-                tokens, lengths = tokenize(batch["text"][some])
-                tallies += network.tally(unigrams.slots(tokens, shape), lengths)
-        blocks = [block.astype(np.float32).tobytes() for block in np.split(tallies, n_blocks, axis=1)]
-        yield pa.record_batch({"block": np.arange(n_blocks), "tallies": blocks})
+        tallies = np.zeros((2, shape.n_rows * shape.width), np.float32)
+        for parts in _tokenized(batches):
+            events = (events_of(unigrams.slots(tokens, shape), lengths, shape) for tokens, lengths in parts)
+            tallies += network.tally(np.concatenate(list(events)))
+        for number, block in enumerate(np.split(tallies, n_blocks, axis=1)):
+            yield pa.record_batch({"block": [number], "tallies": [block.tobytes()]})
 
     def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = (np.frombuffer(own.as_py(), np.float32) for part in parts for own in part["tallies"])

@@ -2,6 +2,8 @@
 
 A token is predicted in two softmax decisions: its class, then its slot in the class. Each decision adds to its prior
 one row of weights per feature, found by hashing the feature together with the decision's place in the two-level tree.
+A token and the history that its features see are packed into one number, its event, so that a sort brings equal
+histories together and each softmax is computed once for all of them.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 ENDING_BYTES = 3
-DECISIONS_PER_STEP = 2048
+EVENTS_PER_STEP = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,12 @@ class Shape:
     def __post_init__(self):
         if self.width < 2 or self.width % 2 or not self.features:
             raise ValueError("width must be even and positive, and there must be a feature")
+        if (self.n_slots + 1) ** (len(self.distances) + 1) >= 2**63:
+            raise ValueError("the features look back to more tokens than fit in an event")
+
+    @property
+    def distances(self) -> list[int]:
+        return sorted({distance for feature in self.features for distance in feature})
 
     @property
     def n_slots(self) -> int:
@@ -66,6 +74,16 @@ def slots_of(tokens: pa.Array, ranks: np.ndarray, shape: Shape) -> np.ndarray:
     return np.where((ranks >= 0) & (ranks < shape.n_own_slots), ranks, shared)
 
 
+def events_of(slots: np.ndarray, lengths: np.ndarray, shape: Shape) -> np.ndarray:
+    """Each token's event, whose digits are the slots that it looks back to and its own. Before a text lies one more."""
+    places = np.arange(len(slots)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    histories = np.zeros(len(slots), np.int64)
+    for distance in shape.distances:
+        histories *= shape.n_slots + 1
+        histories += np.where(places >= distance, np.roll(slots, distance), shape.n_slots)
+    return histories * shape.n_slots + slots
+
+
 class Network:
     """The conditional distribution over slots. With all `weights` zero, each slot has the probability `masses`."""
 
@@ -76,30 +94,32 @@ class Network:
         self._log_priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
         self._ones = np.ones(shape.width, np.float32)
 
-    def log_lifts(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each token, the natural log of how much likelier its context makes it than its prior does."""
-        lifts = np.zeros(len(slots))
-        for some, nodes, choices, rows in self._decisions(slots, lengths):
+    def log_lifts(self, events: np.ndarray) -> np.ndarray:
+        """For each event, the natural log of how much likelier its history makes the token than its prior does."""
+        different, places = np.unique(events, return_inverse=True)
+        lifts = np.zeros(len(different))
+        for some, decisions, choices, nodes, rows in self._decisions(different):
             logits = self._logits(nodes, rows)
-            chosen = logits[np.arange(len(nodes)), choices] - self._log_priors[nodes, choices]
-            lifts[some] += chosen - np.log(np.exp(logits) @ self._ones)
-        return lifts
+            chosen = logits[decisions, choices] - self._log_priors[nodes[decisions], choices]
+            lifts[some] += chosen - np.log(np.exp(logits) @ self._ones)[decisions]
+        return lifts[places]
 
-    def tally(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def tally(self, events: np.ndarray) -> np.ndarray:
         """Per weight, how often its feature and choice were seen together, and how often the model expects them.
 
         The first less the second is the gradient of the log likelihood.
         """
-        width = self._shape.width
+        width, (different, counts) = self._shape.width, np.unique(events, return_counts=True)
+        counts = counts.astype(np.float32)
         observed, expected = tallies = np.zeros((2, self._weights.size), np.float32)
         # Adding two floats as one complex number halves the indexing. The views also give both sides the very same
         # dtype object, which an unpickled array lacks and without which `add.at` is ten times slower.
         expected_pairs, pairs = expected.view(np.complex64), np.arange(width // 2)
-        for _, nodes, choices, rows in self._decisions(slots, lengths):
+        for some, decisions, choices, nodes, rows in self._decisions(different):
             odds = np.exp(self._logits(nodes, rows))
-            odds /= (odds @ self._ones)[:, None]
+            odds *= (np.bincount(decisions, counts[some]).astype(np.float32) / (odds @ self._ones))[:, None]
             for own in rows:
-                np.add.at(observed, own * width + choices, np.float32(1))
+                np.add.at(observed, own[decisions] * width + choices, counts[some])
                 np.add.at(expected_pairs, (own[:, None] * len(pairs) + pairs).ravel(), odds.view(np.complex64).ravel())
         return tallies
 
@@ -109,26 +129,38 @@ class Network:
             logits += self._weights.take(feature_rows, axis=0)
         return logits
 
-    def _decisions(self, slots: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Small batches of decisions: which tokens they are for, their nodes, the choices made and the rows to add."""
-        shape, contexts = self._shape, self._contexts(slots, lengths)
-        tables = np.arange(len(shape.features))[:, None] << shape.table_bits
-        classes, places = np.divmod(slots, shape.width)
-        for nodes, choices in ((np.zeros_like(classes), classes), (classes + 1, places)):
-            for start in range(0, len(slots), DECISIONS_PER_STEP):
-                some = slice(start, start + DECISIONS_PER_STEP)
-                hashes = (contexts[:, some] + nodes[some].astype(np.uint64)) * MULTIPLIER
-                yield some, nodes[some], choices[some], (hashes >> (64 - shape.table_bits)).view(np.int64) + tables
-
-    def _contexts(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A hash per feature and token of the slots that it looks back to. Before a text lies a slot of its own."""
-        places = np.arange(len(slots)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        contexts = np.zeros((len(self._shape.features), len(slots)), np.uint64)
-        for context, distances in zip(contexts, self._shape.features):
+    def _decisions(self, events: np.ndarray) -> Iterator[tuple]:
+        """Go twice through sorted events, a few at a time: for the decision on the class, and for that inside it.
+
+        Yields which events they are, the decision that each faces and its choice there, and then for each decision its
+        node in the tree and its row for every feature.
+        """
+        width = self._shape.width
+        for start in range(0, len(events), EVENTS_PER_STEP):
+            some = slice(start, start + EVENTS_PER_STEP)
+            with_class, places = _split_digit(events[some], width)
+            histories, classes = _split_digit(with_class, width)
+            for given, nodes, choices in ((histories, 0 * classes, classes), (with_class, classes + 1, places)):
+                is_new = np.diff(given, prepend=-1) != 0
+                yield some, is_new.cumsum() - 1, choices, nodes[is_new], self._rows(histories[is_new], nodes[is_new])
+
+    def _rows(self, histories: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        shape, earlier, histories = self._shape, {}, histories.astype(np.uint64)
+        for distance in reversed(shape.distances):
+            histories, earlier[distance] = _split_digit(histories, shape.n_slots + 1)
+        rows = np.empty((len(shape.features), len(nodes)), np.int64)
+        for number, distances in enumerate(shape.features):
+            hashes = nodes.astype(np.uint64)
             for distance in distances:
-                earlier = np.where(places >= distance, np.roll(slots, distance), self._shape.n_slots)
-                context[:] = _mix(context + (earlier + 1).astype(np.uint64))
-        return contexts
+                hashes = _mix(hashes) + earlier[distance]
+            rows[number] = ((hashes * MULTIPLIER) >> (64 - shape.table_bits)) + (number << shape.table_bits)
+        return rows
+
+
+def _split_digit(numbers: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """`divmod`, by way of the division that numpy has a fast path for."""
+    rest = numbers // base
+    return rest, numbers - rest * base
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
