@@ -159,8 +159,9 @@ def train_language_model(
 
     weights = np.zeros((shape.n_rows, shape.width), np.float32)
     model = LanguageModel(counts, unigrams, shape, _slot_masses(counts, unigrams, shape), weights)
-    # Each task sends a whole table, so a step gets no more tasks than its share of the texts is worth.
-    n_tasks = max(ceil(texts.rdd.getNumPartitions() / max(steps, 1)), 1)
+    # Each task sends a whole table, so it gets at least a partition's worth of texts and about a token per weight.
+    n_tasks = min(texts.rdd.getNumPartitions(), unigrams.n_tokens / weights.size)
+    n_tasks = max(ceil(n_tasks / max(steps, 1)), 1)
     for number in range(steps):
         share = docs.where(draw("language_model.batch", [text_col]) % steps == number).select(text)
         model = replace(model, weights=model.weights + _step(share.coalesce(n_tasks), model))
