@@ -70,10 +70,10 @@ def link_embeddings(
 
         led = with_leaders(classes.drop("space", "vector"), found.select("node", "root"), stage)
         counted = led.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        verdicts = stage(counted.selectExpr("digest", "leader", "coalesce(links, 0) + copies - 1 AS n_links"))
+        results = stage(counted.selectExpr("digest", "leader", "coalesce(links, 0) + copies - 1 AS n_links"))
         component = F.coalesce("leader", "id")
         return materialize(
-            lookup(members, verdicts.where("n_links > 0"), "digest").select(
+            lookup(members, results.where("n_links > 0"), "digest").select(
                 F.col("id").alias(id_col),
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),

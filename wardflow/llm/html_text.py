@@ -1,7 +1,7 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek, 2011).
 
-The first pass judges each block alone. Running text is long and rich in stop words; boilerplate is mostly links, or
-has hardly any stop words. What is too short to tell is left open, and in the second pass takes the verdict of the
+The first pass labels each block alone. Running text is long and rich in stop words; boilerplate is mostly links, or
+has hardly any stop words. What is too short to tell is left open, and in the second pass takes the label of the
 nearest decided blocks before and after it.
 
 Markup shifts the rules where a page has any to offer (see `html_zones`). Notices and comments read like running text,
@@ -51,7 +51,7 @@ class Rules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-class _Verdict(Enum):
+class _Label(Enum):
     GOOD = auto()
     LIKELY = auto()
     SHORT = auto()
@@ -76,42 +76,42 @@ def main_blocks(html: str, rules: Rules = Rules()) -> list[str]:
     """The texts of a page's good blocks in order, with references decoded and white space as single spaces."""
     blocks, elements = split_blocks(html)
     numbers, is_marked = find_candidates(blocks, elements)
-    verdicts = {number: _judge(blocks[number], is_marked, rules) for number in numbers}
+    labels = {number: _classify(blocks[number], is_marked, rules) for number in numbers}
     if not is_marked:
         # Without an article to bound the text, marked boilerplate does so, and something has to be its core.
-        verdicts = {number: verdicts.get(number, _Verdict.BAD) for number in range(len(blocks))}
-        likely = [number for number, verdict in verdicts.items() if verdict is _Verdict.LIKELY]
-        if likely and _Verdict.GOOD not in verdicts.values():
-            verdicts[max(likely, key=lambda number: len(blocks[number].text))] = _Verdict.GOOD
+        labels = {number: labels.get(number, _Label.BAD) for number in range(len(blocks))}
+        likely = [number for number, label in labels.items() if label is _Label.LIKELY]
+        if likely and _Label.GOOD not in labels.values():
+            labels[max(likely, key=lambda number: len(blocks[number].text))] = _Label.GOOD
 
-    before, after = _last_decided(verdicts, verdicts), _last_decided(verdicts, reversed(verdicts))
-    return [blocks[at].text for at in verdicts if _is_kept(at, before[at], after[at], blocks, verdicts, is_marked)]
+    before, after = _last_decided(labels, labels), _last_decided(labels, reversed(labels))
+    return [blocks[at].text for at in labels if _is_kept(at, before[at], after[at], blocks, labels, is_marked)]
 
 
-def _judge(block: Block, is_marked: bool, rules: Rules) -> _Verdict:
+def _classify(block: Block, is_marked: bool, rules: Rules) -> _Label:
     """The first pass. In an article, a lack of stop words only leaves a block open: it may be a table or a poem."""
     length = len(block.text)
     if block.link_chars > length * (rules.max_article_link_density if is_marked else rules.max_link_density):
-        return _Verdict.SHORT if is_marked and block.element.tag == "h1" else _Verdict.BAD
+        return _Label.SHORT if is_marked and block.element.tag == "h1" else _Label.BAD
     if "©" in block.text and length < rules.long_chars and not is_marked:
-        return _Verdict.BAD
+        return _Label.BAD
     if length < rules.short_chars or block.element.tag in HEADINGS:
-        return _Verdict.SHORT
+        return _Label.SHORT
     words = block.text.lower().split(" ")
     stop_density = sum([word.strip(PUNCTUATION) in rules.stop_words for word in words]) / len(words)
     if stop_density >= rules.high_stop_density and length >= rules.long_chars:
-        return _Verdict.GOOD
+        return _Label.GOOD
     if is_marked or stop_density >= rules.low_stop_density:
-        return _Verdict.LIKELY
-    return _Verdict.BAD if length >= rules.long_chars else _Verdict.SHORT
+        return _Label.LIKELY
+    return _Label.BAD if length >= rules.long_chars else _Label.SHORT
 
 
-def _last_decided(verdicts: dict[int, _Verdict], order: Iterable[int]) -> dict[int, int | None]:
+def _last_decided(labels: dict[int, _Label], order: Iterable[int]) -> dict[int, int | None]:
     """For each block, the nearest good or bad one that comes before it in `order`."""
     nearest, last = {}, None
     for number in order:
         nearest[number] = last
-        if verdicts[number] in (_Verdict.GOOD, _Verdict.BAD):
+        if labels[number] in (_Label.GOOD, _Label.BAD):
             last = number
     return nearest
 
@@ -121,19 +121,19 @@ def _is_kept(
     before: int | None,
     after: int | None,
     blocks: Sequence[Block],
-    verdicts: dict[int, _Verdict],
+    labels: dict[int, _Label],
     is_marked: bool,
 ) -> bool:
-    """The second pass: a decided block keeps its verdict, and an open one takes that of its decided neighbours.
+    """The second pass: a decided block keeps its label, and an open one takes that of its decided neighbours.
 
     The edges of a marked article count as good and those of a page as bad. Where the neighbours disagree, a lesser
     heading goes with what follows it, and another block with the good one, if it lies in the same container.
     """
-    if verdicts[number] in (_Verdict.GOOD, _Verdict.BAD):
-        return verdicts[number] is _Verdict.GOOD
-    good_before, good_after = (is_marked if at is None else verdicts[at] is _Verdict.GOOD for at in (before, after))
+    if labels[number] in (_Label.GOOD, _Label.BAD):
+        return labels[number] is _Label.GOOD
+    good_before, good_after = (is_marked if at is None else labels[at] is _Label.GOOD for at in (before, after))
     tag = blocks[number].element.tag
-    if is_marked and (verdicts[number] is _Verdict.LIKELY or tag == "h1"):
+    if is_marked and (labels[number] is _Label.LIKELY or tag == "h1"):
         return True
     if good_before == good_after:
         return good_before
