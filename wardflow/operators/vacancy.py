@@ -3,7 +3,7 @@
 A room is taken if `cap` or more of its stays begin before the request ends and end after the request begins, whether
 or not those stays coincide. Requests do not block each other.
 
-Put the other way round: of the stays that end after a given first day, the one that begins `cap`-th sets a limit, and
+Seen from the room: of the stays that end after a given first day, the one that begins `cap`-th sets a limit, and
 the room is free for exactly the requests from that day that end by then. The limit changes only at the room's
 discharges, so one pass over its stays yields its few *offers*: a range of first days with one limit. Rooms with the
 same offer are counted together, after which the calendar bounds every table but for the requests that look it up.
