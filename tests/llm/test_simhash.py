@@ -13,6 +13,7 @@ from tests.llm.support import (
     lowest_reachable,
     numbered,
     odd_rows,
+    plan_of,
     prose,
     sample_table,
     with_clashing_columns,
@@ -82,6 +83,7 @@ def test_one_of_a_large_group_stays(spark, without_broadcast):
     texts = [prose(30, at) if at % 3 else f"{text} {at % 2 * 'end'}".upper() for at in range(150)]
     assert (fingerprint(texts[0]) ^ fingerprint(texts[3])).bit_count() <= 2
     kept = drop_near_duplicates(numbered(spark, texts)).select("doc_id")
+    assert plan_of(kept).count("Exchange") == 2
     assert rows_of(kept) == [(at,) for at in range(150) if at % 3 or at == 0]
 
 

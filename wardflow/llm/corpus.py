@@ -42,5 +42,8 @@ def row_key(rows: DataFrame, id_col: str) -> Column:
 
 def keyed_rows(rows: DataFrame, id_col: str) -> DataFrame:
     """Each row's `key` beside the whole `row` as one struct, where its columns clash with no working column."""
+    # A key that was read back from Parquet has nullable fields. With the same type, one shuffle serves join and window.
+    key = row_key(rows, id_col)
+    key = key.cast(rows.select(key).schema[0].dataType.toNullable())
     # As a plain alias, a key over n columns makes the optimizer infer 2^n constraints once the row is unpacked.
-    return rows.select(computed_once(row_key(rows, id_col)).alias("key"), F.struct("*").alias("row"))
+    return rows.select(computed_once(key).alias("key"), F.struct("*").alias("row"))
