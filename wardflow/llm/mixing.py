@@ -42,6 +42,7 @@ class Mix:
     id_col: str
     plan: DataFrame
     ranges: DataFrame
+    n_shards: int
     block_words: int
     seed: int
 
@@ -63,15 +64,15 @@ class Mix:
         )
 
     def documents(self, shard_col: str | None = "shard") -> DataFrame:
-        """The input rows as often as the mix takes them, each shard in one partition and in its shuffled order.
+        """The input rows as often as the mix takes them, one partition per shard and in its shuffled order.
 
         The shard's number is put in `shard_col`, if one is named, in place of any column of that name.
         """
         rows = first_per_key(keyed_rows(self.docs, self.id_col), "key", ["key"])
         order = draw("mix.order", ["key", "copy", "epoch"], self.seed)
-        mixed = self._draws().join(rows, "key").repartition("shard").sortWithinPartitions("shard", order)
+        dealt = self._draws().join(rows, "key").repartitionById(self.n_shards, F.col("shard").cast("int"))
         row = F.col("row").withField(shard_col, F.col("shard")) if shard_col else F.col("row")
-        return mixed.select(row.alias("row")).select("row.*")
+        return dealt.sortWithinPartitions("shard", order).select(row.alias("row")).select("row.*")
 
     def _draws(self) -> DataFrame:
         """The `shard` for each `epoch` in which a row is taken."""
@@ -83,7 +84,7 @@ class Mix:
         place = ((block.cast("decimal(18)") * BLOCK_STRIDE + shift) % F.col("quota")).cast("bigint")
         placed = taken.select("key", "copy", "epoch", "source_no", place.alias("place"))
         places = F.explode(F.sequence("start", F.col("start") + F.col("count") - 1)).alias("place")
-        # Spark would judge the blocks by the size of their ranges, and broadcast them.
+        # Spark would size the blocks by their ranges, and broadcast them.
         blocks = self.ranges.select("source_no", places, "shard").hint("merge")
         return placed.join(blocks, ["source_no", "place"]).drop("source_no", "place")
 
@@ -127,7 +128,7 @@ def mix_sources(
         n_blocks = sources.agg(F.sum("quota")).first()[0] or 0
         n_shards = n_shards or max(MIN_SHARDS, ceil(n_blocks * block_words / SHARD_WORDS))
         ranges = materialize(split_quotas(sources, n_blocks, n_shards, seed))
-    return Mix(docs, id_col, plan, ranges, block_words, seed)
+    return Mix(docs, id_col, plan, ranges, n_shards, block_words, seed)
 
 
 def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
