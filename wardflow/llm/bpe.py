@@ -1,13 +1,17 @@
 """Byte-level BPE encoding and decoding of text columns, with the ids that tiktoken gives and no special tokens.
 
 Each match of the split pattern is encoded on its own by `bpe_prefixes`. Most matches recur, so a task remembers those
-that it has seen, up to a fixed number. Nothing is shuffled.
+that it has seen, up to a fixed size. Nothing is shuffled.
+
+What counts as a letter or digit follows the Unicode version of the `regex` package. Characters that only the newer of
+it and tiktoken knows may be split differently; they still decode exactly.
 """
 
 import os
-from array import array
 from base64 import b64decode
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +28,10 @@ from wardflow.llm.corpus import text_or_empty
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES_REMEMBERED = 1 << 19
-LONGEST_REMEMBERED = 64
+# This byte occurs in no UTF-8 text.
+SEPARATOR = b"\xff"
+MEMORY_BYTES = 64 << 20
+BYTES_PER_PIECE = 130
 ID_BYTES = 4
 
 
@@ -37,6 +43,8 @@ class BytePairTokenizer:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+        if any(SEPARATOR in token and token != SEPARATOR for token in ranks):
+            raise ValueError("the vocabulary must have been learned from UTF-8 text")
         self._vocabulary, self._pattern = Vocabulary(ranks), pattern
 
     @classmethod
@@ -78,27 +86,40 @@ class BytePairTokenizer:
         return round_trip(text_or_empty(text))
 
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
-        split, packed_ids = regex.compile(self._pattern).findall, _PackedIds(Matcher(self._vocabulary)).__getitem__
+        split, matcher = regex.compile(self._pattern).findall, Matcher(self._vocabulary)
+        pieces = _Pieces(matcher)
         for texts in batches:
             for some in text_slices(texts):
-                packed = [b"".join(map(packed_ids, split(text, concurrent=False))) for text in texts[some].to_pylist()]
-                offsets = np.cumsum([0, *map(len, packed)]) // ID_BYTES
-                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+                yield pieces.encode(split(text, concurrent=False) for text in texts[some].to_pylist())
+                if pieces.n_bytes > MEMORY_BYTES:
+                    pieces = _Pieces(matcher)
 
 
-class _PackedIds(dict):
-    """The ids of any piece of text, as 32-bit integers in bytes. It starts afresh when it is full."""
+class _Pieces:
+    """The different pieces of text seen so far, numbered in order, and the ids of each."""
 
     def __init__(self, matcher: Matcher):
-        self._matcher = matcher
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", PrefixTable(self._matcher, piece.encode()).ids()).tobytes()
-        if len(self) >= PIECES_REMEMBERED:
-            self.clear()
-        if len(piece) <= LONGEST_REMEMBERED:
-            self[piece] = packed
-        return packed
+        self._matcher, self._numbers = matcher, defaultdict(count().__next__)
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    @property
+    def n_bytes(self) -> int:
+        return self._ids.nbytes + BYTES_PER_PIECE * len(self._ids)
+
+    def encode(self, texts: Iterable[list[str]]) -> pa.ListArray:
+        """The ids of texts that are given as their pieces."""
+        numbered = [np.fromiter(map(self._numbers.__getitem__, text), np.int32, len(text)) for text in texts]
+        newest_first = list(islice(reversed(self._numbers), len(self._numbers) - len(self._ids)))
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(reversed(newest_first))])
+        ids = self._ids.take(np.concatenate(numbered))
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, numbered)])), ids.values)
+
+    def _encode_each(self, pieces: Iterable[str]) -> pa.ListArray:
+        """One table serves all pieces, since nothing merges across the separator that follows each."""
+        table = PrefixTable(self._matcher, SEPARATOR.join([*map(str.encode, pieces), b""]))
+        ids = np.array(table.ids(), np.int32)
+        ends = np.flatnonzero(ids == self._matcher.vocabulary.byte_tokens[ord(SEPARATOR)])
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
 def _decoded(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:

@@ -5,14 +5,14 @@ text has one valid last token: the only one that ends there and may follow the l
 Storing these gives the encoding of every prefix. Appending changes no stored entry, and an edit only those near it.
 """
 
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
+from itertools import count
 
 import ahocorasick
 
 # What the empty prefix ends with, and the parts of a single byte.
 NO_TOKEN = -1
-PAIRS_REMEMBERED = 1 << 18
+PAIRS_REMEMBERED = 1 << 20
 
 
 class Vocabulary:
@@ -31,6 +31,7 @@ class Vocabulary:
             if len(token) > 1:
                 self._parts[rank], self._made_at[rank] = self._last_merge(token, ranks), rank
         self.longest = max(map(len, ranks))
+        self.byte_tokens = [ranks[bytes([byte])] for byte in range(256)]
 
     def may_follow(self, left: int, right: int, before: int | None = None) -> bool:
         """Whether the merges, or those ranked `before` some token, turn the bytes of two tokens into just these two.
@@ -61,18 +62,34 @@ class Vocabulary:
 
 
 class Matcher:
-    """What a task builds once from a vocabulary: a search for all tokens at once, and a memory of checked pairs."""
+    """What a task builds once from a vocabulary: a search for all merged tokens, and a memory of checked pairs."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.may_follow = lru_cache(PAIRS_REMEMBERED)(vocabulary.may_follow)
         self.automaton = ahocorasick.Automaton()
+        checks = count()
         for rank, token in enumerate(vocabulary.tokens):
-            if token:
-                self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+            if token and len(token) > 1:
+                follows = _Follows(vocabulary, rank, checks)
+                self.automaton.add_word(token.decode("latin-1"), (rank, len(token), follows))
         self.automaton.make_automaton()
 
 
+class _Follows(dict):
+    """Whether one token may follow any other. The answers to a task's first `checks`, the common ones, are kept."""
+
+    __slots__ = ("_checks", "_token", "_vocabulary")
+
+    def __init__(self, vocabulary: Vocabulary, token: int, checks: Iterator[int]):
+        self._vocabulary, self._token, self._checks = vocabulary, token, checks
+
+    def __missing__(self, left: int) -> bool:
+        answer = left == NO_TOKEN or self._vocabulary.may_follow(left, self._token)
+        if next(self._checks) < PAIRS_REMEMBERED:
+            self[left] = answer
+        return answer
+
+
 class PrefixTable:
     """Bytes with the `last` token of each of their prefixes, by the prefix's length."""
 
@@ -84,20 +101,26 @@ class PrefixTable:
         """The encoding of the bytes, or of the first `length` of them."""
         tokens, end, ids = self._matcher.vocabulary.tokens, len(self.data) if length is None else length, []
         while end:
-            ids.append(self.last[end])
-            end -= len(tokens[ids[-1]])
+            ids.append(token := self.last[end])
+            end -= len(tokens[token])
         return ids[::-1]
 
     def append(self, more: bytes) -> None:
-        """Add bytes. Of the earlier ones, only those that a new token could reach back to are looked at again."""
-        matcher, last = self._matcher, self.last
-        may_follow, start = matcher.may_follow, max(len(self.data) - matcher.vocabulary.longest + 1, 0)
-        wanted = len(self.data) - start
+        """Add bytes. Of the earlier ones, only those that a new token could reach back to are looked at again.
+
+        A prefix ends with its last byte alone unless one of the longer tokens that end there proves valid.
+        """
+        vocabulary = self._matcher.vocabulary
+        start = max(len(self.data) - vocabulary.longest, 0)
+        # Entries by the place of their last byte from `start`. That before the first is at the end, as number -1.
+        last = [*self.last[start + 1 :], *map(vocabulary.byte_tokens.__getitem__, more), self.last[start]]
+        settled = len(self.data) - start - 1
         self.data += more
-        for end, (token, length) in matcher.automaton.iter(self.data[start:].decode("latin-1")):
-            if end == wanted and (length == len(last) or may_follow(last[-length], token)):
-                last.append(token)
-                wanted += 1
+        if vocabulary.longest > 1:
+            for end, (token, length, follows) in self._matcher.automaton.iter(self.data[start:].decode("latin-1")):
+                if end > settled and follows[last[end - length]]:
+                    last[end], settled = token, end
+        self.last[start + 1 :] = last[:-1]
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put `new` in place of the bytes from `start` to `end`, and return how many entries had to be computed.
