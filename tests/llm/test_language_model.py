@@ -81,7 +81,8 @@ def test_the_slots_add_up_to_one_and_the_tally_is_the_gradient():
     assert masses @ np.exp(network.log_lifts(last_events)) == pytest.approx(1)
 
     events = events_of(generator.integers(SMALL.n_slots, size=3000), np.array([1, 999, 2000]), SMALL)
-    observed, expected = network.tally(events)
+    observed, expected = np.zeros((2, weights.size), np.float32)
+    network.tally(*np.unique(events, return_counts=True), observed, expected)
     direction = np.sign(observed - expected).reshape(weights.shape)
     up, down = (Network(SMALL, masses, weights + step * direction).log_lifts(events) for step in (1e-3, -1e-3))
     assert (up - down).sum() / 2e-3 == pytest.approx(np.abs(observed - expected).sum(), rel=1e-3)

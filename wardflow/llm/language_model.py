@@ -150,7 +150,7 @@ def train_language_model(
         raise ValueError("smoothing must be positive, and n_frequent must cover the words with slots of their own")
     text = text_or_empty(text_col).alias("text")
     texts = docs.select(text)
-    partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint")
+    partial_counts = texts.mapInArrow(_count_tokens, "values string, counts bigint").toDF("token", "count")
     counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     n_tokens, n_types = counts.agg(F.sum("count"), F.count("*")).first()
     top = counts.orderBy(F.desc("count"), "token").limit(n_frequent).toArrow()
@@ -174,12 +174,13 @@ def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple[pa.
         for portion in text_slices(batch["text"], PORTION_BYTES):
             texts = batch["text"][portion]
             yield (tokenize(texts[some]) for some in text_slices(texts))
+            # What Arrow keeps for its next allocation is of no use to numpy, nor to the worker's next task.
+            pa.default_memory_pool().release_unused()
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for parts in _tokenized(batches):
-        counted = pc.value_counts(pa.chunked_array([tokens for tokens, _ in parts]))
-        yield pa.record_batch(counted.flatten(), ["token", "count"])
+        yield pa.RecordBatch.from_struct_array(pc.value_counts(pa.chunked_array([tokens for tokens, _ in parts])))
 
 
 def _slot_masses(counts: DataFrame, unigrams: Unigrams, shape: Shape) -> np.ndarray:
@@ -211,7 +212,7 @@ def _step(texts: DataFrame, model: LanguageModel) -> np.ndarray:
         tallies = np.zeros((2, shape.n_rows * shape.width), np.float32)
         for parts in _tokenized(batches):
             events = (events_of(unigrams.slots(tokens, shape), lengths, shape) for tokens, lengths in parts)
-            tallies += network.tally(np.concatenate(list(events)))
+            network.tally(*np.unique(np.concatenate(list(events)), return_counts=True), *tallies)
         for number, block in enumerate(np.split(tallies, n_blocks, axis=1)):
             yield pa.record_batch({"block": [number], "tallies": [block.tobytes()]})
 

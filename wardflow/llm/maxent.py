@@ -104,24 +104,21 @@ class Network:
             lifts[some] += chosen - np.log(np.exp(logits) @ self._ones)[decisions]
         return lifts[places]
 
-    def tally(self, events: np.ndarray) -> np.ndarray:
-        """Per weight, how often its feature and choice were seen together, and how often the model expects them.
+    def tally(self, events: np.ndarray, counts: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+        """Add up per weight how often its feature and choice were seen together, and how often the model expects them.
 
-        The first less the second is the gradient of the log likelihood.
+        `events` are sorted and different. What is observed less what is expected is the gradient of the log likelihood.
         """
-        width, (different, counts) = self._shape.width, np.unique(events, return_counts=True)
-        counts = counts.astype(np.float32)
-        observed, expected = tallies = np.zeros((2, self._weights.size), np.float32)
+        width, counts = self._shape.width, counts.astype(np.float32)
         # Adding two floats as one complex number halves the indexing. The views also give both sides the very same
         # dtype object, which an unpickled array lacks and without which `add.at` is ten times slower.
         expected_pairs, pairs = expected.view(np.complex64), np.arange(width // 2)
-        for some, decisions, choices, nodes, rows in self._decisions(different):
+        for some, decisions, choices, nodes, rows in self._decisions(events):
             odds = np.exp(self._logits(nodes, rows))
             odds *= (np.bincount(decisions, counts[some]).astype(np.float32) / (odds @ self._ones))[:, None]
             for own in rows:
                 np.add.at(observed, own[decisions] * width + choices, counts[some])
                 np.add.at(expected_pairs, (own[:, None] * len(pairs) + pairs).ravel(), odds.view(np.complex64).ravel())
-        return tallies
 
     def _logits(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self._log_priors.take(nodes, axis=0)
