@@ -68,6 +68,9 @@ def test_archives_are_plain_gzip_and_read_alike_in_any_ranges(spark, tmp_path):
 
     whole, split = (sorted(read_warc(spark, str(tmp_path), size).collect()) for size in (None, 2500))
     assert whole == split
+    ranges = read_warc(spark, str(tmp_path), 2500).selectExpr("spark_partition_id()", "file", "offset div 2500")
+    tasks = ranges.collect()
+    assert len({task for task, *_ in tasks}) == len(set(tasks)) > 20
     stored, htmls = {record.record_id: record.payload for record in whole}, {url: html for _, url, html in pages}
     assert len(stored) == 300
     for record in whole:

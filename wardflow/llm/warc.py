@@ -105,7 +105,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
     ranges = listing.where("length > 0").select("path", "length", starts)
     ranges = ranges.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
-    records = ranges.repartition(max(ranges.count(), 1)).mapInArrow(_read_ranges, from_arrow_schema(RECORDS))
+    one_each = ranges.repartitionByRange(ranges.count() or 1, "path", "start")
+    records = one_each.mapInArrow(_read_ranges, from_arrow_schema(RECORDS))
     named = {"record_type": "type", "record_id": "record-id", "url": "target-uri", "refers_to": "refers-to"}
     return records.select(*[F.col("fields")[f"warc-{field}"].alias(name) for name, field in named.items()], "*")
 
