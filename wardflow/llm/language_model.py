@@ -27,7 +27,7 @@ from wardflow.llm.maxent import Network, Shape, events_of, slots_of, tokenize
 from wardflow.operators.joins import lookup
 from wardflow.sources.scratch import Stage, Staging, materialize
 
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 8 << 20
 GRADIENT_BLOCKS = 256
 # A weight moves by less than its due until it has been seen or expected about this often in one batch.
 DAMPING = 4.0
