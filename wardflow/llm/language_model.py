@@ -48,6 +48,10 @@ class Unigrams:
         """The sum of all smoothed counts, that of the unknown token included."""
         return self.n_tokens + self.smoothing * (self.n_types + 1)
 
+    def top(self, n: int) -> "Unigrams":
+        """The same totals with only the `n` most frequent tokens, copied so that a task is sent no more than those."""
+        return replace(self, frequent=pa.concat_arrays([self.frequent[:n]]), frequent_counts=self.frequent_counts[:n])
+
     def ranks(self, tokens: pa.Array, limit: int | None = None) -> np.ndarray:
         """Each token's rank among the first `limit` frequent ones, or -1."""
         return pc.index_in(tokens, value_set=self.frequent[:limit]).fill_null(-1).to_numpy()
@@ -205,10 +209,12 @@ def _step(texts: DataFrame, model: LanguageModel) -> np.ndarray:
     Each weight's gradient is divided by its damped curvature, so rare and frequent features learn alike, and by the
     number of features, since they all move at once. A step is below `2 / features` whatever the data.
     """
-    unigrams, shape, network = model.unigrams, model.shape, Network(model.shape, model.masses, model.weights)
+    shape, masses, unigrams = model.shape, model.masses, model.unigrams.top(model.shape.n_own_slots)
+    weights = texts.sparkSession.sparkContext.broadcast(model.weights)
     n_blocks = min(GRADIENT_BLOCKS, 1 << shape.table_bits)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = Network(shape, masses, weights.value)
         tallies = np.zeros((2, shape.n_rows * shape.width), np.float32)
         for parts in _tokenized(batches):
             events = (events_of(unigrams.slots(tokens, shape), lengths, shape) for tokens, lengths in parts)
@@ -226,4 +232,5 @@ def _step(texts: DataFrame, model: LanguageModel) -> np.ndarray:
     steps = np.zeros_like(model.weights).reshape(n_blocks, -1)
     for block, step in tallied.groupBy("block").applyInArrow(add_up, "block bigint, step binary").collect():
         steps[block] = np.frombuffer(step, np.float32)
+    weights.destroy()
     return steps.reshape(model.weights.shape)
