@@ -30,10 +30,12 @@ def assert_is_the_production_mix(report: list, rows: list[tuple]) -> None:
     sized = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, source in rows]
     assert Counter((row.doc_id, row.source, row.size) for row in report) == Counter(sized)
     sources = sorted({source for _, source, _ in sized}, key=lambda source: (source is None, source))
-    sizes = {source: sum(size for _, own, size in sized if own == source) for source in sources}
+    by_source = defaultdict(list)
+    for row in report:
+        by_source[row.source].append(row)
+    sizes = {source: sum(row.size for row in by_source[source]) for source in sources}
     targets = reshared_targets(sizes, {source: (5, 2, 1)[at % 3] for at, source in enumerate(sources)}, 1.5, 2)
-    for source in sources:
-        own = [row for row in report if row.source == source]
+    for source, own in by_source.items():
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(targets[source]) for row in own)
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2 + 1e-6
@@ -54,6 +56,12 @@ def test_odd_rows_are_mixed_and_keep_their_columns(spark, without_broadcast):
     assert Counter((row.doc_id, len(row.text.encode().split())) for row in mixed.collect()) == taken
 
 
+def test_thousands_of_sources_meet_their_targets(spark):
+    names = [*(f"host {at}" for at in range(3000)), None]
+    rows = [(at, prose(1 + at * at % 17, at), "hot" if at % 3 == 0 else names[at % len(names)]) for at in range(9000)]
+    assert_is_the_production_mix(plan_mix(documents(spark, rows)).report().collect(), rows)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mix = plan_mix(documents(spark))
     assert mix.report().count() == mix.documents().count() == 0
@@ -99,6 +107,22 @@ def test_the_tree_deals_huge_quotas_exactly_and_with_the_variance_of_a_shuffle(s
     assert 0.6 < variance(by_source[0]) / (total / n_shards * 0.75 * 0.25) < 1.5
 
 
+def test_bundles_of_sources_agree_on_their_shares_without_meeting(spark):
+    quotas, n_shards = [40_000, 0, 7, 10_001, 0, 0, 25_000, 1, 5_000, 90, 20_000], 200
+    total = sum(quotas)
+    frame = spark.createDataFrame(enumerate(quotas), "source_no int, quota bigint")
+    by_source, sizes = defaultdict(list), Counter()
+    for shard, source, start, count in rows_of(split_quotas(frame, total, n_shards, 1, bundle_size=2)):
+        assert start == sum(by_source[source])
+        by_source[source].append(count)
+        sizes[shard] += count
+    assert [sum(by_source[source]) for source in range(len(quotas))] == quotas
+    assert set(sizes.values()) == {total // n_shards, total // n_shards + 1}
+    for source in (0, 3, 6, 10):
+        share = quotas[source] / total
+        assert 0.6 < variance(by_source[source]) / (total / n_shards * share * (1 - share)) < 1.5
+
+
 @pytest.mark.parametrize("options", [{"weights": []}, {"weights": [-1]}, {"weights": [1], "n_shards": 0}])
 def test_impossible_settings_are_refused(spark, options):
     with pytest.raises(ValueError):

@@ -3,6 +3,10 @@
 The root holds every source's quota. Each node gives the left half of its shards a multivariate hypergeometric draw
 from its blocks, and the right half the rest (Sanders et al., 2018). No block is looked at until the leaves, and the
 nodes of one level are independent rows, so the tree is a few DataFrame steps of built-in functions.
+
+Many sources are halved in the same way, down to bundles, and a node has one row per bundle. Before its own counts a row
+holds, for each halving, the total of the half that it is not in. All rows under one halving repeat the same seeded draw
+for it, so they agree on their shares without meeting.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +19,7 @@ from wardflow.operators.skew import task_count
 # By Hoeffding's bound, a count lies this many times the root of the draws from its mean less than once in 10^17.
 REACH = 4.5
 LEVELS_PER_SHUFFLE = 6
+SOURCES_PER_BUNDLE = 64
 
 
 def hypergeometric(marked: Column, total: Column, drawn: Column, lot: Column) -> Column:
@@ -38,15 +43,29 @@ def hypergeometric(marked: Column, total: Column, drawn: Column, lot: Column) ->
     return F.when(high > low, F.aggregate(F.sequence(low + 1, high), start, step)["pick"]).otherwise(low)
 
 
-def multivariate_hypergeometric(counts: Column, total: Column, drawn: Column, lot: Column) -> Column:
-    """How many items of each kind a uniform choice of `drawn` holds. `counts` are bigints that add up to `total`."""
+def multivariate_hypergeometric(
+    counts: Column, total: Column, drawn: Column, lot: Column, bundle: Column, n_halvings: int
+) -> Column:
+    """How many items of each kind a uniform choice of `drawn` holds. `counts` are bigints that add up to `total`.
+
+    The first `n_halvings` kinds are the halves that the `bundle` is not in. Each is drawn as seen from the lower half.
+    """
 
     def state(total_left: Column, drawn_left: Column, picks: Column) -> Column:
         return F.struct(total_left.alias("total"), drawn_left.alias("drawn"), picks.alias("picks"))
 
     def step(rest: Column, count: Column) -> Column:
+        at = F.size(rest["picks"])
+        halvings_left = F.greatest(n_halvings - at, F.lit(0))
+        shared_lot = F.xxhash64(lot.bitwiseXOR(F.call_function("shiftright", bundle, halvings_left)), at)
+        is_upper = F.when(halvings_left > 0, F.getbit(bundle, halvings_left - 1) == 0).otherwise(False)
+        marked = F.when(is_upper, rest["total"] - count).otherwise(count)
+        found = let(
+            F.struct(marked.alias("marked"), shared_lot.alias("lot")),
+            lambda urn: hypergeometric(urn["marked"], rest["total"], rest["drawn"], urn["lot"]),
+        )
         return let(
-            hypergeometric(count, rest["total"], rest["drawn"], F.xxhash64(lot, F.size(rest["picks"]))),
+            F.when(is_upper, rest["drawn"]).otherwise(0) + F.when(is_upper, -1).otherwise(1) * found,
             lambda pick: state(rest["total"] - count, rest["drawn"] - pick, F.concat(rest["picks"], F.array(pick))),
         )
 
@@ -54,14 +73,17 @@ def multivariate_hypergeometric(counts: Column, total: Column, drawn: Column, lo
     return F.aggregate(counts, start, step)["picks"]
 
 
-def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
+def split_quotas(
+    quotas: DataFrame, n_blocks: int, n_shards: int, seed: int, bundle_size: int = SOURCES_PER_BUNDLE
+) -> DataFrame:
     """Tell each `shard` the `start` and `count` of the places that it takes in the quota of each `source_no`.
 
     `quotas` has a bigint `quota` for each `source_no` from 0, and they add up to `n_blocks`. A source's ranges are
     disjoint and fill its quota, and shards differ by at most one block. Empty ranges are left out.
     """
-    first, width = F.col("first"), F.col("width")
+    bundle, first, width = F.col("bundle"), F.col("first"), F.col("width")
     half = F.shiftright(width, 1)
+    n_halvings = (max(quotas.count() - 1, 0) // bundle_size).bit_length()
 
     def blocks_of(n: Column) -> Column:
         """The number of blocks in the first `n` shards of a node."""
@@ -71,13 +93,12 @@ def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) ->
     def node(*values: Column) -> Column:
         return F.struct(*[value.alias(name) for value, name in zip(values, ("first", "width", "starts", "counts"))])
 
-    in_order = F.sort_array(F.collect_list(F.struct("source_no", "quota")))["quota"]
     zeros = F.transform("counts", lambda count: count * 0)
     root = node(F.lit(0).cast("bigint"), F.lit(n_shards), zeros, F.col("counts"))
-    nodes = quotas.agg(in_order.alias("counts")).select(F.inline(F.array(root)))
+    nodes = _bundles(quotas, bundle_size, n_halvings).select(bundle, F.inline(F.array(root)))
 
     lot = draw("split", [first, width], seed)
-    to_left = computed_once(multivariate_hypergeometric(F.col("counts"), blocks_of(width), blocks_of(half), lot))
+    to_left = multivariate_hypergeometric(F.col("counts"), blocks_of(width), blocks_of(half), lot, bundle, n_halvings)
     left = node(first, half, F.col("starts"), F.col("left"))
     right = node(
         first + half,
@@ -85,10 +106,30 @@ def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) ->
         F.zip_with("starts", "left", lambda start, taken: start + taken),
         F.zip_with("counts", "left", lambda count, taken: count - taken),
     )
+    has_blocks = F.array_max(F.slice("counts", n_halvings + 1, bundle_size)) > 0
     for level in range((n_shards - 1).bit_length()):
-        if level and level % LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition(min(2**level, task_count(quotas.sparkSession)), first)
-        nodes = nodes.withColumn("left", to_left).select(F.inline(F.array(left, right))).where(width > 0)
+        if level % LEVELS_PER_SHUFFLE == 0 and (n_rows := 2 ** (level + n_halvings)) > 1:
+            nodes = nodes.repartition(min(n_rows, task_count(quotas.sparkSession)), bundle, first)
+        nodes = nodes.withColumn("left", computed_once(to_left))
+        nodes = nodes.select(bundle, F.inline(F.array(left, right))).where(has_blocks)
+
+    ranges = nodes.select(bundle, first.alias("shard"), "starts", F.posexplode("counts").alias("at", "count"))
+    return ranges.where((F.col("at") >= n_halvings) & (F.col("count") > 0)).select(
+        "shard",
+        (bundle * bundle_size + F.col("at") - n_halvings).alias("source_no"),
+        F.get("starts", "at").alias("start"),
+        "count",
+    )
+
 
-    ranges = nodes.select(first.alias("shard"), "starts", F.posexplode("counts").alias("source_no", "count"))
-    return ranges.where("count > 0").select("shard", "source_no", F.get("starts", "source_no").alias("start"), "count")
+def _bundles(quotas: DataFrame, bundle_size: int, n_halvings: int) -> DataFrame:
+    """Each `bundle` with its `counts`: the totals of the halves that it is not in, largest first, then its quotas."""
+    kinds = quotas.select(F.floor(F.col("source_no") / bundle_size), "source_no", "quota").toDF("bundle", "at", "quota")
+    if n_halvings:
+        paths = kinds.groupBy("bundle").agg(F.sum("quota").alias("quota"))
+        paths = paths.withColumn("height", F.explode(F.lit(list(range(n_halvings)))))
+        half = F.expr("shiftright(bundle, height)")
+        totals = paths.groupBy("height", half.alias("half")).agg(F.sum("quota").alias("total"))
+        others = paths.withColumn("half", half.bitwiseXOR(1)).join(totals, ["height", "half"], "left")
+        kinds = kinds.union(others.selectExpr("bundle", "-1 - height", "coalesce(total, 0)"))
+    return kinds.groupBy("bundle").agg(F.sort_array(F.collect_list(F.struct("at", "quota")))["quota"].alias("counts"))

@@ -11,7 +11,7 @@ All of this is planned on ids and sizes. Texts move only when `Mix.documents` is
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, fsum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from wardflow.functions.draws import DEFAULT_SEED, DRAW_BITS, draw
 from wardflow.llm.corpus import keyed_rows, row_key, word_count
 from wardflow.llm.hypergeometric import split_quotas
 from wardflow.operators.joins import lookup
-from wardflow.operators.numbering import SLICES_PER_TASK
+from wardflow.operators.numbering import SLICES_PER_TASK, sequence_rows
 from wardflow.operators.selection import first_per_key
 from wardflow.operators.skew import task_count
 from wardflow.sources.scratch import Staging, materialize
@@ -104,7 +104,7 @@ def mix_sources(
     """Plan a mix of `budget` times the words of `docs` that takes no document more than `max_epochs` times.
 
     Each source's words come within half a document of its target. The result depends on the rows and arguments alone.
-    Shards hold about `SHARD_WORDS` words unless `n_shards` is given. A node of the tree has one count per source.
+    Shards hold about `SHARD_WORDS` words unless `n_shards` is given. There may be any number of sources.
 
     A null source is a source of its own, which comes last in a pattern of weights; one that a mapping lacks weighs
     nothing. Null and blank texts have size 0 and are never taken. Every row is a document, also one that repeats
@@ -120,8 +120,9 @@ def mix_sources(
         sized = docs.select(row_key(docs, id_col), origin, word_count(text_col)).toDF("key", "origin", "size")
         copies = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
         sized = stage(sized.groupBy(sized.columns).count().select(*sized.columns, copies))
-        sources = _with_targets(_weighted_sources(sized, weights), budget, max_epochs)
-        sources = stage(sources.withColumn("quota", F.ceil(F.col("target") / block_words)))
+        totals = stage(sized.groupBy("origin").agg(F.sum("size").alias("source_size")))
+        sources = _with_targets(stage(_with_weights(totals, weights)), budget, max_epochs)
+        sources = sources.withColumn("quota", F.ceil(F.col("target") / block_words))
         plan = lookup(_with_stream_middle(sized, seed), sources, "origin", sample_from=sized)
         plan = materialize(plan.select("*", "origin.source").drop("origin"))
 
@@ -131,11 +132,10 @@ def mix_sources(
     return Mix(docs, id_col, plan, ranges, n_shards, block_words, seed)
 
 
-def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
-    """Each `origin` with its `source_size`, its `source_no` from 0 in the order of names, and its `weight`."""
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's `source_no`, from 0 in the order of names with null last, and its `weight`."""
     name = F.col("origin.source")
-    totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    numbered = totals.withColumn("source_no", F.row_number().over(Window.orderBy(name.asc_nulls_last())) - 1)
+    numbered = sequence_rows(sources, [name.isNull(), name], "place").withColumn("source_no", F.col("place") - 1)
     return numbered.withColumn("weight", _weight_of(name, F.col("source_no"), weights))
 
 
@@ -150,17 +150,25 @@ def _weight_of(name: Column, number: Column, weights: Weights) -> Column:
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Add each source's `target`: its weight times one common level, or all that it can supply if that is less.
 
-    Sources run dry in the order of supply per weight. Each proposes the level that would spend the budget if just
-    those before it were dry. No proposal is above the true level, and that of the first source not to run dry is it.
+    Each pass shares out by weight what the dry sources leave of the budget, until no further source runs dry. It
+    brings back one row for each different weight that the caller gave.
     """
-    weight = F.col("weight")
+    weight, level = F.col("weight"), 0.0
     supply = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
-    drying = F.struct(F.try_divide(supply, weight), "source_no")
-    everyone = Window.partitionBy()
-    left_over = budget * F.sum("source_size").over(everyone) - (F.sum(supply).over(Window.orderBy(drying)) - supply)
-    proposals = sources.withColumn("level", F.try_divide(left_over, F.sum(weight).over(Window.orderBy(drying.desc()))))
-    target = F.least(supply.cast("double"), weight * F.max("level").over(everyone))
-    return proposals.select("origin", "source_no", "source_size", target.alias("target"))
+    while True:
+        is_dry = supply <= weight * level
+        tallies = sources.groupBy(weight).agg(
+            F.sum("source_size").alias("words"),
+            F.sum(F.when(is_dry, supply).otherwise(0)).alias("supplied"),
+            F.count_if(~is_dry).alias("n_open"),
+        )
+        rows = tallies.collect()
+        left_over = budget * sum(row.words for row in rows) - sum(row.supplied for row in rows)
+        open_weight = fsum(row.weight * row.n_open for row in rows)
+        if not open_weight or left_over / open_weight <= level:
+            target = F.least(supply.cast("double"), weight * level)
+            return sources.select("origin", "source_no", "source_size", target.alias("target"))
+        level = left_over / open_weight
 
 
 def _with_stream_middle(sized: DataFrame, seed: int) -> DataFrame:
