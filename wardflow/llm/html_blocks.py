@@ -26,6 +26,8 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+# Words that mark an advert or a notice in the name or class of an inline or custom element.
+_INSERT = re.compile(r"\b(ad|ads|adsbygoogle|advert|advertisement|consent|cookie-(banner|notice)|sponsored)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are beyond any code point already, and Python refuses to read thousands of them.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
@@ -84,7 +86,7 @@ class _BlockParser(HTMLParser):
                 self._open[tag] += 1
         elif tag in VOID:
             self._pieces.append(" " if tag == "br" else "")
-        elif tag in UNSEEN or (attrs and is_hidden(dict(attrs))):
+        elif tag in UNSEEN or ((attrs or "-" in tag) and _is_left_out(tag, dict(attrs))):
             self._skipped, self._open_in_skipped = tag, Counter()
         elif tag == "a":
             self._link_holder = self._current if "href" in dict(attrs) else None
@@ -132,3 +134,8 @@ class _BlockParser(HTMLParser):
 def is_hidden(attributes: dict[str, str | None]) -> bool:
     """Whether an element with these attributes is not shown."""
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
+def _is_left_out(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an inline or custom element is hidden, an advert or a notice."""
+    return is_hidden(attributes) or bool(_INSERT.search(f"{tag} {attributes.get('class') or ''}"))

@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import Enum, auto
 from itertools import accumulate
 
@@ -23,7 +23,19 @@ BODY_WORDS = frozenset("blog body content main text".split())
 STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 # Teasers are marked as articles too, so a mark is believed only if it covers the title or this share of the text.
 MAIN_SHARE = 0.3
-
+# So much text after the title may be author, date and number of comments.
+BYLINE_CHARS = 160
+
+# Headings of reader comments, adverts and teasers, in English, German, French and Spanish. An article may have a
+# section of its own by such a name, but not one with a count or a call to reply.
+_SECTION_HEADING = re.compile(
+    r"""(?P<count>\d+\s)? ((readers?'?|user)\s)? (comments?|replies|kommentare?|commentaires?|comentarios?)
+            (?P<count_after>\s?\(\d+\))?
+        | (?P<call>(leave|add|post|write)\sa\s(comment|reply) | join\sthe\s(conversation|discussion))
+        | advertisements? | sponsored(\s(content|links))? | anzeigen? | publicité | publicidad
+        | related\s(articles|posts|stories) | you\s(may|might)\salso\slike""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -44,6 +56,8 @@ def find_candidates(blocks: Sequence[Block], elements: Sequence[Element]) -> tup
     """
     by_element = _zones(blocks, elements)
     zones = [_of_block(block, by_element[block.element]) for block in blocks]
+    for number in list(_under_boilerplate_headings(blocks, zones)):
+        zones[number] = _Zone.BOILERPLATE
     outside = [number for number, zone in enumerate(zones) if zone is not _Zone.BOILERPLATE]
     titles = [number for number in outside if blocks[number].element.tag == "h1"]
     chars = [len(block.text) - block.link_chars for block in blocks]
@@ -72,6 +86,31 @@ def _of_block(block: Block, zone: _Zone) -> _Zone:
     return zone
 
 
+def _under_boilerplate_headings(blocks: Sequence[Block], zones: Sequence[_Zone]) -> Iterator[int]:
+    """The blocks of sections such as "3 comments", which end with their box or at the next heading of their rank."""
+    end, rank, since_title = 0, "h1", 0
+    for number, block in enumerate(blocks):
+        box = block.element
+        if box.tag in HEADINGS and (number >= end or box.tag <= rank):
+            end, rank = 0, box.tag
+            if _heads_boilerplate(block, zones[number]):
+                while box.parent and box.end - box.start == 1:
+                    box = box.parent
+                # Amid other text, it is a mere label if it is boxed in by itself or stands in the byline.
+                opens_section = box.start == number or (box is block.element.parent and since_title > BYLINE_CHARS)
+                end = box.end if opens_section else number + 1
+        since_title = 0 if block.element.tag == "h1" else since_title + len(block.text)
+        if number < end:
+            yield number
+
+
+def _heads_boilerplate(heading: Block, zone: _Zone) -> bool:
+    if heading.element.tag == "h1" or zone is _Zone.BOILERPLATE:
+        return False
+    found = _SECTION_HEADING.fullmatch(heading.text.rstrip(" :"))
+    return bool(found) and (zone is not _Zone.ARTICLE or any(found.groupdict().values()))
+
+
 def _zones(blocks: Sequence[Block], elements: Sequence[Element]) -> dict[Element | None, _Zone]:
     """What the markup says of each element, which is what it says of its parent unless it has a mark of its own."""
     chars = [0, *accumulate(len(block.text) for block in blocks)]
