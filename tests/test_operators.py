@@ -74,6 +74,20 @@ def test_sequence_rows_counts_copies_once(spark, copies):
     assert rows_of(numbered) == [(n * 1000003, n + 1) for n in range(30_000)]
 
 
+@pytest.mark.parametrize(
+    ("key", "copies", "distinct"),
+    [("id div 10", 0, True), ("id div 10", 0, False), ("id div 10", 600_000, True), ("id div 2000000", 0, True)],
+)
+def test_sequence_rows_gives_more_rows_more_tasks(spark, configure, key, copies, distinct):
+    configure("spark.sql.shuffle.partitions", 1)
+    rows = spark.range(-copies, 1_100_000).selectExpr("greatest(id, 0) AS id").selectExpr("id", f"{key} AS key")
+    numbered = sequence_rows(rows, ["id"], "n", "key", distinct=distinct)
+    is_right = F.col("n") == F.col("id") - F.col("key") * 10 + 1
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(is_right)).collect()
+    assert sum(n for _, n, _ in tasks) == sum(right for _, _, right in tasks) == 1_100_000
+    assert max(n for _, n, _ in tasks) < 750_000
+
+
 def test_shuffled_ids_are_dense_and_depend_only_on_the_seed(skewed, configure):
     rows = skewed.dropna()
     numbered = rows_of(shuffle_ids(rows, "id", "n", group="key"))

@@ -1,7 +1,10 @@
 """Worked examples of the reports that follow people across tables and over time. All people here are made up."""
 
-from tests.support import day, lab_test, noon, patient, rows_of, stay, write_inputs
-from wardflow.plans import laboratory, people, prenatal, tobacco
+from pyspark.sql import functions as F
+
+from tests.support import assert_matches_sql, day, lab_test, noon, patient, rows_of, stay, write_inputs
+from wardflow.operators import skew
+from wardflow.plans import laboratory, people, people_sql, prenatal, tobacco
 
 DRINKS = "Currently a regular drinker"
 
@@ -35,6 +38,21 @@ def test_a_patients_timeline_and_summary(spark, tmp_path):
     ]
 
 
+def test_many_events_make_a_timeline_in_small_tasks(spark, tmp_path, without_broadcast, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    tests = [lab_test(at, at % 900 if at % 3 else 1, at % 50 + 1, "Negative") for at in range(4000)]
+    folder = write_inputs(
+        tmp_path,
+        lab_tests=tests + tests[:100] + tests[:1] * 1000,
+        admissions=[stay(at, at % 300, at % 50 + 1, at % 50 + 3) for at in range(500)],
+        patient_history=[visit(at, at % 700, at % 50 or None) for at in range(1000)],
+    )
+    timeline = people.patient_timeline(spark, folder)
+    assert_matches_sql(timeline, people_sql.PATIENT_TIMELINE, folder)
+    tasks = timeline.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("event_no")).collect()
+    assert max(n for _, n, _ in tasks) < 3 * 200
+
+
 def test_each_step_of_the_care_cascade_loses_one_patient(spark, tmp_path):
     courses = {
         1: [(1, "Negative")],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import ColumnOrName, Names, as_names
 from wardflow.functions.draws import DEFAULT_SEED, DRAW_BITS, draw
-from wardflow.operators.skew import Slicer, task_count
+from wardflow.operators.skew import Slicer, spread, task_count
 
 SLICES_PER_TASK = 8
 
@@ -54,15 +54,19 @@ def sequence_rows(
     """Number the rows of each group from 1 in an ascending `order`, nulls first, that leaves no ties.
 
     `previous` maps the names of new columns to the columns whose value they take from the row before. With
-    `distinct`, copies of a row count once.
+    `distinct`, copies of a row count once. More rows make more tasks, not larger ones.
     """
     group, previous = as_names(group), previous or {}
     slicer = Slicer(rows, group, order)
     cell = [*group, "_slice"] if slicer.has_hot_groups else group
+    if distinct and slicer.has_hot_ties:
+        # Copies meet in the window's own shuffle. Only a row with very many needs its copies removed before that.
+        rows = rows.where(~slicer.is_hot_tie).unionByName(rows.where(slicer.is_hot_tie).distinct())
     sliced = slicer.with_slices(rows)
+    if cell:
+        sliced = spread(sliced, cell, slicer.n_rows)
     if distinct:
-        # Copies meet in the window's own shuffle. Only a row with very many needs its copies removed before that.
-        sliced = (sliced.repartition(*cell) if cell and not slicer.has_hot_ties else sliced).distinct()
+        sliced = sliced.distinct()
 
     within = Window.partitionBy(*cell).orderBy(*order)
     lagged = {target: F.lag(source).over(within) for target, source in previous.items()}

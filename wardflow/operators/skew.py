@@ -1,9 +1,10 @@
-"""Finding the keys that are too frequent for one task.
+"""Sizing tasks, and finding the keys that are too frequent for one.
 
 Keys are counted in a small sample, so Spark jobs run while the plan is built. What they find decides only how rows
 are spread over tasks, never a result.
 """
 
+import math
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
 from functools import cached_property
@@ -15,6 +16,7 @@ from pyspark.sql.types import ArrayType
 from wardflow.functions.columns import ColumnOrName, Names, as_column, as_names
 
 MAX_TASKS = 8192
+ROWS_PER_TASK = 500_000
 SAMPLE_ROWS_PER_TASK = 32
 # A key is hot once it would fill half a task on its own.
 HOT_SAMPLE_ROWS = SAMPLE_ROWS_PER_TASK // 2
@@ -29,6 +31,18 @@ def task_count(spark: SparkSession) -> int:
     return min(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
 
 
+def spread(rows: DataFrame, keys: Names, n_rows: int) -> DataFrame:
+    """Shuffle about `n_rows` rows by their keys, over enough tasks that the average one gets `ROWS_PER_TASK` at most.
+
+    Left alone, Spark merges partitions by their compressed size. Narrow rows take some thirty times that in the hash
+    tables and sorts that follow.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return rows.repartition(*as_names(keys))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), n_cores), *as_names(keys))
+
+
 def key_hash(keys: Sequence[ColumnOrName]) -> Column:
     """One number that stands for the keys, of which there may be none."""
     return F.xxhash64(F.lit(0), *keys)
@@ -60,13 +74,17 @@ class Slicer:
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]):
         self._position = F.struct(*[as_column(column).alias(f"c{at}") for at, column in enumerate([*group, *order])])
         positions = rows.select(key_hash(group).alias("key"), self._position.alias("position"))
-        sample = _sample(positions, "position").select("key", F.to_json("position")).collect()
-        hot = set(_frequent(key for key, _ in sample))
-        self._cuts = [position for key, position in sample if key in hot][::SAMPLE_ROWS_PER_SLICE]
+        self.n_rows = positions.count()
+        n_tasks = max(task_count(rows.sparkSession), min(math.ceil(self.n_rows / ROWS_PER_TASK), MAX_TASKS))
+        sampled = _sample(positions, "position", self.n_rows, n_tasks)
+        sample = sampled.select("key", F.to_json("position"), key_hash(["position"])).collect()
+        hot, hot_ties = set(_frequent(key for key, _, _ in sample)), _frequent(tie for _, _, tie in sample)
+        self._cuts = [position for key, position, _ in sample if key in hot][::SAMPLE_ROWS_PER_SLICE]
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
         self.is_hot = key_hash(group).isin(sorted(hot))
         self.has_hot_groups = bool(hot)
-        self.has_hot_ties = bool(_frequent(position for _, position in sample))
+        self.is_hot_tie = key_hash([self._position]).isin(hot_ties)
+        self.has_hot_ties = bool(hot_ties)
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add each row's `_slice`, by a binary search of the cuts that finds one bit of it in each step."""
@@ -79,10 +97,10 @@ class Slicer:
         return rows.drop("_position")
 
 
-def _sample(rows: DataFrame, order: str) -> DataFrame:
+def _sample(rows: DataFrame, order: str, n_rows: int | None = None, n_tasks: int | None = None) -> DataFrame:
     """About `SAMPLE_ROWS_PER_TASK` rows for each task, sorted. Whatever the input, there are at most twice as many."""
-    wanted = SAMPLE_ROWS_PER_TASK * task_count(rows.sparkSession)
-    fraction = min(wanted / max(rows.count(), 1), MAX_SAMPLE_FRACTION)
+    wanted = SAMPLE_ROWS_PER_TASK * (n_tasks or task_count(rows.sparkSession))
+    fraction = min(wanted / max(rows.count() if n_rows is None else n_rows, 1), MAX_SAMPLE_FRACTION)
     return rows.sample(fraction=fraction, seed=0).orderBy(order).limit(2 * wanted)
 
 
