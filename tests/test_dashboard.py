@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import day, noon, rows_of, sample_dir, write_inputs
-from wardflow.plans import dashboard
+from tests.support import assert_matches_sql, day, lab_test, noon, patient, rows_of, sample_dir, write_inputs
+from wardflow.operators import skew
+from wardflow.plans import dashboard, dashboard_sql
 from wardflow.sources.editions import current_edition, read_published
 
 
@@ -63,6 +64,23 @@ def test_the_dashboard_also_reads_plain_csv_files(spark, tmp_path):
     ]
 
 
+def test_large_feeds_are_exported_in_small_tasks(spark, tmp_path, output, without_broadcast, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    tests = [lab_test(at, at % 7 or None, 1, "Negative" if at % 3 else "Positive") for at in range(4000)]
+    history = [(at, 1, 1, 1, f"note {at % 5}", day(at % 20 + 1), noon(30)) for at in range(4000)]
+    folder = write_inputs(
+        tmp_path,
+        patients=[patient(1, "Renal"), patient(2, "Heart")],
+        lab_tests=tests + tests[:100] + tests[1:2] * 1000,
+        patient_history=history + history[:100] + history[:1] * 1000,
+    )
+    figures = dashboard.dashboard_from_export(spark, folder, output.path)
+    assert_matches_sql(figures, dashboard_sql.DASHBOARD_FROM_EXPORT, folder)
+    for name in ("lab_tests", "patient_history"):
+        sizes = [file.read_text().count("\n") - 1 for file in Path(current_edition(output).path, name).glob("*.csv")]
+        assert sum(sizes) == 4000 and max(sizes) < 2 * 200
+
+
 def test_the_dashboard_from_an_export_keeps_awkward_notes_apart_and_stops_at_a_spoiled_file(spark, tmp_path, output):
     notes = [None, "", " ", "two\nlines", "two\r\nlines", '"quoted", with a comma', "ü😀\\"]
     history = [(at, 1, 1, 1, note, day(at + 1), noon(9)) for at, note in enumerate(notes)] * 2

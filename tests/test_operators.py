@@ -98,6 +98,17 @@ def test_shuffled_ids_are_dense_and_depend_only_on_the_seed(skewed, configure):
     assert rows_of(shuffle_ids(rows.repartition(5), "id", "n", group="key")) == numbered
 
 
+@pytest.mark.parametrize("copies", [0, 900_000])
+def test_distinct_rows_gives_more_rows_more_tasks(spark, configure, without_broadcast, copies):
+    configure("spark.sql.shuffle.partitions", 1)
+    ids = spark.range(-copies, 1_200_000).selectExpr("greatest(id, 0) % 1100000 AS id")
+    rows = selection.distinct_rows(ids.selectExpr("id", "nullif(id div 2, 0) AS key"), "key")
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+    assert sum(n for _, n, _ in tasks) == 1_100_000
+    assert sum(total for _, _, total in tasks) == sum(range(1_100_000))
+    assert max(n for _, n, _ in tasks) < 750_000
+
+
 def test_pages_follow_each_other_and_run_out(spark):
     rows = spark.range(7).repartition(3)
     from_the_second = selection.pages(rows, ["id"], 3, first_page=2, n_pages=5)

@@ -139,6 +139,18 @@ def test_csv_inputs_are_bound_by_each_files_own_header(spark, tmp_path):
         read_input(spark, str(tmp_path), "rooms")
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, monkeypatch, capsys):
+    for name, header in {"a.csv": "x,y", "b.csv": "y,x", "c.csv": "x,y"}.items():
+        (tmp_path / name).write_text(f"{header}\n" + "1,2\nz,z\n" * 1000)
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "collect", lambda rows, collect=frame.collect: rows.explain() or collect(rows))
+    layouts = csv_files.find_layouts(spark, str(tmp_path))
+    found = [(layout.header, [Path(file).name for file in layout.files]) for layout in layouts]
+    assert found == [("x,y", ["a.csv", "c.csv"]), ("y,x", ["b.csv"])]
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Sort [" not in plan
+
+
 def test_a_typed_load_fails_on_a_bad_line(spark, tmp_path):
     (tmp_path / "rooms.csv").write_text("a,b,c,d\n1,second,3,Renal\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):

@@ -1,4 +1,4 @@
-"""Choosing rows: the top few, a page, a sample, or a few for each key.
+"""Choosing rows: each one once, the top few, a page, a sample, or a few for each key.
 
 Spark applies each of these limits inside every task before it shuffles, so a hot key sends only a few rows per task.
 """
@@ -10,7 +10,23 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import ColumnOrName, Names, as_names
 from wardflow.functions.draws import DEFAULT_SEED, draw
+from wardflow.operators.joins import fits_broadcast
 from wardflow.operators.numbering import sequence_rows
+from wardflow.operators.skew import estimate_keys, key_hash, spread
+
+
+def distinct_rows(rows: DataFrame, key: Names) -> DataFrame:
+    """Each row once, in tasks that do not grow with the table. `key`, such as an id, only decides where rows meet.
+
+    The rows of a hot key go apart from the others, so that each task removes their copies before it shuffles.
+    """
+    if fits_broadcast(rows):
+        return rows.distinct()
+    n_rows, hot = estimate_keys(rows, key)
+    if not hot:
+        return spread(rows, key, n_rows).distinct()
+    is_hot = key_hash(as_names(key)).isin(hot)
+    return spread(rows.where(~is_hot), key, n_rows).distinct().unionByName(rows.where(is_hot).distinct())
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str = "place") -> DataFrame:

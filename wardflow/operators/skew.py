@@ -48,6 +48,15 @@ def key_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def estimate_keys(rows: DataFrame, key: Names) -> tuple[int, list[int]]:
+    """From one pass: about how many rows there are, and the `key_hash` of each key with half of `ROWS_PER_TASK`."""
+    fraction = SAMPLE_ROWS_PER_TASK / ROWS_PER_TASK
+    hits = rows.sample(fraction=fraction, seed=0).groupBy(key_hash(as_names(key)).alias("key")).count()
+    hot_key = F.when(F.col("count") >= HOT_SAMPLE_ROWS, F.col("key"))
+    n_sampled, hot = hits.agg(F.sum("count"), F.collect_list(hot_key)).first()
+    return round((n_sampled or 0) / fraction), hot
+
+
 class KeySample:
     """One sample of a frame for all the keys that it will be joined on, drawn only if and when it is first needed."""
 

@@ -11,7 +11,7 @@ from wardflow.functions.rules import range_label
 from wardflow.functions.text import UNKNOWN
 from wardflow.operators.counting import sum_by, value_counts, with_percent_of_total, with_subtotals
 from wardflow.operators.joins import union_all
-from wardflow.operators.selection import latest_distinct
+from wardflow.operators.selection import distinct_rows, latest_distinct
 from wardflow.plans.maintenance import export_tables
 from wardflow.plans.views import decided, result_counts, visit_tags, with_department
 from wardflow.sources.editions import publish_tables, read_published
@@ -48,7 +48,7 @@ def recent_notes_panel(history: DataFrame, k: int = RECENT_NOTES) -> DataFrame:
 
 def visits_panel(history: DataFrame) -> DataFrame:
     """The number of visits for each whole note text."""
-    return value_counts(history.select("ph_id", "note").distinct(), "note")
+    return value_counts(distinct_rows(history.select("ph_id", "note"), "ph_id"), "note")
 
 
 def admissions_panel(admissions: DataFrame, period: Literal["trimester", "month"] = "trimester") -> DataFrame:
@@ -160,5 +160,5 @@ def dashboard_from_export(
 
 def _results_per_patient(lab_tests: DataFrame) -> DataFrame:
     """Counting before the join leaves one row per patient, however many tests a placeholder patient has."""
-    tests = decided(lab_tests).select("t_id", "p_id", "is_positive").distinct()
+    tests = distinct_rows(decided(lab_tests).select("t_id", "p_id", "is_positive"), "t_id")
     return tests.groupBy("p_id").agg(*result_counts())

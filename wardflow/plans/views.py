@@ -14,6 +14,7 @@ from wardflow.functions.parsing import try_parse_date
 from wardflow.functions.rules import map_values
 from wardflow.functions.text import clean_text, tag_keywords
 from wardflow.operators.intervals import END, START
+from wardflow.operators.selection import distinct_rows
 from wardflow.plans.policy import NEGATIVE, POSITIVE, TREATMENTS, VISIT_TYPES, Treatment
 from wardflow.sources.inputs import read_input
 
@@ -21,7 +22,7 @@ from wardflow.sources.inputs import read_input
 def without_repeats(rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Some columns of an input, the id among them, with each row once. Only the feeds need a shuffle for that."""
     is_feed = "recorded_at" in rows.columns or "submitted_at" in rows.columns
-    return rows.select(*columns).distinct() if is_feed else rows.select(*columns)
+    return distinct_rows(rows.select(*columns), rows.columns[0]) if is_feed else rows.select(*columns)
 
 
 def departments(dimension: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -60,8 +60,10 @@ def find_layouts(spark: SparkSession, path: str) -> list[Layout]:
     """The different headers of the files at or under `path`. Only file names and headers reach the caller."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
     numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    found = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect()
+    # Next to a collecting aggregate, Spark keeps one line per file. For `min_by` of a text alone, it sorts all lines.
+    first_line, own_path = F.min_by("value", "place").alias("header"), F.collect_set("file_path").alias("files")
+    headers = numbered.groupBy("file_path").agg(first_line, own_path)
+    found = headers.groupBy("header").agg(F.sort_array(F.flatten(F.collect_list("files")))).collect()
     return [Layout(path, header, files) for header, files in sorted(found)]
 
 
